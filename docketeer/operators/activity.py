@@ -272,8 +272,8 @@ def timeline_order_anomalies(issue_events: DataFrame) -> DataFrame:
     exploded = ranked.where(F.col("levels") > 0).select(
         *KEY, "event_pos", "r", F.explode(F.sequence(F.lit(0), bits)).alias("level")
     )
-    prefix = F.shiftright(F.col("r"), F.col("level") + 1)
-    bit = F.shiftright(F.col("r"), F.col("level")).bitwiseAND(F.lit(1))
+    prefix = F.expr("shiftright(r, level + 1)")
+    bit = F.expr("shiftright(r, level) & 1")
     staged = exploded.select(*KEY, "event_pos", "level", prefix.alias("prefix"), bit.alias("bit"))
     earlier = (
         Window.partitionBy(*KEY, "level", "prefix")

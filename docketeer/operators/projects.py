@@ -24,6 +24,18 @@ def board_title_filter(entries: DataFrame, boards: DataFrame) -> DataFrame:
     return paired.where(keep).select("entry_pos", "org", "repo", "board_pos", "project_id", "project_title")
 
 
+def _goes_to(opts: Column, earlier: list[Column]):
+    """Predicate: a value belongs to the field with options ``opts`` and to none before it."""
+
+    def test(v: Column) -> Column:
+        cond = F.array_contains(opts, v)
+        for prior in earlier:
+            cond = cond & ~F.array_contains(prior, v)
+        return F.coalesce(cond, F.lit(False))
+
+    return test
+
+
 def _resolved(values: Column, options: Column) -> list[Column]:
     """Each value goes to the first field whose option list contains it; the last value
     given to a field wins."""
@@ -31,15 +43,7 @@ def _resolved(values: Column, options: Column) -> list[Column]:
     earlier: list[Column] = []
     for alias, field in STATUS_FIELDS:
         opts = F.coalesce(options[field], F.array().cast("array<string>"))
-        taken = list(earlier)
-
-        def goes_here(v, opts=opts, taken=taken):
-            cond = F.array_contains(opts, v)
-            for prior in taken:
-                cond = cond & ~F.array_contains(prior, v)
-            return F.coalesce(cond, F.lit(False))
-
-        out.append(F.try_element_at(F.filter(values, goes_here), F.lit(-1)).alias(alias))
+        out.append(F.try_element_at(F.filter(values, _goes_to(opts, list(earlier))), F.lit(-1)).alias(alias))
         earlier.append(opts)
     return out
 

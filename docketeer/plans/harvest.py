@@ -155,7 +155,7 @@ class Harvest:
 
     def snapshot_records(self) -> DataFrame:
         """Full issue records of the exported issues, keyed by 'org/repo#number'."""
-        base = self.exportable()
+        base = self.exportable().drop("user", "closed_by", "comments")
         enriched = self.enriched()
         joined = base.join(enriched, KEY, "left")
         return joined.select(
