@@ -52,3 +52,31 @@ def safe_name(text: Column) -> Column:
     cleaned = F.translate(text, UNSAFE_NAME_CHARACTERS, "")
     cleaned = F.regexp_replace(cleaned, r"\.{2,}", ".")
     return F.regexp_replace(cleaned, " +", "_")
+
+
+# -- DuckDB renderings of the same rules, used by the reference SQL of the queries --------
+
+DOC_LABELS_SQL = "['DocumentedUserStory', 'DocumentedFeature', 'DocumentedFunctionality']"
+
+
+def iso_utc_sql(ts: str) -> str:
+    """DuckDB expression for ``iso_utc`` of the TIMESTAMPTZ expression ``ts``."""
+    micros = f"(epoch_us({ts}) % 1000000)"
+    return (
+        f"(strftime({ts} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')"
+        f" || CASE WHEN {micros} <> 0 THEN '.' || lpad(CAST({micros} AS VARCHAR), 6, '0') ELSE '' END"
+        " || '+00:00')"
+    )
+
+
+def iso_utc_or_empty_sql(ts: str) -> str:
+    return f"coalesce({iso_utc_sql(ts)}, '')"
+
+
+def latest_rows_sql(source: str = "issue_listings", where: str = "TRUE") -> str:
+    """DuckDB subquery: one listing row per issue key, latest fetched_at, ties to the
+    smallest listing_id."""
+    return (
+        f"(SELECT * FROM {source} WHERE {where} "
+        "QUALIFY row_number() OVER (PARTITION BY org, repo, number ORDER BY fetched_at DESC, listing_id) = 1)"
+    )

@@ -7,8 +7,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from ..functions import render
 from ..sources.listings import KEY
+from ..sources.timeline import KEPT_EVENTS_SQL
+from .audit import NORMALIZED_EVENTS_SQL
 from .issues import DOC_LABELS, issue_type, is_doc_feed, latest_rows
 from .bodies import with_structure
 
@@ -198,7 +202,7 @@ def time_to_first_comment(issue_comments: DataFrame, latest_listings: DataFrame)
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalized_title(titles: pd.Series) -> pd.Series:
     """NFKC, lower case, outer white space removed and inner runs made one space."""
 
@@ -296,3 +300,142 @@ def sample_issues_for_review(issue_listings: DataFrame, k: int = 3, seed: int =
     scored = latest.withColumn("_score", score)
     picked = top_k_per_group(scored, ["org", "repo"], [F.col("_score"), F.col("number")], k, F.col("number"))
     return picked.select(*KEY, "title", "state")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+DEFAULT_AS_OF = "2026-10-01 00:00:00"
+DEFAULT_STALE_DAYS = 90
+
+_DOC_LATEST = render.latest_rows_sql(where=f"list_contains({render.DOC_LABELS_SQL}, query_label)")
+_KEPT_EVENTS = f"({KEPT_EVENTS_SQL})"
+
+
+def _hours_sql(later: str, earlier: str) -> str:
+    return f"((epoch_us({later}) - epoch_us({earlier})) / 3600000000.0)"
+
+
+STALE_OPEN_ISSUES_SQL = f"""
+SELECT org, repo, number, title, updated_at,
+       CAST(floor((epoch_us(TIMESTAMPTZ '{DEFAULT_AS_OF}+00') - epoch_us(updated_at)) / 86400000000.0) AS BIGINT) AS idle_days
+FROM {_DOC_LATEST}
+WHERE state = 'open' AND updated_at < TIMESTAMPTZ '{DEFAULT_AS_OF}+00' - INTERVAL {DEFAULT_STALE_DAYS} DAY
+"""
+
+ISSUE_CYCLE_TIMES_SQL = f"""
+SELECT org, repo, count(*) AS closed_issues, avg(h) AS mean_hours, min(h) AS min_hours, max(h) AS max_hours
+FROM (SELECT org, repo, {_hours_sql('closed_at', 'created_at')} AS h FROM {_DOC_LATEST}
+      WHERE state = 'closed' AND closed_at IS NOT NULL)
+GROUP BY org, repo
+"""
+
+REOPEN_COUNTS_SQL = f"""
+SELECT org, repo, number, count(*) FILTER (WHERE event = 'closed') AS closes,
+       count(*) FILTER (WHERE event = 'reopened') AS reopens,
+       arg_max(event, (event_pos, event_id)) AS last_action
+FROM {_KEPT_EVENTS}
+WHERE event IN ('closed', 'reopened')
+GROUP BY org, repo, number
+"""
+
+LABEL_CHURN_SQL = f"""
+SELECT substr(timestamp, 1, 7) AS month, label,
+       count(*) FILTER (WHERE action = 'labeled') AS added,
+       count(*) FILTER (WHERE action = 'unlabeled') AS removed,
+       count(DISTINCT (org, repo, number)) AS issues
+FROM ({NORMALIZED_EVENTS_SQL})
+WHERE action IN ('labeled', 'unlabeled') AND label IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ASSIGNEE_WORKLOAD_SQL = f"""
+SELECT a.assignee, count(*) AS open_issues
+FROM (SELECT org, repo, number, assignee, arg_max(event, (event_pos, event_id)) AS last
+      FROM {_KEPT_EVENTS}
+      WHERE event IN ('assigned', 'unassigned') AND assignee IS NOT NULL
+      GROUP BY org, repo, number, assignee) a
+JOIN {render.latest_rows_sql()} l ON l.org = a.org AND l.repo = a.repo AND l.number = a.number
+WHERE a.last = 'assigned' AND l.state = 'open'
+GROUP BY a.assignee
+"""
+
+MILESTONE_PROGRESS_SQL = f"""
+SELECT m.milestone, count(*) AS issues, count(*) FILTER (WHERE l.state = 'closed') AS closed
+FROM (SELECT org, repo, number,
+             arg_max(event, (event_pos, event_id)) AS last,
+             arg_max(milestone, (event_pos, event_id)) AS milestone
+      FROM {_KEPT_EVENTS}
+      WHERE event IN ('milestoned', 'demilestoned') AND milestone IS NOT NULL
+      GROUP BY org, repo, number) m
+LEFT JOIN {render.latest_rows_sql()} l ON l.org = m.org AND l.repo = m.repo AND l.number = m.number
+WHERE m.last = 'milestoned'
+GROUP BY m.milestone
+"""
+
+COMMENT_ACTIVITY_DAILY_SQL = """
+SELECT org, repo, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(DISTINCT comment_id) AS comments, count(DISTINCT "user".login) AS commenters,
+       count(DISTINCT number) AS issues
+FROM issue_comments
+GROUP BY 1, 2, 3
+"""
+
+TOP_COMMENTERS_SQL = """
+SELECT org, repo, CAST(r AS INTEGER) AS rank_pos, login, comments
+FROM (SELECT org, repo, login, comments,
+             row_number() OVER (PARTITION BY org, repo ORDER BY comments DESC, login) AS r
+      FROM (SELECT org, repo, "user".login AS login, count(DISTINCT comment_id) AS comments
+            FROM issue_comments WHERE "user".login IS NOT NULL GROUP BY 1, 2, 3))
+WHERE r <= 5
+"""
+
+HARVEST_LAG_SQL = f"""
+SELECT org, repo, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_day, count(*) AS rows,
+       avg(lag) AS mean_lag_hours, max(lag) AS max_lag_hours, count(*) FILTER (WHERE lag < 0) AS negative
+FROM (SELECT DISTINCT listing_id, org, repo, fetched_at, {_hours_sql('fetched_at', 'updated_at')} AS lag
+      FROM issue_listings)
+GROUP BY 1, 2, 3
+"""
+
+TIME_TO_FIRST_COMMENT_SQL = f"""
+SELECT c.org, c.repo, c.number, l.created_at, c.first_comment_at,
+       {_hours_sql('c.first_comment_at', 'l.created_at')} AS wait_hours
+FROM (SELECT org, repo, number, min(created_at) AS first_comment_at FROM issue_comments GROUP BY ALL) c
+JOIN {render.latest_rows_sql()} l ON l.org = c.org AND l.repo = c.repo AND l.number = c.number
+"""
+
+LABEL_DRIFT_SQL = f"""
+SELECT r.org, r.repo, r.number, coalesce(r.replayed, []) AS replayed, l.listed
+FROM (SELECT org, repo, number, list_sort(list(label) FILTER (WHERE last = 'labeled')) AS replayed
+      FROM (SELECT org, repo, number, label, arg_max(event, (event_pos, event_id)) AS last
+            FROM {_KEPT_EVENTS}
+            WHERE event IN ('labeled', 'unlabeled') AND list_contains({render.DOC_LABELS_SQL}, label)
+            GROUP BY ALL)
+      GROUP BY ALL) r
+JOIN (SELECT org, repo, number,
+             list_sort(list_distinct(list_filter(list_transform(labels, lambda x: x.name),
+                                                 lambda n: list_contains({render.DOC_LABELS_SQL}, n)))) AS listed
+      FROM {render.latest_rows_sql()}) l
+  ON l.org = r.org AND l.repo = r.repo AND l.number = r.number
+WHERE coalesce(r.replayed, []) <> l.listed
+"""
+
+VERSION_HISTORY_SQL = """
+SELECT org, repo, number, updated_at AS valid_from,
+       lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current, title, state
+FROM (SELECT * FROM issue_listings
+      QUALIFY row_number() OVER (PARTITION BY org, repo, number, updated_at ORDER BY fetched_at DESC, listing_id) = 1)
+WINDOW w AS (PARTITION BY org, repo, number ORDER BY updated_at)
+"""
+
+TIMELINE_INVERSIONS_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, org, repo, number, event_pos, created_at
+            FROM issue_events WHERE created_at IS NOT NULL),
+counts AS (SELECT org, repo, number, count(*) AS events FROM ev GROUP BY ALL),
+inv AS (SELECT a.org, a.repo, a.number, count(*) AS inversions
+        FROM ev a JOIN ev b ON a.org = b.org AND a.repo = b.repo AND a.number = b.number
+         AND a.event_pos < b.event_pos AND a.created_at > b.created_at
+        GROUP BY ALL)
+SELECT c.org, c.repo, c.number, c.events, i.inversions
+FROM counts c JOIN inv i ON i.org = c.org AND i.repo = c.repo AND i.number = c.number
+"""

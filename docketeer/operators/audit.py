@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import render
+from ..sources.comments import KEPT_COMMENTS_SQL
 from ..sources.listings import KEY
+from ..sources.timeline import KEPT_EVENTS_SQL
 
 # Timeline events kept as audit actions, and the detail each one carries.
 LABEL_ACTIONS = ("labeled", "unlabeled")
@@ -112,3 +114,47 @@ def audit_record(enriched: DataFrame) -> DataFrame:
         F.when(F.size("audit_events") > 0, F.col("audit_events")).alias("audit_events"),
     )
     return enriched.select(*KEY, F.to_json(record, {"ignoreNullFields": "true"}).alias("record"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_KEPT_EVENTS = f"({KEPT_EVENTS_SQL})"
+
+NORMALIZED_EVENTS_SQL = f"""
+SELECT event_id, org, repo, number, event_pos, event AS action,
+       {render.iso_utc_sql('created_at')} AS timestamp, actor,
+       CASE WHEN event IN ('labeled', 'unlabeled') THEN label END AS label,
+       CASE WHEN event IN ('assigned', 'unassigned') THEN assignee END AS assignee,
+       CASE WHEN event IN ('milestoned', 'demilestoned') THEN milestone END AS milestone
+FROM {_KEPT_EVENTS}
+WHERE event IN ('labeled', 'unlabeled', 'assigned', 'unassigned', 'milestoned', 'demilestoned', 'reopened', 'closed')
+"""
+
+AUDIT_TRAILS_SQL = f"""
+SELECT org, repo, number,
+       list({{'action': action, 'timestamp': timestamp, 'actor': actor, 'label': label,
+              'assignee': assignee, 'milestone': milestone}} ORDER BY event_pos, event_id) AS audit_events,
+       CAST(count(*) AS INTEGER) AS event_count
+FROM ({NORMALIZED_EVENTS_SQL})
+GROUP BY org, repo, number
+"""
+
+_KEPT_COMMENTS = f"({KEPT_COMMENTS_SQL})"
+
+LAST_COMMENTS_SQL = f"""
+SELECT c.org, c.repo, c.number, {render.iso_utc_sql('c.created_at')} AS last_commented_at,
+       c.author AS last_commented_by
+FROM {_KEPT_COMMENTS} c
+JOIN {render.latest_rows_sql()} l ON l.org = c.org AND l.repo = c.repo AND l.number = c.number
+WHERE l.comments > 0
+QUALIFY row_number() OVER (PARTITION BY c.org, c.repo, c.number ORDER BY c.comment_pos DESC, c.comment_id DESC) = 1
+"""
+
+ENRICHED_AUDIT_SQL = f"""
+SELECT l.org, l.repo, l.number, l."user".login AS created_by, l.closed_by.login AS closed_by,
+       l.comments AS comments_count, c.last_commented_at, c.last_commented_by,
+       coalesce(a.audit_events, []) AS audit_events
+FROM {render.latest_rows_sql()} l
+LEFT JOIN ({LAST_COMMENTS_SQL}) c ON c.org = l.org AND c.repo = l.repo AND c.number = l.number
+LEFT JOIN ({AUDIT_TRAILS_SQL}) a ON a.org = l.org AND a.repo = l.repo AND a.number = l.number
+"""

@@ -155,3 +155,66 @@ def rejection_reason(org: Column, repo: Column, title: Column, number: Column) -
         .when(_blank(title), "missing_title")
         .when(number.isNull() | (number <= 0), "bad_number")
     )
+
+
+# -- reference SQL (DuckDB, landing tables as views) -------------------------------------
+
+_NAMES_SQL = "list_transform(labels, lambda l: l.name)"
+
+DOC_LABEL_ROWS_SQL = f"""
+SELECT listing_id, org, repo, number
+FROM issue_listings
+WHERE list_has_any({_NAMES_SQL}, {render.DOC_LABELS_SQL})
+"""
+
+ISSUE_TYPE_SQL = f"""
+SELECT listing_id,
+       CASE WHEN list_contains(n, 'DocumentedUserStory') THEN 'UserStoryIssue'
+            WHEN list_contains(n, 'DocumentedFeature') THEN 'FeatureIssue'
+            WHEN list_contains(n, 'DocumentedFunctionality') THEN 'FunctionalityIssue'
+            ELSE 'Issue' END AS type
+FROM (SELECT DISTINCT listing_id, {_NAMES_SQL} AS n FROM issue_listings)
+"""
+
+LABEL_FEEDS_SQL = f"""
+SELECT org, repo, number, query_label,
+       CAST(list_position({render.DOC_LABELS_SQL}, query_label) - 1 AS INTEGER) AS label_pos,
+       min(listing_id) AS first_listing_id
+FROM issue_listings
+WHERE list_contains({render.DOC_LABELS_SQL}, query_label)
+GROUP BY org, repo, number, query_label
+"""
+
+DEDUPLICATED_ISSUES_SQL = f"""
+SELECT org, repo, number,
+       min(listing_id) AS first_listing_id,
+       count(DISTINCT listing_id) AS row_count,
+       count(DISTINCT query_label) AS label_count,
+       count(DISTINCT query_label) > 1 AS multiple_labels
+FROM issue_listings
+WHERE list_contains({render.DOC_LABELS_SQL}, query_label)
+GROUP BY org, repo, number
+"""
+
+ISSUE_KEYS_SQL = """
+SELECT listing_id, rid AS repository_id, rid || '#' || CAST(number AS VARCHAR) AS issue_id,
+       CASE WHEN len(string_split(rid, '/')) = 2 THEN string_split(rid, '/')[1] ELSE '' END AS split_org,
+       CASE WHEN len(string_split(rid, '/')) = 2 THEN string_split(rid, '/')[2] ELSE '' END AS split_repo
+FROM (SELECT DISTINCT listing_id, org || '/' || repo AS rid, number FROM issue_listings)
+"""
+
+ISO_TIMESTAMPS_SQL = f"""
+SELECT listing_id,
+       {render.iso_utc_or_empty_sql('created_at')} AS created,
+       {render.iso_utc_or_empty_sql('updated_at')} AS updated,
+       {render.iso_utc_or_empty_sql('closed_at')} AS closed
+FROM (SELECT DISTINCT listing_id, created_at, updated_at, closed_at FROM issue_listings)
+"""
+
+SAFE_NAMES_SQL = """
+SELECT listing_id,
+       regexp_replace(
+         regexp_replace(regexp_replace(title, '[<>:"/|?*#{}()`]', '', 'g'), '[.]{2,}', '.', 'g'),
+         ' +', '_', 'g') AS safe_name
+FROM (SELECT DISTINCT listing_id, title FROM issue_listings WHERE title IS NOT NULL)
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.catalog import failure_reason
+from ..functions import render
+from ..sources.catalog import failure_reason, failure_reason_sql
 from ..sources.listings import KEY
 from .issues import is_doc_feed, rejection_reason
 
@@ -164,3 +165,36 @@ def comment_count_mismatch(latest_listings: DataFrame, issue_comments: DataFrame
     return joined.where(F.col("reported") != landed_n).select(
         *KEY, "reported", landed_n.alias("landed"), (F.col("reported") - landed_n).alias("difference")
     )
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+DUPLICATE_ROWS_SQL = """
+SELECT table_name, sum(n) AS rows, count(*) AS distinct_ids, count(*) FILTER (WHERE n > 1) AS repeated_ids,
+       sum(n) - count(*) AS extra_rows
+FROM (
+  SELECT 'issue_listings' AS table_name, listing_id AS id, count(*) AS n FROM issue_listings GROUP BY listing_id
+  UNION ALL SELECT 'issue_comments', comment_id, count(*) FROM issue_comments GROUP BY comment_id
+  UNION ALL SELECT 'issue_events', event_id, count(*) FROM issue_events GROUP BY event_id)
+GROUP BY table_name
+"""
+
+COMMENT_COUNT_MISMATCH_SQL = f"""
+SELECT l.org, l.repo, l.number, l.comments AS reported, coalesce(c.n, 0) AS landed,
+       l.comments - coalesce(c.n, 0) AS difference
+FROM {render.latest_rows_sql()} l
+LEFT JOIN (SELECT org, repo, number, count(DISTINCT comment_id) AS n FROM issue_comments GROUP BY ALL) c
+  ON c.org = l.org AND c.repo = l.repo AND c.number = l.number
+WHERE l.comments <> coalesce(c.n, 0)
+"""
+
+FAILED_FETCHES_SQL = f"""
+SELECT kind, org, repo, http_status, count(*) AS failures, count(DISTINCT number) AS issues
+FROM (
+  SELECT kind, org, repo, http_status, number FROM fetch_errors
+  UNION ALL
+  SELECT 'items', NULL, NULL, http_status, NULL FROM item_pages WHERE ({failure_reason_sql()}) IS NOT NULL
+  UNION ALL
+  SELECT kind, org, repo, http_status, NULL FROM catalog_pages WHERE ({failure_reason_sql()}) IS NOT NULL)
+GROUP BY kind, org, repo, http_status
+"""

@@ -15,8 +15,8 @@ from ..tables import Tables
 from .harvest import Harvest, project_items
 
 DEFAULT_CONFIG_ID = 1
-DEFAULT_AS_OF = "2026-10-01 00:00:00"
-DEFAULT_STALE_DAYS = 90
+DEFAULT_AS_OF = activity.DEFAULT_AS_OF
+DEFAULT_STALE_DAYS = activity.DEFAULT_STALE_DAYS
 
 
 def _t(spark: SparkSession, root: str) -> Tables:

@@ -93,3 +93,36 @@ def board_field_options(catalog_pages: DataFrame) -> DataFrame:
             )
         ), F.create_map().cast("map<string,array<string>>")).alias("options"),
     )
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+
+def failure_reason_sql(status: str = "http_status", payload: str = "payload") -> str:
+    return (
+        f"CASE WHEN {status} <> 200 THEN 'http' WHEN {payload} IS NULL THEN 'empty' "
+        f"WHEN NOT json_valid({payload}) THEN 'unparseable' "
+        f"WHEN json_type({payload}) = 'OBJECT' AND list_contains(json_keys({payload}), 'errors') THEN 'errors' END"
+    )
+
+
+RESPONSE_TRIAGE_SQL = f"""
+SELECT 'catalog' AS source, page_id, r IS NULL AS usable, r AS reason
+FROM (SELECT page_id, {failure_reason_sql()} AS r FROM catalog_pages)
+UNION ALL
+SELECT 'items' AS source, page_id, r IS NULL AS usable, r AS reason
+FROM (SELECT page_id, {failure_reason_sql()} AS r FROM item_pages)
+"""
+
+REPOSITORY_BOARDS_SQL = f"""
+SELECT org, repo, CAST(i - 1 AS INTEGER) AS board_pos,
+       nodes[i].id AS project_id, nodes[i].number AS project_number, nodes[i].title AS project_title
+FROM (
+  SELECT org, repo,
+         from_json(payload, '{{"data":{{"repository":{{"projectsV2":{{"nodes":[{{"id":"VARCHAR","number":"INTEGER","title":"VARCHAR"}}]}}}}}}}}')
+           .data.repository.projectsV2.nodes AS nodes
+  FROM catalog_pages
+  WHERE kind = 'projects' AND ({failure_reason_sql()}) IS NULL
+) b, range(1, len(b.nodes) + 1) t(i)
+WHERE b.nodes IS NOT NULL
+"""

@@ -22,3 +22,13 @@ def comment_rows(issue_comments: DataFrame, fetch_errors: DataFrame) -> DataFram
 def scan_comments(issue_comments: DataFrame, fetch_errors: DataFrame) -> DataFrame:
     """One row per distinct comment of an issue whose comment pages all landed."""
     return comment_rows(issue_comments, fetch_errors).dropDuplicates(["comment_id"])
+
+
+# Reference SQL (DuckDB) for scan_comments.
+KEPT_COMMENTS_SQL = """
+SELECT DISTINCT c.org, c.repo, c.number, c.comment_id, c.comment_pos, c.created_at, c."user".login AS author
+FROM issue_comments c
+WHERE NOT EXISTS (
+  SELECT 1 FROM fetch_errors e
+  WHERE e.kind = 'comments' AND e.org = c.org AND e.repo = c.repo AND e.number = c.number)
+"""

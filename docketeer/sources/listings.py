@@ -33,3 +33,13 @@ def scan_issue_listings(issue_listings: DataFrame) -> DataFrame:
         F.col("closed_by.login").alias("closed_by"),
         F.col("comments").alias("comments_count"),
     )
+
+
+# Reference SQL (DuckDB) for scan_issue_listings.
+TYPED_LISTINGS_SQL = """
+SELECT listing_id, org, repo, query_label, number, title, state, html_url, body,
+       list_transform(labels, lambda l: l.name) AS labels,
+       created_at, updated_at, closed_at,
+       "user".login AS created_by, closed_by.login AS closed_by, comments AS comments_count
+FROM issue_listings
+"""

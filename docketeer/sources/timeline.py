@@ -34,3 +34,16 @@ def event_rows(issue_events: DataFrame, fetch_errors: DataFrame) -> DataFrame:
 def scan_timeline(issue_events: DataFrame, fetch_errors: DataFrame) -> DataFrame:
     """One row per distinct event kept by ``event_rows``."""
     return event_rows(issue_events, fetch_errors).dropDuplicates(["event_id"])
+
+
+# Reference SQL (DuckDB) for scan_timeline.
+KEPT_EVENTS_SQL = """
+SELECT DISTINCT t.org, t.repo, t.number, t.event_id, t.event_pos, t.event, t.created_at,
+       t.actor.login AS actor, t.label.name AS label, t.assignee.login AS assignee,
+       t.milestone.title AS milestone
+FROM issue_events t
+LEFT JOIN (SELECT org, repo, number, min(page_no) AS f FROM fetch_errors
+           WHERE kind = 'events' GROUP BY org, repo, number) e
+  ON e.org = t.org AND e.repo = t.repo AND e.number = t.number
+WHERE e.f IS NULL OR t.page_no < e.f
+"""
