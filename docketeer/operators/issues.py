@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import render
+from ..sources.config import OK_ENTRIES_SQL
 from ..sources.listings import KEY, label_names
 
 # The three documentation labels, in feed order; names compare exactly.
@@ -218,3 +219,12 @@ SELECT listing_id,
          ' +', '_', 'g') AS safe_name
 FROM (SELECT DISTINCT listing_id, title FROM issue_listings WHERE title IS NOT NULL)
 """
+
+
+DEFAULT_CONFIG_ID = 1
+
+SCOPED_LISTINGS_SQL = f"""
+SELECT listing_id, org, repo, number, query_label
+FROM issue_listings l
+WHERE (l.org, l.repo) IN (SELECT (org, repo) FROM {OK_ENTRIES_SQL} WHERE config_id = {DEFAULT_CONFIG_ID})
+"""

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.board_items import newest_complete_reads
+from ..sources.board_items import BOARD_ITEMS_SQL, newest_complete_reads
+from ..sources.catalog import FIELD_OPTIONS_SQL, REPOSITORY_BOARDS_SQL
+from ..sources.config import OK_ENTRIES_SQL
 from ..sources.listings import KEY
+from .issues import DEFAULT_CONFIG_ID, SCOPED_LISTINGS_SQL
 
 # Board fields a single-select value can resolve to, in precedence order.
 STATUS_FIELDS = (("status", "Status"), ("priority", "Priority"), ("size", "Size"), ("moscow", "MoSCoW"))
@@ -108,3 +111,58 @@ def attach_board_statuses(issue_keys: DataFrame, statuses: DataFrame) -> DataFra
     joined = issue_keys.join(statuses, KEY, "left")
     lst = F.coalesce(F.col("project_statuses"), F.array().cast(STATUS_LIST))
     return joined.select(*KEY, (F.size(lst) > 0).alias("linked_to_project"), lst.alias("project_statuses"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+
+def _resolved_sql(values: str = '"values"', options: str = "options") -> str:
+    cols = []
+    earlier: list[str] = []
+    for alias, field in STATUS_FIELDS:
+        opts = f"coalesce({options}['{field}'], CAST([] AS VARCHAR[]))"
+        cond = " AND ".join([f"list_contains({opts}, v)"] + [f"NOT list_contains({e}, v)" for e in earlier])
+        cols.append(f"list_filter({values}, lambda v: coalesce({cond}, false))[-1] AS {alias}")
+        earlier.append(opts)
+    return ",\n       ".join(cols)
+
+
+RESOLVED_STATUS_SQL = f"""
+SELECT i.fetch_id, i.item_pos, i.project_id, i.org, i.repo, i.number,
+       {_resolved_sql('i."values"', 'o.options')}
+FROM ({BOARD_ITEMS_SQL}) i LEFT JOIN ({FIELD_OPTIONS_SQL}) o ON o.project_id = i.project_id
+"""
+
+KEPT_BOARDS_SQL = f"""
+SELECT e.entry_pos, e.org, e.repo, b.board_pos, b.project_id, b.project_title
+FROM {OK_ENTRIES_SQL} e JOIN ({REPOSITORY_BOARDS_SQL}) b ON b.org = e.org AND b.repo = e.repo
+WHERE e.config_id = {DEFAULT_CONFIG_ID}
+  AND (len(e.title_filter) = 0 OR coalesce(list_contains(e.title_filter, b.project_title), false))
+"""
+
+BOARD_STATUS_DISTRIBUTION_SQL = f"""
+SELECT project_id, status, count(*) AS items, count(DISTINCT (org, repo, number)) AS distinct_issues
+FROM (SELECT * FROM ({RESOLVED_STATUS_SQL})
+      QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY project_id))
+GROUP BY project_id, status
+"""
+
+STATUSES_PER_ISSUE_SQL = f"""
+WITH kept AS ({KEPT_BOARDS_SQL}),
+items AS (SELECT * FROM ({RESOLVED_STATUS_SQL})
+          WHERE project_id IN (SELECT project_id FROM kept)
+          QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY project_id))
+SELECT i.org, i.repo, i.number,
+       list({{'project_title': k.project_title, 'status': i.status, 'priority': i.priority,
+              'size': i.size, 'moscow': i.moscow}} ORDER BY k.entry_pos, k.board_pos, i.item_pos) AS project_statuses
+FROM items i JOIN kept k ON k.project_id = i.project_id
+WHERE (SELECT mine_projects FROM scope_configs WHERE config_id = {DEFAULT_CONFIG_ID})
+GROUP BY i.org, i.repo, i.number
+"""
+
+ATTACHED_STATUSES_SQL = f"""
+SELECT k.org, k.repo, k.number, coalesce(len(s.project_statuses), 0) > 0 AS linked_to_project,
+       coalesce(s.project_statuses, []) AS project_statuses
+FROM (SELECT DISTINCT org, repo, number FROM ({SCOPED_LISTINGS_SQL})) k
+LEFT JOIN ({STATUSES_PER_ISSUE_SQL}) s ON s.org = k.org AND s.repo = k.repo AND s.number = k.number
+"""

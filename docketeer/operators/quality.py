@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import render
+from ..sources.board_items import BOARD_ITEMS_SQL, NEWEST_BOARD_ITEMS_SQL
 from ..sources.catalog import failure_reason, failure_reason_sql
+from ..sources.config import OK_ENTRIES_SQL, PARSED_CONFIG_SQL
 from ..sources.listings import KEY
 from .issues import is_doc_feed, rejection_reason
 
@@ -198,3 +200,46 @@ FROM (
   SELECT kind, org, repo, http_status, NULL FROM catalog_pages WHERE ({failure_reason_sql()}) IS NOT NULL)
 GROUP BY kind, org, repo, http_status
 """
+
+MISSING_REPOSITORIES_SQL = f"""
+SELECT w.config_id, w.org, w.repo,
+       CASE WHEN l.org IS NULL THEN 'no_response' WHEN l.not_found THEN 'not_found' ELSE 'error' END AS reason
+FROM (SELECT DISTINCT config_id, org, repo FROM {OK_ENTRIES_SQL}) w
+LEFT JOIN (SELECT org, repo, bool_or(http_status = 200) AS found, bool_or(http_status = 404) AS not_found
+           FROM catalog_pages WHERE kind = 'repository' GROUP BY org, repo) l
+  ON l.org = w.org AND l.repo = w.repo
+WHERE NOT coalesce(l.found, false)
+"""
+
+CONFIG_SCOPE_REPORT_SQL = f"""
+WITH p AS ({PARSED_CONFIG_SQL}),
+dups AS (SELECT config_id, count(*) FILTER (WHERE rn > 1) AS duplicates
+         FROM (SELECT config_id, row_number() OVER (PARTITION BY config_id, org, repo ORDER BY entry_pos) AS rn
+               FROM p WHERE status = 'ok')
+         GROUP BY config_id),
+miss AS (SELECT config_id, count(*) AS missing FROM ({MISSING_REPOSITORIES_SQL}) GROUP BY config_id)
+SELECT p.config_id, count(*) FILTER (WHERE status = 'bad_config') = 0 AS readable,
+       count(entry_pos) AS entries, count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       coalesce(any_value(d.duplicates), 0) AS duplicates, coalesce(any_value(m.missing), 0) AS missing
+FROM p LEFT JOIN dups d ON d.config_id = p.config_id LEFT JOIN miss m ON m.config_id = p.config_id
+GROUP BY p.config_id
+"""
+
+ORPHAN_BOARD_ITEMS_SQL = f"""
+SELECT fetch_id, item_pos, project_id, org, repo, number,
+       CASE WHEN number = 0 OR repo = '' THEN 'empty_content' ELSE 'not_harvested' END AS reason
+FROM ({BOARD_ITEMS_SQL}) i
+WHERE NOT EXISTS (SELECT 1 FROM issue_listings l WHERE l.org = i.org AND l.repo = i.repo AND l.number = i.number)
+"""
+
+BOARD_ITEM_COVERAGE_SQL = f"""
+SELECT project_id, count(*) AS items, count(*) FILTER (WHERE hit) AS linked,
+       count(*) FILTER (WHERE hit) / count(*) AS share
+FROM (SELECT i.project_id,
+             EXISTS (SELECT 1 FROM issue_listings l
+                     WHERE l.org = i.org AND l.repo = i.repo AND l.number = i.number
+                       AND list_contains({render.DOC_LABELS_SQL}, l.query_label)) AS hit
+      FROM ({NEWEST_BOARD_ITEMS_SQL}) i)
+GROUP BY project_id
+"""

@@ -14,7 +14,7 @@ from ..sources.listings import KEY
 from ..tables import Tables
 from .harvest import Harvest, project_items
 
-DEFAULT_CONFIG_ID = 1
+DEFAULT_CONFIG_ID = issues.DEFAULT_CONFIG_ID
 DEFAULT_AS_OF = activity.DEFAULT_AS_OF
 DEFAULT_STALE_DAYS = activity.DEFAULT_STALE_DAYS
 

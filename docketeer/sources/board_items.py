@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .catalog import SINGLE_SELECT, failure_reason
+from .catalog import SINGLE_SELECT, failure_reason, failure_reason_sql
 
 ITEMS_SCHEMA = (
     "struct<data:struct<node:struct<items:struct<"
@@ -74,3 +74,37 @@ def newest_complete_reads(board_items: DataFrame) -> DataFrame:
     """Keep, for each board, only the items of its newest surviving read (largest fetch_id)."""
     newest = board_items.groupBy("project_id").agg(F.max("fetch_id").alias("fetch_id"))
     return board_items.join(newest, ["project_id", "fetch_id"], "left_semi")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_ITEMS_JSON = (
+    '{"data":{"node":{"items":{"nodes":[{"content":{"number":"BIGINT","repository":'
+    '{"name":"VARCHAR","owner":{"login":"VARCHAR"}}},"fieldValues":{"nodes":'
+    '[{"__typename":"VARCHAR","name":"VARCHAR"}]}}]}}}}'
+)
+
+BOARD_ITEMS_SQL = f"""
+WITH pages AS (
+  SELECT fetch_id, project_id, page_no, page_id, r,
+         from_json(CASE WHEN r IS NULL THEN payload END, '{_ITEMS_JSON}').data.node.items.nodes AS nodes
+  FROM (SELECT *, {failure_reason_sql()} AS r FROM item_pages)),
+good AS (SELECT * FROM pages WHERE fetch_id NOT IN (SELECT fetch_id FROM pages WHERE r IS NOT NULL)),
+items AS (SELECT fetch_id, project_id, page_no, page_id, i, nodes[i] AS n
+          FROM good, range(1, coalesce(len(nodes), 0) + 1) t(i))
+SELECT fetch_id, project_id,
+       row_number() OVER (PARTITION BY fetch_id ORDER BY page_no, page_id, i) - 1 AS item_pos,
+       CASE WHEN n.content.number IS NULL OR n.content.repository.name IS NULL THEN ''
+            ELSE coalesce(n.content.repository.owner.login, '') END AS org,
+       CASE WHEN n.content.number IS NULL THEN '' ELSE coalesce(n.content.repository.name, '') END AS repo,
+       coalesce(n.content.number, 0) AS number,
+       list_transform(list_filter(coalesce(n.fieldValues.nodes, []),
+                                  lambda v: v.__typename = '{SINGLE_SELECT}'), lambda v: v.name) AS "values"
+FROM items
+WHERE n.content IS NOT NULL
+"""
+
+NEWEST_BOARD_ITEMS_SQL = f"""
+SELECT * FROM ({BOARD_ITEMS_SQL})
+QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY project_id)
+"""

@@ -126,3 +126,25 @@ FROM (
 ) b, range(1, len(b.nodes) + 1) t(i)
 WHERE b.nodes IS NOT NULL
 """
+
+_FIELDS_JSON = (
+    '{"data":{"repository":{"projectV2":{"fields":{"nodes":[{"name":"VARCHAR","options":[{"name":"VARCHAR"}]}]}}}}}'
+)
+
+FIELD_OPTIONS_SQL = f"""
+WITH newest AS (
+  SELECT project_id, arg_max(payload, page_id) AS payload
+  FROM catalog_pages WHERE kind = 'fields' AND ({failure_reason_sql()}) IS NULL
+  GROUP BY project_id),
+nodes AS (SELECT project_id, from_json(payload, '{_FIELDS_JSON}').data.repository.projectV2.fields.nodes AS nodes
+          FROM newest),
+fields AS (SELECT project_id, nodes[i].name AS name, i, list_transform(nodes[i].options, lambda o: o.name) AS opts
+           FROM nodes, range(1, coalesce(len(nodes), 0) + 1) t(i)
+           WHERE nodes[i].name IS NOT NULL AND nodes[i].options IS NOT NULL),
+last AS (SELECT project_id, name, arg_max(opts, i) AS opts FROM fields GROUP BY project_id, name)
+SELECT n.project_id,
+       coalesce(map_from_entries(list({{'k': l.name, 'v': l.opts}}) FILTER (WHERE l.name IS NOT NULL)),
+                MAP {{}}::MAP(VARCHAR, VARCHAR[])) AS options
+FROM nodes n LEFT JOIN last l ON l.project_id IS NOT DISTINCT FROM n.project_id
+GROUP BY n.project_id
+"""

@@ -26,8 +26,9 @@ def parse_scope_config(scope_configs: DataFrame) -> DataFrame:
     that is not a JSON array gives one 'bad_config' row with a null entry_pos.
 
     An entry is 'ok' when it is an object with string organization and repository names and
-    a title filter that is an array, null or absent (absent and null mean []).  Names are
-    kept exactly as written; a repository listed twice gives two rows.
+    a title filter that is an array, null or absent (absent and null mean []; a filter of
+    any other type is null and rejects the entry).  Names are kept exactly as written; a
+    repository listed twice gives two rows.
     """
     parsed = scope_configs.select(
         "config_id",
@@ -60,7 +61,7 @@ def parse_scope_config(scope_configs: DataFrame) -> DataFrame:
         F.when(is_ok, "ok").otherwise("rejected").alias("status"),
         F.when(is_ok, F.variant_get(org, "$", "string")).alias("org"),
         F.when(is_ok, F.variant_get(repo, "$", "string")).alias("repo"),
-        F.when(_kind(F.col("entry")).startswith("OBJECT"), title_filter).alias("title_filter"),
+        title_filter.alias("title_filter"),
     )
     return entries.unionByName(bad)
 
@@ -81,3 +82,35 @@ def configured_entries(scope_configs: DataFrame, config_id: int) -> DataFrame:
 def mining_enabled(scope_configs: DataFrame, config_id: int) -> DataFrame:
     """One row (config_id, mine_projects) for the chosen configuration."""
     return scope_configs.where(F.col("config_id") == F.lit(config_id)).select("config_id", "mine_projects")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_ENTRY_KIND = "json_type(e)"
+_ORG_KIND = "json_type(e, '$.\"organization-name\"')"
+_REPO_KIND = "json_type(e, '$.\"repository-name\"')"
+_FILTER_KIND = "json_type(e, '$.\"projects-title-filter\"')"
+_OK = f"({_ENTRY_KIND} = 'OBJECT' AND {_ORG_KIND} = 'VARCHAR' AND {_REPO_KIND} = 'VARCHAR' AND coalesce({_FILTER_KIND}, 'NULL') IN ('NULL', 'ARRAY'))"
+
+PARSED_CONFIG_SQL = f"""
+WITH docs AS (
+  SELECT config_id, CASE WHEN r THEN repositories_json END AS j, r AS readable
+  FROM (SELECT config_id, repositories_json,
+               coalesce(CASE WHEN json_valid(repositories_json) THEN json_type(repositories_json) = 'ARRAY' END, false) AS r
+        FROM scope_configs)),
+entries AS (
+  SELECT config_id, CAST(i - 1 AS INTEGER) AS entry_pos, json_extract(j, '$[' || (i - 1) || ']') AS e
+  FROM docs, range(1, CAST(coalesce(json_array_length(j), 0) AS BIGINT) + 1) t(i))
+SELECT config_id, entry_pos,
+       CASE WHEN {_OK} THEN 'ok' ELSE 'rejected' END AS status,
+       CASE WHEN {_OK} THEN e ->> '$.\"organization-name\"' END AS org,
+       CASE WHEN {_OK} THEN e ->> '$.\"repository-name\"' END AS repo,
+       CASE WHEN coalesce({_FILTER_KIND}, 'NULL') = 'NULL' THEN CAST([] AS VARCHAR[])
+            WHEN {_FILTER_KIND} = 'ARRAY' THEN CAST(json_extract(e, '$.\"projects-title-filter\"') AS VARCHAR[])
+       END AS title_filter
+FROM entries
+UNION ALL
+SELECT config_id, NULL, 'bad_config', NULL, NULL, NULL FROM docs WHERE NOT readable
+"""
+
+OK_ENTRIES_SQL = f"(SELECT * FROM ({PARSED_CONFIG_SQL}) WHERE status = 'ok')"
