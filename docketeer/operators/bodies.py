@@ -133,3 +133,112 @@ def criteria_state_summary(issue_listings: DataFrame) -> DataFrame:
         .groupBy("org", "repo", "state")
         .agg(F.count("*").alias("criteria"), F.count_distinct(*KEY).alias("issues"))
     )
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+# DuckDB's regular expressions have no lookahead, so a marker character is inserted before
+# each heading line and the body is split on it.
+
+_WS_SQL = "(" + " || ".join(f"chr({ord(c)})" for c in text.WHITE_SPACE) + ")"
+_LINE_BREAK_SQL = "'\\r\\n|[\\n\\r\\x0b\\x0c\\x1c-\\x1e\\x{85}\\x{2028}\\x{2029}]'"
+_SEPARATOR_SQL = (
+    "'^\\|[-|:\\t\\n\\x0b\\x0c\\r \\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+    "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+\\|$'"
+)
+
+
+def _strip_sql(e: str) -> str:
+    return f"trim({e}, {_WS_SQL})"
+
+
+def _blocks_sql(body: str, levels: str) -> str:
+    marked = f"regexp_replace({body}, '(?m)^({levels} [^\\n])', chr(1) || '\\1', 'g')"
+    return f"string_split({marked}, chr(1))"
+
+
+def section_sql(body: str, name: str) -> str:
+    """DuckDB text of ``text.section``."""
+    block = (
+        f"list_filter({_blocks_sql(body, '##')}, lambda b: regexp_matches(b, '^## [^\\n]') "
+        f"AND {_strip_sql(chr(39) + chr(39) + ' || ' + 'regexp_extract(b, ' + chr(39) + '^## ([^\\n]+)' + chr(39) + ', 1)')} = '{name}')[1]"
+    )
+    return _strip_sql(f"regexp_replace({block}, '^[^\\n]*', '')")
+
+
+def subsection_sql(body: str, name: str) -> str:
+    """DuckDB text of ``text.subsection``."""
+    block = (
+        f"list_filter({_blocks_sql(body, '#{2,3}')}, lambda b: regexp_matches(b, '^### [^\\n]') "
+        f"AND {_strip_sql('regexp_extract(b, ' + chr(39) + '^### ([^\\n]+)' + chr(39) + ', 1)')} = '{name}')[1]"
+    )
+    return _strip_sql(f"regexp_replace({block}, '^[^\\n]*', '')")
+
+
+def narrative_sql(section: str) -> str:
+    cut = f"regexp_replace({_strip_sql(section)}, '(?m)^### [^\\n]', chr(1))"
+    return _strip_sql(f"split_part({cut}, chr(1), 1)")
+
+
+def bullets_sql(section: str) -> str:
+    lines = f"list_transform(regexp_split_to_array({section}, {_LINE_BREAK_SQL}), lambda l: {_strip_sql('l')})"
+    items = f"list_filter({lines}, lambda l: starts_with(l, '- '))"
+    return f"list_transform({items}, lambda l: {_strip_sql('substr(l, 3)')})"
+
+
+def criteria_sql(section: str) -> str:
+    lines = f"list_transform(regexp_split_to_array({section}, {_LINE_BREAK_SQL}), lambda l: {_strip_sql('l')})"
+    table = f"list_filter({lines}, lambda l: starts_with(l, '|') AND NOT regexp_matches(l, {_SEPARATOR_SQL}))"
+    cells = (
+        f"list_transform({table}[2:], lambda r: list_filter(list_transform(string_split(r, '|'), "
+        f"lambda c: {_strip_sql('c')}), lambda c: c <> ''))"
+    )
+    wide = f"list_filter({cells}, lambda c: len(c) >= 4)"
+    ident = "trim(c[1], " + _WS_SQL + " || '`')"
+    return (
+        f"list_transform({wide}, lambda c: {{'id': {ident}, 'state': c[2], 'version': c[3], 'description': c[4]}})"
+    )
+
+
+def _null_if_empty_list(e: str) -> str:
+    return f"CASE WHEN len({e}) > 0 THEN {e} END"
+
+
+_BODIES = "(SELECT DISTINCT listing_id, body FROM issue_listings)"
+
+SECTIONS_SQL = f"SELECT listing_id, {section_sql('body', DESCRIPTION)} AS section FROM {_BODIES}"
+
+SUBSECTIONS_SQL = f"SELECT listing_id, {subsection_sql('body', BUSINESS_VALUE)} AS subsection FROM {_BODIES}"
+
+NARRATIVES_SQL = f"""
+SELECT listing_id, {narrative_sql('s')} AS narrative
+FROM (SELECT listing_id, {section_sql('body', DESCRIPTION)} AS s FROM {_BODIES})
+WHERE s IS NOT NULL
+"""
+
+BULLETS_SQL = f"""
+SELECT listing_id, CAST(i - 1 AS INTEGER) AS bullet_pos, b[i] AS item
+FROM (SELECT listing_id, {bullets_sql(section_sql('body', PRECONDITIONS))} AS b FROM {_BODIES}),
+     range(1, coalesce(len(b), 0) + 1) t(i)
+"""
+
+CRITERIA_ROWS_SQL = f"""
+SELECT listing_id, CAST(i - 1 AS INTEGER) AS row_pos, c[i].id AS criterion_id, c[i].state AS state,
+       c[i].version AS version, c[i].description AS description
+FROM (SELECT listing_id, {criteria_sql(section_sql('body', ACCEPTANCE_CRITERIA))} AS c FROM {_BODIES}),
+     range(1, coalesce(len(c), 0) + 1) t(i)
+"""
+
+
+def structure_sql(body: str = "body") -> str:
+    """DuckDB select-list text of the four structured fields of ``body``."""
+    description = narrative_sql(section_sql(body, DESCRIPTION))
+    business = bullets_sql(subsection_sql(body, BUSINESS_VALUE))
+    pre = bullets_sql(section_sql(body, PRECONDITIONS))
+    crit = criteria_sql(section_sql(body, ACCEPTANCE_CRITERIA))
+    return (
+        f"nullif({description}, '') AS description, {_null_if_empty_list(business)} AS business_value, "
+        f"{_null_if_empty_list(pre)} AS preconditions, {_null_if_empty_list(crit)} AS acceptance_criteria"
+    )
+
+
+STRUCTURED_BODIES_SQL = f"SELECT listing_id, {structure_sql()} FROM {_BODIES}"

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import render
-from ..operators import audit, issues, projects, quality
+from ..operators import audit, bodies, issues, projects, quality
 from ..operators.bodies import with_structure
 from ..sources import board_items, catalog, comments, config, timeline
+from ..operators.issues import DEFAULT_CONFIG_ID
+from ..operators.projects import STATUSES_PER_ISSUE_SQL
+from ..sources.config import OK_ENTRIES_SQL, PARSED_CONFIG_SQL
 from ..sources.listings import KEY, label_names
 from ..tables import Tables
 
@@ -211,3 +214,86 @@ def project_items(issue_rows: DataFrame, with_order: bool = False) -> DataFrame:
     if with_order:
         cols.append("first_listing_id")
     return structured.select(*cols)
+
+
+# -- reference SQL (DuckDB) for the run of the default configuration ----------------------
+
+_CONFIG = f"(SELECT * FROM {OK_ENTRIES_SQL} WHERE config_id = {DEFAULT_CONFIG_ID})"
+
+CHOSEN_ROWS_SQL = f"""
+(SELECT l.*, k.label_count, k.first_listing_id
+ FROM issue_listings l
+ JOIN (SELECT org, repo, number, count(DISTINCT query_label) AS label_count, min(listing_id) AS first_listing_id
+       FROM issue_listings
+       WHERE (org, repo) IN (SELECT (org, repo) FROM {_CONFIG})
+         AND list_contains({render.DOC_LABELS_SQL}, query_label)
+       GROUP BY org, repo, number) k ON k.org = l.org AND k.repo = l.repo AND k.number = l.number
+ WHERE list_contains({render.DOC_LABELS_SQL}, l.query_label)
+ QUALIFY row_number() OVER (PARTITION BY l.org, l.repo, l.number ORDER BY l.fetched_at DESC, l.listing_id) = 1)
+"""
+
+CONSOLIDATED_ISSUES_SQL = f"""
+SELECT c.org, c.repo, c.number,
+       CASE WHEN list_contains(n, 'DocumentedUserStory') THEN 'UserStoryIssue'
+            WHEN list_contains(n, 'DocumentedFeature') THEN 'FeatureIssue'
+            WHEN list_contains(n, 'DocumentedFunctionality') THEN 'FunctionalityIssue'
+            ELSE 'Issue' END AS type,
+       c.title, c.state, n AS labels,
+       coalesce(len(s.project_statuses), 0) > 0 AS linked_to_project,
+       coalesce(s.project_statuses, []) AS project_statuses,
+       CASE WHEN c.label_count > 1 THEN MAP {{'{MULTIPLE_LABELS}': '{MULTIPLE_LABELS_MESSAGE}'}}
+            ELSE MAP {{}}::MAP(VARCHAR, VARCHAR) END AS errors
+FROM (SELECT *, list_transform(labels, lambda x: x.name) AS n FROM {CHOSEN_ROWS_SQL}) c
+LEFT JOIN ({STATUSES_PER_ISSUE_SQL}) s ON s.org = c.org AND s.repo = c.repo AND s.number = c.number
+"""
+
+_REASON_SQL = (
+    "CASE WHEN coalesce(org, '') = '' OR coalesce(repo, '') = '' THEN 'missing_repository' "
+    "WHEN coalesce(title, '') = '' THEN 'missing_title' WHEN number IS NULL OR number <= 0 THEN 'bad_number' END"
+)
+
+VALIDITY_SQL = f"""
+SELECT org, repo, number, ({_REASON_SQL}) IS NULL AS valid, {_REASON_SQL} AS reason
+FROM ({CONSOLIDATED_ISSUES_SQL})
+"""
+
+_READABLE_SQL = (
+    f"(SELECT count(*) = 1 FROM scope_configs WHERE config_id = {DEFAULT_CONFIG_ID}) AND "
+    f"(SELECT count(*) = 0 FROM ({PARSED_CONFIG_SQL}) WHERE config_id = {DEFAULT_CONFIG_ID} AND status = 'bad_config')"
+)
+
+VERDICT_SQL = f"""
+SELECT CAST({DEFAULT_CONFIG_ID} AS BIGINT) AS config_id,
+       CASE WHEN r THEN exported ELSE 0 END AS exported, CASE WHEN r THEN rejected ELSE 0 END AS rejected,
+       CASE WHEN r THEN with_errors ELSE 0 END AS with_errors,
+       r AND rejected = 0 AND with_errors = 0 AS succeeded
+FROM (SELECT {_READABLE_SQL} AS r,
+             count(*) FILTER (WHERE v.valid) AS exported, count(*) FILTER (WHERE NOT v.valid) AS rejected,
+             count(*) FILTER (WHERE v.valid AND cardinality(c.errors) > 0) AS with_errors
+      FROM ({VALIDITY_SQL}) v
+      JOIN ({CONSOLIDATED_ISSUES_SQL}) c ON c.org = v.org AND c.repo = v.repo AND c.number = v.number)
+"""
+
+
+def _item_sql(rows: str, with_timestamps_struct: bool) -> str:
+    created = render.iso_utc_or_empty_sql("created_at")
+    updated = render.iso_utc_or_empty_sql("updated_at")
+    times = (
+        f"{{'created': {created}, 'updated': {updated}}} AS timestamps"
+        if with_timestamps_struct
+        else f"{created} AS created, {updated} AS updated"
+    )
+    return f"""
+SELECT org || '/' || repo || '#' || CAST(number AS VARCHAR) AS id, title, state,
+       list_transform(labels, lambda x: x.name) AS tags, html_url AS url, {times},
+       coalesce(description, '') AS description, coalesce(business_value, []) AS business_value,
+       coalesce(preconditions, []) AS preconditions, coalesce(acceptance_criteria, []) AS acceptance_criteria
+FROM (SELECT *, {bodies.structure_sql('body')} FROM {rows})
+"""
+
+
+EXPORTED_ITEMS_SQL = _item_sql(
+    f"(SELECT * FROM {CHOSEN_ROWS_SQL} WHERE ({_REASON_SQL}) IS NULL)", with_timestamps_struct=False
+)
+
+PROJECTED_ITEMS_SQL = _item_sql(render.latest_rows_sql(), with_timestamps_struct=True)
