@@ -14,6 +14,7 @@ from ..sources.listings import KEY
 from ..sources.timeline import KEPT_EVENTS_SQL
 from .audit import NORMALIZED_EVENTS_SQL
 from .issues import DOC_LABELS, issue_type, is_doc_feed, latest_rows
+from . import bodies
 from .bodies import with_structure
 
 HOUR_SECONDS = 3600.0
@@ -439,3 +440,18 @@ inv AS (SELECT a.org, a.repo, a.number, count(*) AS inversions
 SELECT c.org, c.repo, c.number, c.events, i.inversions
 FROM counts c JOIN inv i ON i.org = c.org AND i.repo = c.repo AND i.number = c.number
 """
+
+DOC_COVERAGE_SQL = f"""
+SELECT org, repo, count(*) AS issues,
+       count(*) FILTER (WHERE list_contains(n, 'DocumentedUserStory')) AS stories,
+       count(*) FILTER (WHERE NOT list_contains(n, 'DocumentedUserStory') AND list_contains(n, 'DocumentedFeature')) AS features,
+       count(*) FILTER (WHERE NOT list_contains(n, 'DocumentedUserStory') AND NOT list_contains(n, 'DocumentedFeature')
+                          AND list_contains(n, 'DocumentedFunctionality')) AS functionalities,
+       count(*) FILTER (WHERE NOT list_has_any(n, {render.DOC_LABELS_SQL})) AS others,
+       count(*) FILTER (WHERE state = 'open') AS open,
+       count(*) FILTER (WHERE crit IS NOT NULL) AS with_criteria
+FROM (SELECT org, repo, state, list_transform(labels, lambda x: x.name) AS n,
+             CASE WHEN len({bodies.criteria_sql(bodies.section_sql('body', bodies.ACCEPTANCE_CRITERIA))}) > 0 THEN 1 END AS crit
+      FROM {_DOC_LATEST})
+GROUP BY org, repo
+"""

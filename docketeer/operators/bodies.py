@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import text
+from ..functions import render, text
 from ..sources.listings import KEY
 from .issues import latest_rows
 
@@ -242,3 +242,34 @@ def structure_sql(body: str = "body") -> str:
 
 
 STRUCTURED_BODIES_SQL = f"SELECT listing_id, {structure_sql()} FROM {_BODIES}"
+
+_LATEST_BODIES = render.latest_rows_sql()
+
+BODY_COMPLETENESS_SQL = f"""
+SELECT org, repo, number, d IS NOT NULL AS has_description, b IS NOT NULL AS has_business_value,
+       p IS NOT NULL AS has_preconditions, c IS NOT NULL AS has_criteria,
+       CAST((d IS NULL)::INT + (b IS NULL)::INT + (p IS NULL)::INT + (c IS NULL)::INT AS INTEGER) AS missing_count,
+       d IS NOT NULL AND b IS NOT NULL AND p IS NOT NULL AND c IS NOT NULL AS complete
+FROM (SELECT org, repo, number, s.description AS d, s.business_value AS b, s.preconditions AS p,
+             s.acceptance_criteria AS c
+      FROM (SELECT org, repo, number, {{{", ".join(f"'{c}': {c}" for c in STRUCTURE_COLUMNS)}}} AS s
+            FROM (SELECT org, repo, number, {structure_sql('body')} FROM {_LATEST_BODIES})))
+"""
+
+_LATEST_CRITERIA = f"""(
+SELECT org, repo, number, c[i].id AS criterion_id, c[i].state AS state
+FROM (SELECT org, repo, number, {criteria_sql(section_sql('body', ACCEPTANCE_CRITERIA))} AS c FROM {_LATEST_BODIES}),
+     range(1, coalesce(len(c), 0) + 1) t(i))"""
+
+CRITERIA_ID_CONFLICTS_SQL = f"""
+SELECT org, repo, number, criterion_id, count(*) AS occurrences, list_sort(list(DISTINCT state)) AS states
+FROM {_LATEST_CRITERIA}
+GROUP BY org, repo, number, criterion_id
+HAVING count(*) >= 2
+"""
+
+CRITERIA_STATE_SUMMARY_SQL = f"""
+SELECT org, repo, state, count(*) AS criteria, count(DISTINCT (org, repo, number)) AS issues
+FROM {_LATEST_CRITERIA}
+GROUP BY org, repo, state
+"""

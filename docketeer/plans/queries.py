@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import activity, audit, bodies, contracts, issues, projects, quality
+from ..functions import render
 from ..sinks import export
 from ..sources import board_items, catalog, comments, config, listings, snapshots, timeline
 from ..sources.listings import KEY
@@ -296,6 +297,26 @@ def collection_counts(spark, root, config_id: int = DEFAULT_CONFIG_ID):
     return table.unionByName(total)
 
 
+COLLECTION_COUNTS_SQL = f"""
+WITH repos AS (SELECT DISTINCT org, repo FROM {config.OK_ENTRIES_SQL} WHERE config_id = {DEFAULT_CONFIG_ID}),
+rows AS (SELECT listing_id, org, repo, number FROM ({issues.SCOPED_LISTINGS_SQL})
+         WHERE list_contains({render.DOC_LABELS_SQL}, query_label)),
+per AS (SELECT org, repo, count(DISTINCT listing_id) AS rows_fetched, count(DISTINCT number) AS issues
+        FROM rows GROUP BY org, repo),
+boards AS (SELECT org, repo, count(DISTINCT project_id) AS boards FROM ({projects.KEPT_BOARDS_SQL}) GROUP BY org, repo),
+t AS (SELECT r.org, r.repo, coalesce(p.rows_fetched, 0) AS rows_fetched, coalesce(p.issues, 0) AS issues,
+             coalesce(b.boards, 0) AS boards
+      FROM repos r LEFT JOIN per p ON p.org = r.org AND p.repo = r.repo
+      LEFT JOIN boards b ON b.org = r.org AND b.repo = r.repo)
+SELECT * FROM t
+UNION ALL
+SELECT NULL, NULL, CAST(coalesce(sum(rows_fetched), 0) AS BIGINT),
+       (SELECT count(*) FROM (SELECT DISTINCT org, repo, number FROM rows)),
+       CAST(coalesce(sum(boards), 0) AS BIGINT)
+FROM t
+"""
+
+
 def missing_repositories(spark, root):
     t = _t(spark, root)
     return quality.missing_repositories(config.parse_scope_config(t.scope_configs), t.catalog_pages)
