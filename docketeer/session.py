@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import SparkSession
 
+CHECKPOINT_CONF = "spark.checkpoint.dir"
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Render and bucket times in UTC, as every exported text time is UTC."""
@@ -13,7 +18,29 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get(CHECKPOINT_CONF, None)
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def state_root(spark: SparkSession) -> str:
+    """Folder for stream checkpoints and incrementally maintained tables.
+
+    The cluster's ``spark.checkpoint.dir`` when it is set.  Otherwise a folder under the
+    session's warehouse directory, which is then also registered as the checkpoint folder
+    so that ``DataFrame.checkpoint`` and the jobs here agree on one shared location.
+    """
+    configured = checkpoint_dir(spark)
+    if configured:
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    root = warehouse.rstrip("/") + "/_docketeer_state"
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for one job over one input: a restart finds its own progress."""
+    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
+    return f"{state_root(spark)}/{job}/{tag}"

@@ -45,6 +45,10 @@ def duckdb_rows(sql: str, root: str) -> list:
     con.execute("SET TimeZone = 'UTC'")
     for name in LANDING_TABLES:
         path = os.path.join(root, f"{name}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     result = con.execute(sql)
     is_map = [str(d[1]).upper().startswith("MAP") for d in result.description]
