@@ -241,11 +241,23 @@ def consolidate_issues(spark, root, config_id: int = DEFAULT_CONFIG_ID):
     return h.consolidate_issues()
 
 
-def split_valid_issues(spark, root, config_id: int = DEFAULT_CONFIG_ID):
-    return Harvest(_t(spark, root), config_id).split_valid_issues()
+def split_valid_issues(spark, root, config_id: int = DEFAULT_CONFIG_ID, out_dir: str | None = None):
+    """Validity of each consolidated issue; with ``out_dir`` the rejected issues and their
+    reasons are also written there, to a new folder."""
+    h = Harvest(_t(spark, root), config_id)
+    if out_dir is not None:
+        h.rejected().write.mode("errorifexists").json(out_dir)
+    return h.split_valid_issues()
+
 
+def collect_doc_items(spark, root, config_id: int = DEFAULT_CONFIG_ID, out_dir: str | None = None):
+    """The exported items of one configuration.  With ``out_dir`` the whole run is carried
+    out (``plans.run.run_harvest``): configuration check, items and snapshot documents,
+    rejected issues and verdict, in a new run folder that becomes the current output."""
+    if out_dir is not None:
+        from .run import run_harvest
 
-def collect_doc_items(spark, root, config_id: int = DEFAULT_CONFIG_ID):
+        run_harvest(spark, root, out_dir, config_id)
     return Harvest(_t(spark, root), config_id).items()
 
 
@@ -258,16 +270,32 @@ def run_metadata(spark, root):
     return export.run_metadata(config.parse_scope_config(t.scope_configs), t.scope_configs)
 
 
-def export_items_document(spark, root, config_id: int = DEFAULT_CONFIG_ID, ctx: export.RunContext | None = None):
+def export_items_document(
+    spark, root, config_id: int = DEFAULT_CONFIG_ID, ctx: export.RunContext | None = None, out_dir: str | None = None
+):
+    """The run's items document as one row.  With ``out_dir`` the document is also written
+    as exactly one file into that folder, which must not exist yet (a fresh, empty folder
+    per run: earlier output is never modified)."""
     t = _t(spark, root)
     h = Harvest(t, config_id)
     meta_row = run_metadata(spark, root).where(F.col("config_id") == config_id)
     meta = export.items_metadata(meta_row, ctx or export.RunContext())
+    if out_dir is not None:
+        export.write_items_document(h.items(with_order=True), meta, out_dir)
     return export.items_documents(h.items(with_order=True), meta).select("document", "item_count")
 
 
-def export_issue_snapshot(spark, root, config_id: int = DEFAULT_CONFIG_ID):
-    return Harvest(_t(spark, root), config_id).snapshot_records().drop("first_listing_id")
+def export_issue_snapshot(
+    spark, root, config_id: int = DEFAULT_CONFIG_ID, ctx: export.RunContext | None = None, out_dir: str | None = None
+):
+    """Full issue records keyed by id.  With ``out_dir`` they are also written as one
+    ``{metadata, issues}`` document whose metadata carries schema_version '1.0'."""
+    h = Harvest(_t(spark, root), config_id)
+    records = h.snapshot_records()
+    if out_dir is not None:
+        meta_row = run_metadata(spark, root).where(F.col("config_id") == config_id)
+        export.write_snapshot_document(records, export.snapshot_metadata(meta_row, ctx or export.RunContext()), out_dir)
+    return records.drop("first_listing_id")
 
 
 def collection_counts(spark, root, config_id: int = DEFAULT_CONFIG_ID):
