@@ -183,7 +183,7 @@ def approx_distinct_commenters(issue_comments: DataFrame, rsd: float = 0.01) ->
 
 
 def harvest_lag(issue_listings: DataFrame) -> DataFrame:
-    rows = issue_listings.dropDuplicates(["listing_id"])
+    rows = issue_listings.select("listing_id", "org", "repo", "fetched_at", "updated_at").distinct()
     lag = hours_between(F.col("fetched_at"), F.col("updated_at"))
     return rows.groupBy("org", "repo", F.to_date("fetched_at").alias("fetch_day")).agg(
         F.count("*").alias("rows"),
@@ -265,7 +265,7 @@ def timeline_order_anomalies(issue_events: DataFrame) -> DataFrame:
     each event whose bit is 0 adds the number of earlier events whose bit is 1.  That is
     one running sum per level, about log2(events) levels per issue.
     """
-    ev = issue_events.where(F.col("created_at").isNotNull()).dropDuplicates(["event_id"])
+    ev = issue_events.where(F.col("created_at").isNotNull()).select(*KEY, "event_id", "event_pos", "created_at").distinct()
     per_issue = Window.partitionBy(*KEY)
     ranked = ev.select(
         *KEY,

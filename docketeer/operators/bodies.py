@@ -1,7 +1,8 @@
 """Structured fields from issue bodies: sections, narratives, bullets and criteria tables.
 
-All work is per row with built-in expressions (see ``functions.text``); no shuffle other
-than removing repeated listing rows, and none at all in ``with_structure``.
+All work is per row with built-in expressions (see ``functions.text``).  The per-listing
+jobs extract first and remove repeated listing rows afterwards, so the one shuffle they
+need moves extracted fields, never bodies; ``with_structure`` needs none at all.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import render, text
-from ..sources.listings import KEY
+from ..sources.listings import KEY, per_listing
 from .issues import latest_rows
 
 DESCRIPTION = "Description"
@@ -22,31 +23,25 @@ CRITERIA_TYPE = "array<struct<id:string,state:string,version:string,description:
 STRUCTURE_COLUMNS = ("description", "business_value", "preconditions", "acceptance_criteria")
 
 
-def distinct_bodies(issue_listings: DataFrame) -> DataFrame:
-    """One (listing_id, body) per listing; repeated rows of a retried page are copies."""
-    return issue_listings.groupBy("listing_id").agg(F.first("body").alias("body"))
-
-
 def body_sections(issue_listings: DataFrame, heading: str = DESCRIPTION) -> DataFrame:
-    return distinct_bodies(issue_listings).select("listing_id", text.section(F.col("body"), heading).alias("section"))
+    return per_listing(issue_listings, text.section(F.col("body"), heading).alias("section"))
 
 
 def body_subsections(issue_listings: DataFrame, heading: str = BUSINESS_VALUE) -> DataFrame:
-    return distinct_bodies(issue_listings).select(
-        "listing_id", text.subsection(F.col("body"), heading).alias("subsection")
-    )
+    return per_listing(issue_listings, text.subsection(F.col("body"), heading).alias("subsection"))
 
 
 def body_narratives(issue_listings: DataFrame, heading: str = DESCRIPTION) -> DataFrame:
-    sections = body_sections(issue_listings, heading).where(F.col("section").isNotNull())
-    return sections.select("listing_id", text.narrative(F.col("section")).alias("narrative"))
+    sections = issue_listings.select(
+        "listing_id", text.section(F.col("body"), heading).alias("section")
+    ).where(F.col("section").isNotNull())
+    return per_listing(sections, text.narrative(F.col("section")).alias("narrative"))
 
 
 def body_bullets(issue_listings: DataFrame, heading: str = PRECONDITIONS) -> DataFrame:
-    sections = body_sections(issue_listings, heading)
-    return sections.select("listing_id", F.posexplode(text.bullets(F.col("section"))).alias("bullet_pos", "item")).select(
-        "listing_id", F.col("bullet_pos").cast("int"), "item"
-    )
+    sections = issue_listings.select("listing_id", text.section(F.col("body"), heading).alias("section"))
+    items = sections.select("listing_id", F.posexplode(text.bullets(F.col("section"))).alias("bullet_pos", "item"))
+    return items.select("listing_id", F.col("bullet_pos").cast("int"), "item").distinct()
 
 
 def criteria_rows(df: DataFrame, ids: list[str], body: str = "body") -> DataFrame:
@@ -63,7 +58,7 @@ def criteria_rows(df: DataFrame, ids: list[str], body: str = "body") -> DataFram
 
 
 def acceptance_criteria_rows(issue_listings: DataFrame) -> DataFrame:
-    return criteria_rows(distinct_bodies(issue_listings), ["listing_id"])
+    return criteria_rows(issue_listings, ["listing_id"]).distinct()
 
 
 def with_structure(df: DataFrame, body: str = "body") -> DataFrame:
@@ -93,7 +88,7 @@ def with_structure(df: DataFrame, body: str = "body") -> DataFrame:
 
 
 def structure_bodies(issue_listings: DataFrame) -> DataFrame:
-    return with_structure(distinct_bodies(issue_listings)).drop("body")
+    return with_structure(issue_listings.select("listing_id", "body")).drop("body").distinct()
 
 
 def body_completeness(issue_listings: DataFrame) -> DataFrame:

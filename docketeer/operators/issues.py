@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import render
 from ..sources.config import OK_ENTRIES_SQL
-from ..sources.listings import KEY, label_names
+from ..sources.listings import KEY, label_names, per_listing
 
 # The three documentation labels, in feed order; names compare exactly.
 USER_STORY = "DocumentedUserStory"
@@ -51,11 +51,7 @@ def doc_label_filter(issue_listings: DataFrame) -> DataFrame:
 
 def classify_issue_type(issue_listings: DataFrame) -> DataFrame:
     """One row per distinct listing_id with its issue type."""
-    return (
-        issue_listings.groupBy("listing_id")
-        .agg(F.first("labels").alias("labels"))
-        .select("listing_id", issue_type(label_names(F.col("labels"))).alias("type"))
-    )
+    return per_listing(issue_listings, issue_type(label_names(F.col("labels"))).alias("type"))
 
 
 def label_position(query_label: Column) -> Column:
@@ -116,11 +112,10 @@ def scope_issues(issue_listings: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def issue_keys(issue_listings: DataFrame) -> DataFrame:
-    rows = issue_listings.groupBy("listing_id").agg(F.first(F.struct(*KEY)).alias("k")).select("listing_id", "k.*")
     repository = render.repository_id(F.col("org"), F.col("repo"))
     split_org, split_repo = render.split_repository_id(repository)
-    return rows.select(
-        "listing_id",
+    return per_listing(
+        issue_listings,
         repository.alias("repository_id"),
         render.issue_id(F.col("org"), F.col("repo"), F.col("number")).alias("issue_id"),
         F.coalesce(split_org, F.lit("")).alias("split_org"),
@@ -129,20 +124,17 @@ def issue_keys(issue_listings: DataFrame) -> DataFrame:
 
 
 def iso_timestamps(issue_listings: DataFrame) -> DataFrame:
-    rows = issue_listings.groupBy("listing_id").agg(
-        F.first(F.struct("created_at", "updated_at", "closed_at")).alias("t")
-    )
-    return rows.select(
-        "listing_id",
-        render.iso_utc_or_empty(F.col("t.created_at")).alias("created"),
-        render.iso_utc_or_empty(F.col("t.updated_at")).alias("updated"),
-        render.iso_utc_or_empty(F.col("t.closed_at")).alias("closed"),
+    return per_listing(
+        issue_listings,
+        render.iso_utc_or_empty(F.col("created_at")).alias("created"),
+        render.iso_utc_or_empty(F.col("updated_at")).alias("updated"),
+        render.iso_utc_or_empty(F.col("closed_at")).alias("closed"),
     )
 
 
 def safe_names(issue_listings: DataFrame) -> DataFrame:
-    rows = issue_listings.where(F.col("title").isNotNull()).groupBy("listing_id").agg(F.first("title").alias("title"))
-    return rows.select("listing_id", render.safe_name(F.col("title")).alias("safe_name"))
+    rows = issue_listings.where(F.col("title").isNotNull())
+    return per_listing(rows, render.safe_name(F.col("title")).alias("safe_name"))
 
 
 def _blank(c: Column) -> Column:

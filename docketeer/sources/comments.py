@@ -21,7 +21,7 @@ def comment_rows(issue_comments: DataFrame, fetch_errors: DataFrame) -> DataFram
 
 def scan_comments(issue_comments: DataFrame, fetch_errors: DataFrame) -> DataFrame:
     """One row per distinct comment of an issue whose comment pages all landed."""
-    return comment_rows(issue_comments, fetch_errors).dropDuplicates(["comment_id"])
+    return comment_rows(issue_comments, fetch_errors).distinct()
 
 
 # Reference SQL (DuckDB) for scan_comments.

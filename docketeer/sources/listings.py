@@ -13,6 +13,15 @@ def label_names(labels):
     return F.transform(labels, lambda lb: lb["name"])
 
 
+def per_listing(issue_listings, *columns):
+    """One row per listing_id of the given columns, computed on each landed row first.
+
+    Rows equal in listing_id are copies of one retried page, so removing them is a
+    ``distinct`` over the derived columns: a hash aggregation that merges copies map-side
+    and shuffles only the derived values, never whole listing rows or bodies."""
+    return issue_listings.select(F.col("listing_id"), *columns).distinct()
+
+
 def scan_issue_listings(issue_listings: DataFrame) -> DataFrame:
     """Typed issue rows: label names, author and closer logins, reported comment count."""
     return issue_listings.select(

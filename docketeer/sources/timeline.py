@@ -32,8 +32,9 @@ def event_rows(issue_events: DataFrame, fetch_errors: DataFrame) -> DataFrame:
 
 
 def scan_timeline(issue_events: DataFrame, fetch_errors: DataFrame) -> DataFrame:
-    """One row per distinct event kept by ``event_rows``."""
-    return event_rows(issue_events, fetch_errors).dropDuplicates(["event_id"])
+    """One row per distinct event kept by ``event_rows`` (copies share every value, so a
+    hash ``distinct`` removes them)."""
+    return event_rows(issue_events, fetch_errors).distinct()
 
 
 # Reference SQL (DuckDB) for scan_timeline.
