@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import render
 from ..sources.config import OK_ENTRIES_SQL
 from ..sources.listings import KEY, label_names, per_listing
+from .joins import broadcast_if_small
 
 # The three documentation labels, in feed order; names compare exactly.
 USER_STORY = "DocumentedUserStory"
@@ -108,7 +109,7 @@ def scope_issues(issue_listings: DataFrame, entries: DataFrame) -> DataFrame:
     """Listing rows of the configured repositories (exact names); duplicates in the
     configuration never duplicate rows.  ``entries`` is one configuration's entry list."""
     repos = entries.select("org", "repo").distinct()
-    return issue_listings.join(F.broadcast(repos), ["org", "repo"], "left_semi")
+    return issue_listings.join(broadcast_if_small(repos), ["org", "repo"], "left_semi")
 
 
 def issue_keys(issue_listings: DataFrame) -> DataFrame:

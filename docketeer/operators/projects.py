@@ -10,6 +10,7 @@ from ..sources.catalog import FIELD_OPTIONS_SQL, REPOSITORY_BOARDS_SQL
 from ..sources.config import OK_ENTRIES_SQL
 from ..sources.listings import KEY
 from .issues import DEFAULT_CONFIG_ID, SCOPED_LISTINGS_SQL
+from .joins import broadcast_if_small
 
 # Board fields a single-select value can resolve to, in precedence order.
 STATUS_FIELDS = (("status", "Status"), ("priority", "Priority"), ("size", "Size"), ("moscow", "MoSCoW"))
@@ -22,7 +23,7 @@ def board_title_filter(entries: DataFrame, boards: DataFrame) -> DataFrame:
     """Pair configured entries with their repository's boards and keep boards whose title
     passes the entry's filter: an empty filter keeps all, otherwise the exact title must be
     listed.  Only boards are filtered."""
-    paired = F.broadcast(entries).join(boards, ["org", "repo"], "inner")
+    paired = broadcast_if_small(entries).join(boards, ["org", "repo"], "inner")
     keep = (F.size("title_filter") == 0) | F.coalesce(F.array_contains("title_filter", F.col("project_title")), F.lit(False))
     return paired.where(keep).select("entry_pos", "org", "repo", "board_pos", "project_id", "project_title")
 
@@ -81,7 +82,7 @@ def statuses_per_issue(
             [], f"org string, repo string, number bigint, project_statuses {STATUS_LIST}"
         )
     visits = resolved_items.join(
-        F.broadcast(kept_boards.select("entry_pos", "board_pos", "project_id", "project_title")), "project_id"
+        broadcast_if_small(kept_boards.select("entry_pos", "board_pos", "project_id", "project_title")), "project_id"
     )
     entry = F.struct(
         "entry_pos",

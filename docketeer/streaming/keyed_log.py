@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
+
 BATCH_COL = "_batch"
 
 
@@ -77,9 +79,8 @@ def read_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], f"{schema}, {BATCH_COL} string")
     rows = spark.read.schema(f"{schema}, batch string, attempt string").parquet(f"{table_dir}/batches")
     rows = rows.withColumnRenamed("batch", BATCH_COL)
-    return rows.join(
-        F.broadcast(chosen.withColumnRenamed("batch", BATCH_COL)), [BATCH_COL, "attempt"], "left_semi"
-    ).drop("attempt")
+    markers = broadcast_if_small(chosen.withColumnRenamed("batch", BATCH_COL))
+    return rows.join(markers, [BATCH_COL, "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(rows: DataFrame, key: list[str], order: Column) -> DataFrame:
