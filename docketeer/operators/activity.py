@@ -137,10 +137,18 @@ def milestone_progress(timeline: DataFrame, latest_listings: DataFrame) -> DataF
     )
 
 
+def distinct_comments(issue_comments: DataFrame, *columns) -> DataFrame:
+    """One row per comment_id with the given columns (repeated rows are copies)."""
+    return issue_comments.select("comment_id", *columns).distinct()
+
+
 def comment_activity_daily(issue_comments: DataFrame) -> DataFrame:
-    return issue_comments.groupBy("org", "repo", F.to_date("created_at").alias("day")).agg(
-        F.count_distinct("comment_id").alias("comments"),
-        F.count_distinct("user.login").alias("commenters"),
+    comments = distinct_comments(
+        issue_comments, "org", "repo", F.to_date("created_at").alias("day"), F.col("user.login").alias("login"), "number"
+    )
+    return comments.groupBy("org", "repo", "day").agg(
+        F.count("*").alias("comments"),
+        F.count_distinct("login").alias("commenters"),
         F.count_distinct("number").alias("issues"),
     )
 
@@ -176,9 +184,10 @@ def top_commenters_per_repo(issue_comments: DataFrame, k: int = 5) -> DataFrame:
 
 def approx_distinct_commenters(issue_comments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct commenters per repository (relative error rsd)."""
-    return issue_comments.groupBy("org", "repo").agg(
-        F.approx_count_distinct("user.login", rsd).alias("commenters"),
-        F.count_distinct("comment_id").alias("comments"),
+    comments = distinct_comments(issue_comments, "org", "repo", F.col("user.login").alias("login"))
+    return comments.groupBy("org", "repo").agg(
+        F.approx_count_distinct("login", rsd).alias("commenters"),
+        F.count("*").alias("comments"),
     )
 
 
