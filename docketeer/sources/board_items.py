@@ -35,18 +35,22 @@ def scan_board_items(item_pages: DataFrame) -> DataFrame:
             lambda n: n["content"].isNotNull(),
         ).alias("nodes"),
     )
+    # Numbering and completeness need every page of a read, so they are worked out on one
+    # small row per page (a window per read over page ids and item counts); the parsed
+    # pages then meet their offsets by page id, which spreads even a huge read evenly.
     read = Window.partitionBy("fetch_id")
-    # pages of one read are few (a board's item count over the page size), so this window
-    # sorts page rows, never item rows
-    before = read.orderBy("page_no", "page_id").rowsBetween(
-        Window.unboundedPreceding, -1
+    before = read.orderBy("page_no", "page_id").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pages.select(
+        "fetch_id", "page_no", "page_id",
+        F.col("reason").isNotNull().alias("failed"),
+        F.coalesce(F.size("nodes"), F.lit(0)).alias("n"),
     )
-    sized = pages.select(
-        "*",
-        F.count_if(F.col("reason").isNotNull()).over(read).alias("failed_pages"),
-        F.coalesce(F.sum(F.coalesce(F.size("nodes"), F.lit(0))).over(before), F.lit(0)).alias("offset"),
+    offsets = sizes.select(
+        "page_id",
+        F.count_if("failed").over(read).alias("failed_pages"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
     ).where(F.col("failed_pages") == 0)
-    items = sized.select(
+    items = pages.join(offsets.select("page_id", "offset"), "page_id").select(
         "fetch_id", "project_id", "offset", F.posexplode("nodes").alias("pos", "node")
     )
     content = F.col("node.content")
