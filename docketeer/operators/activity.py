@@ -265,39 +265,87 @@ def issue_version_history(issue_listings: DataFrame) -> DataFrame:
     )
 
 
-def timeline_order_anomalies(issue_events: DataFrame) -> DataFrame:
+# An issue with more events than this is ranked by raw time instead of by a per-issue sort.
+HOT_ISSUE_EVENTS = 100_000
+# Positions per block when counting earlier events, so no task sorts more than a block.
+POSITION_BLOCK = 4096
+
+
+def ones_before(staged: DataFrame, group: list[str], block: int = POSITION_BLOCK) -> DataFrame:
+    """Add ``ones_before``: for each row, the number of rows of its ``group`` with ``bit`` 1
+    at a smaller ``event_pos``.
+
+    Positions are cut into blocks.  Block totals are one small row per block, and a running
+    sum over them gives what earlier blocks hold; a running sum inside the block gives the
+    rest.  So a group of any size is sorted only block by block."""
+    blocked = staged.withColumn("_blk", F.floor(F.col("event_pos") / F.lit(block)).cast("bigint"))
+    totals = blocked.groupBy(*group, "_blk").agg(F.sum("bit").alias("_ones"))
+    earlier_blocks = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "_blk", F.coalesce(F.sum("_ones").over(earlier_blocks), F.lit(0)).alias("_off"))
+    earlier_rows = (
+        Window.partitionBy(*group, "_blk").orderBy("event_pos").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    within = blocked.withColumn("_in", F.coalesce(F.sum("bit").over(earlier_rows), F.lit(0)))
+    return within.join(offsets, [*group, "_blk"]).select(
+        *[c for c in staged.columns], (F.col("_off") + F.col("_in")).alias("ones_before")
+    )
+
+
+def _bit_levels(top: Column) -> Column:
+    """Levels 0..floor(log2(top)) for a positive ``top``, none otherwise."""
+    return F.when(top > 0, F.sequence(F.lit(0), F.floor(F.log2(top)).cast("int"))).otherwise(
+        F.array().cast("array<int>")
+    )
+
+
+def timeline_order_anomalies(issue_events: DataFrame, hot_events: int = HOT_ISSUE_EVENTS) -> DataFrame:
     """Per issue, pairs of events whose position order and time order disagree.
 
-    Counted without pairing events: with r the dense rank of an event's time, a pair with
-    r_i > r_j is counted once, at the highest bit where r_i and r_j differ.  For each bit
-    level the events sharing the higher bits form one window partition; in position order,
-    each event whose bit is 0 adds the number of earlier events whose bit is 1.  That is
-    one running sum per level, about log2(events) levels per issue.
+    Counted without pairing events.  Each event gets a rank r that orders times (equal
+    times, equal r); a pair with r_i > r_j is counted once, at the highest bit where r_i and
+    r_j differ.  At each bit level the events sharing the higher bits form one group, and
+    in position order every event whose bit is 0 adds the number of earlier events of its
+    group whose bit is 1 (``ones_before``).
+
+    r is the dense rank of the time within the issue, which keeps the levels few (about
+    log2(events)); it needs one sort per issue, so an issue with more than ``hot_events``
+    events uses its time in microseconds since its first event instead: more levels, but
+    every step is split into bounded blocks.
     """
-    ev = issue_events.where(F.col("created_at").isNotNull()).select(*KEY, "event_id", "event_pos", "created_at").distinct()
-    per_issue = Window.partitionBy(*KEY)
-    ranked = ev.select(
-        *KEY,
-        "event_pos",
-        (F.dense_rank().over(Window.partitionBy(*KEY).orderBy("created_at")) - 1).alias("r"),
-    ).withColumn("levels", F.max("r").over(per_issue))
-    counts = ranked.groupBy(*KEY).agg(F.count("*").alias("events"))
-    bits = F.when(F.col("levels") > 0, F.floor(F.log2(F.col("levels"))).cast("int")).otherwise(F.lit(-1))
-    exploded = ranked.where(F.col("levels") > 0).select(
-        *KEY, "event_pos", "r", F.explode(F.sequence(F.lit(0), bits)).alias("level")
-    )
-    prefix = F.expr("shiftright(r, level + 1)")
-    bit = F.expr("shiftright(r, level) & 1")
-    staged = exploded.select(*KEY, "event_pos", "level", prefix.alias("prefix"), bit.alias("bit"))
-    earlier = (
-        Window.partitionBy(*KEY, "level", "prefix")
-        .orderBy("event_pos")
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    ones_before = F.coalesce(F.sum("bit").over(earlier), F.lit(0))
-    pairs = staged.select(*KEY, F.when(F.col("bit") == 0, ones_before).otherwise(F.lit(0)).alias("inv"))
+    ev = (
+        issue_events.where(F.col("created_at").isNotNull())
+        .select(*KEY, "event_id", "event_pos", "created_at")
+        .distinct()
+    )
+    counts = ev.groupBy(*KEY).agg(
+        F.count("*").alias("events"), F.min("created_at").alias("t0")
+    )
+    sized = ev.join(counts, KEY)
+    normal = sized.where(F.col("events") <= hot_events).select(
+        *KEY, "event_pos",
+        (F.dense_rank().over(Window.partitionBy(*KEY).orderBy("created_at")) - 1).cast("bigint").alias("r"),
+    )
+    hot = sized.where(F.col("events") > hot_events).select(
+        *KEY, "event_pos", (F.unix_micros("created_at") - F.unix_micros("t0")).alias("r")
+    )
+    ranked = normal.unionByName(hot)
+    tops = ranked.groupBy(*KEY).agg(F.max("r").alias("top"))
+    exploded = ranked.join(tops, KEY).select(
+        *KEY, "event_pos", "r", F.explode(_bit_levels(F.col("top"))).alias("level")
+    )
+    staged = exploded.select(
+        *KEY, "event_pos", "level",
+        F.expr("shiftright(r, level + 1)").alias("prefix"),
+        F.expr("shiftright(r, level) & 1").cast("bigint").alias("bit"),
+    )
+    counted = ones_before(staged, [*KEY, "level", "prefix"])
+    pairs = counted.select(*KEY, F.when(F.col("bit") == 0, F.col("ones_before")).otherwise(F.lit(0)).alias("inv"))
     inversions = pairs.groupBy(*KEY).agg(F.sum("inv").cast("bigint").alias("inversions"))
-    return counts.join(inversions, KEY).where(F.col("inversions") > 0).select(*KEY, "events", "inversions")
+    return (
+        counts.join(inversions, KEY)
+        .where(F.col("inversions") > 0)
+        .select(*KEY, F.col("events").cast("bigint"), "inversions")
+    )
 
 
 def sample_issues_for_review(issue_listings: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:

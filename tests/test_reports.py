@@ -238,3 +238,26 @@ def test_top_k_per_group_on_a_hot_group(spark):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         want += [(g, i + 1, m[1]) for i, m in enumerate(members)]
     assert got == sorted(want)
+
+
+def test_inversions_hot_issue_path_matches_sql(spark, sf001):
+    # every issue takes the path for issues too large to sort, with tiny position blocks
+    from docketeer.tables import read_table
+
+    events = read_table(spark, sf001, "issue_events")
+    got = activity.timeline_order_anomalies(events, hot_events=0)
+    assert spark_rows(got) == duckdb_rows(activity.TIMELINE_INVERSIONS_SQL, sf001)
+
+
+def test_ones_before_with_small_blocks(spark):
+    # made-up positions: each row counts earlier rows of its group with bit 1
+    rows = [("g", p % 7, p, (p * 5) % 3 == 0) for p in range(60)] + [("h", 0, 3, True), ("h", 0, 3, False)]
+    df = spark.createDataFrame(rows, "g string, level int, event_pos int, b boolean").selectExpr(
+        "g", "level", "event_pos", "cast(b as bigint) as bit"
+    )
+    got = sorted(tuple(r) for r in activity.ones_before(df, ["g", "level"], block=4).collect())
+    want = []
+    for g, level, pos, b in rows:
+        before = sum(1 for g2, l2, p2, b2 in rows if (g2, l2) == (g, level) and p2 < pos and b2)
+        want.append((g, level, pos, int(b), before))
+    assert got == sorted(want)
