@@ -261,3 +261,49 @@ def test_ones_before_with_small_blocks(spark):
         before = sum(1 for g2, l2, p2, b2 in rows if (g2, l2) == (g, level) and p2 < pos and b2)
         want.append((g, level, pos, int(b), before))
     assert got == sorted(want)
+
+
+def _items_doc(items, **meta_overrides):
+    meta = {
+        "producer": {"name": "docketeer", "version": "0.1.0", "build": None},
+        "run": {k: None for k in ("run_id", "run_attempt", "actor", "workflow", "ref", "sha")},
+        "source": {"systems": ["GitHub"], "repositories": ["o/r"], "organization": "o", "enterprise": None},
+        "original_metadata": {"generated_at": "2026-01-01T00:00:00+00:00", "schema_version": "1.0.0",
+                              "inputs": {"project_state_mining_enabled": True}},
+    }
+    meta.update(meta_overrides)
+    return json.dumps({"items": items, "metadata": meta, "warnings": []})
+
+
+GOOD_ITEM = {
+    "id": "o/r#1", "title": "A story", "state": "open", "tags": ["DocumentedUserStory"],
+    "url": "https://example.test/o/r/issues/1",
+    "timestamps": {"created": "2026-01-01T00:00:00+00:00", "updated": "2026-01-02T00:00:00+00:00"},
+    "description": "", "business_value": [], "preconditions": [],
+    "acceptance_criteria": [{"id": "AC-1", "state": "Active", "version": "1", "description": "works"}],
+}
+
+
+def test_validate_items_contract_on_made_up_documents(spark, scratch_dir):
+    # made-up export documents: one valid, one with known violations, one truncated
+    bad_item = dict(GOOD_ITEM, title=None, tags="docs")
+    bad_item["acceptance_criteria"] = [{"state": "Active", "version": "1", "description": "no id"}]
+    del bad_item["url"]
+    rows = [
+        (1, "good.json", _items_doc([GOOD_ITEM])),
+        (2, "bad.json", _items_doc([GOOD_ITEM, bad_item], producer={"name": "x"})),
+        (3, "cut.json", _items_doc([GOOD_ITEM])[:40]),
+    ]
+    df = spark.createDataFrame(rows, "snapshot_id bigint, path string, content string").withColumn(
+        "written_at", F.current_timestamp()
+    )
+    folder = os.path.join(scratch_dir, "landing")
+    df.write.parquet(os.path.join(folder, "export_snapshots.parquet"))
+    got = {(r["snapshot_id"], r["path"]) for r in q.validate_items_contract(spark, folder).collect()}
+    assert not any(sid == 1 for sid, _ in got)
+    assert {
+        (2, "items[1].title"), (2, "items[1].tags"), (2, "items[1].url"),
+        (2, "items[1].acceptance_criteria[0].id"), (2, "metadata.producer.version"),
+    } <= got
+    assert not any(sid == 2 and path.startswith("items[0]") for sid, path in got)
+    assert (3, "") in got
