@@ -79,11 +79,22 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return keyed_log.latest_per_key(rows, KEY, _order()).select(*COLUMNS)
 
 
-def refresh_issue_table(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """Merge the landed listing rows of ``root`` into the keyed issue table and return it."""
+def compact_table(spark: SparkSession, table_dir: str) -> str | None:
+    """Fold the recorded batches into one copy of the table (see ``keyed_log.compact``)."""
+    return keyed_log.compact(spark, table_dir, TABLE_SCHEMA, KEY, _order())
+
+
+def refresh_issue_table(
+    spark: SparkSession, root: str, state_dir: str | None = None, compact_every: int = 64
+) -> DataFrame:
+    """Merge the landed listing rows of ``root`` into the keyed issue table and return it.
+    Once ``compact_every`` batches have been recorded since the last fold, the table is
+    compacted so that reads stay proportional to the table, not to its history."""
     state_dir = state_dir or job_dir(spark, "refresh_issue_table", root)
     table_dir = f"{state_dir}/table"
     apply_batches(read_table(spark, root, "issue_listings"), table_dir)
+    if keyed_log.live_attempts(spark, table_dir) >= compact_every:
+        compact_table(spark, table_dir)
     return current_table(spark, table_dir)
 
 

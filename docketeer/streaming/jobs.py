@@ -61,6 +61,17 @@ def _newest_batch(rows: DataFrame, key: list[str]) -> DataFrame:
     return keyed_log.latest_per_key(rows, key, F.col(keyed_log.BATCH_COL)).drop(keyed_log.BATCH_COL)
 
 
+# Committed micro-batches after which a job folds its table (see ``keyed_log.compact``).
+COMPACT_EVERY = 64
+
+
+def _read_table(spark: SparkSession, state_dir: str, schema: str, key: list[str]) -> DataFrame:
+    table_dir = f"{state_dir}/table"
+    if keyed_log.live_attempts(spark, table_dir) >= COMPACT_EVERY:
+        keyed_log.compact(spark, table_dir, schema, key)
+    return _newest_batch(keyed_log.read_rows(spark, table_dir, schema), key)
+
+
 # -- latest version of each issue ------------------------------------------------------
 
 LATEST_SCHEMA = (
@@ -91,8 +102,8 @@ def stream_issue_latest(spark: SparkSession, root: str, state_dir: str | None =
     """Streaming upsert of issue listings into a latest-version table keyed by issue."""
     state_dir = state_dir or job_dir(spark, "stream_issue_latest", root)
     run_to_log(latest_versions(read_stream(spark, root, "issue_listings")), state_dir)
-    rows = keyed_log.read_rows(spark, f"{state_dir}/table", LATEST_SCHEMA)
-    return _newest_batch(rows, KEY).select(*[f.split()[0] for f in LATEST_SCHEMA.split(", ")])
+    table = _read_table(spark, state_dir, LATEST_SCHEMA, KEY)
+    return table.select(*[f.split()[0] for f in LATEST_SCHEMA.split(", ")])
 
 
 # -- audit trails ------------------------------------------------------------------------
@@ -134,8 +145,7 @@ def stream_audit_trails(spark: SparkSession, root: str, state_dir: str | None =
         F.size("trail").cast("int").alias("event_count"),
     )
     run_to_log(stream, state_dir)
-    rows = keyed_log.read_rows(spark, f"{state_dir}/table", TRAIL_SCHEMA)
-    return _newest_batch(rows, KEY).select(*KEY, "audit_events", "event_count")
+    return _read_table(spark, state_dir, TRAIL_SCHEMA, KEY).select(*KEY, "audit_events", "event_count")
 
 
 # -- hourly comment counts ---------------------------------------------------------------
@@ -154,8 +164,8 @@ def stream_comment_counts(spark: SparkSession, root: str, state_dir: str | None
     """Hourly comment counts per repository from the comment feed as a stream."""
     state_dir = state_dir or job_dir(spark, "stream_comment_counts", root)
     run_to_log(hourly_comment_counts(read_stream(spark, root, "issue_comments")), state_dir)
-    rows = keyed_log.read_rows(spark, f"{state_dir}/table", HOURLY_SCHEMA)
-    return _newest_batch(rows, ["org", "repo", "hour"]).select("org", "repo", "hour", "comments")
+    key = ["org", "repo", "hour"]
+    return _read_table(spark, state_dir, HOURLY_SCHEMA, key).select(*key, "comments")
 
 
 # -- reference SQL (DuckDB): the final tables over the whole feed --------------------------

@@ -7,10 +7,14 @@ newest row, which a repeated attempt cannot change.  Nothing is ever deleted or
 killed job leaves at most an uncommitted attempt that readers ignore.
 
 This is merge-on-read: writes cost what the batch changed, not what the table holds.
+``compact`` folds the committed attempts into one copy that holds each key's newest row,
+so readers stop listing and reducing batches that have been folded; the folded attempts
+stay on storage, untouched, and the fold is recorded by a marker like a batch.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,17 +29,29 @@ def _commit_dir(table_dir: str) -> str:
     return f"{table_dir}/_commits"
 
 
-def committed(spark: SparkSession, table_dir: str) -> DataFrame:
-    """(batch, attempt) of every committed attempt; empty when nothing was committed."""
-    schema = "batch string, attempt string"
+def _markers(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").json(_commit_dir(table_dir))
-    except Exception as exc:  # a table with no commit folder yet
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").json(folder)
+    except Exception as exc:  # no marker written yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
 
 
+def committed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(batch, attempt) of every committed attempt; empty when nothing was committed."""
+    return _markers(spark, _commit_dir(table_dir), "batch string, attempt string")
+
+
+def _latest_compaction(spark: SparkSession, table_dir: str) -> tuple[str | None, DataFrame]:
+    """The newest recorded compaction and the (batch, attempt) pairs it folded."""
+    folds = _markers(spark, f"{table_dir}/_compactions", "compaction string, batch string, attempt string")
+    latest = folds.agg(F.max("compaction")).first()[0]
+    if latest is None:
+        return None, spark.createDataFrame([], "batch string, attempt string")
+    return latest, folds.where(F.col("compaction") == latest).select("batch", "attempt")
+
+
 def committed_batches(spark: SparkSession, table_dir: str) -> set[str]:
     """Names of the committed batches (a bounded list: one entry per batch)."""
     return {r["batch"] for r in committed(spark, table_dir).select("batch").distinct().collect()}
@@ -74,13 +90,44 @@ def read_rows(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
 
     Two attempts of one batch are either the same rows written twice or two parts of the
     batch; the per-key reduction that readers apply is idempotent, so both are kept."""
-    chosen = committed(spark, table_dir).distinct()
-    if chosen.limit(1).count() == 0:
+    compaction, folded = _latest_compaction(spark, table_dir)
+    live = committed(spark, table_dir).distinct().join(folded, ["batch", "attempt"], "left_anti")
+    parts = []
+    if compaction is not None:
+        parts.append(spark.read.schema(f"{schema}, {BATCH_COL} string").parquet(f"{table_dir}/compacted/{compaction}"))
+    if live.limit(1).count() > 0:
+        rows = spark.read.schema(f"{schema}, batch string, attempt string").parquet(f"{table_dir}/batches")
+        rows = rows.withColumnRenamed("batch", BATCH_COL)
+        markers = broadcast_if_small(live.withColumnRenamed("batch", BATCH_COL))
+        parts.append(rows.join(markers, [BATCH_COL, "attempt"], "left_semi").drop("attempt"))
+    if not parts:
         return spark.createDataFrame([], f"{schema}, {BATCH_COL} string")
-    rows = spark.read.schema(f"{schema}, batch string, attempt string").parquet(f"{table_dir}/batches")
-    rows = rows.withColumnRenamed("batch", BATCH_COL)
-    markers = broadcast_if_small(chosen.withColumnRenamed("batch", BATCH_COL))
-    return rows.join(markers, [BATCH_COL, "attempt"], "left_semi").drop("attempt")
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def live_attempts(spark: SparkSession, table_dir: str) -> int:
+    """Committed attempts not yet folded by a compaction."""
+    _, folded = _latest_compaction(spark, table_dir)
+    return committed(spark, table_dir).distinct().join(folded, ["batch", "attempt"], "left_anti").count()
+
+
+def compact(spark: SparkSession, table_dir: str, schema: str, key: list[str], order: Column | None = None) -> str | None:
+    """Fold every committed attempt into one copy with each key's winning row under
+    ``order`` (default: the newest batch) and record the fold.  Returns its name."""
+    compaction, folded = _latest_compaction(spark, table_dir)
+    live = committed(spark, table_dir).distinct().join(folded, ["batch", "attempt"], "left_anti")
+    if live.limit(1).count() == 0:
+        return compaction
+    rows = read_rows(spark, table_dir, schema)
+    winners = latest_per_key(rows, key, F.col(BATCH_COL) if order is None else order)
+    name = f"c-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    winners.write.mode("errorifexists").parquet(f"{table_dir}/compacted/{name}")
+    record = folded.unionByName(live).distinct().select(F.lit(name).alias("compaction"), "batch", "attempt")
+    record.coalesce(1).write.mode("errorifexists").json(f"{table_dir}/_compactions/{name}")
+    return name
 
 
 def latest_per_key(rows: DataFrame, key: list[str], order: Column) -> DataFrame:

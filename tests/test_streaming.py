@@ -95,3 +95,26 @@ def test_refresh_reapplied_batch_changes_nothing(spark, sf001, scratch_dir):
     applied = refresh.apply_batches(read_table(spark, sf001, "issue_listings"), table_dir, reapply_last=True)
     assert len(applied) == 1
     assert_same(refresh.current_table(spark, table_dir), refresh.REFRESHED_TABLE_SQL, sf001)
+
+
+def test_compaction_keeps_the_table_and_later_batches(spark, odd, scratch_dir):
+    table_dir = os.path.join(scratch_dir, "issues")
+    listings = read_table(spark, odd, "issue_listings")
+    refresh.apply_batches(listings.where("listing_id % 3 = 0"), table_dir)
+    first = refresh.compact_table(spark, table_dir)
+    assert first is not None
+    refresh.apply_batches(listings.where("listing_id % 3 = 1"), table_dir, skip_recorded=False)
+    refresh.compact_table(spark, table_dir)
+    refresh.apply_batches(listings.where("listing_id % 3 = 2"), table_dir, skip_recorded=False)
+    assert_same(refresh.current_table(spark, table_dir), refresh.REFRESHED_TABLE_SQL, odd)
+
+
+def test_stream_table_compaction(spark, sf001, scratch_dir):
+    from docketeer.streaming import keyed_log
+
+    state = os.path.join(scratch_dir, "state")
+    jobs.stream_comment_counts(spark, sf001, state_dir=state)
+    table_dir = os.path.join(state, "table")
+    keyed_log.compact(spark, table_dir, jobs.HOURLY_SCHEMA, ["org", "repo", "hour"])
+    assert keyed_log.live_attempts(spark, table_dir) == 0
+    assert_same(jobs.stream_comment_counts(spark, sf001, state_dir=state), jobs.HOURLY_COMMENTS_SQL, sf001)
