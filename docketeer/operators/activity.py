@@ -512,3 +512,49 @@ FROM (SELECT org, repo, state, list_transform(labels, lambda x: x.name) AS n,
       FROM {_DOC_LATEST})
 GROUP BY org, repo
 """
+
+
+# -- headings used in documentation bodies -----------------------------------------------
+
+HEADING_LINE = r"(?dm)^#{2,3} [^\n]+"
+
+
+def body_heading_inventory(issue_listings: DataFrame) -> DataFrame:
+    """Per repository, the level-two and level-three headings its documentation issues use:
+    how many issues (latest row per key) carry each heading and their share of the
+    repository's issues.  Shows templates drifting from the documented parts."""
+    latest = latest_doc_issues(issue_listings, ["body"])
+    lines = F.regexp_extract_all(F.col("body"), F.lit(HEADING_LINE), 0)
+    entries = F.array_distinct(
+        F.filter(
+            F.transform(
+                lines,
+                lambda h: F.struct(
+                    F.length(F.regexp_extract(h, r"^(#+)", 1)).alias("level"),
+                    F.btrim(F.regexp_replace(h, r"^#+ ", ""), F.lit(bodies.text.WHITE_SPACE)).alias("heading"),
+                ),
+            ),
+            lambda e: e["heading"] != F.lit(""),
+        )
+    )
+    used = latest.select("org", "repo", F.explode(entries).alias("e")).groupBy(
+        "org", "repo", F.col("e.level").alias("level"), F.col("e.heading").alias("heading")
+    ).agg(F.count("*").alias("issues"))
+    totals = latest.groupBy("org", "repo").agg(F.count("*").alias("repo_issues"))
+    return used.join(totals, ["org", "repo"]).select(
+        "org", "repo", "level", "heading", "issues", (F.col("issues") / F.col("repo_issues")).alias("share")
+    )
+
+
+HEADING_INVENTORY_SQL = f"""
+WITH latest AS {_DOC_LATEST},
+entries AS (
+  SELECT DISTINCT org, repo, number, CAST(length(regexp_extract(h, '^(#+)', 1)) AS INTEGER) AS level,
+         trim(regexp_replace(h, '^#+ ', ''), {bodies._WS_SQL}) AS heading
+  FROM (SELECT org, repo, number, unnest(regexp_extract_all(body, '(?m)^#{{2,3}} [^\\n]+')) AS h FROM latest)),
+totals AS (SELECT org, repo, count(*) AS repo_issues FROM latest GROUP BY org, repo)
+SELECT e.org, e.repo, e.level, e.heading, count(*) AS issues, count(*) / any_value(t.repo_issues) AS share
+FROM entries e JOIN totals t ON t.org = e.org AND t.repo = e.repo
+WHERE e.heading <> ''
+GROUP BY e.org, e.repo, e.level, e.heading
+"""

@@ -7,7 +7,7 @@ need moves extracted fields, never bodies; ``with_structure`` needs none at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import render, text
@@ -268,3 +268,92 @@ SELECT org, repo, state, count(*) AS criteria, count(DISTINCT (org, repo, number
 FROM {_LATEST_CRITERIA}
 GROUP BY org, repo, state
 """
+
+
+# -- history of acceptance criteria across harvested versions ------------------------------
+
+HISTORY_CHANGES = ("added", "removed", "state_changed", "changed")
+
+
+def body_versions(issue_listings: DataFrame) -> DataFrame:
+    """One row per (issue key, updated_at) with the body of that version (the row with the
+    latest fetched_at, ties to the smallest listing_id) and the previous version's time."""
+    order = F.struct(F.col("fetched_at"), (-F.col("listing_id")).alias("neg_listing_id"))
+    versions = issue_listings.groupBy(*KEY, "updated_at").agg(F.max_by("body", order).alias("body"))
+    # versions of one issue are its harvested updates: few per key
+    previous = F.lag("updated_at").over(Window.partitionBy(*KEY).orderBy("updated_at"))
+    return versions.select(*KEY, "updated_at", previous.alias("previous_at"), "body")
+
+
+def criteria_history(issue_listings: DataFrame) -> DataFrame:
+    """Acceptance criteria added, removed or changed between successive versions of each
+    issue body.  A criterion is identified by its id within the body (the first row of a
+    repeated id counts); 'state_changed' when its state differs, 'changed' when only its
+    version or description does."""
+    versions = body_versions(issue_listings)
+    rows = criteria_rows(versions, [*KEY, "updated_at"])
+    per_id = rows.groupBy(*KEY, "updated_at", "criterion_id").agg(
+        F.min_by(F.struct("state", "version", "description"), "row_pos").alias("c")
+    )
+    pairs = versions.where(F.col("previous_at").isNotNull()).select(*KEY, "updated_at", "previous_at")
+    new = per_id.join(pairs, [*KEY, "updated_at"]).select(
+        *KEY, "updated_at", "previous_at", "criterion_id", F.col("c").alias("new")
+    )
+    old = per_id.withColumnRenamed("updated_at", "previous_at").join(pairs, [*KEY, "previous_at"]).select(
+        *KEY, "updated_at", "previous_at", "criterion_id", F.col("c").alias("old")
+    )
+    both = new.join(old, [*KEY, "updated_at", "previous_at", "criterion_id"], "full_outer")
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(~F.col("old.state").eqNullSafe(F.col("new.state")), "state_changed")
+        .when(
+            ~F.col("old.version").eqNullSafe(F.col("new.version"))
+            | ~F.col("old.description").eqNullSafe(F.col("new.description")),
+            "changed",
+        )
+    )
+    return both.select(
+        *KEY,
+        F.col("updated_at").alias("valid_from"),
+        "previous_at",
+        "criterion_id",
+        change.alias("change"),
+        F.col("old.state").alias("old_state"),
+        F.col("new.state").alias("new_state"),
+    ).where(F.col("change").isNotNull())
+
+
+CRITERIA_HISTORY_SQL = f"""
+WITH versions AS (
+  SELECT org, repo, number, updated_at, body,
+         lag(updated_at) OVER (PARTITION BY org, repo, number ORDER BY updated_at) AS previous_at
+  FROM (SELECT * FROM issue_listings
+        QUALIFY row_number() OVER (PARTITION BY org, repo, number, updated_at ORDER BY fetched_at DESC, listing_id) = 1)),
+rows AS (
+  SELECT org, repo, number, updated_at, i AS row_pos, c[i].id AS criterion_id, c[i].state AS state,
+         c[i].version AS version, c[i].description AS description
+  FROM (SELECT org, repo, number, updated_at,
+               {criteria_sql(section_sql('body', ACCEPTANCE_CRITERIA))} AS c FROM versions),
+       range(1, coalesce(len(c), 0) + 1) t(i)),
+per_id AS (SELECT * FROM rows
+           QUALIFY row_number() OVER (PARTITION BY org, repo, number, updated_at, criterion_id ORDER BY row_pos) = 1),
+pairs AS (SELECT org, repo, number, updated_at, previous_at FROM versions WHERE previous_at IS NOT NULL),
+new AS (SELECT p.*, n.criterion_id, n.state, n.version, n.description FROM pairs p
+        JOIN per_id n ON n.org = p.org AND n.repo = p.repo AND n.number = p.number AND n.updated_at = p.updated_at),
+old AS (SELECT p.*, o.criterion_id, o.state, o.version, o.description FROM pairs p
+        JOIN per_id o ON o.org = p.org AND o.repo = p.repo AND o.number = p.number AND o.updated_at = p.previous_at)
+SELECT * FROM (
+  SELECT coalesce(n.org, o.org) AS org, coalesce(n.repo, o.repo) AS repo, coalesce(n.number, o.number) AS number,
+         coalesce(n.updated_at, o.updated_at) AS valid_from, coalesce(n.previous_at, o.previous_at) AS previous_at,
+         coalesce(n.criterion_id, o.criterion_id) AS criterion_id,
+         CASE WHEN o.org IS NULL THEN 'added' WHEN n.org IS NULL THEN 'removed'
+              WHEN o.state IS DISTINCT FROM n.state THEN 'state_changed'
+              WHEN o.version IS DISTINCT FROM n.version OR o.description IS DISTINCT FROM n.description THEN 'changed'
+         END AS change,
+         o.state AS old_state, n.state AS new_state
+  FROM new n FULL OUTER JOIN old o
+    ON n.org = o.org AND n.repo = o.repo AND n.number = o.number AND n.updated_at = o.updated_at
+   AND n.criterion_id = o.criterion_id)
+WHERE change IS NOT NULL
+"""

@@ -137,6 +137,14 @@ def body_completeness(spark, root):
     return bodies.body_completeness(_t(spark, root).issue_listings)
 
 
+def criteria_history(spark, root):
+    return bodies.criteria_history(_t(spark, root).issue_listings)
+
+
+def body_heading_inventory(spark, root):
+    return activity.body_heading_inventory(_t(spark, root).issue_listings)
+
+
 def criteria_id_conflicts(spark, root):
     return bodies.criteria_id_conflicts(_t(spark, root).issue_listings)
 

@@ -307,3 +307,38 @@ def test_validate_items_contract_on_made_up_documents(spark, scratch_dir):
     } <= got
     assert not any(sid == 2 and path.startswith("items[0]") for sid, path in got)
     assert (3, "") in got
+
+
+def _listing(listing_id, updated, fetched, body):
+    return (listing_id, "o", "r", "DocumentedFeature", 1, fetched, 7, "t", "open", "u", body, [("DocumentedFeature",)],
+            updated, updated, None, ("a",), None, 0)
+
+
+def test_criteria_history_on_made_up_versions(spark):
+    import datetime as dt
+
+    # made-up versions of one issue body: AC-2 changes state, AC-3 is added, AC-1 removed
+    table = "| ID | State | Version | Description |\n|---|---|---|---|\n"
+    v1 = "## Acceptance Criteria\n" + table + "| AC-1 | Active | 1 | one |\n| AC-2 | Active | 1 | two |\n"
+    v2 = "## Acceptance Criteria\n" + table + "| AC-2 | Deprecated | 1 | two |\n| AC-3 | Active | 2 | three |\n"
+    t = dt.datetime(2025, 1, 1)
+    rows = [
+        _listing(1, t, t, v1),
+        _listing(2, t + dt.timedelta(days=1), t + dt.timedelta(days=2), v2),
+        _listing(2, t + dt.timedelta(days=1), t + dt.timedelta(days=2), v2),
+    ]
+    schema = (
+        "listing_id bigint, org string, repo string, query_label string, page_no int, fetched_at timestamp, "
+        "number bigint, title string, state string, html_url string, body string, labels array<struct<name:string>>, "
+        "created_at timestamp, updated_at timestamp, closed_at timestamp, user struct<login:string>, "
+        "closed_by struct<login:string>, comments int"
+    )
+    df = spark.createDataFrame(rows, schema)
+    from docketeer.operators import bodies
+
+    got = sorted((r["criterion_id"], r["change"], r["old_state"], r["new_state"]) for r in bodies.criteria_history(df).collect())
+    assert got == [
+        ("AC-1", "removed", "Active", None),
+        ("AC-2", "state_changed", "Active", "Deprecated"),
+        ("AC-3", "added", None, "Active"),
+    ]
