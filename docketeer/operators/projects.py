@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.board_items import BOARD_ITEMS_SQL, newest_complete_reads
@@ -167,3 +167,64 @@ SELECT k.org, k.repo, k.number, coalesce(len(s.project_statuses), 0) > 0 AS link
 FROM (SELECT DISTINCT org, repo, number FROM ({SCOPED_LISTINGS_SQL})) k
 LEFT JOIN ({STATUSES_PER_ISSUE_SQL}) s ON s.org = k.org AND s.repo = k.repo AND s.number = k.number
 """
+
+
+# -- status movement between board reads -------------------------------------------------
+
+
+def board_status_changes(resolved_items: DataFrame) -> DataFrame:
+    """Per board, how each issue's status moved between successive complete reads.
+
+    ``resolved_items`` are ``resolve_board_status`` rows.  An issue listed twice on one read
+    counts with its last item.  'added' and 'removed' mark issues that appear on or leave
+    the board; 'moved' marks a changed status (null-safe)."""
+    per_read = resolved_items.groupBy("project_id", "fetch_id", *KEY).agg(
+        F.max_by("status", "item_pos").alias("status")
+    )
+    # reads of one board are few, so ordering them is a window over a small table
+    reads = resolved_items.select("project_id", "fetch_id").distinct()
+    previous = F.lag("fetch_id").over(Window.partitionBy("project_id").orderBy("fetch_id"))
+    pairs = reads.select("project_id", "fetch_id", previous.alias("previous_fetch_id")).where(
+        F.col("previous_fetch_id").isNotNull()
+    )
+    new = per_read.join(pairs, ["project_id", "fetch_id"]).select(
+        "project_id", "fetch_id", "previous_fetch_id", *KEY, F.col("status").alias("new_status"), F.lit(True).alias("_new")
+    )
+    old = per_read.withColumnRenamed("fetch_id", "previous_fetch_id").join(pairs, ["project_id", "previous_fetch_id"]).select(
+        "project_id", "fetch_id", "previous_fetch_id", *KEY, F.col("status").alias("old_status"), F.lit(True).alias("_old")
+    )
+    both = new.join(old, ["project_id", "fetch_id", "previous_fetch_id", *KEY], "full_outer")
+    change = (
+        F.when(F.col("_old").isNull(), "added")
+        .when(F.col("_new").isNull(), "removed")
+        .when(~F.col("old_status").eqNullSafe(F.col("new_status")), "moved")
+    )
+    return both.select(
+        "project_id", "fetch_id", "previous_fetch_id", *KEY, change.alias("change"), "old_status", "new_status"
+    ).where(F.col("change").isNotNull())
+
+
+BOARD_STATUS_CHANGES_SQL = f"""
+WITH r AS ({RESOLVED_STATUS_SQL}),
+per_read AS (SELECT project_id, fetch_id, org, repo, number, arg_max(status, item_pos) AS status
+             FROM r GROUP BY project_id, fetch_id, org, repo, number),
+pairs AS (SELECT * FROM (SELECT project_id, fetch_id,
+                                lag(fetch_id) OVER (PARTITION BY project_id ORDER BY fetch_id) AS previous_fetch_id
+                         FROM (SELECT DISTINCT project_id, fetch_id FROM r))
+          WHERE previous_fetch_id IS NOT NULL),
+new AS (SELECT p.*, n.org, n.repo, n.number, n.status FROM pairs p
+        JOIN per_read n ON n.project_id IS NOT DISTINCT FROM p.project_id AND n.fetch_id = p.fetch_id),
+old AS (SELECT p.*, o.org, o.repo, o.number, o.status FROM pairs p
+        JOIN per_read o ON o.project_id IS NOT DISTINCT FROM p.project_id AND o.fetch_id = p.previous_fetch_id)
+SELECT * FROM (
+  SELECT coalesce(n.project_id, o.project_id) AS project_id, coalesce(n.fetch_id, o.fetch_id) AS fetch_id,
+         coalesce(n.previous_fetch_id, o.previous_fetch_id) AS previous_fetch_id,
+         coalesce(n.org, o.org) AS org, coalesce(n.repo, o.repo) AS repo, coalesce(n.number, o.number) AS number,
+         CASE WHEN o.fetch_id IS NULL THEN 'added' WHEN n.fetch_id IS NULL THEN 'removed'
+              WHEN o.status IS DISTINCT FROM n.status THEN 'moved' END AS change,
+         o.status AS old_status, n.status AS new_status
+  FROM new n FULL OUTER JOIN old o
+    ON n.project_id IS NOT DISTINCT FROM o.project_id AND n.fetch_id = o.fetch_id
+   AND n.org = o.org AND n.repo = o.repo AND n.number = o.number)
+WHERE change IS NOT NULL
+"""

@@ -197,6 +197,13 @@ def board_status_distribution(spark, root):
     )
 
 
+def board_status_changes(spark, root):
+    t = _t(spark, root)
+    return projects.board_status_changes(
+        projects.resolve_board_status(board_items.scan_board_items(t.item_pages), catalog.board_field_options(t.catalog_pages))
+    )
+
+
 def board_item_coverage(spark, root):
     t = _t(spark, root)
     items = board_items.newest_complete_reads(board_items.scan_board_items(t.item_pages))

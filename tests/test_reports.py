@@ -342,3 +342,38 @@ def test_criteria_history_on_made_up_versions(spark):
         ("AC-2", "state_changed", "Active", "Deprecated"),
         ("AC-3", "added", None, "Active"),
     ]
+
+
+def _item_page(page_id, fetch_id, items):
+    nodes = [
+        {"content": {"number": n, "repository": {"name": "r", "owner": {"login": "o"}}},
+         "fieldValues": {"nodes": [{"__typename": "ProjectV2ItemFieldSingleSelectValue", "name": s}]}}
+        for n, s in items
+    ]
+    payload = {"data": {"node": {"items": {"pageInfo": {"endCursor": "c", "hasNextPage": False}, "nodes": nodes}}}}
+    return (page_id, fetch_id, "B1", 1, 200, json.dumps(payload))
+
+
+def test_board_status_changes_on_made_up_reads(spark):
+    import datetime as dt
+
+    from docketeer.operators import projects
+    from docketeer.sources import board_items, catalog
+
+    # made-up board B1 read twice: issue 1 moves, issue 2 leaves, issue 3 arrives
+    pages = spark.createDataFrame(
+        [_item_page(1, 10, [(1, "Todo"), (2, "Todo")]), _item_page(2, 11, [(1, "Done"), (3, "Todo")])],
+        "page_id bigint, fetch_id bigint, project_id string, page_no int, http_status int, payload string",
+    ).withColumn("fetched_at", F.lit(dt.datetime(2026, 1, 1)))
+    fields = {"data": {"repository": {"projectV2": {"fields": {"nodes": [
+        {"name": "Status", "options": [{"name": "Todo"}, {"name": "Done"}]}]}}}}}
+    catalog_pages = spark.createDataFrame(
+        [(1, "fields", "o", "r", "B1", 200, json.dumps(fields))],
+        "page_id bigint, kind string, org string, repo string, project_id string, http_status int, payload string",
+    )
+    resolved = projects.resolve_board_status(
+        board_items.scan_board_items(pages), catalog.board_field_options(catalog_pages)
+    )
+    got = sorted((r["number"], r["change"], r["old_status"], r["new_status"])
+                 for r in projects.board_status_changes(resolved).collect())
+    assert got == [(1, "moved", "Todo", "Done"), (2, "removed", "Todo", None), (3, "added", None, "Todo")]
