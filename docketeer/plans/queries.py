@@ -183,8 +183,6 @@ def statuses_per_issue(spark, root, config_id: int = DEFAULT_CONFIG_ID):
 def attach_board_statuses(spark, root, config_id: int = DEFAULT_CONFIG_ID):
     h = Harvest(_t(spark, root), config_id)
     keys = h.scoped_listings().select(*KEY).distinct()
-    if not h.mine_projects:
-        return projects.attach_board_statuses(keys, h.statuses().limit(0))
     return projects.attach_board_statuses(keys, h.statuses())
 
 
