@@ -50,13 +50,19 @@ def winners(rows: DataFrame, by: list[str]) -> DataFrame:
 
 
 def apply_batches(
-    listings: DataFrame, table_dir: str, reapply_last: bool = True, skip_recorded: bool = True
+    listings: DataFrame,
+    table_dir: str,
+    reapply_last: bool = True,
+    skip_recorded: bool = True,
+    compact_every: int = 64,
 ) -> list[str]:
     """Merge the fetch days of ``listings`` into the table and return the applied days.
 
     By default only days not yet recorded are merged, plus the last recorded day again
     (it may have been partial when it was first applied).  With ``skip_recorded=False``
-    every day of ``listings`` is merged, for callers that pass only newly landed rows."""
+    every day of ``listings`` is merged, for callers that pass only newly landed rows.
+    Each time the number of recorded days passes a multiple of ``compact_every`` the table
+    is folded, so reads stay proportional to the table rather than to its history."""
     spark = listings.sparkSession
     staged = listings.withColumn(keyed_log.BATCH_COL, batch_of(F.col("fetched_at")))
     days = sorted(r[0] for r in staged.select(keyed_log.BATCH_COL).distinct().collect())
@@ -70,6 +76,10 @@ def apply_batches(
         return []
     rows = staged.where(F.col(keyed_log.BATCH_COL).isin(pending))
     keyed_log.commit_batches(table_dir, winners(rows, [keyed_log.BATCH_COL, *KEY]), sorted(pending))
+    recorded = keyed_log.committed_batches(spark, table_dir) if not skip_recorded else done
+    before, after = len(recorded - set(pending)), len(recorded | set(pending))
+    if before // compact_every != after // compact_every:
+        compact_table(spark, table_dir)
     return sorted(pending)
 
 
@@ -84,17 +94,11 @@ def compact_table(spark: SparkSession, table_dir: str) -> str | None:
     return keyed_log.compact(spark, table_dir, TABLE_SCHEMA, KEY, _order())
 
 
-def refresh_issue_table(
-    spark: SparkSession, root: str, state_dir: str | None = None, compact_every: int = 64
-) -> DataFrame:
-    """Merge the landed listing rows of ``root`` into the keyed issue table and return it.
-    Once ``compact_every`` batches have been recorded since the last fold, the table is
-    compacted so that reads stay proportional to the table, not to its history."""
+def refresh_issue_table(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the landed listing rows of ``root`` into the keyed issue table and return it."""
     state_dir = state_dir or job_dir(spark, "refresh_issue_table", root)
     table_dir = f"{state_dir}/table"
     apply_batches(read_table(spark, root, "issue_listings"), table_dir)
-    if keyed_log.live_attempts(spark, table_dir) >= compact_every:
-        compact_table(spark, table_dir)
     return current_table(spark, table_dir)
 
 

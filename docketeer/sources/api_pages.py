@@ -1,8 +1,8 @@
 """A parallel source that follows paged API cursors and lands every response page.
 
-Each target (a board read, a repository listing, ...) is one input partition, so targets
-are fetched in parallel by the executors while the pages of one target are fetched in
-order, as cursors require.  The caller supplies the transport: an object with
+Targets (a board read, a repository listing, ...) are dealt round-robin into input
+partitions, so targets are fetched in parallel by the executors while the pages of one
+target are fetched in order, as cursors require.  The caller supplies the transport: an object with
 ``fetch(target, cursor) -> (http_status, payload, next_cursor)`` that performs one
 request, where ``next_cursor`` is None on the last page.  A failed page (status other
 than 200, or no payload) is landed and ends its target, as later pages cannot be reached;
@@ -48,21 +48,27 @@ class ReplayTransport:
 
     def __init__(self, item_pages_path: str):
         self.path = item_pages_path
+        self.loaded: dict[int, list[tuple[int, str | None]]] = {}
 
-    def _pages(self, target: dict) -> list[tuple[int, str | None]]:
+    def prepare(self, targets: list[dict]) -> None:
+        """Load the landed pages of every read of one partition with a single scan."""
         import pyarrow.parquet as pq
 
+        ids = sorted({int(t["read_id"]) for t in targets})
         rows = pq.read_table(
             self.path,
-            columns=["page_no", "page_id", "http_status", "payload"],
-            filters=[("fetch_id", "=", int(target["read_id"]))],
+            columns=["fetch_id", "page_no", "page_id", "http_status", "payload"],
+            filters=[("fetch_id", "in", ids)],
         ).to_pylist()
-        rows.sort(key=lambda r: (r["page_no"], r["page_id"]))
-        return [(r["http_status"], r["payload"]) for r in rows]
+        rows.sort(key=lambda r: (r["fetch_id"], r["page_no"], r["page_id"]))
+        self.loaded = {i: [] for i in ids}
+        for r in rows:
+            self.loaded[r["fetch_id"]].append((r["http_status"], r["payload"]))
 
     def fetch(self, target: dict, cursor: str | None):
-        pages = target.setdefault("_pages", None) or self._pages(target)
-        target["_pages"] = pages
+        if int(target["read_id"]) not in self.loaded:
+            self.prepare([target])
+        pages = self.loaded[int(target["read_id"])]
         if cursor is None:
             index = 0
         else:
@@ -74,27 +80,33 @@ class ReplayTransport:
         return status, payload, items_cursor(payload) if status == 200 else None
 
 
-class _Target(InputPartition):
-    def __init__(self, kind: str, target: str, read_id: int):
+class _Targets(InputPartition):
+    def __init__(self, targets: list[dict]):
         super().__init__(None)
-        self.kind, self.target, self.read_id = kind, target, read_id
+        self.targets = targets
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, targets: list[dict], transport):
-        self.targets, self.transport = targets, transport
+    def __init__(self, targets: list[dict], transport, partitions: int):
+        self.targets, self.transport, self.n = targets, transport, max(1, partitions)
 
     def partitions(self):
-        return [_Target(t["kind"], t["target"], int(t["read_id"])) for t in self.targets]
+        chunks = [self.targets[i :: self.n] for i in range(min(self.n, len(self.targets)))]
+        return [_Targets(c) for c in chunks] or [_Targets([])]
 
-    def read(self, partition: _Target):
-        target = {"kind": partition.kind, "target": partition.target, "read_id": partition.read_id}
+    def read(self, partition: _Targets):
+        if hasattr(self.transport, "prepare") and partition.targets:
+            self.transport.prepare(partition.targets)
+        for t in partition.targets:
+            yield from self._follow(dict(t))
+
+    def _follow(self, target: dict):
         cursor, seen, page_no = None, set(), 0
         while True:
             status, payload, next_cursor = self.transport.fetch(target, cursor)
             page_no += 1
             yield (
-                partition.kind, partition.target, partition.read_id, page_no, cursor, status, payload,
+                target["kind"], target["target"], int(target["read_id"]), page_no, cursor, status, payload,
                 datetime.now(timezone.utc),
             )
             if status != 200 or payload is None or next_cursor is None or next_cursor in seen:
@@ -103,10 +115,10 @@ class _Reader(DataSourceReader):
             cursor = next_cursor
 
 
-def api_pages_source(targets: list[dict], transport) -> type[DataSource]:
+def api_pages_source(targets: list[dict], transport, partitions: int) -> type[DataSource]:
     """A data source class over ``targets`` (dicts with kind, target, read_id) fetched with
-    ``transport``; register it with ``spark.dataSource.register`` and read format
-    ``api_pages``."""
+    ``transport`` in ``partitions`` parallel partitions; register it with
+    ``spark.dataSource.register`` and read format ``api_pages``."""
 
     class ApiPages(DataSource):
         @classmethod
@@ -117,13 +129,15 @@ def api_pages_source(targets: list[dict], transport) -> type[DataSource]:
             return PAGES_SCHEMA
 
         def reader(self, schema):
-            return _Reader(targets, transport)
+            return _Reader(targets, transport, partitions)
 
     return ApiPages
 
 
-def read_api_pages(spark: SparkSession, targets: list[dict], transport) -> DataFrame:
-    spark.dataSource.register(api_pages_source(targets, transport))
+def read_api_pages(spark: SparkSession, targets: list[dict], transport, partitions: int | None = None) -> DataFrame:
+    """Fetch every target; by default twice as many partitions as the cluster has cores."""
+    n = partitions or 2 * spark.sparkContext.defaultParallelism
+    spark.dataSource.register(api_pages_source(targets, transport, n))
     return spark.read.format("api_pages").load()
 
 

@@ -39,13 +39,22 @@ def read_stream(spark: SparkSession, root: str, table: str, files_per_batch: int
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
-def run_to_log(stream: DataFrame, state_dir: str, output_mode: str = "update") -> None:
+# Committed micro-batches after which a job folds its table (see ``keyed_log.compact``).
+COMPACT_EVERY = 64
+
+
+def run_to_log(
+    stream: DataFrame, state_dir: str, schema: str, key: list[str], output_mode: str = "update"
+) -> None:
     """Run ``stream`` over everything available now, committing each micro-batch's rows to
-    the keyed log at ``state_dir/table``; the checkpoint lives at ``state_dir/checkpoint``."""
+    the keyed log at ``state_dir/table`` and folding the log every ``COMPACT_EVERY``
+    batches; the checkpoint lives at ``state_dir/checkpoint``."""
     table_dir = f"{state_dir}/table"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         keyed_log.commit_batch(table_dir, keyed_log.batch_name(f"{batch_id:012d}"), batch)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            keyed_log.compact(batch.sparkSession, table_dir, schema, key)
 
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -61,15 +70,8 @@ def _newest_batch(rows: DataFrame, key: list[str]) -> DataFrame:
     return keyed_log.latest_per_key(rows, key, F.col(keyed_log.BATCH_COL)).drop(keyed_log.BATCH_COL)
 
 
-# Committed micro-batches after which a job folds its table (see ``keyed_log.compact``).
-COMPACT_EVERY = 64
-
-
 def _read_table(spark: SparkSession, state_dir: str, schema: str, key: list[str]) -> DataFrame:
-    table_dir = f"{state_dir}/table"
-    if keyed_log.live_attempts(spark, table_dir) >= COMPACT_EVERY:
-        keyed_log.compact(spark, table_dir, schema, key)
-    return _newest_batch(keyed_log.read_rows(spark, table_dir, schema), key)
+    return _newest_batch(keyed_log.read_rows(spark, f"{state_dir}/table", schema), key)
 
 
 # -- latest version of each issue ------------------------------------------------------
@@ -101,7 +103,7 @@ def latest_versions(listings: DataFrame) -> DataFrame:
 def stream_issue_latest(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Streaming upsert of issue listings into a latest-version table keyed by issue."""
     state_dir = state_dir or job_dir(spark, "stream_issue_latest", root)
-    run_to_log(latest_versions(read_stream(spark, root, "issue_listings")), state_dir)
+    run_to_log(latest_versions(read_stream(spark, root, "issue_listings")), state_dir, LATEST_SCHEMA, KEY)
     table = _read_table(spark, state_dir, LATEST_SCHEMA, KEY)
     return table.select(*[f.split()[0] for f in LATEST_SCHEMA.split(", ")])
 
@@ -144,7 +146,7 @@ def stream_audit_trails(spark: SparkSession, root: str, state_dir: str | None =
         F.transform(F.array_sort("trail"), lambda t: t["e"]).cast(EVENT_LIST).alias("audit_events"),
         F.size("trail").cast("int").alias("event_count"),
     )
-    run_to_log(stream, state_dir)
+    run_to_log(stream, state_dir, TRAIL_SCHEMA, KEY)
     return _read_table(spark, state_dir, TRAIL_SCHEMA, KEY).select(*KEY, "audit_events", "event_count")
 
 
@@ -163,8 +165,8 @@ def hourly_comment_counts(comments: DataFrame) -> DataFrame:
 def stream_comment_counts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Hourly comment counts per repository from the comment feed as a stream."""
     state_dir = state_dir or job_dir(spark, "stream_comment_counts", root)
-    run_to_log(hourly_comment_counts(read_stream(spark, root, "issue_comments")), state_dir)
     key = ["org", "repo", "hour"]
+    run_to_log(hourly_comment_counts(read_stream(spark, root, "issue_comments")), state_dir, HOURLY_SCHEMA, key)
     return _read_table(spark, state_dir, HOURLY_SCHEMA, key).select(*key, "comments")
 
 

@@ -118,3 +118,24 @@ def test_stream_table_compaction(spark, sf001, scratch_dir):
     keyed_log.compact(spark, table_dir, jobs.HOURLY_SCHEMA, ["org", "repo", "hour"])
     assert keyed_log.live_attempts(spark, table_dir) == 0
     assert_same(jobs.stream_comment_counts(spark, sf001, state_dir=state), jobs.HOURLY_COMMENTS_SQL, sf001)
+
+
+def test_refresh_folds_as_days_are_recorded(spark, odd, scratch_dir):
+    table_dir = os.path.join(scratch_dir, "issues")
+    listings = read_table(spark, odd, "issue_listings")
+    first_day = listings.agg({"fetched_at": "min"}).first()[0].date()
+    refresh.apply_batches(listings.where(f"to_date(fetched_at) = date'{first_day}'"), table_dir, compact_every=1)
+    refresh.apply_batches(listings, table_dir, compact_every=1)
+    assert os.path.isdir(os.path.join(table_dir, "compacted"))
+    assert_same(refresh.current_table(spark, table_dir), refresh.REFRESHED_TABLE_SQL, odd)
+
+
+def test_stream_folds_every_few_batches(spark, odd, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    paths = split_feed(odd, "issue_events", scratch_dir, parts=5)
+    root = os.path.join(scratch_dir, "landing")
+    state = os.path.join(scratch_dir, "state")
+    feed(paths, root, "issue_events")
+    result = jobs.stream_audit_trails(spark, root, state_dir=state)
+    assert os.path.isdir(os.path.join(state, "table", "compacted"))
+    assert_same(result, jobs.STREAMED_TRAILS_SQL, root)
