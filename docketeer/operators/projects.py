@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.board_items import BOARD_ITEMS_SQL, newest_complete_reads
+from ..sources.board_items import BOARD_ITEMS_SQL, newest_complete_reads, scan_board_items
 from ..sources.catalog import FIELD_OPTIONS_SQL, REPOSITORY_BOARDS_SQL
 from ..sources.config import OK_ENTRIES_SQL
 from ..sources.listings import KEY
@@ -98,12 +98,16 @@ def statuses_per_issue(
 
 
 def board_statuses(
-    entries: DataFrame, boards: DataFrame, board_items: DataFrame, field_options: DataFrame, mine_projects: bool
+    entries: DataFrame, boards: DataFrame, item_pages: DataFrame, field_options: DataFrame, mine_projects: bool
 ) -> DataFrame:
-    """statuses_per_issue from the parsed configuration and the scanned board tables."""
+    """statuses_per_issue from the parsed configuration, the board lists and the landed item
+    pages.  Pages of boards the configuration does not keep are dropped before any payload
+    is parsed."""
     kept = board_title_filter(entries, boards)
-    items = newest_complete_reads(board_items.join(kept.select("project_id").distinct(), "project_id", "left_semi"))
-    resolved = resolve_board_status(items, field_options)
+    kept_ids = broadcast_if_small(kept.select("project_id").distinct())
+    pages = item_pages.join(kept_ids, "project_id", "left_semi")
+    items = newest_complete_reads(scan_board_items(pages))
+    resolved = resolve_board_status(items, field_options.join(kept_ids, "project_id", "left_semi"))
     return statuses_per_issue(kept, resolved, mine_projects)
 
 

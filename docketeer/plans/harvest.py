@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import render
 from ..operators import audit, bodies, issues, projects, quality
 from ..operators.bodies import with_structure
-from ..sources import board_items, catalog, comments, config, timeline
+from ..sources import catalog, comments, config, timeline
 from ..operators.issues import DEFAULT_CONFIG_ID
 from ..operators.projects import STATUSES_PER_ISSUE_SQL
 from ..sources.config import OK_ENTRIES_SQL, PARSED_CONFIG_SQL
@@ -49,10 +49,15 @@ class Harvest:
 
     @cached_property
     def flags(self) -> tuple[bool, bool]:
-        bad = self.parsed.where(F.col("status") == "bad_config").limit(1).count() > 0
-        mine = config.mining_enabled(self.t.scope_configs, self.config_id).first()
-        exists = mine is not None
-        return (exists and not bad, bool(exists and mine["mine_projects"]))
+        """(readable, mine_projects) of the configuration, read as one small row."""
+        row = (
+            self.t.scope_configs.where(F.col("config_id") == self.config_id)
+            .select(config.readable_config(F.col("repositories_json")).alias("readable"), "mine_projects")
+            .first()
+        )
+        if row is None:
+            return False, False
+        return bool(row["readable"]), bool(row["readable"] and row["mine_projects"])
 
     @property
     def readable(self) -> bool:
@@ -80,7 +85,7 @@ class Harvest:
         return projects.board_statuses(
             self.entries,
             catalog.scan_repository_boards(self.t.catalog_pages),
-            board_items.scan_board_items(self.t.item_pages),
+            self.t.item_pages,
             catalog.board_field_options(self.t.catalog_pages),
             self.mine_projects,
         )
@@ -150,9 +155,15 @@ class Harvest:
     # -- audit ---------------------------------------------------------------------------
 
     def enriched(self) -> DataFrame:
+        """Audit data of the exported issues.  Comments and events are first restricted to
+        those issues: the restriction is a join on the issue key, the key the audit
+        aggregations shuffle on anyway, so it costs no extra shuffle of the large tables."""
         latest = self.exportable().select(*KEY, "user", "closed_by", "comments")
-        comment_rows = comments.comment_rows(self.t.issue_comments, self.t.fetch_errors)
-        events = timeline.scan_timeline(self.t.issue_events, self.t.fetch_errors)
+        keys = latest.select(*KEY)
+        comment_rows = comments.comment_rows(
+            self.t.issue_comments.join(keys, KEY, "left_semi"), self.t.fetch_errors
+        )
+        events = timeline.scan_timeline(self.t.issue_events.join(keys, KEY, "left_semi"), self.t.fetch_errors)
         trails = audit.audit_trails(audit.normalize_audit_events(events))
         return audit.enrich_audit(latest, audit.last_comments(latest, comment_rows), trails)
 

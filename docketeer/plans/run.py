@@ -17,7 +17,6 @@ Outputs of a run folder:
 from __future__ import annotations
 
 import argparse
-import os
 import sys
 import uuid
 from datetime import datetime, timezone

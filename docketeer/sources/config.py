@@ -21,6 +21,15 @@ def _kind(value):
     return F.schema_of_variant(value)
 
 
+def config_entries(repositories_json):
+    """The configuration text as an array of JSON values, null unless it is a JSON array."""
+    return F.try_variant_get(F.try_parse_json(repositories_json), "$", "array<variant>")
+
+
+def readable_config(repositories_json):
+    return config_entries(repositories_json).isNotNull()
+
+
 def parse_scope_config(scope_configs: DataFrame) -> DataFrame:
     """One row per configuration and array element, with status 'ok' or 'rejected'; a text
     that is not a JSON array gives one 'bad_config' row with a null entry_pos.
@@ -32,7 +41,7 @@ def parse_scope_config(scope_configs: DataFrame) -> DataFrame:
     """
     parsed = scope_configs.select(
         "config_id",
-        F.try_variant_get(F.try_parse_json("repositories_json"), "$", "array<variant>").alias("entries"),
+        config_entries(F.col("repositories_json")).alias("entries"),
     )
     bad = parsed.where(F.col("entries").isNull()).select(
         "config_id",
