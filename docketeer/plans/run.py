@@ -11,6 +11,7 @@ Outputs of a run folder:
   items/     the items document {items, metadata, warnings} as one file
   snapshot/  the keyed snapshot document {metadata, issues} as one file
   rejected/  rejected issues with their reason (JSON lines)
+  missing/   configured repositories that cannot be resolved, with the reason (JSON lines)
   verdict/   the one-row verdict (JSON lines)
 """
 
@@ -100,6 +101,7 @@ def run_harvest(
             h.snapshot_records(), export.snapshot_metadata(meta_row, ctx), f"{run_dir}/snapshot"
         )
         h.rejected().write.mode("errorifexists").json(f"{run_dir}/rejected")
+        missing.write.mode("errorifexists").json(f"{run_dir}/missing")
         verdict_df = h.verdict()
         verdict_df.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/verdict")
         verdict = spark.read.json(f"{run_dir}/verdict").first()
@@ -125,6 +127,10 @@ def main(argv: list[str] | None = None) -> int:
     verdict, run_dir = run_harvest(
         spark, args.tables, args.out, args.config_id, ctx, stop_on_missing=not args.allow_missing
     )
+    if run_dir is None:
+        harvest = Harvest(Tables(spark, args.tables), args.config_id)
+        for row in check_configuration(harvest)[1].collect():
+            print(f"unresolved repository {row['org']}/{row['repo']}: {row['reason']}", file=sys.stderr)
     print(f"output: {run_dir or 'none'}; verdict: {verdict.asDict()}", file=sys.stderr)
     return 0 if verdict["succeeded"] else 1
 

@@ -75,6 +75,8 @@ def test_unresolved_repository_stops_before_writing(spark, sf001, scratch_dir):
     assert run_dir is None and not verdict["succeeded"]
     verdict, run_dir = run_harvest(spark, sf001, out, config_id=UNRESOLVED_CONFIG, stop_on_missing=False)
     assert run_dir is not None and os.path.isdir(os.path.join(run_dir, "rejected"))
+    missing = spark.read.json(os.path.join(run_dir, "missing")).count()
+    assert missing == q.missing_repositories(spark, sf001).where(f"config_id = {UNRESOLVED_CONFIG}").count() > 0
 
 
 def test_export_items_document_writes_one_file(spark, sf001, scratch_dir):
