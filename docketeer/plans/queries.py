@@ -31,8 +31,13 @@ def _latest(t: Tables) -> DataFrame:
 # -- scans ------------------------------------------------------------------------------
 
 
-def parse_scope_config(spark, root):
-    return config.parse_scope_config(_t(spark, root).scope_configs)
+def parse_scope_config(spark, root, out_dir: str | None = None):
+    """Every configuration entry with its status.  With ``out_dir`` the rejected entries and
+    unreadable configurations are also written there, to a new folder, as their own output."""
+    parsed = config.parse_scope_config(_t(spark, root).scope_configs)
+    if out_dir is not None:
+        config.rejected_entries(parsed).write.mode("errorifexists").json(out_dir)
+    return parsed
 
 
 def scan_issue_listings(spark, root):

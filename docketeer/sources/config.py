@@ -75,6 +75,17 @@ def parse_scope_config(scope_configs: DataFrame) -> DataFrame:
     return entries.unionByName(bad)
 
 
+def usable_entries(parsed: DataFrame) -> DataFrame:
+    """The 'ok' rows of ``parse_scope_config``."""
+    return parsed.where(F.col("status") == "ok")
+
+
+def rejected_entries(parsed: DataFrame) -> DataFrame:
+    """The rejected entries and unreadable configurations of ``parse_scope_config``, the
+    separate output a harvest reports instead of reading them."""
+    return parsed.where(F.col("status") != "ok")
+
+
 def configured_entries(scope_configs: DataFrame, config_id: int) -> DataFrame:
     """The 'ok' entries of one configuration: entry_pos, org, repo, title_filter.
 

@@ -85,3 +85,11 @@ def test_export_items_document_writes_one_file(spark, sf001, scratch_dir):
     written = json.load(open(_one_file(out), encoding="utf-8"))
     assert len(written["items"]) == row["item_count"] == len(json.loads(row["document"])["items"])
     assert [i["id"] for i in written["items"]] == [i["id"] for i in json.loads(row["document"])["items"]]
+
+
+def test_rejected_configuration_entries_are_written_apart(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "rejects")
+    parsed = q.parse_scope_config(spark, sf001, out_dir=out)
+    written = spark.read.json(out)
+    assert written.count() == parsed.where("status <> 'ok'").count() > 0
+    assert {r["status"] for r in written.select("status").distinct().collect()} == {"rejected", "bad_config"}
