@@ -12,6 +12,7 @@ Outputs of a run folder:
   snapshot/  the keyed snapshot document {metadata, issues} as one file
   rejected/  rejected issues with their reason (JSON lines)
   missing/   configured repositories that cannot be resolved, with the reason (JSON lines)
+  entries/   rejected configuration entries (JSON lines)
   verdict/   the one-row verdict (JSON lines)
 """
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from ..operators import quality
 from ..operators.issues import DEFAULT_CONFIG_ID
 from ..sinks import export
+from ..sources import config
 from ..tables import Tables
 from .harvest import Harvest
 
@@ -102,6 +104,7 @@ def run_harvest(
         )
         h.rejected().write.mode("errorifexists").json(f"{run_dir}/rejected")
         missing.write.mode("errorifexists").json(f"{run_dir}/missing")
+        config.rejected_entries(h.parsed).write.mode("errorifexists").json(f"{run_dir}/entries")
         verdict_df = h.verdict()
         verdict_df.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/verdict")
         verdict = spark.read.json(f"{run_dir}/verdict").first()
