@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import activity, audit, bodies, contracts, issues, projects, quality
 from ..functions import render
+from ..operators.joins import broadcast_if_small
 from ..sinks import export
 from ..sources import board_items, catalog, comments, config, listings, snapshots, timeline
 from ..sources.listings import KEY
@@ -418,7 +419,7 @@ def activity_drift(old: DataFrame, latest: DataFrame) -> DataFrame:
         render.issue_id(F.col("org"), F.col("repo"), F.col("number")).alias("issue_id"),
         F.col("title").alias("new_title"),
         F.col("state").alias("new_state"),
-    ).join(repos, "repository_id", "left_semi").drop("repository_id")
+    ).join(broadcast_if_small(repos), "repository_id", "left_semi").drop("repository_id")
     o = old.groupBy("issue_id").agg(
         F.min_by(F.struct(F.col("title").alias("old_title"), F.col("state").alias("old_state")), F.coalesce("item_pos", F.lit(0))).alias("o")
     ).select("issue_id", "o.*")
