@@ -258,10 +258,17 @@ FROM (SELECT *, list_transform(labels, lambda x: x.name) AS n FROM {CHOSEN_ROWS_
 LEFT JOIN ({STATUSES_PER_ISSUE_SQL}) s ON s.org = c.org AND s.repo = c.repo AND s.number = c.number
 """
 
-_REASON_SQL = (
-    "CASE WHEN coalesce(org, '') = '' OR coalesce(repo, '') = '' THEN 'missing_repository' "
-    "WHEN coalesce(title, '') = '' THEN 'missing_title' WHEN number IS NULL OR number <= 0 THEN 'bad_number' END"
-)
+def _reason_sql(t: str = "") -> str:
+    """DuckDB text of ``issues.rejection_reason`` over columns of table alias ``t``."""
+    p = f"{t}." if t else ""
+    return (
+        f"CASE WHEN coalesce({p}org, '') = '' OR coalesce({p}repo, '') = '' THEN 'missing_repository' "
+        f"WHEN coalesce({p}title, '') = '' THEN 'missing_title' "
+        f"WHEN {p}number IS NULL OR {p}number <= 0 THEN 'bad_number' END"
+    )
+
+
+_REASON_SQL = _reason_sql()
 
 VALIDITY_SQL = f"""
 SELECT org, repo, number, ({_REASON_SQL}) IS NULL AS valid, {_REASON_SQL} AS reason
@@ -308,3 +315,18 @@ EXPORTED_ITEMS_SQL = _item_sql(
 )
 
 PROJECTED_ITEMS_SQL = _item_sql(render.latest_rows_sql(), with_timestamps_struct=True)
+
+SNAPSHOT_RECORDS_SQL = f"""
+SELECT c.org || '/' || c.repo || '#' || CAST(c.number AS VARCHAR) AS id, c.type,
+       c.org || '/' || c.repo AS repository_id, c.number AS issue_number, c.title, c.state,
+       {render.iso_utc_or_empty_sql('l.created_at')} AS created_at,
+       {render.iso_utc_or_empty_sql('l.updated_at')} AS updated_at,
+       {render.iso_utc_sql('l.closed_at')} AS closed_at,
+       l.html_url, l.body, c.labels, c.linked_to_project, c.project_statuses,
+       e.created_by, e.closed_by, e.comments_count, e.last_commented_at, e.last_commented_by,
+       coalesce(e.audit_events, []) AS audit_events, c.errors
+FROM ({CONSOLIDATED_ISSUES_SQL}) c
+JOIN {CHOSEN_ROWS_SQL} l ON l.org = c.org AND l.repo = c.repo AND l.number = c.number
+LEFT JOIN ({audit.ENRICHED_AUDIT_SQL}) e ON e.org = c.org AND e.repo = c.repo AND e.number = c.number
+WHERE ({_reason_sql('c')}) IS NULL
+"""
