@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.snapshots import parsed_documents, vget
+from ..sources.snapshots import parsed_documents, text_sql, vget
 from .issues import ISSUE_TYPES
 
 SNAPSHOT_VERSION = "1.0"
@@ -179,3 +179,45 @@ def validate_items_contract(export_snapshots: DataFrame) -> DataFrame:
     per_warn = warns.select("snapshot_id", F.explode(_violations(F.col("w"), warn_prefix, WARNING_FIELDS)).alias("v"))
     found = top.unionByName(per_item).unionByName(per_crit).unionByName(per_warn)
     return found.select("snapshot_id", F.col("v.path").alias("path"), F.col("v.rule").alias("rule")).unionByName(bad)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+
+def _present_sql(doc: str, path: str) -> str:
+    return f"coalesce(json_type({doc}, '{path}'), 'NULL') <> 'NULL'"
+
+
+_SNAPSHOT_TYPES_SQL = "[" + ", ".join(f"'{t}'" for t in ISSUE_TYPES) + "]"
+
+SNAPSHOT_CHECKS_SQL = f"""
+WITH raw AS (SELECT snapshot_id, content, coalesce(json_valid(content), false) AS ok FROM export_snapshots),
+docs AS (SELECT snapshot_id, CAST(content AS JSON) AS d FROM raw
+         WHERE ok AND json_type(CASE WHEN ok THEN content END) = 'OBJECT'
+           AND json_type(CASE WHEN ok THEN content END, '$.issues') = 'OBJECT'),
+entries AS (SELECT snapshot_id, unnest(map_entries(CAST(json_extract(d, '$.issues') AS MAP(VARCHAR, JSON)))) AS e
+            FROM docs)
+SELECT DISTINCT snapshot_id, rule FROM (
+  SELECT snapshot_id, 'unparseable' AS rule FROM raw WHERE NOT ok
+  UNION ALL
+  SELECT snapshot_id, 'metadata_missing' FROM docs
+  WHERE coalesce(json_type(d, '$.metadata'), '') <> 'OBJECT'
+     OR NOT ({_present_sql('d', '$.metadata.generated_at')} AND {_present_sql('d', '$.metadata.schema_version')}
+             AND {_present_sql('d', '$.metadata.generator')})
+  UNION ALL
+  SELECT snapshot_id, 'schema_version' FROM docs
+  WHERE ({text_sql('d', '$.metadata.schema_version')}) IS DISTINCT FROM '{SNAPSHOT_VERSION}'
+  UNION ALL
+  SELECT snapshot_id, 'no_issues' FROM docs WHERE len(json_keys(d, '$.issues')) = 0
+  UNION ALL
+  SELECT snapshot_id, 'required_fields' FROM entries
+  WHERE NOT ({" AND ".join(_present_sql("e.value", f"$.{f}") for f in REQUIRED_ISSUE_FIELDS)})
+  UNION ALL
+  SELECT snapshot_id, 'type_value' FROM entries
+  WHERE NOT coalesce(list_contains({_SNAPSHOT_TYPES_SQL}, {text_sql('e.value', '$.type')}), false)
+  UNION ALL
+  SELECT snapshot_id, 'state_value' FROM entries
+  WHERE NOT coalesce({text_sql('e.value', '$.state')} IN ('open', 'closed'), false)
+  UNION ALL
+  SELECT snapshot_id, 'key_format' FROM entries WHERE NOT regexp_matches(e.key, '{ISSUE_KEY_PATTERN}'))
+"""

@@ -437,6 +437,26 @@ def activity_drift(old: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+SNAPSHOT_DRIFT_SQL = f"""
+WITH old_rows AS (SELECT * FROM ({snapshots.EXPORTED_ISSUES_SQL})
+                  WHERE snapshot_id = (SELECT min(snapshot_id) FROM export_snapshots)),
+old AS (SELECT issue_id, arg_min(title, coalesce(item_pos, 0)) AS old_title,
+               arg_min(state, coalesce(item_pos, 0)) AS old_state
+        FROM old_rows GROUP BY issue_id),
+new AS (SELECT org || '/' || repo || '#' || CAST(number AS VARCHAR) AS issue_id, title AS new_title, state AS new_state
+        FROM {render.latest_rows_sql()}
+        WHERE org || '/' || repo IN (SELECT repository_id FROM old_rows WHERE repository_id IS NOT NULL))
+SELECT * FROM (
+  SELECT coalesce(o.issue_id, n.issue_id) AS issue_id,
+         CASE WHEN o.issue_id IS NULL THEN 'added' WHEN n.issue_id IS NULL THEN 'removed'
+              WHEN o.old_title IS DISTINCT FROM n.new_title OR o.old_state IS DISTINCT FROM n.new_state THEN 'changed'
+         END AS change,
+         o.old_state, n.new_state, o.old_title, n.new_title
+  FROM old o FULL OUTER JOIN new n ON o.issue_id = n.issue_id)
+WHERE change IS NOT NULL
+"""
+
+
 # -- reports ----------------------------------------------------------------------------
 
 

@@ -57,3 +57,45 @@ def read_export_snapshots(export_snapshots: DataFrame) -> DataFrame:
         "generated_at",
     )
     return keyed.unionByName(items)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+
+def text_sql(doc: str, path: str) -> str:
+    """A JSON value as text: strings as they are, numbers and booleans as written, and null
+    for objects, arrays, JSON null or a missing path."""
+    kind = f"json_type({doc}, '{path}')"
+    return f"CASE WHEN {kind} IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL ELSE {doc} ->> '{path}' END"
+
+
+_DOCS_SQL = """(
+SELECT snapshot_id, CAST(content AS JSON) AS d
+FROM export_snapshots
+WHERE coalesce(json_valid(content), false) AND json_type(CASE WHEN json_valid(content) THEN content END) = 'OBJECT')"""
+
+EXPORTED_ISSUES_SQL = f"""
+WITH docs AS (
+  SELECT snapshot_id, d,
+         coalesce({text_sql('d', '$.metadata.generated_at')}, {text_sql('d', '$.metadata.original_metadata.generated_at')}) AS generated_at
+  FROM {_DOCS_SQL}),
+keyed AS (
+  SELECT snapshot_id, generated_at, {text_sql('d', '$.metadata.schema_version')} AS schema_version,
+         unnest(map_entries(CAST(json_extract(d, '$.issues') AS MAP(VARCHAR, JSON)))) AS e
+  FROM docs WHERE json_type(d, '$.issues') = 'OBJECT'),
+items AS (
+  SELECT snapshot_id, generated_at, CAST(json_extract(d, '$.items') AS JSON[]) AS l
+  FROM docs WHERE json_type(d, '$.items') = 'ARRAY')
+SELECT snapshot_id, e.key AS issue_id, CAST(NULL AS INTEGER) AS item_pos,
+       {text_sql('e.value', '$.repository_id')} AS repository_id, {text_sql('e.value', '$.title')} AS title,
+       {text_sql('e.value', '$.state')} AS state, schema_version, generated_at
+FROM keyed
+UNION ALL
+SELECT snapshot_id, {text_sql('l[i]', '$.id')} AS issue_id, CAST(i - 1 AS INTEGER) AS item_pos,
+       coalesce({text_sql('l[i]', '$.repository_id')},
+                CASE WHEN contains({text_sql('l[i]', '$.id')}, '#') THEN split_part({text_sql('l[i]', '$.id')}, '#', 1) END)
+         AS repository_id,
+       {text_sql('l[i]', '$.title')} AS title, {text_sql('l[i]', '$.state')} AS state,
+       CAST(NULL AS VARCHAR) AS schema_version, generated_at
+FROM items, range(1, len(l) + 1) t(i)
+"""
