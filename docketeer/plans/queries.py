@@ -22,10 +22,12 @@ DEFAULT_STALE_DAYS = activity.DEFAULT_STALE_DAYS
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
+    """The landing tables in ``root``."""
     return Tables(spark, root)
 
 
 def _latest(t: Tables) -> DataFrame:
+    """Each issue key's latest listing row."""
     return issues.latest_rows(t.issue_listings)
 
 
@@ -42,37 +44,45 @@ def parse_scope_config(spark, root, out_dir: str | None = None):
 
 
 def scan_issue_listings(spark, root):
+    """Landed listing rows as typed issue rows: label names, author and closer logins."""
     return listings.scan_issue_listings(_t(spark, root).issue_listings)
 
 
 def scan_repository_boards(spark, root):
+    """Boards linked to each repository, from usable board-list responses."""
     return catalog.scan_repository_boards(_t(spark, root).catalog_pages)
 
 
 def scan_board_items(spark, root):
+    """One row per item of every board read that lost no page."""
     return board_items.scan_board_items(_t(spark, root).item_pages)
 
 
 def scan_comments(spark, root):
+    """Distinct comments of issues whose comment pages all landed."""
     t = _t(spark, root)
     return comments.scan_comments(t.issue_comments, t.fetch_errors)
 
 
 def scan_timeline(spark, root):
+    """Distinct timeline events on the pages before each issue's first failed page."""
     t = _t(spark, root)
     return timeline.scan_timeline(t.issue_events, t.fetch_errors)
 
 
 def triage_responses(spark, root):
+    """Every catalog and item response, usable or not, with the reason it failed."""
     t = _t(spark, root)
     return catalog.triage_responses(t.catalog_pages, t.item_pages)
 
 
 def board_field_options(spark, root):
+    """Per board, the option names of each single-select field."""
     return catalog.board_field_options(_t(spark, root).catalog_pages)
 
 
 def read_export_snapshots(spark, root):
+    """Earlier export documents of either shape, one row per exported issue."""
     return snapshots.read_export_snapshots(_t(spark, root).export_snapshots)
 
 
@@ -80,34 +90,42 @@ def read_export_snapshots(spark, root):
 
 
 def doc_label_filter(spark, root):
+    """Listing rows that carry a documentation label, in any state."""
     return issues.doc_label_filter(_t(spark, root).issue_listings)
 
 
 def classify_issue_type(spark, root):
+    """Issue type of each listing row by documentation-label precedence."""
     return issues.classify_issue_type(_t(spark, root).issue_listings)
 
 
 def label_feed_union(spark, root):
+    """Each issue once per documentation-label feed that returned it."""
     return issues.label_feed_union(_t(spark, root).issue_listings)
 
 
 def dedup_issues(spark, root):
+    """One row per issue key of the label feeds, repeats across labels flagged."""
     return issues.dedup_issues(_t(spark, root).issue_listings)
 
 
 def issue_keys(spark, root):
+    """Repository and issue identifiers, and repository identifiers split back."""
     return issues.issue_keys(_t(spark, root).issue_listings)
 
 
 def iso_timestamps(spark, root):
+    """Creation, update and close times as ISO-8601 UTC text."""
     return issues.iso_timestamps(_t(spark, root).issue_listings)
 
 
 def safe_names(spark, root):
+    """A file-system-safe name for each issue title."""
     return issues.safe_names(_t(spark, root).issue_listings)
 
 
 def scope_issues(spark, root, config_id: int = DEFAULT_CONFIG_ID):
+    """Listing rows of the repositories one configuration names."""
     h = Harvest(_t(spark, root), config_id)
     return h.scoped_listings().select("listing_id", *KEY, "query_label")
 
@@ -116,50 +134,62 @@ def scope_issues(spark, root, config_id: int = DEFAULT_CONFIG_ID):
 
 
 def body_sections(spark, root, heading: str = bodies.DESCRIPTION):
+    """Per body, the text under the first level-two heading named ``heading``."""
     return bodies.body_sections(_t(spark, root).issue_listings, heading)
 
 
 def body_subsections(spark, root, heading: str = bodies.BUSINESS_VALUE):
+    """Per body, the text under the first level-three heading named ``heading``."""
     return bodies.body_subsections(_t(spark, root).issue_listings, heading)
 
 
 def body_narratives(spark, root, heading: str = bodies.DESCRIPTION):
+    """Per body, the section text before its first level-three heading."""
     return bodies.body_narratives(_t(spark, root).issue_listings, heading)
 
 
 def body_bullets(spark, root, heading: str = bodies.PRECONDITIONS):
+    """One row per dash list item of the section named ``heading``."""
     return bodies.body_bullets(_t(spark, root).issue_listings, heading)
 
 
 def acceptance_criteria_rows(spark, root):
+    """One row per acceptance-criteria table row of each body."""
     return bodies.acceptance_criteria_rows(_t(spark, root).issue_listings)
 
 
 def structure_bodies(spark, root):
+    """Description, business value, preconditions and acceptance criteria of every body."""
     return bodies.structure_bodies(_t(spark, root).issue_listings)
 
 
 def body_completeness(spark, root):
+    """Per issue, which of the four documented body parts are present."""
     return bodies.body_completeness(_t(spark, root).issue_listings)
 
 
 def criteria_history(spark, root):
+    """Acceptance criteria added, removed or changed between successive issue versions."""
     return bodies.criteria_history(_t(spark, root).issue_listings)
 
 
 def body_heading_inventory(spark, root):
+    """Per repository, the headings its documentation issues use, with counts and shares."""
     return activity.body_heading_inventory(_t(spark, root).issue_listings)
 
 
 def criteria_id_conflicts(spark, root):
+    """Acceptance-criterion ids used more than once in one issue body."""
     return bodies.criteria_id_conflicts(_t(spark, root).issue_listings)
 
 
 def criteria_state_summary(spark, root):
+    """Acceptance criteria per repository and state."""
     return bodies.criteria_state_summary(_t(spark, root).issue_listings)
 
 
 def project_export_items(spark, root):
+    """Every issue's latest row projected onto the ten-field export item."""
     latest = _latest(_t(spark, root)).withColumn("labels", listings.label_names(F.col("labels")))
     items = project_items(latest)
     return items.select(
@@ -172,10 +202,12 @@ def project_export_items(spark, root):
 
 
 def board_title_filter(spark, root, config_id: int = DEFAULT_CONFIG_ID):
+    """The boards each configured repository keeps under its title filter."""
     return Harvest(_t(spark, root), config_id).kept_boards()
 
 
 def resolve_board_status(spark, root):
+    """Status, priority, size and MoSCoW of each board item."""
     t = _t(spark, root)
     return projects.resolve_board_status(
         board_items.scan_board_items(t.item_pages), catalog.board_field_options(t.catalog_pages)
@@ -183,16 +215,19 @@ def resolve_board_status(spark, root):
 
 
 def statuses_per_issue(spark, root, config_id: int = DEFAULT_CONFIG_ID):
+    """All board statuses of each issue under a configuration, in visit order."""
     return Harvest(_t(spark, root), config_id).statuses()
 
 
 def attach_board_statuses(spark, root, config_id: int = DEFAULT_CONFIG_ID):
+    """Every scoped issue with its board statuses and linked-to-project flag."""
     h = Harvest(_t(spark, root), config_id)
     keys = h.scoped_listings().select(*KEY).distinct()
     return projects.attach_board_statuses(keys, h.statuses())
 
 
 def board_status_distribution(spark, root):
+    """Items per board and status on each board's newest complete read."""
     t = _t(spark, root)
     items = board_items.newest_complete_reads(board_items.scan_board_items(t.item_pages))
     resolved = projects.resolve_board_status(items, catalog.board_field_options(t.catalog_pages))
@@ -202,6 +237,7 @@ def board_status_distribution(spark, root):
 
 
 def board_status_changes(spark, root):
+    """Issues whose board status moved, arrived or left between successive reads."""
     t = _t(spark, root)
     return projects.board_status_changes(
         projects.resolve_board_status(board_items.scan_board_items(t.item_pages), catalog.board_field_options(t.catalog_pages))
@@ -209,12 +245,14 @@ def board_status_changes(spark, root):
 
 
 def board_item_coverage(spark, root):
+    """Per board, how many items point to harvested documentation issues."""
     t = _t(spark, root)
     items = board_items.newest_complete_reads(board_items.scan_board_items(t.item_pages))
     return quality.board_item_coverage(items, t.issue_listings)
 
 
 def orphan_board_items(spark, root):
+    """Board items that point to no landed issue, with the reason."""
     t = _t(spark, root)
     return quality.orphan_board_items(board_items.scan_board_items(t.item_pages), t.issue_listings)
 
@@ -227,20 +265,24 @@ def _timeline(t: Tables) -> DataFrame:
 
 
 def normalize_audit_events(spark, root):
+    """Timeline events reduced to audit actions with only their fitting detail."""
     return audit.normalize_audit_events(_timeline(_t(spark, root)))
 
 
 def audit_trails(spark, root):
+    """Each issue's audit actions as one list in timeline order."""
     t = _t(spark, root)
     return audit.audit_trails(audit.normalize_audit_events(timeline.event_rows(t.issue_events, t.fetch_errors)))
 
 
 def last_comments(spark, root):
+    """Time and author of each issue's last comment by list position."""
     t = _t(spark, root)
     return audit.last_comments(_latest(t), comments.comment_rows(t.issue_comments, t.fetch_errors))
 
 
 def enrich_audit(spark, root):
+    """Creator, closer, comment count, last comment and audit events per issue."""
     t = _t(spark, root)
     latest = _latest(t)
     last = audit.last_comments(latest, comments.comment_rows(t.issue_comments, t.fetch_errors))
@@ -249,6 +291,7 @@ def enrich_audit(spark, root):
 
 
 def audit_record(spark, root):
+    """The sparse audit record of each issue as JSON text."""
     return audit.audit_record(enrich_audit(spark, root))
 
 
@@ -256,6 +299,7 @@ def audit_record(spark, root):
 
 
 def consolidate_issues(spark, root, config_id: int = DEFAULT_CONFIG_ID):
+    """One consolidated record per in-scope documentation issue of a configuration."""
     h = Harvest(_t(spark, root), config_id)
     return h.consolidate_issues()
 
@@ -281,10 +325,12 @@ def collect_doc_items(spark, root, config_id: int = DEFAULT_CONFIG_ID, out_dir:
 
 
 def run_verdict(spark, root, config_id: int = DEFAULT_CONFIG_ID):
+    """Whether the run of a configuration succeeds, with its counts."""
     return Harvest(_t(spark, root), config_id).verdict()
 
 
 def run_metadata(spark, root):
+    """Provenance of each configuration's run: repositories, organization, mining flag."""
     t = _t(spark, root)
     return export.run_metadata(config.parse_scope_config(t.scope_configs), t.scope_configs)
 
@@ -318,6 +364,7 @@ def export_issue_snapshot(
 
 
 def collection_counts(spark, root, config_id: int = DEFAULT_CONFIG_ID):
+    """Listing rows, issues and kept boards per configured repository and in total."""
     h = Harvest(_t(spark, root), config_id)
     repos = h.entries.select("org", "repo").distinct()
     rows = h.scoped_doc_listings()
@@ -365,22 +412,26 @@ FROM t
 
 
 def missing_repositories(spark, root):
+    """Configured repositories that cannot be resolved, with the reason."""
     t = _t(spark, root)
     return quality.missing_repositories(config.parse_scope_config(t.scope_configs), t.catalog_pages)
 
 
 def config_scope_report(spark, root):
+    """Per configuration, usable, rejected, duplicated and unresolvable entries."""
     t = _t(spark, root)
     parsed = config.parse_scope_config(t.scope_configs)
     return quality.config_scope_report(parsed, quality.missing_repositories(parsed, t.catalog_pages))
 
 
 def failed_fetch_summary(spark, root):
+    """Failed page requests per kind, repository and status."""
     t = _t(spark, root)
     return quality.failed_fetch_summary(t.fetch_errors, t.item_pages, t.catalog_pages)
 
 
 def duplicate_row_report(spark, root):
+    """Rows, distinct ids and repeated ids of the landing tables."""
     t = _t(spark, root)
     return quality.duplicate_row_report(
         t.issue_listings.select("listing_id"), t.issue_comments.select("comment_id"), t.issue_events.select("event_id")
@@ -388,19 +439,23 @@ def duplicate_row_report(spark, root):
 
 
 def comment_count_mismatch(spark, root):
+    """Issues whose reported comment count differs from the landed comments."""
     t = _t(spark, root)
     return quality.comment_count_mismatch(_latest(t), t.issue_comments)
 
 
 def check_issue_snapshots(spark, root):
+    """Rules each keyed export document fails."""
     return contracts.check_issue_snapshots(_t(spark, root).export_snapshots)
 
 
 def validate_items_contract(spark, root):
+    """Every violation of the published items contract by items documents."""
     return contracts.validate_items_contract(_t(spark, root).export_snapshots)
 
 
 def snapshot_drift(spark, root, snapshot_id: int | None = None):
+    """Issues added, removed or changed since an earlier export document (default: the oldest)."""
     t = _t(spark, root)
     old = snapshots.read_export_snapshots(t.export_snapshots)
     if snapshot_id is None:
@@ -461,76 +516,94 @@ WHERE change IS NOT NULL
 
 
 def doc_coverage_by_repo(spark, root):
+    """Documentation issues per repository by type, open state and criteria."""
     return activity.doc_coverage_by_repo(_t(spark, root).issue_listings)
 
 
 def stale_open_issues(spark, root, as_of: str = DEFAULT_AS_OF, days: int = DEFAULT_STALE_DAYS):
+    """Open documentation issues not updated for ``days`` days before ``as_of``."""
     return activity.stale_open_issues(_t(spark, root).issue_listings, as_of, days)
 
 
 def issue_cycle_times(spark, root):
+    """Creation-to-close hours of documentation issues per repository."""
     return activity.issue_cycle_times(_t(spark, root).issue_listings)
 
 
 def approx_cycle_time_quantiles(spark, root):
+    """Approximate median and 90th percentile cycle time per repository."""
     return activity.approx_cycle_time_quantiles(_t(spark, root).issue_listings)
 
 
 def reopen_counts(spark, root):
+    """Closes and reopens per issue from its timeline."""
     return activity.reopen_counts(_timeline(_t(spark, root)))
 
 
 def label_churn_monthly(spark, root):
+    """Labels added and removed per month and label."""
     return activity.label_churn_monthly(audit.normalize_audit_events(_timeline(_t(spark, root))))
 
 
 def assignee_workload(spark, root):
+    """Open documentation issues per current assignee, replayed from the timeline."""
     t = _t(spark, root)
     return activity.assignee_workload(_timeline(t), _latest(t))
 
 
 def milestone_progress(spark, root):
+    """Issues currently in each milestone and how many are closed."""
     t = _t(spark, root)
     return activity.milestone_progress(_timeline(t), _latest(t))
 
 
 def comment_activity_daily(spark, root):
+    """Daily comments, commenters and commented issues per repository."""
     return activity.comment_activity_daily(_t(spark, root).issue_comments)
 
 
 def top_commenters_per_repo(spark, root, k: int = 5):
+    """The ``k`` most active commenters of each repository."""
     return activity.top_commenters_per_repo(_t(spark, root).issue_comments, k)
 
 
 def approx_distinct_commenters(spark, root):
+    """Approximate distinct commenters per repository (HyperLogLog++)."""
     return activity.approx_distinct_commenters(_t(spark, root).issue_comments)
 
 
 def harvest_lag(spark, root):
+    """How far each day's harvest lagged behind issue updates, per repository."""
     return activity.harvest_lag(_t(spark, root).issue_listings)
 
 
 def time_to_first_comment(spark, root):
+    """Hours each issue waited for its earliest comment."""
     t = _t(spark, root)
     return activity.time_to_first_comment(t.issue_comments, _latest(t))
 
 
 def duplicate_titles(spark, root):
+    """Issues of one repository whose normalized titles are the same."""
     return activity.duplicate_titles(_t(spark, root).issue_listings)
 
 
 def label_drift(spark, root):
+    """Issues whose replayed documentation labels differ from their listed labels."""
     t = _t(spark, root)
     return activity.label_drift(_timeline(t), _latest(t))
 
 
 def issue_version_history(spark, root):
+    """Each issue's title and state per harvested version, with validity intervals."""
     return activity.issue_version_history(_t(spark, root).issue_listings)
 
 
 def timeline_order_anomalies(spark, root):
+    """Issues whose timeline positions disagree with event times."""
     return activity.timeline_order_anomalies(_t(spark, root).issue_events)
 
 
 def sample_issues_for_review(spark, root, k: int = 3, seed: int = 7):
+    """A seeded per-repository sample of ``k`` documentation issues."""
     return activity.sample_issues_for_review(_t(spark, root).issue_listings, k, seed)
