@@ -70,6 +70,7 @@ def iso_utc_sql(ts: str) -> str:
 
 
 def iso_utc_or_empty_sql(ts: str) -> str:
+    """DuckDB expression for ``iso_utc_or_empty``."""
     return f"coalesce({iso_utc_sql(ts)}, '')"
 
 

@@ -46,6 +46,7 @@ CRITERION_FIELDS = ("id", "state", "version", "description")
 
 
 def strip(text: Column) -> Column:
+    """Remove outer Unicode white space (the set above)."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
@@ -91,6 +92,7 @@ def narrative(text: Column) -> Column:
 
 
 def lines(text: Column) -> Column:
+    """Split text at every line break Python's ``str.splitlines`` knows."""
     return F.split(text, LINE_BREAK, -1)
 
 
@@ -123,8 +125,10 @@ def criteria(text: Column) -> Column:
 
 
 def empty_to_null(text: Column) -> Column:
+    """Null for an empty string."""
     return F.when(text != F.lit(""), text)
 
 
 def nonempty_or_null(values: Column) -> Column:
+    """Null for an empty array."""
     return F.when(F.size(values) > 0, values)

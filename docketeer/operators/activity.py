@@ -32,6 +32,7 @@ def latest_doc_issues(issue_listings: DataFrame, columns: list[str]) -> DataFram
 
 
 def doc_coverage_by_repo(issue_listings: DataFrame) -> DataFrame:
+    """Documentation issues per repository: by type, open, and with acceptance criteria."""
     latest = with_structure(latest_doc_issues(issue_listings, ["labels", "state", "body"]))
     kind = issue_type(F.transform("labels", lambda lb: lb["name"]))
     return latest.groupBy("org", "repo").agg(
@@ -56,6 +57,7 @@ def stale_open_issues(issue_listings: DataFrame, as_of: str, days: int) -> DataF
 
 
 def closed_cycle_hours(issue_listings: DataFrame) -> DataFrame:
+    """Creation-to-close hours of each closed documentation issue (latest rows)."""
     latest = latest_doc_issues(issue_listings, ["state", "created_at", "closed_at"])
     return latest.where((F.col("state") == "closed") & F.col("closed_at").isNotNull()).select(
         *KEY, hours_between(F.col("closed_at"), F.col("created_at")).alias("hours")
@@ -63,6 +65,7 @@ def closed_cycle_hours(issue_listings: DataFrame) -> DataFrame:
 
 
 def issue_cycle_times(issue_listings: DataFrame) -> DataFrame:
+    """Count, mean, minimum and maximum cycle hours per repository."""
     return closed_cycle_hours(issue_listings).groupBy("org", "repo").agg(
         F.count("*").alias("closed_issues"),
         F.avg("hours").alias("mean_hours"),
@@ -88,6 +91,7 @@ def _last_by_position(value: Column) -> Column:
 
 
 def reopen_counts(timeline: DataFrame) -> DataFrame:
+    """Closes, reopens and the last of the two per issue, from its timeline."""
     ev = timeline.where(F.col("event").isin("closed", "reopened"))
     return ev.groupBy(*KEY).agg(
         F.count_if(F.col("event") == "closed").alias("closes"),
@@ -97,6 +101,7 @@ def reopen_counts(timeline: DataFrame) -> DataFrame:
 
 
 def label_churn_monthly(normalized: DataFrame) -> DataFrame:
+    """Labels added and removed per UTC month and label, with the issues touched."""
     ev = normalized.where(
         F.col("action").isin("labeled", "unlabeled") & F.col("label").isNotNull() & F.col("timestamp").isNotNull()
     )
@@ -116,6 +121,7 @@ def current_assignments(timeline: DataFrame) -> DataFrame:
 
 
 def assignee_workload(timeline: DataFrame, latest_listings: DataFrame) -> DataFrame:
+    """Open issues per login whose last assignment event for the issue is 'assigned'."""
     open_keys = latest_listings.where(F.col("state") == "open").select(*KEY)
     return (
         current_assignments(timeline)
@@ -126,6 +132,7 @@ def assignee_workload(timeline: DataFrame, latest_listings: DataFrame) -> DataFr
 
 
 def milestone_progress(timeline: DataFrame, latest_listings: DataFrame) -> DataFrame:
+    """Issues whose last milestone event puts them in a milestone, and how many are closed."""
     ev = timeline.where(F.col("event").isin("milestoned", "demilestoned") & F.col("milestone").isNotNull())
     last = ev.groupBy(*KEY).agg(_last_by_position(F.struct("event", "milestone")).alias("last"))
     current = last.where(F.col("last.event") == "milestoned").select(*KEY, F.col("last.milestone").alias("milestone"))
@@ -143,6 +150,7 @@ def distinct_comments(issue_comments: DataFrame, *columns) -> DataFrame:
 
 
 def comment_activity_daily(issue_comments: DataFrame) -> DataFrame:
+    """Distinct comments, commenters and issues per repository and UTC day."""
     comments = distinct_comments(
         issue_comments, "org", "repo", F.to_date("created_at").alias("day"), F.col("user.login").alias("login"), "number"
     )
@@ -171,6 +179,7 @@ def top_k_per_group(
 
 
 def top_commenters_per_repo(issue_comments: DataFrame, k: int = 5) -> DataFrame:
+    """Per repository, the ``k`` logins with most distinct comments (ties by login)."""
     counts = (
         issue_comments.where(F.col("user.login").isNotNull())
         .groupBy("org", "repo", F.col("user.login").alias("login"))
@@ -192,6 +201,7 @@ def approx_distinct_commenters(issue_comments: DataFrame, rsd: float = 0.01) ->
 
 
 def harvest_lag(issue_listings: DataFrame) -> DataFrame:
+    """Per repository and fetch day, hours between an issue's update and its fetch."""
     rows = issue_listings.select("listing_id", "org", "repo", "fetched_at", "updated_at").distinct()
     lag = hours_between(F.col("fetched_at"), F.col("updated_at"))
     return rows.groupBy("org", "repo", F.to_date("fetched_at").alias("fetch_day")).agg(
@@ -203,6 +213,7 @@ def harvest_lag(issue_listings: DataFrame) -> DataFrame:
 
 
 def time_to_first_comment(issue_comments: DataFrame, latest_listings: DataFrame) -> DataFrame:
+    """Hours from an issue's creation to its earliest comment (by time)."""
     first = issue_comments.groupBy(*KEY).agg(F.min("created_at").alias("first_comment_at"))
     return first.join(latest_listings.select(*KEY, "created_at"), KEY, "inner").select(
         *KEY,
@@ -225,6 +236,7 @@ def normalized_title(titles: pd.Series) -> pd.Series:
 
 
 def duplicate_titles(issue_listings: DataFrame) -> DataFrame:
+    """Groups of two or more issues of a repository with the same normalized title."""
     latest = latest_doc_issues(issue_listings, ["title"])
     normed = latest.select(*KEY, normalized_title("title").alias("normalized_title")).where(
         F.col("normalized_title").isNotNull() & (F.col("normalized_title") != "")
@@ -237,6 +249,7 @@ def duplicate_titles(issue_listings: DataFrame) -> DataFrame:
 
 
 def label_drift(timeline: DataFrame, latest_listings: DataFrame) -> DataFrame:
+    """Issues whose documentation labels replayed from the timeline differ from their listed ones."""
     ev = timeline.where(F.col("event").isin("labeled", "unlabeled") & F.col("label").isin(*DOC_LABELS))
     last = ev.groupBy(*KEY, "label").agg(_last_by_position(F.col("event")).alias("last"))
     replayed = last.groupBy(*KEY).agg(
@@ -251,6 +264,7 @@ def label_drift(timeline: DataFrame, latest_listings: DataFrame) -> DataFrame:
 
 
 def issue_version_history(issue_listings: DataFrame) -> DataFrame:
+    """One row per issue version (distinct updated_at) with its validity interval."""
     versions = issue_listings.groupBy(*KEY, "updated_at").agg(
         F.max_by(F.struct("title", "state"), F.struct(F.col("fetched_at"), -F.col("listing_id"))).alias("v")
     )

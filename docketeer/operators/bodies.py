@@ -24,14 +24,17 @@ STRUCTURE_COLUMNS = ("description", "business_value", "preconditions", "acceptan
 
 
 def body_sections(issue_listings: DataFrame, heading: str = DESCRIPTION) -> DataFrame:
+    """Per listing, the text of the first level-two section named ``heading``."""
     return per_listing(issue_listings, text.section(F.col("body"), heading).alias("section"))
 
 
 def body_subsections(issue_listings: DataFrame, heading: str = BUSINESS_VALUE) -> DataFrame:
+    """Per listing, the text of the first level-three section named ``heading``."""
     return per_listing(issue_listings, text.subsection(F.col("body"), heading).alias("subsection"))
 
 
 def body_narratives(issue_listings: DataFrame, heading: str = DESCRIPTION) -> DataFrame:
+    """Per listing with the section, its text before the first level-three heading."""
     sections = issue_listings.select(
         "listing_id", text.section(F.col("body"), heading).alias("section")
     ).where(F.col("section").isNotNull())
@@ -39,6 +42,7 @@ def body_narratives(issue_listings: DataFrame, heading: str = DESCRIPTION) -> Da
 
 
 def body_bullets(issue_listings: DataFrame, heading: str = PRECONDITIONS) -> DataFrame:
+    """One row per dash item of the section named ``heading``, with its position."""
     sections = issue_listings.select("listing_id", text.section(F.col("body"), heading).alias("section"))
     items = sections.select("listing_id", F.posexplode(text.bullets(F.col("section"))).alias("bullet_pos", "item"))
     return items.select("listing_id", F.col("bullet_pos").cast("int"), "item").distinct()
@@ -58,6 +62,7 @@ def criteria_rows(df: DataFrame, ids: list[str], body: str = "body") -> DataFram
 
 
 def acceptance_criteria_rows(issue_listings: DataFrame) -> DataFrame:
+    """One row per acceptance-criteria table row of each listing's body."""
     return criteria_rows(issue_listings, ["listing_id"]).distinct()
 
 
@@ -88,10 +93,12 @@ def with_structure(df: DataFrame, body: str = "body") -> DataFrame:
 
 
 def structure_bodies(issue_listings: DataFrame) -> DataFrame:
+    """The four structured fields of every listing's body."""
     return with_structure(issue_listings.select("listing_id", "body")).drop("body").distinct()
 
 
 def body_completeness(issue_listings: DataFrame) -> DataFrame:
+    """Per issue's latest row, which structured fields are present and how many miss."""
     latest = with_structure(latest_rows(issue_listings.select(*KEY, "listing_id", "fetched_at", "body")))
     flags = {
         "has_description": F.col("description").isNotNull(),
@@ -109,11 +116,13 @@ def body_completeness(issue_listings: DataFrame) -> DataFrame:
 
 
 def latest_criteria(issue_listings: DataFrame) -> DataFrame:
+    """Acceptance-criteria rows of each issue key's latest body."""
     latest = latest_rows(issue_listings.select(*KEY, "listing_id", "fetched_at", "body"))
     return criteria_rows(latest, KEY)
 
 
 def criteria_id_conflicts(issue_listings: DataFrame) -> DataFrame:
+    """Criterion ids occurring in two or more rows of one latest body."""
     return (
         latest_criteria(issue_listings)
         .groupBy(*KEY, "criterion_id")
@@ -123,6 +132,7 @@ def criteria_id_conflicts(issue_listings: DataFrame) -> DataFrame:
 
 
 def criteria_state_summary(issue_listings: DataFrame) -> DataFrame:
+    """Criteria and issues per repository and criterion state."""
     return (
         latest_criteria(issue_listings)
         .groupBy("org", "repo", "state")
@@ -170,17 +180,20 @@ def subsection_sql(body: str, name: str) -> str:
 
 
 def narrative_sql(section: str) -> str:
+    """DuckDB text of ``text.narrative``."""
     cut = f"regexp_replace({_strip_sql(section)}, '(?m)^### [^\\n]', chr(1))"
     return _strip_sql(f"split_part({cut}, chr(1), 1)")
 
 
 def bullets_sql(section: str) -> str:
+    """DuckDB text of ``text.bullets``."""
     lines = f"list_transform(regexp_split_to_array({section}, {_LINE_BREAK_SQL}), lambda l: {_strip_sql('l')})"
     items = f"list_filter({lines}, lambda l: starts_with(l, '- '))"
     return f"list_transform({items}, lambda l: {_strip_sql('substr(l, 3)')})"
 
 
 def criteria_sql(section: str) -> str:
+    """DuckDB text of ``text.criteria``."""
     lines = f"list_transform(regexp_split_to_array({section}, {_LINE_BREAK_SQL}), lambda l: {_strip_sql('l')})"
     table = f"list_filter({lines}, lambda l: starts_with(l, '|') AND NOT regexp_matches(l, {_SEPARATOR_SQL}))"
     cells = (

@@ -27,10 +27,12 @@ ISSUE_TYPES = ("UserStoryIssue", "FeatureIssue", "FunctionalityIssue", "Issue")
 
 
 def doc_labels_array() -> Column:
+    """The documentation labels as an array literal."""
     return F.array(*[F.lit(x) for x in DOC_LABELS])
 
 
 def is_doc_feed(query_label: Column) -> Column:
+    """Whether a query label is one of the documentation labels."""
     return query_label.isin(*DOC_LABELS)
 
 
@@ -56,6 +58,7 @@ def classify_issue_type(issue_listings: DataFrame) -> DataFrame:
 
 
 def label_position(query_label: Column) -> Column:
+    """0, 1 or 2 for the documentation labels in feed order, else null."""
     expr = F.lit(None).cast("int")
     for pos, label in reversed(list(enumerate(DOC_LABELS))):
         expr = F.when(query_label == label, F.lit(pos)).otherwise(expr)
@@ -113,6 +116,7 @@ def scope_issues(issue_listings: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def issue_keys(issue_listings: DataFrame) -> DataFrame:
+    """Per listing, 'org/repo', 'org/repo#number' and the split of 'org/repo'."""
     repository = render.repository_id(F.col("org"), F.col("repo"))
     split_org, split_repo = render.split_repository_id(repository)
     return per_listing(
@@ -125,6 +129,7 @@ def issue_keys(issue_listings: DataFrame) -> DataFrame:
 
 
 def iso_timestamps(issue_listings: DataFrame) -> DataFrame:
+    """Per listing, creation, update and close times as ISO-8601 UTC text ('' when null)."""
     return per_listing(
         issue_listings,
         render.iso_utc_or_empty(F.col("created_at")).alias("created"),
@@ -134,6 +139,7 @@ def iso_timestamps(issue_listings: DataFrame) -> DataFrame:
 
 
 def safe_names(issue_listings: DataFrame) -> DataFrame:
+    """Per listing with a title, its file-system-safe name."""
     rows = issue_listings.where(F.col("title").isNotNull())
     return per_listing(rows, render.safe_name(F.col("title")).alias("safe_name"))
 

@@ -35,6 +35,7 @@ def missing_repositories(entries: DataFrame, catalog_pages: DataFrame) -> DataFr
 
 
 def split_valid_issues(consolidated: DataFrame) -> DataFrame:
+    """Whether each consolidated issue can be exported, and why not."""
     reason = rejection_reason(F.col("org"), F.col("repo"), F.col("title"), F.col("number"))
     return consolidated.select(*KEY, reason.isNull().alias("valid"), reason.alias("reason"))
 
@@ -133,6 +134,7 @@ def duplicate_row_report(listings: DataFrame, comments: DataFrame, events: DataF
 
 
 def landed_issue_keys(issue_listings: DataFrame, doc_only: bool = False) -> DataFrame:
+    """Distinct issue keys of the listings (documentation feeds only if asked)."""
     rows = issue_listings.where(is_doc_feed(F.col("query_label"))) if doc_only else issue_listings
     return rows.select(*KEY).distinct()
 
@@ -161,6 +163,7 @@ def board_item_coverage(newest_items: DataFrame, issue_listings: DataFrame) -> D
 
 
 def comment_count_mismatch(latest_listings: DataFrame, issue_comments: DataFrame) -> DataFrame:
+    """Issues whose latest reported comment count differs from the landed comments."""
     landed = issue_comments.groupBy(*KEY).agg(F.count_distinct("comment_id").alias("landed"))
     joined = latest_listings.select(*KEY, F.col("comments").alias("reported")).join(landed, KEY, "left")
     landed_n = F.coalesce(F.col("landed"), F.lit(0)).cast("bigint")

@@ -37,6 +37,7 @@ DONE_MARKER = "_DONE"
 
 
 def new_run_dir(out_dir: str) -> str:
+    """A new, time-ordered run folder name under ``out_dir``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{out_dir.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -115,6 +116,7 @@ def run_harvest(
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command-line entry: run one configuration; exit status 0 only on success."""
     parser = argparse.ArgumentParser(description="Export the documentation issues of one harvest configuration.")
     parser.add_argument("--tables", required=True, help="folder holding the landing tables")
     parser.add_argument("--out", required=True, help="output folder; each run adds a run=<id> folder")

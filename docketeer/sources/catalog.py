@@ -39,6 +39,7 @@ def triage_responses(catalog_pages: DataFrame, item_pages: DataFrame) -> DataFra
 
 
 def usable(df: DataFrame) -> DataFrame:
+    """Rows of a response table that ``failure_reason`` accepts."""
     return df.where(failure_reason(F.col("http_status"), F.col("payload")).isNull())
 
 
@@ -99,6 +100,7 @@ def board_field_options(catalog_pages: DataFrame) -> DataFrame:
 
 
 def failure_reason_sql(status: str = "http_status", payload: str = "payload") -> str:
+    """DuckDB text of ``failure_reason``."""
     return (
         f"CASE WHEN {status} <> 200 THEN 'http' WHEN {payload} IS NULL THEN 'empty' "
         f"WHEN NOT json_valid({payload}) THEN 'unparseable' "

@@ -9,6 +9,7 @@ from .listings import KEY
 
 
 def failed_issues(fetch_errors: DataFrame, kind: str) -> DataFrame:
+    """Issue keys with a failed page of the given kind."""
     return fetch_errors.where((F.col("kind") == kind) & F.col("number").isNotNull()).select(*KEY)
 
 

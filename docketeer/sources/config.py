@@ -27,6 +27,7 @@ def config_entries(repositories_json):
 
 
 def readable_config(repositories_json):
+    """Whether the configuration text is a JSON array."""
     return config_entries(repositories_json).isNotNull()
 
 

@@ -12,6 +12,7 @@ def parsed_documents(export_snapshots: DataFrame) -> DataFrame:
 
 
 def vget(value: Column, path: str, kind: str = "string") -> Column:
+    """A value at a JSON path of a variant, cast to ``kind`` (null on failure)."""
     return F.try_variant_get(value, path, kind)
 
 

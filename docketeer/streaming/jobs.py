@@ -156,6 +156,7 @@ HOURLY_SCHEMA = "org string, repo string, hour timestamp, comments bigint"
 
 
 def hourly_comment_counts(comments: DataFrame) -> DataFrame:
+    """Distinct comments per repository and UTC hour; stream-safe."""
     distinct_comments = comments.dropDuplicates(["comment_id"])
     return distinct_comments.groupBy("org", "repo", F.date_trunc("hour", "created_at").alias("hour")).agg(
         F.count("*").alias("comments")

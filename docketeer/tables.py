@@ -21,6 +21,7 @@ LANDING_TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a landing table's Parquet dataset in ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 
