@@ -8,6 +8,11 @@ request, where ``next_cursor`` is None on the last page.  A failed page (status
 than 200, or no payload) is landed and ends its target, as later pages cannot be reached;
 a cursor seen twice in one target also ends it, so a looping API cannot hang a task.
 
+Two ways in: ``follow_cursors`` takes the targets as a DataFrame and fetches them with
+``mapInPandas``, so a target list of any length stays distributed; ``read_api_pages`` is a
+Python data source over a short list the caller holds (its partitions are planned on the
+driver).
+
 ``ReplayTransport`` serves landed board item pages back by cursor, which makes a harvest
 replayable and testable without a network.
 """
@@ -98,21 +103,24 @@ class _Reader(DataSourceReader):
         if hasattr(self.transport, "prepare") and partition.targets:
             self.transport.prepare(partition.targets)
         for t in partition.targets:
-            yield from self._follow(dict(t))
-
-    def _follow(self, target: dict):
-        cursor, seen, page_no = None, set(), 0
-        while True:
-            status, payload, next_cursor = self.transport.fetch(target, cursor)
-            page_no += 1
-            yield (
-                target["kind"], target["target"], int(target["read_id"]), page_no, cursor, status, payload,
-                datetime.now(timezone.utc),
-            )
-            if status != 200 or payload is None or next_cursor is None or next_cursor in seen:
-                return
-            seen.add(next_cursor)
-            cursor = next_cursor
+            yield from follow_target(dict(t), self.transport)
+
+
+def follow_target(target: dict, transport):
+    """Fetch one target page by page, yielding a row per page, until the last page, a
+    failed page or a cursor seen before."""
+    cursor, seen, page_no = None, set(), 0
+    while True:
+        status, payload, next_cursor = transport.fetch(target, cursor)
+        page_no += 1
+        yield (
+            target["kind"], target["target"], int(target["read_id"]), page_no, cursor, status, payload,
+            datetime.now(timezone.utc),
+        )
+        if status != 200 or payload is None or next_cursor is None or next_cursor in seen:
+            return
+        seen.add(next_cursor)
+        cursor = next_cursor
 
 
 def api_pages_source(targets: list[dict], transport, partitions: int) -> type[DataSource]:
@@ -142,18 +150,39 @@ def read_api_pages(spark: SparkSession, targets: list[dict], transport, partitio
 
 
 def board_read_targets(item_pages: DataFrame) -> list[dict]:
-    """One target per landed board read.  The list is as long as the number of board reads,
-    which the page tables bound; pages themselves never reach the driver."""
+    """One target per landed board read, as a list for ``read_api_pages``."""
     reads = item_pages.select("project_id", "fetch_id").distinct().orderBy("fetch_id").collect()
     return [{"kind": "items", "target": r["project_id"], "read_id": r["fetch_id"]} for r in reads]
 
 
+def follow_cursors(targets: DataFrame, transport, partitions: int | None = None) -> DataFrame:
+    """Fetch every target of ``targets`` (columns kind, target, read_id) by following its
+    cursors, in parallel across partitions; one row per fetched page."""
+    spark = targets.sparkSession
+    n = partitions or 2 * spark.sparkContext.defaultParallelism
+
+    def fetch(batches):
+        import pandas as pd
+
+        for batch in batches:
+            chunk = batch.to_dict("records")
+            if hasattr(transport, "prepare") and chunk:
+                transport.prepare(chunk)
+            rows = [page for t in chunk for page in follow_target(dict(t), transport)]
+            yield pd.DataFrame(rows, columns=[f.split()[0] for f in PAGES_SCHEMA.split(", ")])
+
+    spread = targets.select("kind", "target", F.col("read_id").cast("bigint")).repartition(n, "target", "read_id")
+    return spread.mapInPandas(fetch, PAGES_SCHEMA)
+
+
 def harvest_api_pages(spark: SparkSession, root: str) -> DataFrame:
     """Re-harvest every landed board read by following its cursors with a replay of the
     landed pages; the result lands each fetched page with its status."""
     item_pages = read_table(spark, root, "item_pages")
-    targets = board_read_targets(item_pages)
-    return read_api_pages(spark, targets, ReplayTransport(table_path(root, "item_pages"))).select(
+    reads = item_pages.select(
+        F.lit("items").alias("kind"), F.col("project_id").alias("target"), F.col("fetch_id").alias("read_id")
+    ).distinct()
+    return follow_cursors(reads, ReplayTransport(table_path(root, "item_pages"))).select(
         "kind", "target", "read_id", "page_no", "cursor", "http_status", "payload"
     )
 

@@ -46,3 +46,11 @@ def test_cursor_following_stops_where_it_must(spark):
     assert sorted(pages["A"]) == [(1, None, 200), (2, "c1", 200), (3, "c2", 200)]
     assert sorted(pages["B"]) == [(1, None, 200), (2, "b1", 502)]
     assert sorted(pages["C"]) == [(1, None, 200), (2, "loop", 200)]
+
+
+def test_distributed_and_listed_targets_agree(spark):
+    targets = [{"kind": "items", "target": t, "read_id": i} for i, t in enumerate("ABC")]
+    listed = api_pages.read_api_pages(spark, targets, ScriptedTransport()).select(*COLUMNS)
+    frame = spark.createDataFrame(targets, "kind string, target string, read_id bigint")
+    spread = api_pages.follow_cursors(frame, ScriptedTransport(), partitions=2).select(*COLUMNS)
+    assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, spread.collect()))
