@@ -79,13 +79,15 @@ def run_harvest(
     config_id: int = DEFAULT_CONFIG_ID,
     ctx: export.RunContext | None = None,
     stop_on_missing: bool = True,
+    lines: bool = False,
 ) -> tuple[Row, str | None]:
     """Run the harvest of one configuration over the landing tables in ``root``.
 
     Returns the verdict row and the run folder written (None when the run stopped before
     writing).  The verdict fails when the configuration is unusable, a configured
     repository cannot be resolved (unless ``stop_on_missing`` is false), any issue was
-    rejected, or an exported issue carries errors."""
+    rejected, or an exported issue carries errors.  With ``lines`` the items are written as
+    JSON Lines plus a metadata file instead of one document, so no single task writes them."""
     ctx = ctx or export.RunContext()
     t = Tables(spark, root)
     h = Harvest(t, config_id)
@@ -99,7 +101,10 @@ def run_harvest(
     consolidated = h.consolidated().persist()
     try:
         items = h.items(with_order=True)
-        export.write_items_document(items, export.items_metadata(meta_row, ctx), f"{run_dir}/items")
+        if lines:
+            export.write_items_lines(items, export.items_metadata(meta_row, ctx), f"{run_dir}/items")
+        else:
+            export.write_items_document(items, export.items_metadata(meta_row, ctx), f"{run_dir}/items")
         export.write_snapshot_document(
             h.snapshot_records(), export.snapshot_metadata(meta_row, ctx), f"{run_dir}/snapshot"
         )
@@ -126,11 +131,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument(
         "--allow-missing", action="store_true", help="export even when a configured repository cannot be resolved"
     )
+    parser.add_argument("--lines", action="store_true", help="write items as JSON Lines plus a metadata file")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("docketeer-harvest").getOrCreate()
     ctx = export.RunContext(run_id=args.run_id, actor=args.actor)
     verdict, run_dir = run_harvest(
-        spark, args.tables, args.out, args.config_id, ctx, stop_on_missing=not args.allow_missing
+        spark, args.tables, args.out, args.config_id, ctx, stop_on_missing=not args.allow_missing, lines=args.lines
     )
     if run_dir is None:
         harvest = Harvest(Tables(spark, args.tables), args.config_id)

@@ -93,3 +93,14 @@ def test_rejected_configuration_entries_are_written_apart(spark, sf001, scratch_
     written = spark.read.json(out)
     assert written.count() == parsed.where("status <> 'ok'").count() > 0
     assert {r["status"] for r in written.select("status").distinct().collect()} == {"rejected", "bad_config"}
+
+
+def test_lines_layout_reads_back(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    _, run_dir = run_harvest(spark, sf001, out, config_id=RESOLVED_CONFIG, lines=True)
+    items = spark.read.json(os.path.join(run_dir, "items", "items"))
+    expected = q.collect_doc_items(spark, sf001, RESOLVED_CONFIG)
+    assert items.count() == expected.count()
+    assert {r["id"] for r in items.select("id").collect()} == {r["id"] for r in expected.select("id").collect()}
+    envelope = json.loads(open(_one_file(os.path.join(run_dir, "items", "metadata.json")), encoding="utf-8").read())
+    assert envelope["warnings"] == [] and envelope["metadata"]["original_metadata"]["schema_version"] == "1.0.0"
