@@ -13,7 +13,8 @@ Rules:
 * Bullets are stripped lines starting with ``- ``; nesting is flattened.
 * Tables are stripped lines starting with ``|``; separator rows are dropped, then the first
   remaining row (the header); cells are split on every pipe, stripped, and empty cells are
-  removed so later cells shift left; rows with four or more cells give one criterion.
+  removed so later cells shift left; rows with four or more cells give one criterion, whose
+  id loses its outer backticks and then its outer white space.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ def criteria(text: Column) -> Column:
     return F.transform(
         wide,
         lambda c: F.struct(
-            F.btrim(F.get(c, 0), F.lit(WHITE_SPACE + "`")).alias("id"),
+            strip(F.btrim(F.get(c, 0), F.lit("`"))).alias("id"),
             F.get(c, 1).alias("state"),
             F.get(c, 2).alias("version"),
             F.get(c, 3).alias("description"),

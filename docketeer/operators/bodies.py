@@ -201,7 +201,7 @@ def criteria_sql(section: str) -> str:
         f"lambda c: {_strip_sql('c')}), lambda c: c <> ''))"
     )
     wide = f"list_filter({cells}, lambda c: len(c) >= 4)"
-    ident = "trim(c[1], " + _WS_SQL + " || '`')"
+    ident = "trim(trim(c[1], '`'), " + _WS_SQL + ")"
     return (
         f"list_transform({wide}, lambda c: {{'id': {ident}, 'state': c[2], 'version': c[3], 'description': c[4]}})"
     )
