@@ -9,6 +9,8 @@ import shutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from docketeer.plans import refresh
 from docketeer.streaming import jobs
@@ -139,3 +141,16 @@ def test_stream_folds_every_few_batches(spark, odd, scratch_dir, monkeypatch):
     result = jobs.stream_audit_trails(spark, root, state_dir=state)
     assert os.path.isdir(os.path.join(state, "table", "compacted"))
     assert_same(result, jobs.STREAMED_TRAILS_SQL, root)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(parts=st.integers(min_value=1, max_value=4), salt=st.integers(min_value=0, max_value=1000))
+def test_refresh_any_split_property(spark, odd, parts, salt):
+    import tempfile
+
+    table_dir = tempfile.mkdtemp(prefix="docketeer-prop-")
+    listings = read_table(spark, odd, "issue_listings")
+    for part in range(parts):
+        chunk = listings.where(f"pmod(xxhash64(listing_id, {salt}), {parts}) = {part}")
+        refresh.apply_batches(chunk, table_dir, skip_recorded=False, compact_every=2)
+    assert_same(refresh.current_table(spark, table_dir), refresh.REFRESHED_TABLE_SQL, odd)
