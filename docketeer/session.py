@@ -42,5 +42,6 @@ def state_root(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input: a restart finds its own progress."""
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
+    where = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(where.encode("utf-8")).hexdigest()[:16]
     return f"{state_root(spark)}/{job}/{tag}"

@@ -13,8 +13,6 @@ the shuffle partitions by id and belongs in a RocksDB state store at scale.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from ..functions import render
 from ..operators.audit import EVENT_LIST, normalize_audit_events
 from ..session import job_dir, use_utc
 from ..sources.listings import KEY
-from ..tables import LANDING_TABLES
+from ..tables import LANDING_TABLES, is_directory, table_path
 from . import keyed_log
 
 
@@ -31,10 +29,10 @@ def read_stream(spark: SparkSession, root: str, table: str, files_per_batch: int
     use_utc(spark)
     if table not in LANDING_TABLES:
         raise ValueError(f"not a landing table: {table}")
-    path = os.path.join(root, f"{table}.parquet")
+    path = table_path(root, table)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from .session import use_utc
@@ -21,8 +19,16 @@ LANDING_TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
-    """Path of a landing table's Parquet dataset in ``root``."""
-    return os.path.join(root, f"{name}.parquet")
+    """Path of a landing table's Parquet dataset in ``root`` (local or any Hadoop scheme)."""
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system its scheme names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
