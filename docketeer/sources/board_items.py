@@ -16,61 +16,78 @@ ITEMS_SCHEMA = (
 )
 
 
-def scan_board_items(item_pages: DataFrame) -> DataFrame:
-    """One row per board item (fetch_id, project_id, item_pos, org, repo, number, values).
+def item_fields(node):
+    """The issue reference and selected values of one item node (content present).
 
-    A board read (fetch_id) that lost any page gives no rows.  Items without content are
-    dropped; item_pos numbers the kept items of a read in page and list order.  Of number,
-    repository name and owner login, the first missing one and all after it become 0 or ''.
-    """
+    Of number, repository name and owner login, the first missing one and all after it
+    become 0 or ''; values are the names of single-select field values, in order."""
+    content = node["content"]
+    number = content["number"]
+    name = content["repository"]["name"]
+    login = content["repository"]["owner"]["login"]
+    return F.struct(
+        F.when(number.isNull() | name.isNull(), F.lit("")).otherwise(F.coalesce(login, F.lit(""))).alias("org"),
+        F.when(number.isNull(), F.lit("")).otherwise(F.coalesce(name, F.lit(""))).alias("repo"),
+        F.coalesce(number, F.lit(0).cast("bigint")).alias("number"),
+        F.transform(
+            F.filter(
+                F.coalesce(node["fieldValues"]["nodes"], F.array().cast("array<struct<__typename:string,name:string>>")),
+                lambda v: v["__typename"] == SINGLE_SELECT,
+            ),
+            lambda v: v["name"],
+        ).alias("values"),
+    )
+
+
+def page_items(item_pages: DataFrame) -> DataFrame:
+    """One row per landed page: failed (not usable), last (usable with no next page) and
+    its items with content, in list order."""
     reason = failure_reason(F.col("http_status"), F.col("payload"))
-    pages = item_pages.select(
+    items = F.from_json("payload", ITEMS_SCHEMA)["data"]["node"]["items"]
+    kept = F.filter(items["nodes"], lambda n: n["content"].isNotNull())
+    return item_pages.select(
         "fetch_id",
         "project_id",
         "page_no",
         "page_id",
-        reason.alias("reason"),
-        F.filter(
-            F.from_json("payload", ITEMS_SCHEMA)["data"]["node"]["items"]["nodes"],
-            lambda n: n["content"].isNotNull(),
-        ).alias("nodes"),
+        reason.isNotNull().alias("failed"),
+        (reason.isNull() & ~F.coalesce(items["pageInfo"]["hasNextPage"], F.lit(False))).alias("last"),
+        F.coalesce(F.transform(kept, item_fields), F.array().cast(
+            "array<struct<org:string,repo:string,number:bigint,values:array<string>>>"
+        )).alias("items"),
     )
+
+
+def scan_board_items(item_pages: DataFrame) -> DataFrame:
+    """One row per board item (fetch_id, project_id, item_pos, org, repo, number, values).
+
+    A board read (fetch_id) that lost any page gives no rows.  Items without content are
+    dropped; item_pos numbers the kept items of a read in page and list order.  Of number,
+    repository name and owner login, the first missing one and all after it become 0 or ''.
+    """
+    pages = page_items(item_pages)
     # Numbering and completeness need every page of a read, so they are worked out on one
-    # small row per page (a window per read over page ids and item counts); the parsed
+    # small row per page (a window per read over page ids and item counts); the decoded
     # pages then meet their offsets by page id, which spreads even a huge read evenly.
     read = Window.partitionBy("fetch_id")
     before = read.orderBy("page_no", "page_id").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = pages.select(
-        "fetch_id", "page_no", "page_id",
-        F.col("reason").isNotNull().alias("failed"),
-        F.coalesce(F.size("nodes"), F.lit(0)).alias("n"),
-    )
+    sizes = pages.select("fetch_id", "page_no", "page_id", "failed", F.size("items").alias("n"))
     offsets = sizes.select(
         "page_id",
         F.count_if("failed").over(read).alias("failed_pages"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
     ).where(F.col("failed_pages") == 0)
     items = pages.join(offsets.select("page_id", "offset"), "page_id").select(
-        "fetch_id", "project_id", "offset", F.posexplode("nodes").alias("pos", "node")
+        "fetch_id", "project_id", "offset", F.posexplode("items").alias("pos", "item")
     )
-    content = F.col("node.content")
-    number = content["number"]
-    name = content["repository"]["name"]
-    login = content["repository"]["owner"]["login"]
     return items.select(
         "fetch_id",
         "project_id",
         (F.col("offset") + F.col("pos")).cast("bigint").alias("item_pos"),
-        F.when(number.isNull() | name.isNull(), F.lit("")).otherwise(F.coalesce(login, F.lit(""))).alias("org"),
-        F.when(number.isNull(), F.lit("")).otherwise(F.coalesce(name, F.lit(""))).alias("repo"),
-        F.coalesce(number, F.lit(0).cast("bigint")).alias("number"),
-        F.transform(
-            F.filter(
-                F.coalesce(F.col("node.fieldValues.nodes"), F.array().cast("array<struct<__typename:string,name:string>>")),
-                lambda v: v["__typename"] == SINGLE_SELECT,
-            ),
-            lambda v: v["name"],
-        ).alias("values"),
+        "item.org",
+        "item.repo",
+        "item.number",
+        "item.values",
     )
 
 

@@ -154,3 +154,17 @@ def test_refresh_any_split_property(spark, odd, parts, salt):
         chunk = listings.where(f"pmod(xxhash64(listing_id, {salt}), {parts}) = {part}")
         refresh.apply_batches(chunk, table_dir, skip_recorded=False, compact_every=2)
     assert_same(refresh.current_table(spark, table_dir), refresh.REFRESHED_TABLE_SQL, odd)
+
+
+def test_board_reads_stream_whole_and_split(spark, sf001, odd, scratch_dir):
+    from docketeer.streaming import board_reads
+
+    whole = board_reads.stream_board_items(spark, sf001, state_dir=os.path.join(scratch_dir, "whole"))
+    assert_same(whole, board_reads.COMPLETE_READ_ITEMS_SQL, sf001)
+    paths = split_feed(odd, "item_pages", scratch_dir, parts=5)
+    root = os.path.join(scratch_dir, "landing")
+    state = os.path.join(scratch_dir, "split")
+    feed(paths[:2], root, "item_pages")
+    board_reads.stream_board_items(spark, root, state_dir=state).count()
+    feed(paths[2:], root, "item_pages")
+    assert_same(board_reads.stream_board_items(spark, root, state_dir=state), board_reads.COMPLETE_READ_ITEMS_SQL, root)
