@@ -16,6 +16,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Session settings every reader relies on: UTC times, and JSON objects whose repeated
+    keys keep their last value (as common JSON parsers do) instead of failing to parse."""
+    use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     value = spark.conf.get(CHECKPOINT_CONF, None)

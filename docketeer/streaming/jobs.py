@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import render
 from ..operators.audit import EVENT_LIST, normalize_audit_events
-from ..session import job_dir, use_utc
+from ..session import job_dir, prepare_session
 from ..sources.listings import KEY
 from ..tables import LANDING_TABLES, is_directory, table_path
 from . import keyed_log
@@ -26,7 +26,7 @@ from . import keyed_log
 
 def read_stream(spark: SparkSession, root: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """A landing table of ``root`` as a file stream (its files in name order)."""
-    use_utc(spark)
+    prepare_session(spark)
     if table not in LANDING_TABLES:
         raise ValueError(f"not a landing table: {table}")
     path = table_path(root, table)

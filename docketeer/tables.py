@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .session import use_utc
+from .session import prepare_session
 
 LANDING_TABLES = (
     "scope_configs",
@@ -33,7 +33,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landing table; column pruning and filters reach the Parquet scan."""
-    use_utc(spark)
+    prepare_session(spark)
     return spark.read.parquet(table_path(root, name))
 
 

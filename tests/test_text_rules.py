@@ -125,3 +125,17 @@ def test_iso_text_adds_fraction_only_when_needed(spark):
     ).select(F.to_timestamp("t").alias("t"))
     got = [r[0] for r in df.select(render.iso_utc(F.col("t"))).collect()]
     assert got == ["2025-01-02T03:04:05+00:00", "2025-01-02T03:04:05.000120+00:00"]
+
+
+def test_repeated_json_keys_keep_the_last_value(spark):
+    # made-up board-list response whose node repeats a key
+    from docketeer.session import prepare_session
+    from docketeer.sources import catalog
+
+    prepare_session(spark)
+    payload = '{"data": {"repository": {"projectsV2": {"nodes": [{"id": "P1", "title": "old", "title": "Docs"}]}}}}'
+    pages = spark.createDataFrame(
+        [(1, "projects", "o", "r", None, 200, payload)],
+        "page_id bigint, kind string, org string, repo string, project_id string, http_status int, payload string",
+    )
+    assert [r["reason"] for r in catalog.triage_responses(pages, pages.limit(0)).collect()] == [None]
