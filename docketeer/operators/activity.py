@@ -391,7 +391,7 @@ STALE_OPEN_ISSUES_SQL = f"""
 SELECT org, repo, number, title, updated_at,
        CAST(floor((epoch_us(TIMESTAMPTZ '{DEFAULT_AS_OF}+00') - epoch_us(updated_at)) / 86400000000.0) AS BIGINT) AS idle_days
 FROM {_DOC_LATEST}
-WHERE state = 'open' AND updated_at < TIMESTAMPTZ '{DEFAULT_AS_OF}+00' - INTERVAL {DEFAULT_STALE_DAYS} DAY
+WHERE state = 'open' AND updated_at < timezone('UTC', TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL {DEFAULT_STALE_DAYS} DAY)
 """
 
 ISSUE_CYCLE_TIMES_SQL = f"""

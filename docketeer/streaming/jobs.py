@@ -192,7 +192,8 @@ GROUP BY org, repo, number
 """
 
 HOURLY_COMMENTS_SQL = """
-SELECT org, repo, date_trunc('hour', created_at) AS hour, count(DISTINCT comment_id) AS comments
+SELECT org, repo, timezone('UTC', date_trunc('hour', created_at AT TIME ZONE 'UTC')) AS hour,
+       count(DISTINCT comment_id) AS comments
 FROM issue_comments
 GROUP BY 1, 2, 3
 """
