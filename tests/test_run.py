@@ -104,3 +104,13 @@ def test_lines_layout_reads_back(spark, sf001, scratch_dir):
     assert {r["id"] for r in items.select("id").collect()} == {r["id"] for r in expected.select("id").collect()}
     envelope = json.loads(open(_one_file(os.path.join(run_dir, "items", "metadata.json")), encoding="utf-8").read())
     assert envelope["warnings"] == [] and envelope["metadata"]["original_metadata"]["schema_version"] == "1.0.0"
+
+
+def test_command_line_exit_status(spark, sf001, scratch_dir):
+    from docketeer.plans.run import main
+
+    out = os.path.join(scratch_dir, "cli")
+    expected = 0 if q.run_verdict(spark, sf001, RESOLVED_CONFIG).first()["succeeded"] else 1
+    assert main(["--tables", sf001, "--out", out, "--config-id", str(RESOLVED_CONFIG), "--lines"]) == expected
+    assert latest_run_dir(spark, out) is not None
+    assert main(["--tables", sf001, "--out", out, "--config-id", str(UNRESOLVED_CONFIG)]) == 1
