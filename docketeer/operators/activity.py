@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions import render
+from ..session import ship_package
 from ..sources.listings import KEY
 from ..sources.timeline import KEPT_EVENTS_SQL
 from .audit import NORMALIZED_EVENTS_SQL
@@ -237,6 +238,7 @@ def normalized_title(titles: pd.Series) -> pd.Series:
 
 def duplicate_titles(issue_listings: DataFrame) -> DataFrame:
     """Groups of two or more issues of a repository with the same normalized title."""
+    ship_package(issue_listings.sparkSession)
     latest = latest_doc_issues(issue_listings, ["title"])
     normed = latest.select(*KEY, normalized_title("title").alias("normalized_title")).where(
         F.col("normalized_title").isNotNull() & (F.col("normalized_title") != "")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,27 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers (pandas UDFs,
+    ``mapInPandas``, stateful streams), once per application.
+
+    A cluster normally installs the package or passes it with ``--py-files``; shipping a
+    zip of the running code as well keeps workers on the same version as the driver."""
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="docketeer-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "docketeer"), "zip", root_dir=os.path.dirname(package), base_dir=os.path.basename(package)
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     value = spark.conf.get(CHECKPOINT_CONF, None)

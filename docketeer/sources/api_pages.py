@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ..session import ship_package
 from ..tables import read_table, table_path
 
 PAGES_SCHEMA = (
@@ -145,6 +146,7 @@ def api_pages_source(targets: list[dict], transport, partitions: int) -> type[Da
 def read_api_pages(spark: SparkSession, targets: list[dict], transport, partitions: int | None = None) -> DataFrame:
     """Fetch every target; by default twice as many partitions as the cluster has cores."""
     n = partitions or 2 * spark.sparkContext.defaultParallelism
+    ship_package(spark)
     spark.dataSource.register(api_pages_source(targets, transport, n))
     return spark.read.format("api_pages").load()
 
@@ -159,6 +161,7 @@ def follow_cursors(targets: DataFrame, transport, partitions: int | None = None)
     """Fetch every target of ``targets`` (columns kind, target, read_id) by following its
     cursors, in parallel across partitions; one row per fetched page."""
     spark = targets.sparkSession
+    ship_package(spark)
     n = partitions or 2 * spark.sparkContext.defaultParallelism
 
     def fetch(batches):

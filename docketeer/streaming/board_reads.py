@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..session import job_dir
+from ..session import job_dir, ship_package
 from ..sources.board_items import BOARD_ITEMS_SQL, page_items
 from ..sources.catalog import failure_reason_sql
 from . import keyed_log
@@ -91,6 +91,7 @@ def completed_reads(pages: DataFrame) -> DataFrame:
 def stream_board_items(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Board items of every complete board read, maintained as item pages land."""
     state_dir = state_dir or job_dir(spark, "stream_board_items", root)
+    ship_package(spark)
     pages = page_items(read_stream(spark, root, "item_pages"))
     key = ["fetch_id", "item_pos"]
     run_to_log(completed_reads(pages), state_dir, ITEMS_SCHEMA, key, output_mode="append")
