@@ -206,3 +206,31 @@ def landed_reachable_pages(item_pages: DataFrame) -> DataFrame:
         F.lit("items").alias("kind"), F.col("project_id").alias("target"), F.col("fetch_id").alias("read_id"),
         F.col("seq").alias("page_no"), "http_status", "payload",
     )
+
+
+# Reference SQL (DuckDB): the landed pages a cursor-following harvest reaches in each read —
+# pages in order, up to and including the first failed page or the first without a next page,
+# each requested with the end cursor of the page before it.
+REACHABLE_PAGES_SQL = """
+WITH pages AS (
+  SELECT fetch_id, project_id, page_no, page_id, http_status, payload,
+         http_status <> 200 OR payload IS NULL AS failed,
+         CASE WHEN http_status = 200 AND coalesce(json_valid(payload), false)
+              THEN json_extract_string(CASE WHEN json_valid(payload) THEN payload END, '$.data.node.items.pageInfo.endCursor') END AS end_cursor,
+         CASE WHEN http_status = 200 AND coalesce(json_valid(payload), false)
+              THEN coalesce(json_extract_string(CASE WHEN json_valid(payload) THEN payload END,
+                                                '$.data.node.items.pageInfo.hasNextPage') = 'true', false)
+              ELSE false END AS more
+  FROM item_pages),
+ordered AS (
+  SELECT *, row_number() OVER w AS seq,
+         lag(end_cursor) OVER w AS cursor,
+         coalesce(sum(CASE WHEN failed OR NOT more OR end_cursor IS NULL THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY fetch_id ORDER BY page_no, page_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stops_before
+  FROM pages
+  WINDOW w AS (PARTITION BY fetch_id ORDER BY page_no, page_id))
+SELECT 'items' AS kind, project_id AS target, fetch_id AS read_id, CAST(seq AS INTEGER) AS page_no, cursor,
+       http_status, payload
+FROM ordered
+WHERE stops_before = 0
+"""
