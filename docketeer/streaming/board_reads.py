@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..session import job_dir, ship_package
+from ..operators.projects import RESOLVED_STATUS_SQL, resolve_board_status
 from ..sources.board_items import BOARD_ITEMS_SQL, page_items
-from ..sources.catalog import failure_reason_sql
+from ..sources.catalog import board_field_options, failure_reason_sql
+from ..tables import read_table
 from . import keyed_log
 from .jobs import read_stream, run_to_log
 
@@ -99,6 +101,13 @@ def stream_board_items(spark: SparkSession, root: str, state_dir: str | None = N
     return keyed_log.latest_per_key(rows, key, F.col(keyed_log.BATCH_COL)).select(*ITEM_COLUMNS)
 
 
+def stream_board_item_statuses(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Status, priority, size and MoSCoW of every item of a complete board read, as the
+    item pages land: the streamed items resolved against the boards' field options."""
+    items = stream_board_items(spark, root, state_dir)
+    return resolve_board_status(items, board_field_options(read_table(spark, root, "catalog_pages")))
+
+
 # Reference SQL (DuckDB): the items of complete reads, numbered as scan_board_items does.
 COMPLETE_READ_ITEMS_SQL = f"""
 WITH pages AS (
@@ -113,3 +122,8 @@ SELECT fetch_id, project_id, item_pos, org, repo, number, "values"
 FROM ({BOARD_ITEMS_SQL})
 WHERE fetch_id IN (SELECT fetch_id FROM complete)
 """
+
+COMPLETE_READ_STATUSES_SQL = f"""
+SELECT * FROM ({RESOLVED_STATUS_SQL})
+WHERE fetch_id IN (SELECT fetch_id FROM ({COMPLETE_READ_ITEMS_SQL}))
+"""

@@ -168,3 +168,10 @@ def test_board_reads_stream_whole_and_split(spark, sf001, odd, scratch_dir):
     board_reads.stream_board_items(spark, root, state_dir=state).count()
     feed(paths[2:], root, "item_pages")
     assert_same(board_reads.stream_board_items(spark, root, state_dir=state), board_reads.COMPLETE_READ_ITEMS_SQL, root)
+
+
+def test_streamed_item_statuses(spark, odd, scratch_dir):
+    from docketeer.streaming import board_reads
+
+    got = board_reads.stream_board_item_statuses(spark, odd, state_dir=os.path.join(scratch_dir, "state"))
+    assert_same(got, board_reads.COMPLETE_READ_STATUSES_SQL, odd)
