@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import shutil
 import tempfile
 
@@ -56,19 +57,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def state_root(spark: SparkSession) -> str:
-    """Folder for stream checkpoints and incrementally maintained tables.
+    """Folder for stream checkpoints, intermediate results and incrementally maintained tables.
 
-    The cluster's ``spark.checkpoint.dir`` when it is set.  Otherwise a folder under the
-    session's warehouse directory, which is then also registered as the checkpoint folder
-    so that ``DataFrame.checkpoint`` and the jobs here agree on one shared location.
+    The cluster's ``spark.checkpoint.dir`` when it is set.  Where it is unset, a single-machine
+    session uses a folder under its warehouse directory; a cluster session stops with an error,
+    since its executors would each write to their own disk.
     """
     configured = checkpoint_dir(spark)
-    if configured:
-        return configured.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    root = warehouse.rstrip("/") + "/_docketeer_state"
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not configured:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share (master: {master})")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_docketeer_state"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
