@@ -8,19 +8,22 @@ profile lacks it.  The language with the smallest sum wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import ship_package
+from .scoring import add_text_columns, filter_by_text
 from .text_arrays import text_bytes, text_slices
 
 PROFILE_SIZE = 300
 UNKNOWN = "und"
+LOWEST_SCORE = 0.15
 _GAP = ord("_")
 
 _LETTER = np.full(256, _GAP, np.uint8)
@@ -128,21 +131,26 @@ def learn_profiles(docs: DataFrame, text: str = "text", language: str = "lang",
     return Profiles({r.language: [g.gram for g in r.top] for r in top.toLocalIterator()}, size)
 
 
+_ADDED = {"lang_pred": T.StringType(), "score": T.DoubleType()}
+
+
+def _predictor(profiles: Profiles) -> Callable[[pa.Array], list[pa.Array]]:
+    def predict(texts: pa.Array) -> list[pa.Array]:
+        names, scores = profiles.predict(texts)
+        return [pa.array(names, pa.string()), pa.array(scores)]
+
+    return predict
+
+
 def identify_language(docs: DataFrame, profiles: Profiles, doc_id: str = "doc_id", text: str = "text", keep: dict[str, Column] | None = None) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and the columns ``keep`` of every row of ``docs``.
+    """``doc_id``, the columns ``keep``, ``lang_pred`` and ``score`` of every row of ``docs``.
 
     A text that is null or has no letter gets ``und`` and 0, as every text does without profiles.
     Equal distances go to the language that comes first by name."""
-    ship_package(docs.sparkSession)
+    return add_text_columns(docs, text, {"doc_id": F.col(doc_id), **(keep or {})}, _ADDED, _predictor(profiles))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            names, scores = profiles.predict(batch.column("text"))
-            rest = [n for n in batch.schema.names if n != "text"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in rest), pa.array(names, pa.string()), pa.array(scores)], [*rest, "lang_pred", "score"]
-            )
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), *[c.alias(name) for name, c in (keep or {}).items()], F.col(text).alias("text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInArrow(predict, f"{schema}, lang_pred string, score double")
+def keep_known_languages(docs: DataFrame, profiles: Profiles, lowest: float = LOWEST_SCORE, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the profiles' languages: it has letters, and at
+    least the score ``lowest``, which a text in another script or language family does not reach."""
+    return filter_by_text(docs, text, _ADDED, _predictor(profiles), f"lang_pred != '{UNKNOWN}' and score >= {lowest}")

@@ -17,9 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import ship_package
 from .samples import labelled_sample
+from .scoring import add_text_columns
 from .text_arrays import mix, text_bytes, text_slices, word_hashes
 
 SAMPLE_ROWS = 4000
@@ -117,14 +119,5 @@ def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id",
     """``doc_id``, ``score`` (higher: class 1 likelier) and the columns ``keep`` of every row of ``docs``.
 
     Null and empty texts get the score of the intercept alone."""
-    ship_package(docs.sparkSession)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            rest = [n for n in batch.schema.names if n != "text"]
-            scores = pa.array(model.score(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in rest), scores], [*rest, "score"])
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), *[c.alias(name) for name, c in (keep or {}).items()], F.col(text).alias("text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInArrow(score, f"{schema}, score double")
+    columns = {"doc_id": F.col(doc_id), **(keep or {})}
+    return add_text_columns(docs, text, columns, {"score": T.DoubleType()}, lambda texts: [pa.array(model.score(texts))])

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from ..session import state_root
 from ..tables import read_table
 from .bpe import encode_and_decode
+from .embedding_dedup import link_embeddings
 from .exact_dedup import duplicate_groups
 from .language import identify_language, learn_profiles
 from .packing import pack_documents
 from .quality import score_quality, train_quality
+from .shingle_join import similar_documents
 from .token_cache import read_tokenizer
 from .token_files import read_token_files, write_token_files
 from .toxicity import score_toxicity, train_toxicity
@@ -79,3 +81,13 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group of equal texts of every document and the row that stays."""
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
     return duplicate_groups(read_table(spark, root, "documents"), keep={"text_sha256": digest})
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate links and components of all embeddings with the same label."""
+    return link_embeddings(read_table(spark, root, "embeddings"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 75 % of their five-word shingles."""
+    return similar_documents(read_table(spark, root, "documents"))
