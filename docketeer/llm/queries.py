@@ -17,6 +17,7 @@ from .bpe import encode_and_decode
 from .embedding_dedup import link_embeddings
 from .exact_dedup import duplicate_groups
 from .language import identify_language, learn_profiles
+from .line_dedup import repeated_lines
 from .packing import pack_documents
 from .quality import score_quality, train_quality
 from .shingle_join import similar_documents
@@ -91,3 +92,8 @@ def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 75 % of their five-word shingles."""
     return similar_documents(read_table(spark, root, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the documents that repeats an earlier line, up to two edits, with its first place."""
+    return repeated_lines(read_table(spark, root, "documents"))

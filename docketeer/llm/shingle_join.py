@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package, state_root
-from .forest import merge_links, new_forest, roots_of
+from .inverted_lists import PACKED, list_forest, pack_lists, unpack_lists
 from .links import connected_components
 from .text_arrays import shingle_sets, text_bytes, text_slices, word_hashes
 from .token_cache import ranges
@@ -66,14 +66,6 @@ def _postings(docs: DataFrame, words: int, percent: int, parts: int) -> DataFram
         seen: set[bytes] = set()
         shingles, owners, held = [], [], 0
 
-        def flush() -> pa.RecordBatch:
-            all_shingles, all_owners = np.concatenate(shingles), np.concatenate(owners)
-            part = (all_shingles % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            ends = np.searchsorted(part[order], np.arange(parts + 1))
-            cut = lambda x: pa.array([x[order[a:b]].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), cut(all_shingles), cut(all_owners)], ["part", "shingles", "owners"])
-
         for batch in text_slices(batches):
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), _sets(batch, words)):
                 content = hashlib.blake2b(own, digest_size=16).digest()
@@ -85,22 +77,19 @@ def _postings(docs: DataFrame, words: int, percent: int, parts: int) -> DataFram
                 owners.append(np.full(len(own), doc_id, np.int64))
                 held += len(own)
             if held >= FLUSH:
-                yield flush()
+                yield pack_lists(shingles, owners, parts)
                 shingles, owners, held = [], [], 0
         if held:
-            yield flush()
+            yield pack_lists(shingles, owners, parts)
 
-    return docs.mapInArrow(post, "part int, shingles binary, owners binary")
+    return docs.mapInArrow(post, PACKED)
 
 
 def _repeated(postings: DataFrame, parts: int) -> DataFrame:
     """``doc_id``, ``length``, ``shingle`` for every posting whose list holds more than one entry."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(s, o) for b in batches for s, o in zip(b.column("shingles").to_pylist(), b.column("owners").to_pylist())]
-        shingles = np.frombuffer(b"".join(s for s, _ in rows), np.uint64)
-        owners = np.frombuffer(b"".join(o for _, o in rows), np.int64)
-        del rows
+        shingles, owners = unpack_lists(batches)
         order = np.argsort(shingles)
         shingles, owners = shingles[order], owners[order]
         starts = np.flatnonzero(np.concatenate(([len(shingles) > 0], shingles[1:] != shingles[:-1]))) if len(shingles) else shingles[:0].astype(np.int64)
@@ -118,16 +107,7 @@ def _list_links(keys: DataFrame) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, pa.schema([("shingle", pa.int64()), ("doc_id", pa.int64())]))
-        shingles, docs = table.column("shingle").to_numpy(), table.column("doc_id").to_numpy()
-        ids, rows = np.unique(docs, return_inverse=True)
-        order = np.argsort(shingles, kind="stable")
-        shingles, rows = shingles[order], rows[order]
-        same = np.flatnonzero(shingles[1:] == shingles[:-1])
-        forest = new_forest(len(ids))
-        merge_links(forest, rows[same], rows[same + 1])
-        roots = roots_of(forest)
-        linked = np.flatnonzero(roots != np.arange(len(ids)))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[roots[linked]])], ["a", "b"])
+        yield list_forest(table.column("shingle").to_numpy(), table.column("doc_id").to_numpy())
 
     return keys.repartition("shingle").mapInArrow(link, "a long, b long")
 
