@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-MAX_WORDS = 250_000
+MAX_WORDS = 500_000
 
 # Unicode white space; a text with two such characters in a row is cut by a pattern instead
 _SPACE = "\\x09-\\x0d\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -114,10 +114,16 @@ def library_encoder(tokenizer: str, max_words: int = MAX_WORDS) -> WordwiseEncod
     letters = dict(enumerate(byte_characters()))
     model = whole.model
 
+    marks = {mark: whole.encode(mark, add_special_tokens=False).ids for mark in ("", "\n", *".,!?;:")}
+
     def encode_words(pieces: list[str]) -> Encoded:
         found: list[list[int] | None] = []
         rest = []
         for k, piece in enumerate(pieces):
+            # a line end before a word and one mark behind it are words of their own
+            before = "\n" if piece[:1] == "\n" else ""
+            after = piece[-1:] if piece[-1:] in marks and len(piece) > 1 else ""
+            piece = piece[len(before) : len(piece) - len(after)]
             word = piece[1:] if piece[:1] == " " else piece
             # letters below U+0250 are in composed form and fold one by one, but for one that gets a mark
             if word.isalpha() and (word.isascii() or max(word) < "\u0250" and "\u0130" not in word):
@@ -125,7 +131,7 @@ def library_encoder(tokenizer: str, max_words: int = MAX_WORDS) -> WordwiseEncod
                     piece = word.lower()
                 if not piece.isascii() or not folded:
                     piece = piece.encode().decode("latin-1").translate(letters)
-                found.append([t.id for t in model.tokenize(piece)])
+                found.append([*marks[before], *[t.id for t in model.tokenize(piece)], *marks[after]])
             else:
                 found.append(None)
                 rest.append(k)
