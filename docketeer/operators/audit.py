@@ -17,7 +17,8 @@ MILESTONE_ACTIONS = ("milestoned", "demilestoned")
 STATE_ACTIONS = ("reopened", "closed")
 AUDIT_ACTIONS = LABEL_ACTIONS + ASSIGNEE_ACTIONS + MILESTONE_ACTIONS + STATE_ACTIONS
 
-EVENT_STRUCT = "struct<action:string,timestamp:string,actor:string,label:string,assignee:string,milestone:string>"
+EVENT_FIELDS = ("action", "timestamp", "actor", "label", "assignee", "milestone")
+EVENT_STRUCT = f"struct<{','.join(f'{name}:string' for name in EVENT_FIELDS)}>"
 EVENT_LIST = f"array<{EVENT_STRUCT}>"
 
 
@@ -104,14 +105,21 @@ def _nonempty(c: str) -> Column:
 
 def audit_record(enriched: DataFrame) -> DataFrame:
     """The sparse audit record as JSON: empty logins, a zero comment count and an empty
-    event list are left out (``to_json`` omits null fields)."""
+    event list are left out, and so are an event's missing details, but never its timestamp."""
+    # null fields of a struct are omitted, null values of a map are written
+    event = lambda e: F.map_from_entries(
+        F.filter(
+            F.array(*[F.struct(F.lit(c).alias("key"), e[c].alias("value")) for c in EVENT_FIELDS]),
+            lambda field: field["value"].isNotNull() | (field["key"] == "timestamp"),
+        )
+    )
     record = F.struct(
         _nonempty("created_by").alias("created_by"),
         _nonempty("closed_by").alias("closed_by"),
         F.when(F.col("comments_count") > 0, F.col("comments_count")).alias("comments_count"),
         F.col("last_commented_at"),
         F.col("last_commented_by"),
-        F.when(F.size("audit_events") > 0, F.col("audit_events")).alias("audit_events"),
+        F.when(F.size("audit_events") > 0, F.transform("audit_events", event)).alias("audit_events"),
     )
     return enriched.select(*KEY, F.to_json(record, {"ignoreNullFields": "true"}).alias("record"))
 

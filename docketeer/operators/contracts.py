@@ -123,7 +123,7 @@ def _satisfies(value: Column, path: str, requirement: str) -> Column:
         )
     ok = F.coalesce(typed, F.lit(False))
     if nullable:
-        ok = ok | (kind == "VOID")
+        ok = ok | F.coalesce(kind == "VOID", F.lit(False))
     if optional:
         ok = ok | v.isNull()
     return ok

@@ -32,10 +32,12 @@ def _goes_to(opts: Column, earlier: list[Column]):
     """Predicate: a value belongs to the field with options ``opts`` and to none before it."""
 
     def test(v: Column) -> Column:
-        cond = F.array_contains(opts, v)
+        # an option list that holds a null gives null, not false, for a value it lacks
+        listed = lambda options: F.coalesce(F.array_contains(options, v), F.lit(False))
+        cond = listed(opts)
         for prior in earlier:
-            cond = cond & ~F.array_contains(prior, v)
-        return F.coalesce(cond, F.lit(False))
+            cond = cond & ~listed(prior)
+        return cond
 
     return test
 

@@ -59,8 +59,8 @@ def run_verdict(config_id: int, consolidated: DataFrame, readable: bool) -> Data
     )
 
 
-def config_scope_report(parsed: DataFrame, missing: DataFrame) -> DataFrame:
-    """Per configuration: readable flag and counts of entries by outcome."""
+def config_scope_report(scope_configs: DataFrame, parsed: DataFrame, missing: DataFrame) -> DataFrame:
+    """Per configuration: readable flag and counts of entries by outcome, also for an empty list."""
     first_seen = Window.partitionBy("config_id", "org", "repo").orderBy("entry_pos")
     ok = parsed.where(F.col("status") == "ok").select(
         "config_id", (F.row_number().over(first_seen) > 1).alias("dup")
@@ -74,14 +74,14 @@ def config_scope_report(parsed: DataFrame, missing: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "rejected").alias("rejected"),
     )
     return (
-        per.join(dups, "config_id", "left")
+        scope_configs.select("config_id")
+        .join(per, "config_id", "left")
+        .join(dups, "config_id", "left")
         .join(miss, "config_id", "left")
         .select(
             "config_id",
-            "readable",
-            "entries",
-            "ok",
-            "rejected",
+            F.coalesce("readable", F.lit(True)).alias("readable"),
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("entries", "ok", "rejected")],
             F.coalesce("duplicates", F.lit(0)).cast("bigint").alias("duplicates"),
             F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"),
         )
@@ -221,12 +221,13 @@ dups AS (SELECT config_id, count(*) FILTER (WHERE rn > 1) AS duplicates
                FROM p WHERE status = 'ok')
          GROUP BY config_id),
 miss AS (SELECT config_id, count(*) AS missing FROM ({MISSING_REPOSITORIES_SQL}) GROUP BY config_id)
-SELECT p.config_id, count(*) FILTER (WHERE status = 'bad_config') = 0 AS readable,
+SELECT c.config_id, count(*) FILTER (WHERE status = 'bad_config') = 0 AS readable,
        count(entry_pos) AS entries, count(*) FILTER (WHERE status = 'ok') AS ok,
        count(*) FILTER (WHERE status = 'rejected') AS rejected,
        coalesce(any_value(d.duplicates), 0) AS duplicates, coalesce(any_value(m.missing), 0) AS missing
-FROM p LEFT JOIN dups d ON d.config_id = p.config_id LEFT JOIN miss m ON m.config_id = p.config_id
-GROUP BY p.config_id
+FROM scope_configs c LEFT JOIN p ON p.config_id = c.config_id
+LEFT JOIN dups d ON d.config_id = c.config_id LEFT JOIN miss m ON m.config_id = c.config_id
+GROUP BY c.config_id
 """
 
 ORPHAN_BOARD_ITEMS_SQL = f"""

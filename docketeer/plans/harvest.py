@@ -92,19 +92,20 @@ class Harvest:
 
     # -- issues --------------------------------------------------------------------------
 
-    def chosen_rows(self) -> DataFrame:
+    def chosen_rows(self, body: bool = True) -> DataFrame:
         """One row per in-scope documentation issue: its latest listing row, the number of
         distinct label feeds that returned it, and its first listing id."""
-        rows = self.scoped_doc_listings().select(*KEY, "query_label", *LISTING_FIELDS)
+        rows = self.scoped_doc_listings().select(*KEY, "query_label", *[c for c in LISTING_FIELDS if body or c != "body"])
         extra = {
             "label_count": F.size(F.collect_set("query_label")),
             "first_listing_id": F.min("listing_id"),
         }
         return issues.latest_rows(rows, extra=extra).drop("query_label")
 
-    def consolidated(self) -> DataFrame:
-        """Type, duplicate-label error, board statuses and link flag per in-scope issue."""
-        chosen = self.chosen_rows()
+    def consolidated(self, body: bool = True) -> DataFrame:
+        """Type, duplicate-label error, board statuses and link flag per in-scope issue, with
+        its ``body`` only where asked for."""
+        chosen = self.chosen_rows(body)
         names = label_names(F.col("labels"))
         errors = F.when(
             F.col("label_count") > 1, F.create_map(F.lit(MULTIPLE_LABELS), F.lit(MULTIPLE_LABELS_MESSAGE))
@@ -119,8 +120,12 @@ class Harvest:
             *[c for c in chosen.columns if c not in KEY + ["title", "state", "labels", "label_count"]],
         )
         if self.mine_projects:
-            attached = projects.attach_board_statuses(base.select(*KEY), self.statuses())
-            base = base.join(attached, KEY, "left")
+            base = base.join(self.statuses(), KEY, "left").withColumns(
+                {
+                    "linked_to_project": F.coalesce(F.size("project_statuses") > 0, F.lit(False)),
+                    "project_statuses": F.coalesce("project_statuses", F.array().cast(projects.STATUS_LIST)),
+                }
+            )
         else:
             base = base.select(
                 "*",
@@ -130,12 +135,12 @@ class Harvest:
         return base
 
     def consolidate_issues(self) -> DataFrame:
-        return self.consolidated().select(
+        return self.consolidated(body=False).select(
             *KEY, "type", "title", "state", "labels", "linked_to_project", "project_statuses", "errors"
         )
 
     def split_valid_issues(self) -> DataFrame:
-        return quality.split_valid_issues(self.consolidated())
+        return quality.split_valid_issues(self.consolidated(body=False))
 
     def exportable(self) -> DataFrame:
         reason = issues.rejection_reason(F.col("org"), F.col("repo"), F.col("title"), F.col("number"))
@@ -150,7 +155,7 @@ class Harvest:
         return project_items(self.exportable(), with_order=with_order)
 
     def verdict(self) -> DataFrame:
-        return quality.run_verdict(self.config_id, self.consolidated(), self.readable)
+        return quality.run_verdict(self.config_id, self.consolidated(body=False), self.readable)
 
     # -- audit ---------------------------------------------------------------------------
 

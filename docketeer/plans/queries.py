@@ -4,6 +4,8 @@ as keywords."""
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def _latest(t: Tables) -> DataFrame:
-    """Each issue key's latest listing row."""
-    return issues.latest_rows(t.issue_listings)
+    """Each issue key's latest listing row, without its body, which would be most of what moves."""
+    return issues.latest_rows(t.issue_listings.drop("body"))
 
 
 # -- scans ------------------------------------------------------------------------------
@@ -190,7 +192,7 @@ def criteria_state_summary(spark, root):
 
 def project_export_items(spark, root):
     """Every issue's latest row projected onto the ten-field export item."""
-    latest = _latest(_t(spark, root)).withColumn("labels", listings.label_names(F.col("labels")))
+    latest = issues.latest_rows(_t(spark, root).issue_listings).withColumn("labels", listings.label_names(F.col("labels")))
     items = project_items(latest)
     return items.select(
         "id", "title", "state", "tags", "url", F.struct("created", "updated").alias("timestamps"),
@@ -320,7 +322,14 @@ def collect_doc_items(spark, root, config_id: int = DEFAULT_CONFIG_ID, out_dir:
     if out_dir is not None:
         from .run import run_harvest
 
-        run_harvest(spark, root, out_dir, config_id)
+        verdict, run_dir = run_harvest(spark, root, out_dir, config_id)
+        if run_dir is None:
+            h = Harvest(_t(spark, root), config_id)
+            unresolved = quality.missing_repositories(h.parsed, h.t.catalog_pages).limit(20).collect()
+            names = ", ".join(f"{r['org']}/{r['repo']} ({r['reason']})" for r in unresolved)
+            raise ValueError(f"configuration {config_id} was not harvested: " + (names or "it is not a readable list of repositories"))
+        if not verdict["succeeded"]:
+            warnings.warn(f"the run in {run_dir} did not succeed: {verdict.asDict()}", stacklevel=2)
     return Harvest(_t(spark, root), config_id).items()
 
 
@@ -421,7 +430,7 @@ def config_scope_report(spark, root):
     """Per configuration, usable, rejected, duplicated and unresolvable entries."""
     t = _t(spark, root)
     parsed = config.parse_scope_config(t.scope_configs)
-    return quality.config_scope_report(parsed, quality.missing_repositories(parsed, t.catalog_pages))
+    return quality.config_scope_report(t.scope_configs, parsed, quality.missing_repositories(parsed, t.catalog_pages))
 
 
 def failed_fetch_summary(spark, root):

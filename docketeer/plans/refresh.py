@@ -13,6 +13,8 @@ the next run resumes from the recorded days.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ TABLE_SCHEMA = (
     "org string, repo string, number bigint, title string, state string, labels array<string>, "
     "updated_at timestamp, closed_at timestamp, listing_id bigint, fetched_at timestamp"
 )
+DAY_SCHEMA = "day string, row_count bigint, content string"
 COLUMNS = ["org", "repo", "number", "title", "state", "labels", "updated_at", "closed_at", "listing_id"]
 
 
@@ -49,38 +52,32 @@ def winners(rows: DataFrame, by: list[str]) -> DataFrame:
     return keyed_log.latest_per_key(shaped, by, _order())
 
 
-def apply_batches(
-    listings: DataFrame,
-    table_dir: str,
-    reapply_last: bool = True,
-    skip_recorded: bool = True,
-    compact_every: int = 64,
-) -> list[str]:
+def apply_batches(listings: DataFrame, table_dir: str, skip_recorded: bool = True, compact_every: int = 64) -> list[str]:
     """Merge the fetch days of ``listings`` into the table and return the applied days.
 
-    By default only days not yet recorded are merged, plus the last recorded day again
-    (it may have been partial when it was first applied).  With ``skip_recorded=False``
-    every day of ``listings`` is merged, for callers that pass only newly landed rows.
-    Each time the number of recorded days passes a multiple of ``compact_every`` the table
-    is folded, so reads stay proportional to the table rather than to its history."""
+    By default a day is merged when its rows differ from all that were recorded for it, so rows
+    that land late for an older day are found.  With ``skip_recorded=False`` every day of
+    ``listings`` is merged, for callers that pass only newly landed rows.  Each time the number of
+    recorded days passes a multiple of ``compact_every`` the table is folded, so reads stay
+    proportional to the table rather than to its history."""
     spark = listings.sparkSession
     staged = listings.withColumn(keyed_log.BATCH_COL, batch_of(F.col("fetched_at")))
-    days = sorted(r[0] for r in staged.select(keyed_log.BATCH_COL).distinct().collect())
-    done = keyed_log.committed_batches(spark, table_dir) if skip_recorded else set()
-    pending = [d for d in days if d not in done]
-    if reapply_last and done:
-        last = max(done)
-        if last in days and last not in pending:
-            pending.append(last)
+    content = F.sum(F.xxhash64("listing_id", "updated_at", "state", "title").cast("decimal(38,0)")).cast("string")
+    days = {(r[0], r[1], r[2]) for r in staged.groupBy(keyed_log.BATCH_COL).agg(F.count("*"), content).collect()}
+    done = keyed_log.committed_batches(spark, table_dir)
+    if skip_recorded:
+        days -= {tuple(r) for r in keyed_log.markers(spark, f"{table_dir}/_days", DAY_SCHEMA).distinct().collect()}
+    pending = sorted(day for day, _, _ in days)
     if not pending:
         return []
     rows = staged.where(F.col(keyed_log.BATCH_COL).isin(pending))
-    keyed_log.commit_batches(table_dir, winners(rows, [keyed_log.BATCH_COL, *KEY]), sorted(pending))
-    recorded = keyed_log.committed_batches(spark, table_dir) if not skip_recorded else done
-    before, after = len(recorded - set(pending)), len(recorded | set(pending))
+    keyed_log.commit_batches(table_dir, winners(rows, [keyed_log.BATCH_COL, *KEY]), pending)
+    # recorded after the merge: a job that stops in between merges the days again, which changes nothing
+    spark.createDataFrame(sorted(days), DAY_SCHEMA).coalesce(1).write.json(f"{table_dir}/_days/{uuid.uuid4().hex}")
+    before, after = len(done - set(pending)), len(done | set(pending))
     if before // compact_every != after // compact_every:
         compact_table(spark, table_dir)
-    return sorted(pending)
+    return pending
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:

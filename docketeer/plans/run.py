@@ -33,6 +33,8 @@ from ..sources import config
 from ..tables import Tables
 from .harvest import Harvest
 
+# what a run can record about itself
+RUN_FIELDS = ("run_id", "run_attempt", "actor", "workflow", "ref", "sha")
 DONE_MARKER = "_DONE"
 
 
@@ -126,15 +128,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", required=True, help="folder holding the landing tables")
     parser.add_argument("--out", required=True, help="output folder; each run adds a run=<id> folder")
     parser.add_argument("--config-id", type=int, default=DEFAULT_CONFIG_ID)
-    parser.add_argument("--run-id")
-    parser.add_argument("--actor")
+    for name in RUN_FIELDS:
+        parser.add_argument(f"--{name.replace('_', '-')}", help="recorded in the documents' metadata")
     parser.add_argument(
         "--allow-missing", action="store_true", help="export even when a configured repository cannot be resolved"
     )
     parser.add_argument("--lines", action="store_true", help="write items as JSON Lines plus a metadata file")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("docketeer-harvest").getOrCreate()
-    ctx = export.RunContext(run_id=args.run_id, actor=args.actor)
+    ctx = export.RunContext(**{name: getattr(args, name) for name in RUN_FIELDS})
     verdict, run_dir = run_harvest(
         spark, args.tables, args.out, args.config_id, ctx, stop_on_missing=not args.allow_missing, lines=args.lines
     )

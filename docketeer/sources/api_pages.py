@@ -13,21 +13,21 @@ Two ways in: ``follow_cursors`` takes the targets as a DataFrame and fetches the
 Python data source over a short list the caller holds (its partitions are planned on the
 driver).
 
-``ReplayTransport`` serves landed board item pages back by cursor, which makes a harvest
-replayable and testable without a network.
+``harvest_api_pages`` needs no transport: it selects the landed board item pages that following
+their cursors reaches.
 """
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ..functions.json_text import is_json
 from ..session import ship_package
-from ..tables import read_table, table_path
+from ..tables import read_table
 
 PAGES_SCHEMA = (
     "kind string, target string, read_id bigint, page_no int, cursor string, http_status int, "
@@ -35,57 +35,6 @@ PAGES_SCHEMA = (
 )
 
 
-def items_cursor(payload: str | None) -> str | None:
-    """The next cursor of a board item page, or None when it is the last page."""
-    if payload is None:
-        return None
-    try:
-        info = json.loads(payload)["data"]["node"]["items"]["pageInfo"]
-    except (ValueError, KeyError, TypeError):
-        return None
-    if not isinstance(info, dict) or not info.get("hasNextPage"):
-        return None
-    return info.get("endCursor")
-
-
-class ReplayTransport:
-    """Serves the landed pages of one board read (``item_pages``) by cursor: no cursor
-    gives the first page, and a page's end cursor gives the page after it."""
-
-    def __init__(self, item_pages_path: str):
-        self.path = item_pages_path
-        self.loaded: dict[int, list[tuple[int, str | None]]] = {}
-
-    def prepare(self, targets: list[dict]) -> None:
-        """Load the landed pages of every read of one partition with a single scan."""
-        import pyarrow.parquet as pq
-
-        ids = sorted({int(t["read_id"]) for t in targets})
-        rows = pq.read_table(
-            self.path,
-            columns=["fetch_id", "page_no", "page_id", "http_status", "payload"],
-            filters=[("fetch_id", "in", ids)],
-        ).to_pylist()
-        rows.sort(key=lambda r: (r["fetch_id"], r["page_no"], r["page_id"]))
-        self.loaded = {i: [] for i in ids}
-        for r in rows:
-            self.loaded[r["fetch_id"]].append((r["http_status"], r["payload"]))
-
-    def fetch(self, target: dict, cursor: str | None):
-        if int(target["read_id"]) not in self.loaded:
-            self.prepare([target])
-        pages = self.loaded[int(target["read_id"])]
-        if cursor is None:
-            index = 0
-        else:
-            ends = [items_cursor(p) if s == 200 else None for s, p in pages]
-            index = ends.index(cursor) + 1 if cursor in ends else len(pages)
-        if index >= len(pages):
-            return 404, None, None
-        status, payload = pages[index]
-        return status, payload, items_cursor(payload) if status == 200 else None
-
-
 class _Targets(InputPartition):
     def __init__(self, targets: list[dict]):
         super().__init__(None)
@@ -151,12 +100,6 @@ def read_api_pages(spark: SparkSession, targets: list[dict], transport, partitio
     return spark.read.format("api_pages").load()
 
 
-def board_read_targets(item_pages: DataFrame) -> list[dict]:
-    """One target per landed board read, as a list for ``read_api_pages``."""
-    reads = item_pages.select("project_id", "fetch_id").distinct().orderBy("fetch_id").collect()
-    return [{"kind": "items", "target": r["project_id"], "read_id": r["fetch_id"]} for r in reads]
-
-
 def follow_cursors(targets: DataFrame, transport, partitions: int | None = None) -> DataFrame:
     """Fetch every target of ``targets`` (columns kind, target, read_id) by following its
     cursors, in parallel across partitions; one row per fetched page."""
@@ -179,32 +122,20 @@ def follow_cursors(targets: DataFrame, transport, partitions: int | None = None)
 
 
 def harvest_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Re-harvest every landed board read by following its cursors with a replay of the
-    landed pages; the result lands each fetched page with its status."""
-    item_pages = read_table(spark, root, "item_pages")
-    reads = item_pages.select(
-        F.lit("items").alias("kind"), F.col("project_id").alias("target"), F.col("fetch_id").alias("read_id")
-    ).distinct()
-    return follow_cursors(reads, ReplayTransport(table_path(root, "item_pages"))).select(
-        "kind", "target", "read_id", "page_no", "cursor", "http_status", "payload"
-    )
-
-
-def landed_reachable_pages(item_pages: DataFrame) -> DataFrame:
-    """The landed pages a cursor-following harvest reaches: each read's pages in order up
-    to and including its first failed page (a brute-force check of the source)."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("fetch_id").orderBy("page_no", "page_id")
-    failed = (F.col("http_status") != 200) | F.col("payload").isNull()
-    ranked = item_pages.select(
-        "project_id", "fetch_id", "http_status", "payload",
-        F.row_number().over(w).cast("int").alias("seq"),
-        F.coalesce(F.sum(failed.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("failed_before"),
+    """The landed pages that following the cursors of every board read reaches: its pages in order, up
+    to the first that failed or names no next page, each with the cursor that leads to it."""
+    whole = F.when((F.col("http_status") == 200) & is_json(F.col("payload")), F.col("payload"))
+    info = lambda name: F.get_json_object(whole, f"$.data.node.items.pageInfo.{name}")
+    pages = read_table(spark, root, "item_pages").select(
+        "project_id", "fetch_id", "page_no", "page_id", "http_status", "payload", info("endCursor").alias("end"), info("hasNextPage").alias("more")
     )
-    return ranked.where(F.col("failed_before") == 0).select(
+    read = Window.partitionBy("fetch_id").orderBy("page_no", "page_id")
+    last = F.col("end").isNull() | ~F.coalesce(F.col("more") == "true", F.lit(False))
+    stops = F.count_if(last).over(read.rowsBetween(Window.unboundedPreceding, -1))
+    ordered = pages.withColumns({"seq": F.row_number().over(read), "cursor": F.lag("end").over(read), "stops": stops})
+    return ordered.where(F.coalesce("stops", F.lit(0)) == 0).select(
         F.lit("items").alias("kind"), F.col("project_id").alias("target"), F.col("fetch_id").alias("read_id"),
-        F.col("seq").alias("page_no"), "http_status", "payload",
+        F.col("seq").alias("page_no"), "cursor", "http_status", "payload",
     )
 
 

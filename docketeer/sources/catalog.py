@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json_text import is_json
+
 SINGLE_SELECT = "ProjectV2ItemFieldSingleSelectValue"
 
 
@@ -18,7 +20,7 @@ def failure_reason(http_status: Column, payload: Column) -> Column:
     return (
         F.when(http_status != 200, "http")
         .when(payload.isNull(), "empty")
-        .when(F.try_parse_json(payload).isNull(), "unparseable")
+        .when(~is_json(payload), "unparseable")
         .when(F.coalesce(F.array_contains(keys, "errors"), F.lit(False)), "errors")
     )
 

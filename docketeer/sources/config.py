@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json_text import parse_json
+
 ORG_KEY = "organization-name"
 REPO_KEY = "repository-name"
 FILTER_KEY = "projects-title-filter"
@@ -23,7 +25,7 @@ def _kind(value):
 
 def config_entries(repositories_json):
     """The configuration text as an array of JSON values, null unless it is a JSON array."""
-    return F.try_variant_get(F.try_parse_json(repositories_json), "$", "array<variant>")
+    return F.try_variant_get(parse_json(repositories_json), "$", "array<variant>")
 
 
 def readable_config(repositories_json):

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.json_text import parse_json
+
 
 def parsed_documents(export_snapshots: DataFrame) -> DataFrame:
     """snapshot_id, path and the parsed document (a variant; null when unparseable)."""
-    return export_snapshots.select("snapshot_id", "path", F.try_parse_json("content").alias("doc"))
+    return export_snapshots.select("snapshot_id", "path", parse_json(F.col("content")).alias("doc"))
 
 
 def vget(value: Column, path: str, kind: str = "string") -> Column:

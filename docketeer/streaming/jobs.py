@@ -24,14 +24,18 @@ from ..tables import LANDING_TABLES, is_directory, table_path
 from . import keyed_log
 
 
-def read_stream(spark: SparkSession, root: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A landing table of ``root`` as a file stream (its files in name order)."""
+# Landed data that a micro-batch takes on; at least one file.
+BATCH_BYTES = 1 << 30
+
+
+def read_stream(spark: SparkSession, root: str, table: str, batch_bytes: int | None = None) -> DataFrame:
+    """A landing table of ``root`` as a file stream in micro-batches of about ``batch_bytes``."""
     prepare_session(spark)
     if table not in LANDING_TABLES:
         raise ValueError(f"not a landing table: {table}")
     path = table_path(root, table)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES)
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)

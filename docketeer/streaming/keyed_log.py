@@ -29,7 +29,7 @@ def _commit_dir(table_dir: str) -> str:
     return f"{table_dir}/_commits"
 
 
-def _markers(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def markers(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).option("recursiveFileLookup", "true").json(folder)
     except Exception as exc:  # no marker written yet
@@ -40,12 +40,12 @@ def _markers(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def committed(spark: SparkSession, table_dir: str) -> DataFrame:
     """(batch, attempt) of every committed attempt; empty when nothing was committed."""
-    return _markers(spark, _commit_dir(table_dir), "batch string, attempt string")
+    return markers(spark, _commit_dir(table_dir), "batch string, attempt string")
 
 
 def _latest_compaction(spark: SparkSession, table_dir: str) -> tuple[str | None, DataFrame]:
     """The newest recorded compaction and the (batch, attempt) pairs it folded."""
-    folds = _markers(spark, f"{table_dir}/_compactions", "compaction string, batch string, attempt string")
+    folds = markers(spark, f"{table_dir}/_compactions", "compaction string, batch string, attempt string")
     latest = folds.agg(F.max("compaction")).first()[0]
     if latest is None:
         return None, spark.createDataFrame([], "batch string, attempt string")

@@ -1,23 +1,14 @@
-"""The paged API source: replaying landed board pages by cursor lands exactly the pages a
-harvest can reach, and stops at a failed page or a looping cursor."""
+"""The paged API source stops at a failed page or a looping cursor."""
 
 from __future__ import annotations
 
 import json
 
 from docketeer.sources import api_pages
-from docketeer.tables import read_table
 
 COLUMNS = ["kind", "target", "read_id", "page_no", "http_status", "payload"]
 
 
-def test_replay_round_trip(spark, sf001):
-    got = api_pages.harvest_api_pages(spark, sf001).select(*COLUMNS)
-    want = api_pages.landed_reachable_pages(read_table(spark, sf001, "item_pages")).select(*COLUMNS)
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
 def _page(cursor, has_next):
     return json.dumps({"data": {"node": {"items": {"pageInfo": {"endCursor": cursor, "hasNextPage": has_next}, "nodes": []}}}})
 

@@ -222,7 +222,7 @@ def test_audit_record_is_sparse_enrich_audit(spark, sf001):
                 want[key] = e[key]
         if e["audit_events"]:
             want["audit_events"] = [
-                {k: v for k, v in ev.asDict().items() if v is not None} for ev in e["audit_events"]
+                {k: v for k, v in ev.asDict().items() if v is not None or k == "timestamp"} for ev in e["audit_events"]
             ]
         assert got == want
 

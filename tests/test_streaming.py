@@ -77,7 +77,16 @@ def test_refresh_day_by_day_equals_whole_table(spark, odd, scratch_dir):
     first_day = listings.agg({"fetched_at": "min"}).first()[0].date()
     refresh.apply_batches(listings.where(f"to_date(fetched_at) = date'{first_day}'"), table_dir)
     applied = refresh.apply_batches(listings, table_dir)
-    assert len(applied) == 2  # the new day, and the first again as the last recorded one
+    assert len(applied) == 1  # the new day only
+    assert_same(refresh.current_table(spark, table_dir), refresh.REFRESHED_TABLE_SQL, odd)
+
+
+def test_refresh_finds_rows_that_land_late_for_an_older_day(spark, odd, scratch_dir):
+    table_dir = os.path.join(scratch_dir, "issues")
+    listings = read_table(spark, odd, "issue_listings")
+    first_day = listings.agg({"fetched_at": "min"}).first()[0].date()
+    refresh.apply_batches(listings.where(f"to_date(fetched_at) != date'{first_day}' or listing_id % 2 = 0"), table_dir)
+    refresh.apply_batches(listings, table_dir)
     assert_same(refresh.current_table(spark, table_dir), refresh.REFRESHED_TABLE_SQL, odd)
 
 
@@ -94,8 +103,8 @@ def test_refresh_reapplied_batch_changes_nothing(spark, sf001, scratch_dir):
     first = refresh.refresh_issue_table(spark, sf001, state_dir=state)
     assert_same(first, refresh.REFRESHED_TABLE_SQL, sf001)
     table_dir = os.path.join(state, "table")
-    applied = refresh.apply_batches(read_table(spark, sf001, "issue_listings"), table_dir, reapply_last=True)
-    assert len(applied) == 1
+    applied = refresh.apply_batches(read_table(spark, sf001, "issue_listings"), table_dir)
+    assert applied == []
     assert_same(refresh.current_table(spark, table_dir), refresh.REFRESHED_TABLE_SQL, sf001)
 
 
@@ -134,6 +143,7 @@ def test_refresh_folds_as_days_are_recorded(spark, odd, scratch_dir):
 
 def test_stream_folds_every_few_batches(spark, odd, scratch_dir, monkeypatch):
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
     paths = split_feed(odd, "issue_events", scratch_dir, parts=5)
     root = os.path.join(scratch_dir, "landing")
     state = os.path.join(scratch_dir, "state")
