@@ -16,7 +16,7 @@ from ..sources.timeline import KEPT_EVENTS_SQL
 from .audit import NORMALIZED_EVENTS_SQL
 from .issues import DOC_LABELS, issue_type, is_doc_feed, latest_rows
 from . import bodies
-from .bodies import with_structure
+from .bodies import has_criteria
 
 HOUR_SECONDS = 3600.0
 
@@ -34,7 +34,7 @@ def latest_doc_issues(issue_listings: DataFrame, columns: list[str]) -> DataFram
 
 def doc_coverage_by_repo(issue_listings: DataFrame) -> DataFrame:
     """Documentation issues per repository: by type, open, and with acceptance criteria."""
-    latest = with_structure(latest_doc_issues(issue_listings, ["labels", "state", "body"]))
+    latest = latest_doc_issues(issue_listings.withColumn("has_criteria", has_criteria()), ["labels", "state", "has_criteria"])
     kind = issue_type(F.transform("labels", lambda lb: lb["name"]))
     return latest.groupBy("org", "repo").agg(
         F.count("*").alias("issues"),
@@ -43,7 +43,7 @@ def doc_coverage_by_repo(issue_listings: DataFrame) -> DataFrame:
         F.count_if(kind == "FunctionalityIssue").alias("functionalities"),
         F.count_if(kind == "Issue").alias("others"),
         F.count_if(F.col("state") == "open").alias("open"),
-        F.count_if(F.col("acceptance_criteria").isNotNull()).alias("with_criteria"),
+        F.count_if("has_criteria").alias("with_criteria"),
     )
 
 
@@ -281,8 +281,6 @@ def issue_version_history(issue_listings: DataFrame) -> DataFrame:
     )
 
 
-# An issue with more events than this is ranked by raw time instead of by a per-issue sort.
-HOT_ISSUE_EVENTS = 100_000
 # Positions per block when counting earlier events, so no task sorts more than a block.
 POSITION_BLOCK = 4096
 
@@ -314,53 +312,52 @@ def _bit_levels(top: Column) -> Column:
     )
 
 
-def timeline_order_anomalies(issue_events: DataFrame, hot_events: int = HOT_ISSUE_EVENTS) -> DataFrame:
+def _time_ranks(events: DataFrame) -> DataFrame:
+    """Add to each event ``r``, how many events of its issue are earlier, and ``events``, how many there are.
+
+    Events are ranked within an hour, and a running sum over the issue's hours gives what lies before,
+    so no task sorts all events of an issue."""
+    hourly = events.withColumn("hour", F.date_trunc("hour", "created_at"))
+    issue = Window.partitionBy(*KEY)
+    before = issue.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hourly.groupBy(*KEY, "hour").agg(F.count("*").alias("n")).select(
+        *KEY, "hour", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"), F.sum("n").over(issue).alias("events")
+    )
+    within = F.rank().over(Window.partitionBy(*KEY, "hour").orderBy("created_at")) - 1
+    ranked = hourly.withColumn("within", within).join(hours, [*KEY, "hour"])
+    return ranked.select(*events.columns, (F.col("earlier") + F.col("within")).alias("r"), "events")
+
+
+def timeline_order_anomalies(issue_events: DataFrame) -> DataFrame:
     """Per issue, pairs of events whose position order and time order disagree.
 
     Counted without pairing events.  Each event gets a rank r that orders times (equal
     times, equal r); a pair with r_i > r_j is counted once, at the highest bit where r_i and
     r_j differ.  At each bit level the events sharing the higher bits form one group, and
     in position order every event whose bit is 0 adds the number of earlier events of its
-    group whose bit is 1 (``ones_before``).
-
-    r is the dense rank of the time within the issue, which keeps the levels few (about
-    log2(events)); it needs one sort per issue, so an issue with more than ``hot_events``
-    events uses its time in microseconds since its first event instead: more levels, but
-    every step is split into bounded blocks.
+    group whose bit is 1 (``ones_before``).  The levels are about log2(events).
     """
     ev = (
         issue_events.where(F.col("created_at").isNotNull())
         .select(*KEY, "event_id", "event_pos", "created_at")
         .distinct()
     )
-    counts = ev.groupBy(*KEY).agg(
-        F.count("*").alias("events"), F.min("created_at").alias("t0")
-    )
-    sized = ev.join(counts, KEY)
-    normal = sized.where(F.col("events") <= hot_events).select(
-        *KEY, "event_pos",
-        (F.dense_rank().over(Window.partitionBy(*KEY).orderBy("created_at")) - 1).cast("bigint").alias("r"),
-    )
-    hot = sized.where(F.col("events") > hot_events).select(
-        *KEY, "event_pos", (F.unix_micros("created_at") - F.unix_micros("t0")).alias("r")
-    )
-    ranked = normal.unionByName(hot)
-    tops = ranked.groupBy(*KEY).agg(F.max("r").alias("top"))
-    exploded = ranked.join(tops, KEY).select(
-        *KEY, "event_pos", "r", F.explode(_bit_levels(F.col("top"))).alias("level")
+    exploded = _time_ranks(ev).select(
+        *KEY, "event_pos", "events", "r", F.explode(_bit_levels(F.col("events") - 1)).alias("level")
     )
     staged = exploded.select(
-        *KEY, "event_pos", "level",
+        *KEY, "event_pos", "events", "level",
         F.expr("shiftright(r, level + 1)").alias("prefix"),
         F.expr("shiftright(r, level) & 1").cast("bigint").alias("bit"),
     )
     counted = ones_before(staged, [*KEY, "level", "prefix"])
-    pairs = counted.select(*KEY, F.when(F.col("bit") == 0, F.col("ones_before")).otherwise(F.lit(0)).alias("inv"))
-    inversions = pairs.groupBy(*KEY).agg(F.sum("inv").cast("bigint").alias("inversions"))
     return (
-        counts.join(inversions, KEY)
+        counted.groupBy(*KEY)
+        .agg(
+            F.max("events").cast("bigint").alias("events"),
+            F.sum(F.when(F.col("bit") == 0, F.col("ones_before")).otherwise(F.lit(0))).cast("bigint").alias("inversions"),
+        )
         .where(F.col("inversions") > 0)
-        .select(*KEY, F.col("events").cast("bigint"), "inversions")
     )
 
 
@@ -539,7 +536,6 @@ def body_heading_inventory(issue_listings: DataFrame) -> DataFrame:
     """Per repository, the level-two and level-three headings its documentation issues use:
     how many issues (latest row per key) carry each heading and their share of the
     repository's issues.  Shows templates drifting from the documented parts."""
-    latest = latest_doc_issues(issue_listings, ["body"])
     lines = F.regexp_extract_all(F.col("body"), F.lit(HEADING_LINE), 0)
     entries = F.array_distinct(
         F.filter(
@@ -553,7 +549,8 @@ def body_heading_inventory(issue_listings: DataFrame) -> DataFrame:
             lambda e: e["heading"] != F.lit(""),
         )
     )
-    used = latest.select("org", "repo", F.explode(entries).alias("e")).groupBy(
+    latest = latest_doc_issues(issue_listings.withColumn("headings", entries), ["headings"])
+    used = latest.select("org", "repo", F.explode("headings").alias("e")).groupBy(
         "org", "repo", F.col("e.level").alias("level"), F.col("e.heading").alias("heading")
     ).agg(F.count("*").alias("issues"))
     totals = latest.groupBy("org", "repo").agg(F.count("*").alias("repo_issues"))

@@ -64,22 +64,29 @@ def last_comments(latest_listings: DataFrame, comments: DataFrame) -> DataFrame:
     """Time and author of each issue's last comment by position (ties: greatest comment_id),
     for issues whose latest listing row reports comments."""
     reporting = latest_listings.where(F.col("comments") > 0).select(*KEY)
+    return newest_comments(comments).join(reporting, KEY, "left_semi")
+
+
+def newest_comments(comments: DataFrame) -> DataFrame:
+    """Time and author of the last comment by position of every issue with comments."""
     last = comments.groupBy(*KEY).agg(
         F.max_by(F.struct("created_at", "author"), F.struct("comment_pos", "comment_id")).alias("c")
     )
-    return last.join(reporting, KEY, "left_semi").select(
+    return last.select(
         *KEY,
         render.iso_utc(F.col("c.created_at")).alias("last_commented_at"),
         F.col("c.author").alias("last_commented_by"),
     )
 
 
-def enrich_audit(latest_listings: DataFrame, last: DataFrame, trails: DataFrame) -> DataFrame:
+def enrich_audit(latest_listings: DataFrame, last: DataFrame, trails: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Creator, closer, reported comment count, last comment and audit events per issue.
 
-    Left joins on the issue key: missing audit data never drops an issue."""
+    Left joins on the issue key: missing audit data never drops an issue.  A last comment counts only
+    where the issue reports comments.  ``keep`` names further columns of the issues to return."""
     base = latest_listings.select(
         *KEY,
+        *keep,
         F.col("user.login").alias("created_by"),
         F.col("closed_by.login").alias("closed_by"),
         F.col("comments").alias("comments_count"),
@@ -89,11 +96,11 @@ def enrich_audit(latest_listings: DataFrame, last: DataFrame, trails: DataFrame)
         .join(trails.select(*KEY, "audit_events"), KEY, "left")
         .select(
             *KEY,
+            *keep,
             "created_by",
             "closed_by",
             "comments_count",
-            "last_commented_at",
-            "last_commented_by",
+            *[F.when(F.col("comments_count") > 0, F.col(c)).alias(c) for c in ("last_commented_at", "last_commented_by")],
             F.coalesce(F.col("audit_events"), F.array().cast(EVENT_LIST)).alias("audit_events"),
         )
     )

@@ -7,7 +7,7 @@ need moves extracted fields, never bodies; ``with_structure`` needs none at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import render, text
@@ -48,10 +48,17 @@ def body_bullets(issue_listings: DataFrame, heading: str = PRECONDITIONS) -> Dat
     return items.select("listing_id", F.col("bullet_pos").cast("int"), "item").distinct()
 
 
+def _criteria(body: str) -> Column:
+    return text.criteria(text.section(F.col(body), ACCEPTANCE_CRITERIA))
+
+
 def criteria_rows(df: DataFrame, ids: list[str], body: str = "body") -> DataFrame:
     """One row per acceptance-criteria table row of each body, keyed by ``ids``."""
-    crit = text.criteria(text.section(F.col(body), ACCEPTANCE_CRITERIA))
-    return df.select(*ids, F.posexplode(crit).alias("row_pos", "c")).select(
+    return _exploded_criteria(df.select(*ids, _criteria(body).alias("criteria")), ids)
+
+
+def _exploded_criteria(df: DataFrame, ids: list[str]) -> DataFrame:
+    return df.select(*ids, F.posexplode("criteria").alias("row_pos", "c")).select(
         *ids,
         F.col("row_pos").cast("int"),
         F.col("c.id").alias("criterion_id"),
@@ -61,6 +68,11 @@ def criteria_rows(df: DataFrame, ids: list[str], body: str = "body") -> DataFram
     )
 
 
+def has_criteria(body: str = "body") -> Column:
+    """Whether a body has an acceptance-criteria row."""
+    return F.coalesce(F.size(_criteria(body)) > 0, F.lit(False))
+
+
 def acceptance_criteria_rows(issue_listings: DataFrame) -> DataFrame:
     """One row per acceptance-criteria table row of each listing's body."""
     return criteria_rows(issue_listings, ["listing_id"]).distinct()
@@ -99,26 +111,24 @@ def structure_bodies(issue_listings: DataFrame) -> DataFrame:
 
 def body_completeness(issue_listings: DataFrame) -> DataFrame:
     """Per issue's latest row, which structured fields are present and how many miss."""
-    latest = with_structure(latest_rows(issue_listings.select(*KEY, "listing_id", "fetched_at", "body")))
-    flags = {
-        "has_description": F.col("description").isNotNull(),
-        "has_business_value": F.col("business_value").isNotNull(),
-        "has_preconditions": F.col("preconditions").isNotNull(),
-        "has_criteria": F.col("acceptance_criteria").isNotNull(),
+    parts = {
+        "has_description": "description",
+        "has_business_value": "business_value",
+        "has_preconditions": "preconditions",
+        "has_criteria": "acceptance_criteria",
     }
-    missing = sum((F.when(~v, 1).otherwise(0) for v in flags.values()), F.lit(0))
-    return latest.select(
-        *KEY,
-        *[v.alias(k) for k, v in flags.items()],
-        missing.cast("int").alias("missing_count"),
-        (missing == 0).alias("complete"),
-    )
+    order = ["listing_id", "fetched_at"]
+    structured = with_structure(issue_listings.select(*KEY, *order, "body"))
+    # only these flags cross the shuffle, not the bodies
+    latest = latest_rows(structured.select(*KEY, *order, *[F.col(c).isNotNull().alias(flag) for flag, c in parts.items()]))
+    missing = sum((F.when(F.col(flag), 0).otherwise(1) for flag in parts), F.lit(0))
+    return latest.select(*KEY, *parts, missing.cast("int").alias("missing_count"), (missing == 0).alias("complete"))
 
 
 def latest_criteria(issue_listings: DataFrame) -> DataFrame:
     """Acceptance-criteria rows of each issue key's latest body."""
-    latest = latest_rows(issue_listings.select(*KEY, "listing_id", "fetched_at", "body"))
-    return criteria_rows(latest, KEY)
+    rows = issue_listings.select(*KEY, "listing_id", "fetched_at", _criteria("body").alias("criteria"))
+    return _exploded_criteria(latest_rows(rows), KEY)
 
 
 def criteria_id_conflicts(issue_listings: DataFrame) -> DataFrame:

@@ -160,24 +160,18 @@ class Harvest:
     # -- audit ---------------------------------------------------------------------------
 
     def enriched(self) -> DataFrame:
-        """Audit data of the exported issues.  Comments and events are first restricted to
-        those issues: the restriction is a join on the issue key, the key the audit
-        aggregations shuffle on anyway, so it costs no extra shuffle of the large tables."""
-        latest = self.exportable().select(*KEY, "user", "closed_by", "comments")
-        keys = latest.select(*KEY)
-        comment_rows = comments.comment_rows(
-            self.t.issue_comments.join(keys, KEY, "left_semi"), self.t.fetch_errors
-        )
-        events = timeline.scan_timeline(self.t.issue_events.join(keys, KEY, "left_semi"), self.t.fetch_errors)
+        """The exported issues with their audit data.  Comments and events are first restricted to the
+        configured repositories, a small list, so the issues themselves are built only once."""
+        comment_rows = comments.comment_rows(issues.scope_issues(self.t.issue_comments, self.entries), self.t.fetch_errors)
+        events = timeline.scan_timeline(issues.scope_issues(self.t.issue_events, self.entries), self.t.fetch_errors)
         trails = audit.audit_trails(audit.normalize_audit_events(events))
-        return audit.enrich_audit(latest, audit.last_comments(latest, comment_rows), trails)
+        exported = self.exportable()
+        keep = tuple(c for c in exported.columns if c not in [*KEY, "user", "closed_by", "comments"])
+        return audit.enrich_audit(exported, audit.newest_comments(comment_rows), trails, keep)
 
     def snapshot_records(self) -> DataFrame:
         """Full issue records of the exported issues, keyed by 'org/repo#number'."""
-        base = self.exportable().drop("user", "closed_by", "comments")
-        enriched = self.enriched()
-        joined = base.join(enriched, KEY, "left")
-        return joined.select(
+        return self.enriched().select(
             render.issue_id(F.col("org"), F.col("repo"), F.col("number")).alias("id"),
             "type",
             render.repository_id(F.col("org"), F.col("repo")).alias("repository_id"),
@@ -197,7 +191,7 @@ class Harvest:
             "comments_count",
             "last_commented_at",
             "last_commented_by",
-            F.coalesce(F.col("audit_events"), F.array().cast(audit.EVENT_LIST)).alias("audit_events"),
+            "audit_events",
             "errors",
             "first_listing_id",
         )

@@ -240,13 +240,15 @@ def test_top_k_per_group_on_a_hot_group(spark):
     assert got == sorted(want)
 
 
-def test_inversions_hot_issue_path_matches_sql(spark, sf001):
-    # every issue takes the path for issues too large to sort, with tiny position blocks
-    from docketeer.tables import read_table
-
-    events = read_table(spark, sf001, "issue_events")
-    got = activity.timeline_order_anomalies(events, hot_events=0)
-    assert spark_rows(got) == duckdb_rows(activity.TIMELINE_INVERSIONS_SQL, sf001)
+def test_inversions_within_and_across_hours(spark):
+    # made-up events: many in one hour, others hours apart, some at equal times, one without a time
+    minutes = [(p * 37) % 50 if p % 3 else (p * 101) % 900 for p in range(60)]
+    rows = [("o", "r", 1, p, p, m) for p, m in enumerate(minutes)] + [("o", "r", 1, 60, 60, None), ("o", "r", 2, 61, 0, 5)]
+    events = spark.createDataFrame(rows, "org string, repo string, number long, event_id long, event_pos int, m int").selectExpr(
+        "*", "timestamp'2024-01-01 00:30:00' + make_interval(0, 0, 0, 0, 0, m) as created_at"
+    )
+    want = sum(a > b for i, a in enumerate(minutes) for b in minutes[i + 1 :])
+    assert [tuple(r) for r in activity.timeline_order_anomalies(events).collect()] == [("o", "r", 1, 60, want)]
 
 
 def test_ones_before_with_small_blocks(spark):
