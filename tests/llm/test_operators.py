@@ -191,9 +191,22 @@ def test_repeated_lines_lose_all_but_the_first(spark):
     texts = [None, f"{line}\nshort\n{other}", f"short\n {near} \nshort", "", f"{other}\n{prose(13, 12)}\n{line}"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, number int")
     found = {(r.doc_id, r.number, r.first_doc_id, r.first_number) for r in line_dedup.repeated_lines(docs).collect()}
-    assert found == {(2, 1, 1, 0), (4, 0, 1, 2), (4, 2, 1, 0)}
+    assert found == {(2, 0, 1, 1), (2, 1, 1, 0), (2, 2, 1, 1), (4, 0, 1, 2), (4, 2, 1, 0)}
     cleaned = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert cleaned == {0: None, 1: texts[1], 2: "short\nshort", 3: "", 4: prose(13, 12)}
+    assert cleaned == {0: None, 1: texts[1], 2: "", 3: "", 4: prose(13, 12)}
+
+
+def test_repeated_lines_of_every_length(spark):
+    draw = random.Random(4)
+    lines = ["", " ", "a", "b", "a", "ab", "ba", " ab", "All rights reserved.", "All rights reserved.", "All right reserved", "日本語", "日本"]
+    lines += ["".join(draw.choices("abcdefgh", k=draw.randint(1, 14))) for _ in range(150)]
+    docs = spark.createDataFrame([(i, "\n".join(lines[i * 10 : i * 10 + 10])) for i in range(17)], "doc_id long, text string")
+    places = {i: line.strip() for i, line in enumerate(lines) if line.strip()}
+    for shortest in (None, 9):
+        near = lambda a, b: min(len(a), len(b)) >= (shortest or 3) and line_dedup.within_edits(a, b, 2)
+        first = components(list(places), lambda i, j: places[i] == places[j] or near(places[i], places[j]))
+        found = {(10 * r.doc_id + r.number, 10 * r.first_doc_id + r.first_number) for r in line_dedup.repeated_lines(docs, shortest=shortest).collect()}
+        assert found == {(i, j) for i, j in first.items() if i != j}
 
 
 @pytest.fixture(scope="module")
