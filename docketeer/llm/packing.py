@@ -3,7 +3,7 @@
 A document's token count is written as a sum of powers of two up to the longest sequence: a document
 of 5,000 tokens gives 2048 + 2048 + 512 + 256 + 128 + 8.  Every piece is a sequence of its own, so no
 padding is needed and attention never reaches another document.  Batches are formed from sequences of
-one length, which ``write_by_length`` keeps in one folder.
+one length, so every partition of the result holds a single length, and so does every file written from it.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
 
     ``tokenizer`` is the JSON text of a tokenizer file; ``end_id`` follows the ids of every document,
     so a null or empty text gives one sequence of length 1.  ``longest`` is a power of two.  Rows that
-    repeat a ``doc_id`` are packed each on its own.  Sequence ids are unique, not consecutive."""
+    repeat a ``doc_id`` are packed each on its own.  Sequence ids are unique, not consecutive.
+
+    Every partition holds sequences of one length, and every length is spread over many partitions."""
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"{longest} is not a power of two")
     ship_package(docs.sparkSession)
@@ -64,9 +66,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     packed = rows.mapInArrow(pack, "doc_id long, start long, length long, ids binary, doc_tokens long")
-    return packed.withColumn("sequence_id", F.monotonically_increasing_id())
+    return _by_length(packed.withColumn("sequence_id", F.monotonically_increasing_id()), longest)
+
+
+def _by_length(sequences: DataFrame, longest: int) -> DataFrame:
+    """Deal sequences out so that no partition mixes lengths.
+
+    A document has any number of the longest sequences but at most one of each shorter length, so the
+    longest get as many partitions as other shuffles have, and each shorter length a quarter of that."""
+    most = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fewer = -(-most // 4)
+    power = F.bit_count(F.col("length") - 1)
+    own = F.when(F.col("length") == longest, most).otherwise(fewer)
+    bucket = power * fewer + F.pmod(F.xxhash64("sequence_id"), own)
+    return sequences.repartitionById((longest.bit_length() - 1) * fewer + most, bucket.cast("int"))
 
 
 def write_by_length(sequences: DataFrame, path: str) -> None:
-    """Write sequences to a new dataset with one folder for each length."""
+    """Write the sequences of ``pack_documents`` to a new dataset with one folder for each length."""
     sequences.write.partitionBy("length").parquet(path)

@@ -101,6 +101,20 @@ def test_sequences_hold_every_token_once(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, tokenizer).count() == 0
 
 
+def test_sequences_are_grouped_by_length(spark, scratch_dir):
+    docs = spark.createDataFrame([(0, "a " * 126), (1, LONG)], "doc_id long, text string")  # 126 and the end: one of each length
+    packed = packing.pack_documents(docs, token_cache.read_tokenizer(FOLDED), longest=64)
+    buckets = packed.groupBy(F.spark_partition_id().alias("bucket")).agg(F.collect_set("length").alias("lengths")).collect()
+    assert all(len(b.lengths) == 1 for b in buckets)
+    assert {n for b in buckets for n in b.lengths} == {1, 2, 4, 8, 16, 32, 64}
+    assert sum(b.lengths == [64] for b in buckets) > 1
+    path = os.path.join(scratch_dir, "sequences")
+    packing.write_by_length(packed, path)
+    counts = lambda rows: {r.length: r["count"] for r in rows.groupBy("length").count().collect()}
+    assert counts(spark.read.parquet(path)) == counts(packed)
+    assert {f"length={n}" for n in counts(packed)} == {name for name in os.listdir(path) if "=" in name}
+
+
 @pytest.mark.parametrize("size", [1, 15, 17, 16_385, 70_000])
 def test_segments_decode_to_their_ids(size):
     ids = np.random.default_rng(size).zipf(1.3, size) % 50_000
