@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package, state_root
-from .inverted_lists import PACKED, list_forest, pack_lists, unpack_lists
+from .forest import merge_links, new_forest, roots_of
+from .inverted_lists import PACKED, pack_lists
 from .links import connected_components
 from .text_arrays import shingle_sets, text_bytes, text_slices, word_hashes
 from .token_cache import ranges
@@ -36,6 +37,7 @@ PERCENT = 75
 WORDS = 5
 SPARE = 0.1  # share of a text's shingles posted beyond those that may differ
 FLUSH = 2_000_000  # postings that a task gathers before it sends them on
+SALTS = 4  # tasks that share the postings of one shingle
 GROUP_SHINGLES = 4_000_000  # shingles searched in one piece
 
 
@@ -86,30 +88,84 @@ def _postings(docs: DataFrame, words: int, percent: int, parts: int) -> DataFram
 
 
 def _repeated(postings: DataFrame, parts: int) -> DataFrame:
-    """``doc_id``, ``length``, ``shingle`` for every posting whose list holds more than one entry."""
+    """``doc_id``, ``length``, ``shingle`` for every posting whose list holds more than one entry.
+
+    Every packed row sends one count for a shingle; the sums go ahead of the packed rows, which are
+    dealt out anew and read one at a time, so no task holds a whole list."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, keys in zip(batch.column("part").to_pylist(), batch.column("keys")):
+                shingles, counts = np.unique(np.frombuffer(keys.as_buffer(), np.uint64), return_counts=True)
+                yield packed(part, shingles, counts)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list[tuple[bytes, bytes]]] = {}
+        for batch in batches:
+            for part, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("part", "shingles", "lengths"))):
+                found.setdefault(part, []).append((keys, counts))
+        for part, rows in found.items():
+            shingles, row = np.unique(np.frombuffer(b"".join(k for k, _ in rows), np.uint64), return_inverse=True)
+            sums = np.zeros(len(shingles), np.int64)
+            np.add.at(sums, row, np.frombuffer(b"".join(c for _, c in rows), np.int64))
+            yield packed(part, shingles[sums > 1], sums[sums > 1])
+
+    def packed(part: int, shingles: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([part], pa.int32()), pa.array([shingles.tobytes()], pa.binary()), pa.array([lengths.astype(np.int64).tobytes()], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["part", "shingles", "lengths"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, owners = unpack_lists(batches)
-        order = np.argsort(shingles)
-        shingles, owners = shingles[order], owners[order]
-        starts = np.flatnonzero(np.concatenate(([len(shingles) > 0], shingles[1:] != shingles[:-1]))) if len(shingles) else shingles[:0].astype(np.int64)
-        lengths = np.diff(np.append(starts, len(shingles)))
-        length = np.repeat(lengths, lengths)
-        for k in range(0, len(shingles), 1 << 20):
-            some = np.flatnonzero(length[k : k + (1 << 20)] > 1) + k
-            yield pa.RecordBatch.from_arrays([pa.array(owners[some]), pa.array(length[some]), pa.array(shingles[some].view(np.int64))], ["doc_id", "length", "shingle"])
-
-    return postings.repartition(parts, "part").mapInArrow(repeated, "doc_id long, length long, shingle long")
+        shingles, lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            for posting, keys, values in zip(batch.column("posting").to_pylist(), batch.column("keys"), batch.column("owners")):
+                keys, values = np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(values.as_buffer(), np.int64)
+                if not posting:  # the lengths of a part come before its postings
+                    shingles, lengths = keys, values
+                elif len(shingles):
+                    at = np.minimum(np.searchsorted(shingles, keys), len(shingles) - 1)
+                    some = np.flatnonzero(shingles[at] == keys)
+                    yield pa.RecordBatch.from_arrays([pa.array(values[some]), pa.array(lengths[at[some]]), pa.array(keys[some].view(np.int64))], ["doc_id", "length", "shingle"])
+
+    kind = "part int, shingles binary, lengths binary"
+    filled = postings.where("length(keys) > 0")
+    lengths = filled.select("part", "keys").mapInArrow(count, kind).repartition(parts, "part").mapInArrow(add, kind)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    copies = lengths.select("part", salts.alias("salt"), F.lit(False).alias("posting"), F.col("shingles").alias("keys"), F.col("lengths").alias("owners"))
+    salted = filled.select("part", (F.rand(1) * SALTS).cast("int").alias("salt"), F.lit(True).alias("posting"), "keys", "owners")
+    dealt = copies.union(salted).repartition(parts, "part", "salt").sortWithinPartitions("part", "salt", "posting")
+    return dealt.select("posting", "keys", "owners").mapInArrow(repeated, "doc_id long, length long, shingle long")
 
 
 def _list_links(keys: DataFrame) -> DataFrame:
-    """Links that join the documents of every list, a spanning forest for each partition."""
+    """Links that join the documents of every list, by way of its smallest document.
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("shingle", pa.int64()), ("doc_id", pa.int64())]))
-        yield list_forest(table.column("shingle").to_numpy(), table.column("doc_id").to_numpy())
+    The smallest is a grouped minimum, and the join back to it can be split, so no task needs a whole list."""
 
-    return keys.repartition("shingle").mapInArrow(link, "a long, b long")
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= FLUSH:
+                yield forest(held)
+                held, size = [], 0
+        if held:
+            yield forest(held)
+
+    def forest(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        a, b = table.column("doc_id").to_numpy(), table.column("smallest").to_numpy()
+        ids, rows = np.unique(np.concatenate((a, b)), return_inverse=True)
+        links = new_forest(len(ids))
+        merge_links(links, rows[: len(a)], rows[len(a) :])
+        roots = roots_of(links)
+        linked = np.flatnonzero(roots != np.arange(len(ids)))
+        return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[roots[linked]])], ["a", "b"])
+
+    spread = F.xxhash64("shingle")  # makes both sides of the join shuffle, so that a very long list can be split
+    smallest = keys.groupBy("shingle").agg(F.min("doc_id").alias("smallest")).withColumn("spread", spread)
+    pairs = keys.withColumn("spread", spread).join(smallest.hint("merge"), ["spread", "shingle"]).where("doc_id != smallest")
+    return pairs.select("doc_id", "smallest").mapInArrow(link, "a long, b long")
 
 
 def linked_sets(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[int, int]]:

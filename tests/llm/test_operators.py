@@ -158,6 +158,23 @@ def test_similar_documents_equal_all_pairs(spark):
     assert got == {i: (len(sets[i]), want[i]) for i in texts}
 
 
+def test_long_lists_stay_spread_over_tasks(spark):
+    docs = spark.createDataFrame([(i, prose(99, 40) + " " + prose(i, 5)) for i in range(60)], "doc_id long, text string").repartition(6)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        repeated = shingle_join._repeated(shingle_join._postings(docs, 5, 75, 4), 4)
+        rows = repeated.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    lists = {}
+    for r in rows:
+        lists.setdefault(r.shingle, []).append(r)
+    assert all(r.length == len(own) == len({x.doc_id for x in own}) for own in lists.values() for r in own)
+    longest = max(lists.values(), key=len)
+    assert len(longest) >= 50 and len({r.task for r in longest}) > 1
+
+
 def test_embedding_links_equal_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(6, 16))
