@@ -1,7 +1,7 @@
-"""The operators of this package applied to the tables ``documents``, ``labels`` and ``embeddings``.
+"""The operators of this package applied to the tables ``documents``, ``labels``, ``embeddings`` and ``benchmark``.
 
-Every query takes ``(spark, folder)``, reads its tables whole and returns one row per document, vector or
-sequence.  Tokenizer files come from the folder that the environment variable ``TOKENIZER_DIR`` names.
+Every query takes ``(spark, folder)``, reads its tables whole and returns one row per document, vector,
+sequence or search result.  Tokenizer files come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from .language import identify_language, learn_profiles
 from .line_dedup import repeated_lines
 from .packing import pack_documents
 from .quality import score_quality, train_quality
+from .ranked_search import ranked_search
+from .sharding import place_records, shard_of
 from .shingle_join import similar_documents
 from .token_cache import read_tokenizer
 from .token_files import read_token_files, write_token_files
@@ -27,6 +29,7 @@ from .toxicity import score_toxicity, train_toxicity
 
 LOWER_CASE_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+SHARDS = 24
 
 
 def held_out(parts: int, part: int) -> Column:
@@ -97,3 +100,15 @@ def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the documents that repeats an earlier line, up to two edits, with its first place."""
     return repeated_lines(read_table(spark, root, "documents"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document, and its shard if there were one shard more."""
+    grown = shard_of(F.col("doc_id"), [1.0] * (SHARDS + 1))
+    placed = place_records(read_table(spark, root, "documents"), [1.0] * SHARDS, keep={"grown_shard": grown})
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

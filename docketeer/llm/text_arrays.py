@@ -69,18 +69,23 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str | int = "text", l
             start = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the offsets of each row's words in them.
-
-    ``fold_case`` reads A-Z as a-z."""
-    values = _FOLDED_VALUE if fold_case else _BYTE_VALUE
-    inside = ~_SEPARATOR[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last byte of every word; ``separator`` says of each byte whether it is outside words."""
+    inside = ~separator[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1] | cut[1:-1]
     last[:-1] &= ~inside[1:] | cut[1:-1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last)
+    return np.flatnonzero(first), np.flatnonzero(last)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the offsets of each row's words in them.
+
+    ``fold_case`` reads A-Z as a-z."""
+    values = _FOLDED_VALUE if fold_case else _BYTE_VALUE
+    starts, ends = word_spans(data, offsets, separator)
     hashes = np.empty(len(starts), np.uint64)
     word = 0
     while word < len(starts):  # pieces of whole words
