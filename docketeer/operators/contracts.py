@@ -21,23 +21,19 @@ def _present(value: Column, path: str) -> Column:
 
 def check_issue_snapshots(export_snapshots: DataFrame) -> DataFrame:
     """One row per rule a keyed export document fails (documents that pass give none)."""
-    docs = parsed_documents(export_snapshots)
-    issues = vget(F.col("doc"), "$.issues", "map<string,variant>")
-    keyed = docs.where(F.col("doc").isNull() | issues.isNotNull()).select(
-        "snapshot_id", "doc", issues.alias("issues")
-    )
+    keyed = parsed_documents(export_snapshots).where(~F.col("readable") | F.col("issues").isNotNull())
     entries = F.map_values("issues")
     keys = F.map_keys("issues")
-    meta_ok = F.schema_of_variant(vget(F.col("doc"), "$.metadata", "variant")).startswith("OBJECT")
+    meta_ok = F.coalesce(F.schema_of_variant("metadata").startswith("OBJECT"), F.lit(False))
     for field in ("generated_at", "schema_version", "generator"):
-        meta_ok = meta_ok & _present(F.col("doc"), f"$.metadata.{field}")
+        meta_ok = meta_ok & _present(F.col("metadata"), f"$.{field}")
     required_ok = F.forall(entries, _all_present)
     type_ok = F.forall(entries, lambda e: F.coalesce(vget(e, "$.type").isin(*ISSUE_TYPES), F.lit(False)))
     state_ok = F.forall(entries, lambda e: F.coalesce(vget(e, "$.state").isin(*ISSUE_STATES), F.lit(False)))
     key_ok = F.forall(keys, lambda k: k.rlike(ISSUE_KEY_PATTERN))
-    version = vget(F.col("doc"), "$.metadata.schema_version")
+    version = vget(F.col("metadata"), "$.schema_version")
     rules = F.when(
-        F.col("doc").isNull(), F.array(F.lit("unparseable"))
+        ~F.col("readable"), F.array(F.lit("unparseable"))
     ).otherwise(
         F.filter(
             F.array(
@@ -80,9 +76,8 @@ ITEM_FIELDS = (
     ("acceptance_criteria", "array??"),
 )
 CRITERION_FIELDS = (("id", "string"), ("state", "string"), ("version", "string"), ("description", "string"))
-DOCUMENT_FIELDS = (
-    ("items", "array"),
-    ("warnings", "array"),
+DOCUMENT_LISTS = ("items", "warnings")  # arrays that every document has
+METADATA_FIELDS = (
     ("metadata", "object"),
     ("metadata.producer", "object"),
     ("metadata.producer.name", "string"),
@@ -105,8 +100,7 @@ DOCUMENT_FIELDS = (
 WARNING_FIELDS = (("code", "string"), ("message", "string"), ("context", "string??"))
 
 
-def _satisfies(value: Column, path: str, requirement: str) -> Column:
-    v = vget(value, f"$.{path}", "variant")
+def _satisfies(v: Column, requirement: str) -> Column:
     kind = F.schema_of_variant(v)
     base = requirement.rstrip("?")
     optional = requirement.endswith("??")
@@ -129,38 +123,32 @@ def _satisfies(value: Column, path: str, requirement: str) -> Column:
     return ok
 
 
-def _violations(value: Column, prefix: Column, fields) -> Column:
-    return F.filter(
-        F.array(
-            *[
-                F.when(
-                    ~_satisfies(value, path, req),
-                    F.struct(F.concat(prefix, F.lit(path)).alias("path"), F.lit(req).alias("rule")),
-                )
-                for path, req in fields
-            ]
-        ),
-        lambda x: x.isNotNull(),
-    )
+def _violation(path: Column, requirement: str) -> Column:
+    return F.struct(path.alias("path"), F.lit(requirement).alias("rule"))
+
+
+def _violations(value: Column, prefix: Column, fields, name: str = "") -> Column:
+    """Requirements that ``value`` breaks; paths that start with ``name`` start at the value itself."""
+    at = lambda path: vget(value, "$" + (path.removeprefix(name) if name else f".{path}"), "variant")
+    broken = [F.when(~_satisfies(at(path), req), _violation(F.concat(prefix, F.lit(path)), req)) for path, req in fields]
+    return F.filter(F.array(*broken), lambda x: x.isNotNull())
 
 
 def validate_items_contract(export_snapshots: DataFrame) -> DataFrame:
     """Every violation of the v1.0.0 items contract by items-shaped documents, as
     (snapshot_id, path, rule).  Documents with an ``issues`` object are the other shape and
     are not checked here; unparseable text gives one 'unparseable' row."""
-    docs = parsed_documents(export_snapshots).where(
-        F.col("doc").isNull() | vget(F.col("doc"), "$.issues", "variant").isNull()
-    )
-    bad = docs.where(F.col("doc").isNull()).select(
+    docs = parsed_documents(export_snapshots).where(~F.coalesce(F.array_contains("names", "issues"), F.lit(False)))
+    bad = docs.where(~F.col("readable")).select(
         "snapshot_id", F.lit("").alias("path"), F.lit("unparseable").alias("rule")
     )
-    ok_docs = docs.where(F.col("doc").isNotNull())
-    top = ok_docs.select(
-        "snapshot_id", F.explode(_violations(F.col("doc"), F.lit(""), DOCUMENT_FIELDS)).alias("v")
-    )
-    items = ok_docs.select(
-        "snapshot_id", F.posexplode(vget(F.col("doc"), "$.items", "array<variant>")).alias("i", "item")
+    ok_docs = docs.where("readable")
+    lists = [F.when(F.col(name).isNull(), _violation(F.lit(name), "array")) for name in DOCUMENT_LISTS]
+    of_document = F.concat(
+        F.filter(F.array(*lists), lambda x: x.isNotNull()), _violations(F.col("metadata"), F.lit(""), METADATA_FIELDS, "metadata")
     )
+    top = ok_docs.select("snapshot_id", F.explode(of_document).alias("v"))
+    items = ok_docs.select("snapshot_id", F.posexplode("items").alias("i", "item"))
     item_prefix = F.concat(F.lit("items["), F.col("i").cast("string"), F.lit("]."))
     per_item = items.select("snapshot_id", F.explode(_violations(F.col("item"), item_prefix, ITEM_FIELDS)).alias("v"))
     crits = items.select(
@@ -172,9 +160,7 @@ def validate_items_contract(export_snapshots: DataFrame) -> DataFrame:
         F.lit("items["), F.col("i").cast("string"), F.lit("].acceptance_criteria["), F.col("j").cast("string"), F.lit("].")
     )
     per_crit = crits.select("snapshot_id", F.explode(_violations(F.col("c"), crit_prefix, CRITERION_FIELDS)).alias("v"))
-    warns = ok_docs.select(
-        "snapshot_id", F.posexplode(vget(F.col("doc"), "$.warnings", "array<variant>")).alias("i", "w")
-    )
+    warns = ok_docs.select("snapshot_id", F.posexplode("warnings").alias("i", "w"))
     warn_prefix = F.concat(F.lit("warnings["), F.col("i").cast("string"), F.lit("]."))
     per_warn = warns.select("snapshot_id", F.explode(_violations(F.col("w"), warn_prefix, WARNING_FIELDS)).alias("v"))
     found = top.unionByName(per_item).unionByName(per_crit).unionByName(per_warn)

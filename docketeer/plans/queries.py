@@ -4,14 +4,16 @@ as keywords."""
 
 from __future__ import annotations
 
+import uuid
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, audit, bodies, contracts, issues, projects, quality
+from ..operators import activity, archive, audit, bodies, contracts, issues, projects, quality
 from ..functions import render
 from ..operators.joins import broadcast_if_small
+from ..session import state_root
 from ..sinks import export
 from ..sources import board_items, catalog, comments, config, listings, snapshots, timeline
 from ..sources.listings import KEY
@@ -463,6 +465,13 @@ def validate_items_contract(spark, root):
     return contracts.validate_items_contract(_t(spark, root).export_snapshots)
 
 
+def merge_export_archive(spark, root, generator: str | None = None, out_dir: str | None = None):
+    """The newest known record of every issue in the earlier export documents.  Refused documents and
+    entries are written with their reasons to ``out_dir`` (default: a new folder of the session's)."""
+    folder = out_dir or f"{state_root(spark)}/merge_export_archive/{uuid.uuid4().hex}"
+    return archive.merge_archive(_t(spark, root).export_snapshots, folder, generator)
+
+
 def snapshot_drift(spark, root, snapshot_id: int | None = None):
     """Issues added, removed or changed since an earlier export document (default: the oldest)."""
     t = _t(spark, root)

@@ -24,6 +24,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     keys keep their last value (as common JSON parsers do) instead of failing to parse."""
     use_utc(spark)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark
 
 

@@ -5,12 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_text import parse_json
+from ..functions.json_text import is_json
 
+# Every entry is a value of its own, so only a single entry is bound by the size of a variant.
+DOCUMENT = "metadata variant, issues map<string,variant>, items array<variant>, warnings array<variant>"
 
-def parsed_documents(export_snapshots: DataFrame) -> DataFrame:
-    """snapshot_id, path and the parsed document (a variant; null when unparseable)."""
-    return export_snapshots.select("snapshot_id", "path", parse_json(F.col("content")).alias("doc"))
+_ENTRIES = "array<struct<issue_id:string,item_pos:int,entry:variant>>"
+
+
+def parsed_documents(export_snapshots: DataFrame, *keep: str) -> DataFrame:
+    """snapshot_id, the columns ``keep`` and the parts of each document, however long it is.
+
+    ``readable`` says whether the content is JSON; ``names`` are an object's keys (null for any other
+    value); ``metadata``, ``issues``, ``items`` and ``warnings`` are null when missing or of another type.
+    A repeated key keeps its last value."""
+    texts = export_snapshots.select("snapshot_id", *keep, "content").withColumn("readable", F.coalesce(is_json(F.col("content")), F.lit(False)))
+    texts = texts.withColumn("names", F.json_object_keys(F.when(F.col("readable"), F.col("content"))))
+    parts = texts.withColumn("doc", F.from_json(F.when(F.col("names").isNotNull(), F.col("content")), DOCUMENT))
+    return parts.select(
+        "snapshot_id", *keep, "readable", "names", "doc.metadata", F.map_from_entries(F.map_entries("doc.issues")).alias("issues"), "doc.items", "doc.warnings"
+    )
 
 
 def vget(value: Column, path: str, kind: str = "string") -> Column:
@@ -18,48 +32,33 @@ def vget(value: Column, path: str, kind: str = "string") -> Column:
     return F.try_variant_get(value, path, kind)
 
 
-def read_export_snapshots(export_snapshots: DataFrame) -> DataFrame:
-    """One row per issue of every readable document: each key of an ``issues`` object, or
-    each element of an ``items`` array (with its 0-based item_pos)."""
-    docs = parsed_documents(export_snapshots).where(F.col("doc").isNotNull())
-    keyed = docs.select(
-        "snapshot_id",
-        F.explode(vget(F.col("doc"), "$.issues", "map<string,variant>")).alias("issue_id", "e"),
-        vget(F.col("doc"), "$.metadata.schema_version").alias("schema_version"),
-        F.coalesce(
-            vget(F.col("doc"), "$.metadata.generated_at"), vget(F.col("doc"), "$.metadata.original_metadata.generated_at")
-        ).alias("generated_at"),
-    ).select(
-        "snapshot_id",
-        "issue_id",
-        F.lit(None).cast("int").alias("item_pos"),
-        vget(F.col("e"), "$.repository_id").alias("repository_id"),
-        vget(F.col("e"), "$.title").alias("title"),
-        vget(F.col("e"), "$.state").alias("state"),
-        "schema_version",
-        "generated_at",
-    )
-    items = docs.select(
-        "snapshot_id",
-        F.posexplode(vget(F.col("doc"), "$.items", "array<variant>")).alias("item_pos", "e"),
-        F.coalesce(
-            vget(F.col("doc"), "$.metadata.generated_at"), vget(F.col("doc"), "$.metadata.original_metadata.generated_at")
-        ).alias("generated_at"),
-    )
-    item_id = vget(F.col("e"), "$.id")
-    items = items.select(
+def document_entries(documents: DataFrame, *keep: str) -> DataFrame:
+    """One row per issue of ``parsed_documents``: each key of an ``issues`` object, or each element of an
+    ``items`` array (with its 0-based item_pos), and the columns ``keep``."""
+    keyed = F.transform(F.map_entries("issues"), lambda e: F.struct(e["key"], F.lit(None).cast("int"), e["value"]))
+    listed = F.transform("items", lambda e, pos: F.struct(vget(e, "$.id"), pos, e))
+    both = F.concat(*[F.coalesce(part.cast(_ENTRIES), F.array().cast(_ENTRIES)) for part in (keyed, listed)])
+    generated = F.coalesce(vget(F.col("metadata"), "$.generated_at"), vget(F.col("metadata"), "$.original_metadata.generated_at"))
+    version = vget(F.col("metadata"), "$.schema_version")
+    rows = documents.select("snapshot_id", *keep, version.alias("version"), generated.alias("generated_at"), F.explode(both).alias("e"))
+    of_item = F.col("e.item_pos").isNotNull()
+    in_id = F.when(of_item & F.col("e.issue_id").contains("#"), F.substring_index("e.issue_id", "#", 1))
+    return rows.select(
         "snapshot_id",
-        item_id.alias("issue_id"),
-        F.col("item_pos").cast("int"),
-        F.coalesce(
-            vget(F.col("e"), "$.repository_id"), F.when(item_id.contains("#"), F.substring_index(item_id, "#", 1))
-        ).alias("repository_id"),
-        vget(F.col("e"), "$.title").alias("title"),
-        vget(F.col("e"), "$.state").alias("state"),
-        F.lit(None).cast("string").alias("schema_version"),
+        "e.issue_id",
+        "e.item_pos",
+        F.coalesce(vget(F.col("e.entry"), "$.repository_id"), in_id).alias("repository_id"),
+        vget(F.col("e.entry"), "$.title").alias("title"),
+        vget(F.col("e.entry"), "$.state").alias("state"),
+        F.when(~of_item, F.col("version")).alias("schema_version"),
         "generated_at",
+        *keep,
     )
-    return keyed.unionByName(items)
+
+
+def read_export_snapshots(export_snapshots: DataFrame) -> DataFrame:
+    """One row per issue of every readable document, of either shape."""
+    return document_entries(parsed_documents(export_snapshots))
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------------------

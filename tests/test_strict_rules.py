@@ -51,7 +51,7 @@ def test_absent_nullable_keys_violate_the_items_contract(spark):
     content = json.dumps({"items": [], "metadata": {}, "warnings": []})
     frame = spark.createDataFrame([(1, "p", content)], "snapshot_id long, path string, content string")
     paths = {r.path for r in contracts.validate_items_contract(frame).collect()}
-    nullable = {path for path, rule in contracts.DOCUMENT_FIELDS if rule.endswith("?") and not rule.endswith("??")}
+    nullable = {path for path, rule in contracts.METADATA_FIELDS if rule.endswith("?") and not rule.endswith("??")}
     assert nullable and nullable <= paths
 
 
