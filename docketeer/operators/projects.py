@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.board_items import BOARD_ITEMS_SQL, newest_complete_reads, scan_board_items
+from ..sources.board_items import BOARD_ITEMS_SQL, NEWEST_READS_SQL, WHOLE_READS_SQL, scan_board_items
 from ..sources.catalog import FIELD_OPTIONS_SQL, REPOSITORY_BOARDS_SQL
 from ..sources.config import OK_ENTRIES_SQL
 from ..sources.listings import KEY
@@ -108,7 +108,7 @@ def board_statuses(
     kept = board_title_filter(entries, boards)
     kept_ids = broadcast_if_small(kept.select("project_id").distinct())
     pages = item_pages.join(kept_ids, "project_id", "left_semi")
-    items = newest_complete_reads(scan_board_items(pages))
+    items = scan_board_items(pages, newest=True)
     resolved = resolve_board_status(items, field_options.join(kept_ids, "project_id", "left_semi"))
     return statuses_per_issue(kept, resolved, mine_projects)
 
@@ -149,16 +149,14 @@ WHERE e.config_id = {DEFAULT_CONFIG_ID}
 
 BOARD_STATUS_DISTRIBUTION_SQL = f"""
 SELECT project_id, status, count(*) AS items, count(DISTINCT (org, repo, number)) AS distinct_issues
-FROM (SELECT * FROM ({RESOLVED_STATUS_SQL})
-      QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY project_id))
+FROM ({RESOLVED_STATUS_SQL}) WHERE fetch_id IN {NEWEST_READS_SQL}
 GROUP BY project_id, status
 """
 
 STATUSES_PER_ISSUE_SQL = f"""
 WITH kept AS ({KEPT_BOARDS_SQL}),
 items AS (SELECT * FROM ({RESOLVED_STATUS_SQL})
-          WHERE project_id IN (SELECT project_id FROM kept)
-          QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY project_id))
+          WHERE project_id IN (SELECT project_id FROM kept) AND fetch_id IN {NEWEST_READS_SQL})
 SELECT i.org, i.repo, i.number,
        list({{'project_title': k.project_title, 'status': i.status, 'priority': i.priority,
               'size': i.size, 'moscow': i.moscow}} ORDER BY k.entry_pos, k.board_pos, i.item_pos) AS project_statuses
@@ -178,17 +176,17 @@ LEFT JOIN ({STATUSES_PER_ISSUE_SQL}) s ON s.org = k.org AND s.repo = k.repo AND
 # -- status movement between board reads -------------------------------------------------
 
 
-def board_status_changes(resolved_items: DataFrame) -> DataFrame:
+def board_status_changes(resolved_items: DataFrame, reads: DataFrame) -> DataFrame:
     """Per board, how each issue's status moved between successive complete reads.
 
-    ``resolved_items`` are ``resolve_board_status`` rows.  An issue listed twice on one read
+    ``resolved_items`` are ``resolve_board_status`` rows and ``reads`` all ``whole_reads``, so that a
+    read which found the board empty removes its issues.  An issue listed twice on one read
     counts with its last item.  'added' and 'removed' mark issues that appear on or leave
     the board; 'moved' marks a changed status (null-safe)."""
     per_read = resolved_items.groupBy("project_id", "fetch_id", *KEY).agg(
         F.max_by("status", "item_pos").alias("status")
     )
     # reads of one board are few, so ordering them is a window over a small table
-    reads = resolved_items.select("project_id", "fetch_id").distinct()
     previous = F.lag("fetch_id").over(Window.partitionBy("project_id").orderBy("fetch_id"))
     pairs = reads.select("project_id", "fetch_id", previous.alias("previous_fetch_id")).where(
         F.col("previous_fetch_id").isNotNull()
@@ -216,7 +214,7 @@ per_read AS (SELECT project_id, fetch_id, org, repo, number, arg_max(status, ite
              FROM r GROUP BY project_id, fetch_id, org, repo, number),
 pairs AS (SELECT * FROM (SELECT project_id, fetch_id,
                                 lag(fetch_id) OVER (PARTITION BY project_id ORDER BY fetch_id) AS previous_fetch_id
-                         FROM (SELECT DISTINCT project_id, fetch_id FROM r))
+                         FROM ({WHOLE_READS_SQL}))
           WHERE previous_fetch_id IS NOT NULL),
 new AS (SELECT p.*, n.org, n.repo, n.number, n.status FROM pairs p
         JOIN per_read n ON n.project_id IS NOT DISTINCT FROM p.project_id AND n.fetch_id = p.fetch_id),

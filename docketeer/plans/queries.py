@@ -233,7 +233,7 @@ def attach_board_statuses(spark, root, config_id: int = DEFAULT_CONFIG_ID):
 def board_status_distribution(spark, root):
     """Items per board and status on each board's newest complete read."""
     t = _t(spark, root)
-    items = board_items.newest_complete_reads(board_items.scan_board_items(t.item_pages))
+    items = board_items.scan_board_items(t.item_pages, newest=True)
     resolved = projects.resolve_board_status(items, catalog.board_field_options(t.catalog_pages))
     return resolved.groupBy("project_id", "status").agg(
         F.count("*").alias("items"), F.count_distinct(*KEY).alias("distinct_issues")
@@ -243,15 +243,14 @@ def board_status_distribution(spark, root):
 def board_status_changes(spark, root):
     """Issues whose board status moved, arrived or left between successive reads."""
     t = _t(spark, root)
-    return projects.board_status_changes(
-        projects.resolve_board_status(board_items.scan_board_items(t.item_pages), catalog.board_field_options(t.catalog_pages))
-    )
+    resolved = projects.resolve_board_status(board_items.scan_board_items(t.item_pages), catalog.board_field_options(t.catalog_pages))
+    return projects.board_status_changes(resolved, board_items.whole_reads(t.item_pages))
 
 
 def board_item_coverage(spark, root):
     """Per board, how many items point to harvested documentation issues."""
     t = _t(spark, root)
-    items = board_items.newest_complete_reads(board_items.scan_board_items(t.item_pages))
+    items = board_items.scan_board_items(t.item_pages, newest=True)
     return quality.board_item_coverage(items, t.issue_listings)
 
 

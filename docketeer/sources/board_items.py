@@ -40,8 +40,8 @@ def item_fields(node):
 
 
 def page_items(item_pages: DataFrame) -> DataFrame:
-    """One row per landed page: failed (not usable), last (usable with no next page) and
-    its items with content, in list order."""
+    """One row per landed page: failed (not usable), last (usable, and says that no page follows)
+    and its items with content, in list order."""
     reason = failure_reason(F.col("http_status"), F.col("payload"))
     items = F.from_json("payload", ITEMS_SCHEMA)["data"]["node"]["items"]
     kept = F.filter(items["nodes"], lambda n: n["content"].isNotNull())
@@ -51,32 +51,42 @@ def page_items(item_pages: DataFrame) -> DataFrame:
         "page_no",
         "page_id",
         reason.isNotNull().alias("failed"),
-        (reason.isNull() & ~F.coalesce(items["pageInfo"]["hasNextPage"], F.lit(False))).alias("last"),
+        (reason.isNull() & F.coalesce(~items["pageInfo"]["hasNextPage"], F.lit(False))).alias("last"),
         F.coalesce(F.transform(kept, item_fields), F.array().cast(
             "array<struct<org:string,repo:string,number:bigint,values:array<string>>>"
         )).alias("items"),
     )
 
 
-def scan_board_items(item_pages: DataFrame) -> DataFrame:
+def scan_board_items(item_pages: DataFrame, newest: bool = False) -> DataFrame:
     """One row per board item (fetch_id, project_id, item_pos, org, repo, number, values).
 
     A board read (fetch_id) that lost any page gives no rows.  Items without content are
     dropped; item_pos numbers the kept items of a read in page and list order.  Of number,
     repository name and owner login, the first missing one and all after it become 0 or ''.
+    With ``newest`` only each board's newest read that lost no page counts, even if it is empty.
     """
-    pages = page_items(item_pages)
+    return number_items(page_items(item_pages), newest)
+
+
+def number_items(pages: DataFrame, newest: bool = False) -> DataFrame:
+    """``scan_board_items`` of decoded pages (``page_items`` rows, each page once)."""
     # Numbering and completeness need every page of a read, so they are worked out on one
     # small row per page (a window per read over page ids and item counts); the decoded
     # pages then meet their offsets by page id, which spreads even a huge read evenly.
     read = Window.partitionBy("fetch_id")
     before = read.orderBy("page_no", "page_id").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = pages.select("fetch_id", "page_no", "page_id", "failed", F.size("items").alias("n"))
+    sizes = pages.select("project_id", "fetch_id", "page_no", "page_id", "failed", F.size("items").alias("n"))
     offsets = sizes.select(
+        "project_id",
+        "fetch_id",
         "page_id",
         F.count_if("failed").over(read).alias("failed_pages"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
     ).where(F.col("failed_pages") == 0)
+    if newest:
+        latest = F.max("fetch_id").over(Window.partitionBy("project_id"))
+        offsets = offsets.withColumn("latest", latest).where(F.col("fetch_id") == F.col("latest"))
     items = pages.join(offsets.select("page_id", "offset"), "page_id").select(
         "fetch_id", "project_id", "offset", F.posexplode("items").alias("pos", "item")
     )
@@ -91,10 +101,11 @@ def scan_board_items(item_pages: DataFrame) -> DataFrame:
     )
 
 
-def newest_complete_reads(board_items: DataFrame) -> DataFrame:
-    """Keep, for each board, only the items of its newest surviving read (largest fetch_id)."""
-    newest = board_items.groupBy("project_id").agg(F.max("fetch_id").alias("fetch_id"))
-    return board_items.join(newest, ["project_id", "fetch_id"], "left_semi")
+def whole_reads(item_pages: DataFrame) -> DataFrame:
+    """project_id and fetch_id of every board read that lost no page, read without items included."""
+    failed = failure_reason(F.col("http_status"), F.col("payload")).isNotNull()
+    pages = item_pages.select("project_id", "fetch_id", failed.alias("failed"))
+    return pages.groupBy("project_id", "fetch_id").agg(F.count_if("failed").alias("lost")).where("lost = 0").drop("lost")
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------------------
@@ -125,7 +136,12 @@ FROM items
 WHERE n.content IS NOT NULL
 """
 
-NEWEST_BOARD_ITEMS_SQL = f"""
-SELECT * FROM ({BOARD_ITEMS_SQL})
-QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY project_id)
+WHOLE_READS_SQL = f"""
+SELECT project_id, fetch_id FROM item_pages GROUP BY project_id, fetch_id
+HAVING count({failure_reason_sql()}) = 0
 """
+
+# the read that counts for each board
+NEWEST_READS_SQL = f"(SELECT max(fetch_id) FROM ({WHOLE_READS_SQL}) GROUP BY project_id)"
+
+NEWEST_BOARD_ITEMS_SQL = f"SELECT * FROM ({BOARD_ITEMS_SQL}) WHERE fetch_id IN {NEWEST_READS_SQL}"

@@ -1,104 +1,57 @@
-"""Board items as board reads complete, from the item page feed as a stream.
-
-Pages of one board read (``fetch_id``) arrive in any order and micro-batch split.  A custom
-stateful operator (``applyInPandasWithState`` keyed by read) holds a read's pages until the
-read is complete: pages 1..n have all landed and page n says there is no next page.  The
-read's items are then emitted once, numbered in page and list order, and the read keeps
-only a small marker.  A failed page discards the whole read, now and for any of its pages
-that arrive later.  Reads that never complete keep their pages in state (there is no
-timeout: a late page must still count).
-
-Payloads are decoded by Spark before the operator (``page_items``); the operator only
-orders pages and numbers items, a small per-read helper.
+"""Project boards kept current from the item page feed as a stream.
+
+A board is read page by page, and a read counts once it is complete: all its pages are usable, none is
+missing between the first and the last, and the last one says that no page follows.  Pages arrive in any
+order, and a page that failed may arrive long after its read was complete.  The read then no longer
+counts and the board's previous complete read counts again.
+
+The stream therefore decides nothing.  It decodes each page once and appends it to a keyed table; which
+reads count is worked out on reading, from one small row per page.  So there is no stream state that
+grows or has to be taken back, and a restart continues after the last page that was appended.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..session import job_dir, ship_package
-from ..operators.projects import RESOLVED_STATUS_SQL, resolve_board_status
-from ..sources.board_items import BOARD_ITEMS_SQL, page_items
+from ..operators.projects import RESOLVED_STATUS_SQL, STATUS_FIELDS, resolve_board_status
+from ..session import job_dir
+from ..sources.board_items import BOARD_ITEMS_SQL, number_items, page_items
 from ..sources.catalog import board_field_options, failure_reason_sql
+from ..sources.listings import KEY
 from ..tables import read_table
 from . import keyed_log
 from .jobs import read_stream, run_to_log
 
-ITEMS_SCHEMA = (
-    "fetch_id bigint, project_id string, item_pos bigint, org string, repo string, number bigint, "
-    "values array<string>"
+PAGES_SCHEMA = (
+    "fetch_id bigint, project_id string, page_no int, page_id bigint, failed boolean, last boolean, "
+    "items array<struct<org:string,repo:string,number:bigint,values:array<string>>>"
 )
-STATE_SCHEMA = "failed boolean, emitted boolean, pages string"
-ITEM_COLUMNS = ["fetch_id", "project_id", "item_pos", "org", "repo", "number", "values"]
-
-
-def _complete(pages: dict) -> bool:
-    numbers = sorted({p["page_no"] for p in pages.values()})
-    if not numbers or numbers != list(range(1, len(numbers) + 1)):
-        return False
-    last = max(pages.values(), key=lambda p: (p["page_no"], p["page_id"]))
-    return bool(last["last"])
-
-
-def _read_state(key, batches, state):
-    fetch_id = int(key[0])
-    failed, emitted, pages = False, False, {}
-    if state.exists:
-        failed, emitted, stored = state.get
-        pages = {int(k): v for k, v in json.loads(stored).items()}
-    for pdf in batches:
-        if failed or emitted:
-            continue
-        for row in pdf.itertuples(index=False):
-            if row.failed:
-                failed, pages = True, {}
-                break
-            pages[int(row.page_id)] = {
-                "page_no": int(row.page_no),
-                "page_id": int(row.page_id),
-                "last": bool(row.last),
-                "project_id": row.project_id,
-                "items": [
-                    {"org": i["org"], "repo": i["repo"], "number": int(i["number"]), "values": list(i["values"])}
-                    for i in row.items
-                ],
-            }
-    if not failed and not emitted and _complete(pages):
-        ordered = sorted(pages.values(), key=lambda p: (p["page_no"], p["page_id"]))
-        rows = [
-            (fetch_id, p["project_id"], i["org"], i["repo"], i["number"], i["values"])
-            for p in ordered
-            for i in p["items"]
-        ]
-        state.update((False, True, "{}"))
-        yield pd.DataFrame(
-            [(f, pid, pos, o, r, n, v) for pos, (f, pid, o, r, n, v) in enumerate(rows)], columns=ITEM_COLUMNS
-        )
-        return
-    state.update((failed, emitted, json.dumps({str(k): v for k, v in pages.items()})))
-
-
-def completed_reads(pages: DataFrame) -> DataFrame:
-    """Items of every board read once it is complete (stream or table of ``page_items``)."""
-    return pages.groupBy("fetch_id").applyInPandasWithState(
-        _read_state, ITEMS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+
+
+def landed_pages(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
+    """Append the pages that have landed since the last call and return all decoded pages."""
+    run_to_log(page_items(read_stream(spark, root, "item_pages")), state_dir, PAGES_SCHEMA, ["page_id"], output_mode="append")
+    rows = keyed_log.read_rows(spark, f"{state_dir}/table", PAGES_SCHEMA)
+    return keyed_log.latest_per_key(rows, ["page_id"], F.col(keyed_log.BATCH_COL)).drop(keyed_log.BATCH_COL)
+
+
+def complete_reads(pages: DataFrame) -> DataFrame:
+    """project_id and fetch_id of every complete read among decoded pages."""
+    numbers = F.collect_set("page_no")  # a read's page numbers, not its items
+    reads = pages.groupBy("project_id", "fetch_id").agg(
+        F.count_if("failed").alias("failed"),
+        (F.max("page_no") - F.min("page_no") + 1 == F.size(numbers)).alias("gapless"),
+        F.max_by("last", F.struct("page_no", "page_id")).alias("ended"),
     )
+    return reads.where("failed = 0 and gapless and ended").select("project_id", "fetch_id")
 
 
 def stream_board_items(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Board items of every complete board read, maintained as item pages land."""
-    state_dir = state_dir or job_dir(spark, "stream_board_items", root)
-    ship_package(spark)
-    pages = page_items(read_stream(spark, root, "item_pages"))
-    key = ["fetch_id", "item_pos"]
-    run_to_log(completed_reads(pages), state_dir, ITEMS_SCHEMA, key, output_mode="append")
-    rows = keyed_log.read_rows(spark, f"{state_dir}/table", ITEMS_SCHEMA)
-    return keyed_log.latest_per_key(rows, key, F.col(keyed_log.BATCH_COL)).select(*ITEM_COLUMNS)
+    pages = landed_pages(spark, root, state_dir or job_dir(spark, "board_pages", root))
+    return number_items(pages.join(complete_reads(pages).select("fetch_id"), "fetch_id", "left_semi"))
 
 
 def stream_board_item_statuses(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
@@ -108,22 +61,44 @@ def stream_board_item_statuses(spark: SparkSession, root: str, state_dir: str |
     return resolve_board_status(items, board_field_options(read_table(spark, root, "catalog_pages")))
 
 
-# Reference SQL (DuckDB): the items of complete reads, numbered as scan_board_items does.
+def stream_board_statuses(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Every issue's current board statuses, as item pages land: those of each board's newest complete
+    read, ordered by board and place on it.  A newest read without items empties its board."""
+    pages = landed_pages(spark, root, state_dir or job_dir(spark, "board_pages", root))
+    newest = complete_reads(pages).groupBy("project_id").agg(F.max("fetch_id").alias("fetch_id"))
+    items = number_items(pages.join(newest, ["project_id", "fetch_id"], "left_semi"))
+    resolved = resolve_board_status(items, board_field_options(read_table(spark, root, "catalog_pages")))
+    status = F.struct("project_id", *[name for name, _ in STATUS_FIELDS])
+    placed = F.sort_array(F.collect_list(F.struct("project_id", "item_pos", status.alias("status"))))
+    return resolved.groupBy(*KEY).agg(placed.alias("placed")).select(*KEY, F.transform("placed", lambda p: p["status"]).alias("project_statuses"))
+
+
+# -- reference SQL (DuckDB), over the whole feed --------------------------------------------
+
+COMPLETE_READS_SQL = f"""
+SELECT project_id, fetch_id FROM (
+  SELECT *, r IS NULL AND coalesce(json_extract_string(CASE WHEN r IS NULL THEN payload END,
+                                   '$.data.node.items.pageInfo.hasNextPage') = 'false', false) AS last
+  FROM (SELECT *, {failure_reason_sql()} AS r FROM item_pages))
+GROUP BY project_id, fetch_id
+HAVING count(r) = 0 AND count(DISTINCT page_no) = max(page_no) - min(page_no) + 1 AND arg_max(last, (page_no, page_id))
+"""
+
 COMPLETE_READ_ITEMS_SQL = f"""
-WITH pages AS (
-  SELECT fetch_id, page_no, page_id, r,
-         CASE WHEN r IS NULL THEN coalesce(json_extract_string(payload, '$.data.node.items.pageInfo.hasNextPage') = 'true', false) END AS more
-  FROM (SELECT *, {failure_reason_sql()} AS r FROM item_pages)),
-complete AS (
-  SELECT fetch_id FROM pages GROUP BY fetch_id
-  HAVING count(*) FILTER (WHERE r IS NOT NULL) = 0 AND min(page_no) = 1
-     AND count(DISTINCT page_no) = max(page_no) AND NOT arg_max(more, (page_no, page_id)))
-SELECT fetch_id, project_id, item_pos, org, repo, number, "values"
-FROM ({BOARD_ITEMS_SQL})
-WHERE fetch_id IN (SELECT fetch_id FROM complete)
+SELECT fetch_id, project_id, item_pos, org, repo, number, "values" FROM ({BOARD_ITEMS_SQL})
+WHERE fetch_id IN (SELECT fetch_id FROM ({COMPLETE_READS_SQL}))
 """
 
 COMPLETE_READ_STATUSES_SQL = f"""
 SELECT * FROM ({RESOLVED_STATUS_SQL})
-WHERE fetch_id IN (SELECT fetch_id FROM ({COMPLETE_READ_ITEMS_SQL}))
+WHERE fetch_id IN (SELECT fetch_id FROM ({COMPLETE_READS_SQL}))
+"""
+
+CURRENT_STATUSES_SQL = f"""
+SELECT org, repo, number,
+       list({{'project_id': project_id, 'status': status, 'priority': priority, 'size': size, 'moscow': moscow}}
+            ORDER BY project_id, item_pos) AS project_statuses
+FROM ({RESOLVED_STATUS_SQL})
+WHERE fetch_id IN (SELECT max(fetch_id) FROM ({COMPLETE_READS_SQL}) GROUP BY project_id)
+GROUP BY org, repo, number
 """

@@ -1,8 +1,8 @@
 """Continuously maintained tables over the landing feeds, with Structured Streaming.
 
-Each job reads one landing table as a file stream, keeps its state in the stream's
-checkpoint (deduplication by row id and per-key aggregates), and hands every micro-batch's
-changed keys to a keyed log table (``keyed_log``).  A restart resumes from the checkpoint:
+Each job reads one landing table as a file stream and hands every micro-batch to a keyed log
+table (``keyed_log``): new events as they are, or the changed keys of an aggregate, whose state
+lives in the stream's checkpoint with the row ids seen.  A restart resumes from the checkpoint:
 a batch that was not committed is run again with the same input, and its rows land as one
 more complete attempt that readers treat as the same batch, so nothing is lost or doubled.
 
@@ -112,7 +112,10 @@ def stream_issue_latest(spark: SparkSession, root: str, state_dir: str | None =
 
 # -- audit trails ------------------------------------------------------------------------
 
-TRAIL_SCHEMA = f"org string, repo string, number bigint, audit_events {EVENT_LIST}, event_count int"
+AUDIT_EVENTS_SCHEMA = (
+    "org string, repo string, number bigint, event_id bigint, event_pos int, action string, timestamp string, "
+    "actor string, label string, assignee string, milestone string"
+)
 
 
 def _timeline_columns(events: DataFrame) -> DataFrame:
@@ -129,27 +132,19 @@ def _timeline_columns(events: DataFrame) -> DataFrame:
     )
 
 
-def trail_state(events: DataFrame) -> DataFrame:
-    """Per issue key, the set of its distinct normalized audit events (a stream-safe
-    aggregate: repeated event ids are dropped first, and order is restored on read)."""
-    normalized = normalize_audit_events(_timeline_columns(events.dropDuplicates(["event_id"])))
-    entry = F.struct(
-        "event_pos", "event_id",
-        F.struct("action", "timestamp", "actor", "label", "assignee", "milestone").alias("e"),
-    )
-    return normalized.groupBy(*KEY).agg(F.collect_list(entry).alias("trail"))
-
-
 def stream_audit_trails(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """Each issue's audit trail, maintained as timeline events arrive in any order."""
-    state_dir = state_dir or job_dir(spark, "stream_audit_trails", root)
-    stream = trail_state(read_stream(spark, root, "issue_events")).select(
-        *KEY,
-        F.transform(F.array_sort("trail"), lambda t: t["e"]).cast(EVENT_LIST).alias("audit_events"),
-        F.size("trail").cast("int").alias("event_count"),
-    )
-    run_to_log(stream, state_dir, TRAIL_SCHEMA, KEY)
-    return _read_table(spark, state_dir, TRAIL_SCHEMA, KEY).select(*KEY, "audit_events", "event_count")
+    """Each issue's audit trail, maintained as timeline events arrive in any order.
+
+    The stream appends normalized events, each on its own, so neither its state nor a late event's cost
+    grows with the length of a trail; events are brought into order on reading."""
+    state_dir = state_dir or job_dir(spark, "audit_events", root)
+    names = [f.split()[0] for f in AUDIT_EVENTS_SCHEMA.split(", ")]
+    events = normalize_audit_events(_timeline_columns(read_stream(spark, root, "issue_events"))).select(*names)
+    run_to_log(events, state_dir, AUDIT_EVENTS_SCHEMA, ["event_id"], output_mode="append")
+    landed = keyed_log.read_rows(spark, f"{state_dir}/table", AUDIT_EVENTS_SCHEMA).select(*names).distinct()
+    entry = F.struct("event_pos", "event_id", F.struct(*names[5:]).alias("event"))
+    trails = landed.groupBy(*KEY).agg(F.sort_array(F.collect_list(entry)).alias("trail"))
+    return trails.select(*KEY, F.transform("trail", lambda t: t["event"]).cast(EVENT_LIST).alias("audit_events"), F.size("trail").alias("event_count"))
 
 
 # -- hourly comment counts ---------------------------------------------------------------

@@ -377,5 +377,5 @@ def test_board_status_changes_on_made_up_reads(spark):
         board_items.scan_board_items(pages), catalog.board_field_options(catalog_pages)
     )
     got = sorted((r["number"], r["change"], r["old_status"], r["new_status"])
-                 for r in projects.board_status_changes(resolved).collect())
+                 for r in projects.board_status_changes(resolved, board_items.whole_reads(pages)).collect())
     assert got == [(1, "moved", "Todo", "Done"), (2, "removed", "Todo", None), (3, "added", None, "Todo")]

@@ -3,6 +3,8 @@ arrival order and batch split, and a restart neither loses nor doubles rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import shutil
 
@@ -185,3 +187,57 @@ def test_streamed_item_statuses(spark, odd, scratch_dir):
 
     got = board_reads.stream_board_item_statuses(spark, odd, state_dir=os.path.join(scratch_dir, "state"))
     assert_same(got, board_reads.COMPLETE_READ_STATUSES_SQL, odd)
+
+
+def board_page(page_id, fetch_id, page_no, numbers, more=False, status=200, project="B"):
+    """A made-up page of board items."""
+    nodes = [{"content": {"number": n, "repository": {"name": "r", "owner": {"login": "o"}}},
+              "fieldValues": {"nodes": [{"__typename": "ProjectV2ItemFieldSingleSelectValue", "name": "Done"}]}} for n in numbers]
+    payload = json.dumps({"data": {"node": {"items": {"pageInfo": {"endCursor": "c", "hasNextPage": more}, "nodes": nodes}}}})
+    return {"page_id": page_id, "fetch_id": fetch_id, "project_id": project, "page_no": page_no, "http_status": status,
+            "fetched_at": dt.datetime(2025, 1, 1), "payload": payload if status == 200 else None}
+
+
+def test_current_board_statuses_follow_the_pages(spark, scratch_dir):
+    from docketeer.streaming import board_reads
+
+    root, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    options = {"data": {"repository": {"projectV2": {"fields": {"nodes": [{"name": "Status", "options": [{"name": "Done"}]}]}}}}}
+    catalog = {"page_id": 1, "kind": "fields", "org": "o", "repo": "r", "project_id": "B", "http_status": 200,
+               "fetched_at": dt.datetime(2025, 1, 1), "payload": json.dumps(options)}
+    os.makedirs(f"{root}/item_pages.parquet")
+    pq.write_table(pa.Table.from_pylist([catalog]), f"{root}/catalog_pages.parquet")
+    arrivals = [
+        ([board_page(1, 1, 2, [2, 2])], {2: 2}),  # pages count from the first one that landed
+        ([board_page(2, 1, 1, [1], more=True)], {1: 1, 2: 2}),
+        ([board_page(3, 2, 1, [3], more=True)], {1: 1, 2: 2}),  # a newer read, not yet complete
+        ([board_page(4, 2, 3, [4])], {1: 1, 2: 2}),  # its second page is missing
+        ([board_page(5, 2, 2, [5], more=True)], {3: 1, 4: 1, 5: 1}),
+        ([board_page(6, 3, 1, [])], {}),  # the board was emptied
+        ([board_page(7, 3, 2, [], status=502)], {3: 1, 4: 1, 5: 1}),  # late failures take reads back
+        ([board_page(8, 2, 4, [], status=502)], {1: 1, 2: 2}),
+    ]
+    for number, (rows, expected) in enumerate(arrivals):
+        pq.write_table(pa.Table.from_pylist(rows, schema=PAGE_SCHEMA), f"{root}/item_pages.parquet/{number}.parquet")
+        found = board_reads.stream_board_statuses(spark, root, state_dir=state).collect()
+        assert {r.number: len(r.project_statuses) for r in found} == expected, number
+        assert all(s.status == "Done" and s.project_id == "B" for r in found for s in r.project_statuses)
+    assert_same(board_reads.stream_board_statuses(spark, root, state_dir=f"{state}-new"), board_reads.CURRENT_STATUSES_SQL, root)
+
+
+PAGE_SCHEMA = pa.schema([("page_id", pa.int64()), ("fetch_id", pa.int64()), ("project_id", pa.string()), ("page_no", pa.int32()),
+                         ("http_status", pa.int32()), ("fetched_at", pa.timestamp("us", "UTC")), ("payload", pa.string())])
+
+
+def test_current_board_statuses_in_any_order(spark, sf001, odd, scratch_dir):
+    from docketeer.streaming import board_reads
+
+    whole = board_reads.stream_board_statuses(spark, sf001, state_dir=os.path.join(scratch_dir, "whole"))
+    assert_same(whole, board_reads.CURRENT_STATUSES_SQL, sf001)
+    paths = split_feed(odd, "item_pages", scratch_dir, parts=5)
+    root, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "split")
+    feed(paths[:2], root, "item_pages")
+    shutil.copy(os.path.join(odd, "catalog_pages.parquet"), root)
+    board_reads.stream_board_statuses(spark, root, state_dir=state).count()
+    feed(paths[2:], root, "item_pages")
+    assert_same(board_reads.stream_board_statuses(spark, root, state_dir=state), board_reads.CURRENT_STATUSES_SQL, root)
