@@ -41,7 +41,8 @@ NARRATIVE_CUT = r"(?dm)^### [^\n]"
 FIRST_LINE = r"\A[^\n]*"
 # Every line break Python's str.splitlines knows.
 LINE_BREAK = "\\r\\n|[\\n\\r\\x0B\\f\\x1C-\\x1E\\x85\\x{2028}\\x{2029}]"
-SEPARATOR_ROW = r"(?U)\A\|[-|:\s\x1C-\x1F]+\|\z"
+# What a row between a table's header and its body consists of.
+SEPARATOR_CHARACTERS = "|-:" + WHITE_SPACE
 
 CRITERION_FIELDS = ("id", "state", "version", "description")
 
@@ -107,7 +108,8 @@ def bullets(text: Column) -> Column:
 def criteria(text: Column) -> Column:
     """Acceptance-criteria table rows as structs of id, state, version and description."""
     stripped = F.transform(lines(text), strip)
-    table = F.filter(stripped, lambda ln: ln.startswith("|") & ~ln.rlike(SEPARATOR_ROW))
+    separates = lambda ln: ln.endswith("|") & (F.translate(ln, SEPARATOR_CHARACTERS, "") == "")
+    table = F.filter(stripped, lambda ln: ln.startswith("|") & ~separates(ln))
     body_rows = F.slice(table, 2, 1 << 30)
     cells = F.transform(
         body_rows,

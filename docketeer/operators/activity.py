@@ -57,6 +57,29 @@ def stale_open_issues(issue_listings: DataFrame, as_of: str, days: int) -> DataF
     ).select(*KEY, "title", "updated_at", idle.alias("idle_days"))
 
 
+def monthly_backlog(issue_listings: DataFrame) -> DataFrame:
+    """Documentation issues opened, closed and standing open at the end, per repository and UTC month.
+
+    A repository's months run from its first opening to the last month in which any repository opens or
+    closes an issue, silent months included.  A closed issue without a closing time stays open; one that
+    was closed before it was opened closes when it opens."""
+    latest = latest_doc_issues(issue_listings, ["state", "created_at", "closed_at"])
+    closed_at = F.when((F.col("state") == "closed") & F.col("closed_at").isNotNull(), F.greatest("closed_at", "created_at"))
+    moves = F.array(
+        F.struct(F.trunc("created_at", "month").alias("month"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.trunc(closed_at, "month").alias("month"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    )
+    moved = latest.select("org", "repo", F.explode(moves).alias("m")).where("m.month is not null")
+    counts = moved.groupBy("org", "repo", "m.month").agg(F.sum("m.opened").alias("opened"), F.sum("m.closed").alias("closed"))
+    last = counts.agg(F.max("month")).scalar()
+    months = counts.groupBy("org", "repo").agg(F.min("month").alias("first")).withColumn("last", last)
+    every = months.select("org", "repo", F.explode(F.sequence("first", "last", F.make_interval(months=F.lit(1)))).alias("month"))
+    # a repository has as many rows here as months, however many issues it holds
+    so_far = Window.partitionBy("org", "repo").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = every.join(counts, ["org", "repo", "month"], "left").fillna(0, ["opened", "closed"])
+    return filled.withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
 def closed_cycle_hours(issue_listings: DataFrame) -> DataFrame:
     """Creation-to-close hours of each closed documentation issue (latest rows)."""
     latest = latest_doc_issues(issue_listings, ["state", "created_at", "closed_at"])
@@ -379,6 +402,23 @@ DEFAULT_AS_OF = "2026-10-01 00:00:00"
 DEFAULT_STALE_DAYS = 90
 
 _DOC_LATEST = render.latest_rows_sql(where=f"list_contains({render.DOC_LABELS_SQL}, query_label)")
+
+MONTHLY_BACKLOG_SQL = f"""
+WITH issues AS (
+  SELECT org, repo, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS opened,
+         CASE WHEN state = 'closed' THEN CAST(date_trunc('month', greatest(closed_at, created_at) AT TIME ZONE 'UTC') AS DATE) END AS closed,
+         closed_at
+  FROM {_DOC_LATEST}),
+moves AS (SELECT org, repo, opened, CASE WHEN closed_at IS NOT NULL THEN closed END AS closed FROM issues),
+months AS (
+  SELECT org, repo, CAST(unnest(generate_series(CAST(min(opened) AS TIMESTAMP),
+         CAST((SELECT greatest(max(opened), max(closed)) FROM moves) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM moves GROUP BY org, repo)
+SELECT m.org, m.repo, m.month, count(*) FILTER (WHERE i.opened = m.month) AS opened, count(*) FILTER (WHERE i.closed = m.month) AS closed,
+       count(*) FILTER (WHERE i.opened <= m.month AND (i.closed IS NULL OR i.closed > m.month)) AS open_at_end
+FROM months m JOIN moves i ON i.org = m.org AND i.repo = m.repo
+GROUP BY m.org, m.repo, m.month
+"""
 _KEPT_EVENTS = f"({KEPT_EVENTS_SQL})"
 
 

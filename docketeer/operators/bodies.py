@@ -82,8 +82,9 @@ def with_structure(df: DataFrame, body: str = "body") -> DataFrame:
     """Add description, business_value, preconditions and acceptance_criteria.
 
     Each is null when its heading is absent or its text or list is empty.  The body is cut
-    into level-two and level-two-or-three blocks once, in its own projection, and the four
-    fields are read from those blocks.
+    into level-two and level-two-or-three blocks once, in its own projection; the four fields
+    are read from those blocks in the next, and empty ones become null in the last, so that
+    no list is built twice.
     """
     staged = df.select(
         "*",
@@ -91,17 +92,16 @@ def with_structure(df: DataFrame, body: str = "body") -> DataFrame:
         text.subsection_blocks(F.col(body)).alias("_subsections"),
     )
     b = F.col(body)
-    description = text.empty_to_null(text.narrative(text.section(b, DESCRIPTION, F.col("_sections"))))
-    business_value = text.nonempty_or_null(text.bullets(text.subsection(b, BUSINESS_VALUE, F.col("_subsections"))))
-    preconditions = text.nonempty_or_null(text.bullets(text.section(b, PRECONDITIONS, F.col("_sections"))))
-    criteria = text.nonempty_or_null(text.criteria(text.section(b, ACCEPTANCE_CRITERIA, F.col("_sections"))))
-    return staged.select(
-        *[F.col(c) for c in df.columns],
-        description.alias("description"),
-        business_value.alias("business_value"),
-        preconditions.alias("preconditions"),
-        criteria.cast(CRITERIA_TYPE).alias("acceptance_criteria"),
-    )
+    parts = {
+        "description": text.narrative(text.section(b, DESCRIPTION, F.col("_sections"))),
+        "business_value": text.bullets(text.subsection(b, BUSINESS_VALUE, F.col("_subsections"))),
+        "preconditions": text.bullets(text.section(b, PRECONDITIONS, F.col("_sections"))),
+        "acceptance_criteria": text.criteria(text.section(b, ACCEPTANCE_CRITERIA, F.col("_sections"))).cast(CRITERIA_TYPE),
+    }
+    rows = [F.col(c) for c in df.columns]
+    read = staged.select(*rows, *[part.alias(name) for name, part in parts.items()])
+    filled = [(text.empty_to_null if name == "description" else text.nonempty_or_null)(F.col(name)).alias(name) for name in parts]
+    return read.select(*rows, *filled)
 
 
 def structure_bodies(issue_listings: DataFrame) -> DataFrame:
@@ -156,10 +156,6 @@ def criteria_state_summary(issue_listings: DataFrame) -> DataFrame:
 
 _WS_SQL = "(" + " || ".join(f"chr({ord(c)})" for c in text.WHITE_SPACE) + ")"
 _LINE_BREAK_SQL = "'\\r\\n|[\\n\\r\\x0b\\x0c\\x1c-\\x1e\\x{85}\\x{2028}\\x{2029}]'"
-_SEPARATOR_SQL = (
-    "'^\\|[-|:\\t\\n\\x0b\\x0c\\r \\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
-    "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+\\|$'"
-)
 
 
 def _strip_sql(e: str) -> str:
@@ -205,7 +201,7 @@ def bullets_sql(section: str) -> str:
 def criteria_sql(section: str) -> str:
     """DuckDB text of ``text.criteria``."""
     lines = f"list_transform(regexp_split_to_array({section}, {_LINE_BREAK_SQL}), lambda l: {_strip_sql('l')})"
-    table = f"list_filter({lines}, lambda l: starts_with(l, '|') AND NOT regexp_matches(l, {_SEPARATOR_SQL}))"
+    table = f"list_filter({lines}, lambda l: starts_with(l, '|') AND NOT (ends_with(l, '|') AND translate(l, '|-:' || {_WS_SQL}, '') = ''))"
     cells = (
         f"list_transform({table}[2:], lambda r: list_filter(list_transform(string_split(r, '|'), "
         f"lambda c: {_strip_sql('c')}), lambda c: c <> ''))"

@@ -10,11 +10,11 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, archive, audit, bodies, contracts, issues, projects, quality
+from ..operators import activity, archive, audit, bodies, contracts, hierarchy, issues, projects, quality
 from ..functions import render
 from ..operators.joins import broadcast_if_small
 from ..session import state_root
-from ..sinks import export
+from ..sinks import export, pages
 from ..sources import board_items, catalog, comments, config, listings, snapshots, timeline
 from ..sources.listings import KEY
 from ..tables import Tables
@@ -334,6 +334,11 @@ def collect_doc_items(spark, root, config_id: int = DEFAULT_CONFIG_ID, out_dir:
     return Harvest(_t(spark, root), config_id).items()
 
 
+def render_documentation_pages(spark, root, config_id: int = DEFAULT_CONFIG_ID):
+    """Every exported issue of one configuration as a readable Markdown page, with its path."""
+    return pages.documentation_pages(Harvest(_t(spark, root), config_id).items())
+
+
 def run_verdict(spark, root, config_id: int = DEFAULT_CONFIG_ID):
     """Whether the run of a configuration succeeds, with its counts."""
     return Harvest(_t(spark, root), config_id).verdict()
@@ -537,6 +542,16 @@ def doc_coverage_by_repo(spark, root):
     return activity.doc_coverage_by_repo(_t(spark, root).issue_listings)
 
 
+def documentation_hierarchy(spark, root):
+    """User stories, features and functionalities linked by the references in their bodies."""
+    return hierarchy.documentation_hierarchy(_t(spark, root).issue_listings)
+
+
+def monthly_backlog(spark, root):
+    """Documentation issues opened, closed and standing open per repository and month."""
+    return activity.monthly_backlog(_t(spark, root).issue_listings)
+
+
 def stale_open_issues(spark, root, as_of: str = DEFAULT_AS_OF, days: int = DEFAULT_STALE_DAYS):
     """Open documentation issues not updated for ``days`` days before ``as_of``."""
     return activity.stale_open_issues(_t(spark, root).issue_listings, as_of, days)
