@@ -88,6 +88,9 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those whose text a row with a larger ``doc_id`` also has.
 
     All columns stay as they are.  Rows without a ``doc_id`` go when another row has their text."""
-    kept = duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # the digest only tells apart rows that share an id
+    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
+    kept = duplicate_groups(docs, keep={"digest": digest}).where("kept").select(F.col("doc_id").alias("kept id"), F.col("digest").alias("kept digest"))
+    marked = docs.withColumn("text digest", digest)
+    same = F.col("doc_id").eqNullSafe(F.col("kept id")) & (F.col("text digest") == F.col("kept digest"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text digest"]).drop("text digest")

@@ -153,4 +153,9 @@ def identify_language(docs: DataFrame, profiles: Profiles, doc_id: str = "doc_id
 def keep_known_languages(docs: DataFrame, profiles: Profiles, lowest: float = LOWEST_SCORE, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is in one of the profiles' languages: it has letters, and at
     least the score ``lowest``, which a text in another script or language family does not reach."""
-    return filter_by_text(docs, text, _ADDED, _predictor(profiles), f"lang_pred != '{UNKNOWN}' and score >= {lowest}")
+
+    def keep(texts: pa.Array) -> pa.Array:
+        names, scores = profiles.predict(texts)
+        return pa.array((np.array(names, object) != UNKNOWN) & (scores >= lowest), pa.bool_())
+
+    return filter_by_text(docs, text, keep)

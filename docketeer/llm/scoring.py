@@ -32,7 +32,14 @@ def add_text_columns(
     return rows.mapInArrow(run, schema)
 
 
-def filter_by_text(docs: DataFrame, text: str, added: dict[str, T.DataType], compute: Callable[[pa.Array], list[pa.Array]], condition: str) -> DataFrame:
-    """The rows of ``docs``, unchanged, for whose computed columns the SQL ``condition`` is true."""
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    return add_text_columns(docs, text, {"whole row": whole}, added, compute).where(condition).select("`whole row`.*")
+def filter_by_text(docs: DataFrame, text: str, keep: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """The rows of ``docs``, unchanged, for whose text ``keep`` is true.
+
+    Only the texts go to Python and only the answers come back."""
+    ship_package(docs.sparkSession)
+
+    def decide(texts: pa.Array) -> pa.Array:
+        parts = text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))
+        return pa.concat_arrays([pa.array([], pa.bool_()), *(keep(part.column(0)) for part in parts)])
+
+    return docs.where(F.arrow_udf(decide, T.BooleanType())(F.col(text)))

@@ -7,6 +7,7 @@ bounded number of words and is emptied when full.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -14,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
 
 # Unicode white space; a text with two such characters in a row is cut by a pattern instead
 _SPACE = "\\x09-\\x0d\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -52,6 +53,16 @@ class WordwiseEncoder:
 
     def encode(self, texts: list[str]) -> Encoded:
         """Flat ids of all texts and the number of ids of each."""
+        # the words to come stay in use, and a collector that looks them through finds no garbage
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> Encoded:
         if len(self._numbers) > self.max_words:
             self._clear()
         known, look_up, numbers, counts = len(self._numbers), self._numbers.__getitem__, [], []

@@ -36,7 +36,9 @@ _FIELDS = "part int, part_start long, tokens long, doc_ids binary, doc_tokens bi
 
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     room = (1 << _SCALE) - len(symbols)
     if room < 0:
         raise ValueError(f"a segment has more than {1 << _SCALE} different tokens")
@@ -51,7 +53,9 @@ def encode_segment(ids: np.ndarray) -> dict[str, object]:
     size = min(BLOCK_TOKENS, -(-len(ids) // LANES) * LANES)
     blocks = -(-len(ids) // size)
     places = np.full(blocks * size, int(np.argmax(frequencies)), np.int32)  # the last block is filled up
-    places[: len(ids)] = np.searchsorted(symbols, ids)
+    place = np.zeros(int(symbols[-1]) + 1, np.int32)
+    place[symbols] = np.arange(len(symbols))
+    places[: len(ids)] = place[ids]
     steps = size // LANES
     places = places.reshape(blocks, steps, LANES).transpose(1, 0, 2).reshape(steps, blocks * LANES)
     share = frequencies.astype(np.uint64)

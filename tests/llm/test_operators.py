@@ -61,6 +61,14 @@ def test_equal_texts_share_an_identity(odd_docs, no_docs):
     assert exact_dedup.duplicate_groups(no_docs).count() == 0
 
 
+def test_rows_that_share_an_id(spark):
+    rows = [(7, "X"), (7, "Y"), (9, "Y"), (None, "Y"), (None, "Z"), (8, "W"), (8, "W"), (5, None), (6, "")]  # made up
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, `a.b` int")
+    kept = exact_dedup.drop_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "Z"), (6, ""), (7, "X"), (8, "W"), (9, "Y")]
+
+
 def test_blocks_are_named_by_content(spark):
     # made-up texts of many short blocks: equal, different in the last block, different in length
     texts = ["abcdefghij" * 3, "abcdefghij" * 3, "abcdefghij" * 2 + "abcdefghiX", "abcdefghij" * 2]
