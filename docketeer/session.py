@@ -20,11 +20,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Session settings every reader relies on: UTC times, and JSON objects whose repeated
-    keys keep their last value (as common JSON parsers do) instead of failing to parse."""
+    """Session settings every reader relies on: UTC times, JSON objects whose repeated keys keep
+    their last value (as common JSON parsers do) instead of failing to parse, and small batches
+    for Python workers."""
     use_utc(spark)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    # rows reach Python in batches of bounded size, however long their texts are
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
     return spark
 
 
