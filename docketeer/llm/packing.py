@@ -63,6 +63,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, longest: in
                 [batch.column("doc_id").take(pa.array(owner)), pa.array(starts), pa.array(sizes.astype(np.int64)), packed, pa.array(lengths[owner])],
                 ["doc_id", "start", "length", "ids", "doc_tokens"],
             )
+        encoder.shrink()
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     packed = rows.mapInArrow(pack, "doc_id long, start long, length long, ids binary, doc_tokens long")

@@ -2,7 +2,8 @@
 
 The tokenizers used here never merge symbols across the gap in front of a word.  Texts are therefore
 cut there, and a table of known words gives their ids; only new words are encoded.  The table holds a
-bounded number of words and is emptied when full.
+bounded number of words.  When it is full, and after each task, the words met first stay: they are the
+common ones.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ import json
 import os
 import re
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 500_000
+COMMON_WORDS = 100_000  # words that stay known when the table is full and between tasks
 
 # Unicode white space; a text with two such characters in a row is cut by a pattern instead
 _SPACE = "\\x09-\\x0d\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -44,13 +47,19 @@ class WordwiseEncoder:
 
     def __init__(self, encode_words: Callable[[list[str]], Encoded], max_words: int = MAX_WORDS):
         self.encode_words, self.max_words = encode_words, max_words
-        self._clear()
-
-    def _clear(self) -> None:
         self._numbers = _Numbers()
         self._ids = np.zeros(0, np.int32)
         self._starts = self._lengths = np.zeros(0, np.int64)
 
+    def shrink(self) -> None:
+        """Forget all but the words met first, so that a worker's next tasks have the memory."""
+        keep = min(COMMON_WORDS, self.max_words // 2)
+        if len(self._numbers) > keep:
+            self._numbers = _Numbers(zip(islice(self._numbers, keep), range(keep)))
+            self._lengths = self._lengths[:keep].copy()
+            self._starts = self._starts[:keep].copy()
+            self._ids = self._ids[: int(self._lengths.sum())].copy()
+
     def encode(self, texts: list[str]) -> Encoded:
         """Flat ids of all texts and the number of ids of each."""
         # the words to come stay in use, and a collector that looks them through finds no garbage
@@ -64,7 +73,7 @@ class WordwiseEncoder:
 
     def _encode(self, texts: list[str]) -> Encoded:
         if len(self._numbers) > self.max_words:
-            self._clear()
+            self.shrink()
         known, look_up, numbers, counts = len(self._numbers), self._numbers.__getitem__, [], []
         for text in texts:
             if _TWO_SPACES.search(text):

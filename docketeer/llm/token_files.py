@@ -151,6 +151,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
                 doc_ids, lengths, ids = [], [], []
         if ids:
             yield segment()
+        encoder.shrink()
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
