@@ -36,7 +36,7 @@ from .token_cache import ranges
 PERCENT = 75
 WORDS = 5
 SPARE = 0.1  # share of a text's shingles posted beyond those that may differ
-FLUSH = 1_000_000  # postings that a task gathers before it sends them on
+FLUSH = 500_000  # postings that a task gathers before it sends them on
 SALTS = 4  # tasks that share the postings of one shingle
 GROUP_SHINGLES = 4_000_000  # shingles searched in one piece
 

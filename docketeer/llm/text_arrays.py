@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE = 1 << 19  # bytes hashed at a time, so that the temporary arrays stay in the processor's cache
-SLICE = 4 << 20  # bytes of text taken from a batch at a time
+SLICE = 1 << 20  # bytes of text taken from a batch at a time
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
