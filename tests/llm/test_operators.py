@@ -282,3 +282,12 @@ def test_insults_decide_toxicity(labelled, odd_docs):
     assert scored.where("(score >= 0.5) = (toxic = 1)").count() >= 0.93 * scored.count()
     assert toxicity.score_toxicity(odd_docs, model).where("score between 0 and 1").count() == len(ODD_TEXTS)
     assert toxicity.drop_toxic(odd_docs, model).columns == odd_docs.columns
+
+
+def test_a_long_text_gives_training_a_bounded_number_of_its_windows():
+    words = np.random.default_rng(1).integers(1, 1 << 60, 100_000).astype(np.uint64)
+    windows = set(zip(words.tolist(), words[1:].tolist(), words[2:].tolist()))
+    got = toxicity._bounded(words).reshape(-1, 5)
+    assert 0.99 * toxicity.SAMPLE_WORDS < got.size <= toxicity.SAMPLE_WORDS
+    assert not got[:, 3:].any() and len(set(map(tuple, got[:, :3].tolist())) & windows) == len(got)
+    assert np.array_equal(toxicity._bounded(words[:8000]), words[:8000])
