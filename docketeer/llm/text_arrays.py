@@ -6,6 +6,7 @@ hash; two different words share one with a probability of about 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,8 +59,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: idle workers stay beside the tasks that follow."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str | int = "text", limit: int = SLICE) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of text, or one longer text."""
+    """Cut batches so that each holds at most ``limit`` bytes of text, or one longer text.
+
+    Freed memory goes back to the system after the last one."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         start = 0
@@ -67,6 +80,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str | int = "text", l
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+    release_memory()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
