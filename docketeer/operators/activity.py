@@ -155,14 +155,18 @@ def assignee_workload(timeline: DataFrame, latest_listings: DataFrame) -> DataFr
     )
 
 
-def milestone_progress(timeline: DataFrame, latest_listings: DataFrame) -> DataFrame:
-    """Issues whose last milestone event puts them in a milestone, and how many are closed."""
+def current_milestones(timeline: DataFrame) -> DataFrame:
+    """The milestone each issue's last milestone event puts it in; issues outside any are left out."""
     ev = timeline.where(F.col("event").isin("milestoned", "demilestoned") & F.col("milestone").isNotNull())
     last = ev.groupBy(*KEY).agg(_last_by_position(F.struct("event", "milestone")).alias("last"))
-    current = last.where(F.col("last.event") == "milestoned").select(*KEY, F.col("last.milestone").alias("milestone"))
+    return last.where(F.col("last.event") == "milestoned").select(*KEY, F.col("last.milestone").alias("milestone"))
+
+
+def milestone_progress(timeline: DataFrame, latest_listings: DataFrame) -> DataFrame:
+    """Issues whose last milestone event puts them in a milestone, and how many are closed."""
     states = latest_listings.select(*KEY, "state")
     return (
-        current.join(states, KEY, "left")
+        current_milestones(timeline).join(states, KEY, "left")
         .groupBy("milestone")
         .agg(F.count("*").alias("issues"), F.count_if(F.col("state") == "closed").alias("closed"))
     )

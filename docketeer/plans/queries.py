@@ -10,7 +10,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, archive, audit, bodies, contracts, hierarchy, issues, projects, quality
+from ..operators import activity, archive, audit, bodies, contracts, hierarchy, history, issues, projects, quality, releases, repairs
 from ..functions import render
 from ..operators.joins import broadcast_if_small
 from ..session import state_root
@@ -534,6 +534,12 @@ WHERE change IS NOT NULL
 """
 
 
+def plan_harvest_repairs(spark, root):
+    """Everything that must be read again before the harvest is complete, and from which page."""
+    t = _t(spark, root)
+    return repairs.plan_harvest_repairs(t.fetch_errors, t.catalog_pages, t.item_pages)
+
+
 # -- reports ----------------------------------------------------------------------------
 
 
@@ -589,6 +595,18 @@ def milestone_progress(spark, root):
     return activity.milestone_progress(_timeline(t), _latest(t))
 
 
+def release_notes(spark, root):
+    """Documentation issues delivered per repository and milestone, as lists and as Markdown notes."""
+    t = _t(spark, root)
+    return releases.release_notes(t.issue_listings, _timeline(t), t.issue_comments)
+
+
+def replay_issue_history(spark, root):
+    """Each documentation issue's state, labels, assignees and milestone over time."""
+    t = _t(spark, root)
+    return history.replay_issue_history(t.issue_listings, _timeline(t))
+
+
 def comment_activity_daily(spark, root):
     """Daily comments, commenters and commented issues per repository."""
     return activity.comment_activity_daily(_t(spark, root).issue_comments)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .catalog import SINGLE_SELECT, failure_reason, failure_reason_sql
@@ -39,9 +39,16 @@ def item_fields(node):
     )
 
 
-def page_items(item_pages: DataFrame) -> DataFrame:
+def read_is_complete() -> Column:
+    """Aggregate over a board read's pages (as ``page_items`` gives them): all are usable, none is missing
+    between the first and the last, and the last one says that no page follows."""
+    gapless = F.max("page_no") - F.min("page_no") + 1 == F.size(F.collect_set("page_no"))
+    return (F.count_if("failed") == 0) & gapless & F.max_by("last", F.struct("page_no", "page_id"))
+
+
+def page_items(item_pages: DataFrame, *keep: str) -> DataFrame:
     """One row per landed page: failed (not usable), last (usable, and says that no page follows)
-    and its items with content, in list order."""
+    and its items with content, in list order; ``keep`` names further columns to return."""
     reason = failure_reason(F.col("http_status"), F.col("payload"))
     items = F.from_json("payload", ITEMS_SCHEMA)["data"]["node"]["items"]
     kept = F.filter(items["nodes"], lambda n: n["content"].isNotNull())
@@ -50,6 +57,7 @@ def page_items(item_pages: DataFrame) -> DataFrame:
         "project_id",
         "page_no",
         "page_id",
+        *keep,
         reason.isNotNull().alias("failed"),
         (reason.isNull() & F.coalesce(~items["pageInfo"]["hasNextPage"], F.lit(False))).alias("last"),
         F.coalesce(F.transform(kept, item_fields), F.array().cast(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.projects import RESOLVED_STATUS_SQL, STATUS_FIELDS, resolve_board_status
 from ..session import job_dir
-from ..sources.board_items import BOARD_ITEMS_SQL, number_items, page_items
+from ..sources.board_items import BOARD_ITEMS_SQL, number_items, page_items, read_is_complete
 from ..sources.catalog import board_field_options, failure_reason_sql
 from ..sources.listings import KEY
 from ..tables import read_table
@@ -39,13 +39,8 @@ def landed_pages(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
 
 def complete_reads(pages: DataFrame) -> DataFrame:
     """project_id and fetch_id of every complete read among decoded pages."""
-    numbers = F.collect_set("page_no")  # a read's page numbers, not its items
-    reads = pages.groupBy("project_id", "fetch_id").agg(
-        F.count_if("failed").alias("failed"),
-        (F.max("page_no") - F.min("page_no") + 1 == F.size(numbers)).alias("gapless"),
-        F.max_by("last", F.struct("page_no", "page_id")).alias("ended"),
-    )
-    return reads.where("failed = 0 and gapless and ended").select("project_id", "fetch_id")
+    reads = pages.groupBy("project_id", "fetch_id").agg(read_is_complete().alias("complete"))
+    return reads.where("complete").select("project_id", "fetch_id")
 
 
 def stream_board_items(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
