@@ -303,4 +303,4 @@ def drop_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) ->
 
     Rows without an id or without words stay."""
     gone = similar_documents(docs, percent, words).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

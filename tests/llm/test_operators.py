@@ -235,17 +235,31 @@ def test_repeated_lines_lose_all_but_the_first(spark):
     assert cleaned == {0: None, 1: texts[1], 2: "", 3: "", 4: prose(13, 12)}
 
 
-def test_repeated_lines_of_every_length(spark):
+@pytest.mark.parametrize("group_lines, shortest", [(20_000, None), (20_000, 9), (60, None)])  # 60: groups in blocks
+def test_lines_go_only_for_a_near_one_that_stays(spark, monkeypatch, group_lines, shortest):
+    monkeypatch.setattr(line_dedup, "GROUP_LINES", group_lines)
     draw = random.Random(4)
     lines = ["", " ", "a", "b", "a", "ab", "ba", " ab", "All rights reserved.", "All rights reserved.", "All right reserved", "日本語", "日本"]
-    lines += ["".join(draw.choices("abcdefgh", k=draw.randint(1, 14))) for _ in range(150)]
+    lines += ["chain of edits", "chain of edi", "chain of e", "chain of", "chain o"]
+    lines += ["".join(draw.choices("abcd", k=draw.randint(1, 14))) for _ in range(152)]
     docs = spark.createDataFrame([(i, "\n".join(lines[i * 10 : i * 10 + 10])) for i in range(17)], "doc_id long, text string")
-    places = {i: line.strip() for i, line in enumerate(lines) if line.strip()}
-    for shortest in (None, 9):
-        near = lambda a, b: min(len(a), len(b)) >= (shortest or 3) and line_dedup.within_edits(a, b, 2)
-        first = components(list(places), lambda i, j: places[i] == places[j] or near(places[i], places[j]))
-        found = {(10 * r.doc_id + r.number, 10 * r.first_doc_id + r.first_number) for r in line_dedup.repeated_lines(docs, shortest=shortest).collect()}
-        assert found == {(i, j) for i, j in first.items() if i != j}
+    near = lambda a, b: a == b or min(len(a), len(b)) >= (shortest or 3) and line_dedup.within_edits(a, b, 2)
+    stay, gone = {}, set()
+    for i, line in enumerate(map(str.strip, lines)):
+        if line and any(near(line, other) for other in stay.values()):
+            gone.add(i)
+        elif line:
+            stay[i] = line
+    found = {10 * r.doc_id + r.number: 10 * r.first_doc_id + r.first_number for r in line_dedup.repeated_lines(docs, shortest=shortest).collect()}
+    assert set(found) == gone
+    assert all(j in stay and near(lines[i].strip(), stay[j]) for i, j in found.items())
+
+
+def test_dropping_repeats_keeps_other_columns(spark):
+    text = prose(21, 12)
+    docs = spark.createDataFrame([(1, 1, text, 2), (1, 2, text, 3)], "`a.b` int, doc_id long, text string, number int")
+    assert [tuple(r) for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [(1, 1, text, 2), (1, 2, "", 3)]
+    assert [tuple(r) for r in shingle_join.drop_similar(docs).collect()] == [(1, 1, text, 2)]
 
 
 @pytest.fixture(scope="module")
