@@ -10,7 +10,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, archive, audit, bodies, contracts, hierarchy, history, issues, projects, quality, releases, repairs
+from ..operators import activity, archive, audit, bodies, contracts, hierarchy, history, issues, projects, quality, releases, repairs, search
 from ..functions import render
 from ..operators.joins import broadcast_if_small
 from ..session import state_root
@@ -601,6 +601,14 @@ def release_notes(spark, root):
     return releases.release_notes(t.issue_listings, _timeline(t), t.issue_comments)
 
 
+def build_search_index(spark, root, out_dir: str | None = None):
+    """The full-text index of all documentation issues, written to ``out_dir`` (default: a new folder of the
+    session's) and read from there, as ``operators.search.search_issues`` takes it."""
+    folder = out_dir or f"{state_root(spark)}/search_index/{uuid.uuid4().hex}"
+    search.write_search_index(search.build_search_index(_t(spark, root).issue_listings), folder)
+    return spark.read.parquet(folder)
+
+
 def replay_issue_history(spark, root):
     """Each documentation issue's state, labels, assignees and milestone over time."""
     t = _t(spark, root)
