@@ -13,9 +13,11 @@ import json
 import os
 import re
 from collections.abc import Callable
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MAX_WORDS = 500_000
 COMMON_WORDS = 100_000  # words that stay known when the table is full and between tasks
@@ -74,15 +76,25 @@ class WordwiseEncoder:
     def _encode(self, texts: list[str]) -> Encoded:
         if len(self._numbers) > self.max_words:
             self.shrink()
-        known, look_up, numbers, counts = len(self._numbers), self._numbers.__getitem__, [], []
-        for text in texts:
+        known, look_up = len(self._numbers), self._numbers.__getitem__
+        numbers: list[np.ndarray] = [np.zeros(0, np.int32)] * len(texts)
+        plain = []
+        for k, text in enumerate(texts):
             if _TWO_SPACES.search(text):
                 words = [(w,) for w in _SPACED_WORD.findall(text)]
+                numbers[k] = np.fromiter(map(look_up, words), np.int32, len(words))
             else:
-                words = text.replace("\n", " \n").split(" ")
-                words[0] = (words[0],)
-            counts.append(len(words))
-            numbers.append(np.fromiter(map(look_up, words), np.int32, len(words)))
+                plain.append(k)
+        if plain:
+            # each different word of these texts is looked up once
+            words = pc.split_pattern(pc.replace_substring(pa.array([texts[k] for k in plain], pa.large_string()), "\n", " \n"), " ")
+            starts, coded = words.offsets.to_numpy(), words.values.dictionary_encode()
+            found = np.fromiter(map(look_up, coded.dictionary.to_numpy(zero_copy_only=False)), np.int32, len(coded.dictionary))[coded.indices.to_numpy()]
+            first = words.values.take(words.offsets[:-1]).to_pylist()
+            found[starts[:-1]] = np.fromiter(map(look_up, ((w,) for w in first)), np.int32, len(first))
+            for k, a, b in zip(plain, starts[:-1].tolist(), starts[1:].tolist()):
+                numbers[k] = found[a:b]
+        counts = [len(n) for n in numbers]
         if len(self._numbers) > known:
             self._learn(known)
         words = np.concatenate(numbers) if numbers else np.zeros(0, np.int32)
@@ -92,7 +104,7 @@ class WordwiseEncoder:
         return ids, np.diff(ends, prepend=0)
 
     def _learn(self, known: int) -> None:
-        new = list(self._numbers)[known:]
+        new = list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1]
         # a tuple is a piece as it stands; a plain word follows a space, or a line end that it carries
         pieces = [w[0] if isinstance(w, tuple) else w if w[:1] == "\n" else " " + w for w in new]
         ids, lengths = self.encode_words(pieces)
@@ -151,14 +163,15 @@ def library_encoder(tokenizer: str, max_words: int = MAX_WORDS) -> WordwiseEncod
                     piece = word.lower()
                 if not piece.isascii() or not folded:
                     piece = piece.encode().decode("latin-1").translate(letters)
-                found.append([*marks[before], *[t.id for t in model.tokenize(piece)], *marks[after]])
+                ids = [t.id for t in model.tokenize(piece)]
+                found.append([*marks[before], *ids, *marks[after]] if before or after else ids)
             else:
                 found.append(None)
                 rest.append(k)
         for k, encoding in zip(rest, whole.encode_batch_fast([pieces[k] for k in rest], add_special_tokens=False)):
             found[k] = encoding.ids
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
 
     return WordwiseEncoder(encode_words, max_words)
 
