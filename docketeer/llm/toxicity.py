@@ -2,16 +2,18 @@
 
 Words are looked up by hash in a learned embedding table.  Filters one, two and three words wide slide
 over the text, each keeps its highest response (max pooling), and a logistic layer turns these into a
-probability.  The network is trained in numpy on a bounded, balanced sample of labelled texts; part of
-the sample is held back to set one threshold per language, which the final scores carry to 0.5.
+probability.  The network is trained on all labelled texts where they lie: in every epoch each partition
+goes on from the common weights with its own texts, and the mean of their changes makes the next weights.
+A fifth of the texts is held back to set one threshold per language, which the final scores carry to 0.5.
 
-Words found in fewer than ``MIN_TEXTS`` texts of the sample share one embedding, so that the network
-cannot learn texts by their rare words, and a word it never saw cannot look like one that it knows.
+The ``VOCABULARY`` words found in most texts have an embedding each.  All others, and words found in fewer
+than ``MIN_TEXTS`` texts, share one, so that the network cannot learn texts by their rare words, and a word
+it never saw cannot look like one that it knows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +21,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ship_package
+from ..session import ship_package, state_root
 from .language import Profiles
-from .samples import labelled_sample
 from .scoring import add_text_columns, filter_by_text
-from .text_arrays import mix, text_bytes, text_slices, word_hashes
+from .text_arrays import text_bytes, text_slices, word_hashes
 
-SAMPLE_ROWS = 4000
-SAMPLE_WORDS = 8192  # of each text
+VOCABULARY = 1 << 16
+PIECE_WORDS = 8192  # of a text looked at in one go
+LOGIT_STEPS = 64  # thresholds are found to this part of a logit
 MIN_TEXTS = 5
 PRIOR_TEXTS = 10.0
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8  # of each width
+_WIDTH = [i for i, width in enumerate(WIDTHS) for _ in range(width)]  # of each place in a window of each width
+_PLACE = np.array([[k] for width in WIDTHS for k in range(width)])
 
 
 class ToxicityModel:
-    """The trained network in the form that scoring uses (a few MB, bounded by the sample)."""
+    """The trained network in the form that scoring uses (a few MB, bounded by the vocabulary)."""
 
-    def __init__(self, words: np.ndarray, table: np.ndarray, filters: list[np.ndarray], output: np.ndarray, bias: float):
+    def __init__(self, words: np.ndarray, parts: np.ndarray, output: np.ndarray, bias: float):
         self.words = words
         self._filled: np.ndarray | None = None  # by the first 18 bits: whether any known word starts with them
-        # what each word adds to each filter at each place of its window
-        self.parts = [[table @ f[k] for k in range(len(f))] for f in filters]
+        self.parts = parts.astype(np.float32)  # what each word adds to each filter at each place of its window
         self.output, self.bias = output, bias
         self.languages: Profiles | None = None
         self.thresholds: dict[str, float] = {}
@@ -59,14 +62,15 @@ class ToxicityModel:
         out[maybe] = np.where(self.words[place] == hashes[maybe], place, len(self.words))
         return out
 
+    def logit(self, numbers: np.ndarray) -> float:
+        """Of the text with these word numbers."""
+        highest = [_pooled(self.parts[piece].T.copy(), False)[0] for piece in _bounded(numbers)]
+        return self.bias + np.max(highest, axis=0) @ self.output
+
     def logits(self, column: pa.Array) -> np.ndarray:
-        data, offsets = text_bytes(column)
-        words, first = word_hashes(data, offsets)
+        words, first = word_hashes(*text_bytes(column))
         words = self.numbers(words)
-        out = np.full(len(column), self.bias)
-        for k, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-            out[k] += _pooled(self.parts, words[a:b])[0] @ self.output
-        return out
+        return np.array([self.logit(words[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())], float)
 
     def score(self, column: pa.Array) -> np.ndarray:
         logits = self.logits(column)
@@ -76,130 +80,225 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def _pooled(parts: list[list[np.ndarray]], words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The highest response of each filter, at least 0, and where its window starts."""
-    best, where = [], []
-    for width in parts:
-        if len(words) < len(width):
-            best.append(np.zeros(width[0].shape[1]))
-            where.append(np.full(width[0].shape[1], -1))
-            continue
-        n = len(words) - len(width) + 1
-        response = width[0][words[:n]]
-        for k in range(1, len(width)):
-            response = response + width[k][words[k : k + n]]
-        top = response.argmax(axis=0)
-        high = response[top, np.arange(response.shape[1])]
-        best.append(np.maximum(high, 0))
-        where.append(np.where(high > 0, top, -1))
-    return np.concatenate(best), where
-
-
-def _bounded(words: np.ndarray) -> np.ndarray:
-    """At most ``SAMPLE_WORDS`` words of a text to train with.
-
-    Max pooling sees neither the order nor the number of windows, so a longer text gives distinct windows of
-    three words from all over it, chosen by their hash, with two words that nobody knows (0) after each."""
-    if len(words) <= SAMPLE_WORDS:
-        return words
-    a, b, c = mix(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
-    _, first = np.unique(mix(words[:-2] * a + words[1:-1] * b + words[2:] * c), return_index=True)
-    chosen = np.sort(first[: SAMPLE_WORDS // 5])
-    gap = np.zeros(len(chosen), np.uint64)
-    return np.stack((words[chosen], words[chosen + 1], words[chosen + 2], gap, gap), axis=1).ravel()
-
-
-def _train(texts: list[np.ndarray], labels: np.ndarray, epochs: int, rate: float, seed: int) -> ToxicityModel:
-    draw = np.random.default_rng(seed)
-    distinct = [np.unique(t) for t in texts]
-    words, found = np.unique(np.concatenate(distinct), return_counts=True)
-    words = words[(found >= MIN_TEXTS) & (words > 0)]
-    size = len(words)
-    model = ToxicityModel(words, np.zeros((size + 1, DIMENSIONS)), [], np.zeros(0), 0.0)
-    rows = [model.numbers(t) for t in texts]
-    # The first dimension starts as the word's log odds of the positive class, drawn towards 0 for
-    # words of few texts; the filters that read it start in use, the others join as far as they help.
-    counts = np.zeros((2, size + 1))
-    for t, y in zip(distinct, labels):
-        counts[y, model.numbers(t)] += 1
-    share = [np.sum(labels == y) / len(labels) for y in (0, 1)]
-    table = draw.normal(0, 0.01, (size + 1, DIMENSIONS))
-    table[:, 0] = np.log((counts[1] / share[1] + PRIOR_TEXTS) / (counts[0] / share[0] + PRIOR_TEXTS))
-    table[-1] = 0
-    filters = [draw.normal(0, 0.01, (w, DIMENSIONS, FILTERS)) for w in WIDTHS]
-    output, bias = np.zeros(FILTERS * len(WIDTHS)), -2.0
-    for k, f in enumerate(filters):
-        f[0, 0, 0] = 1
-        output[k * FILTERS] = 1 / len(filters)
-    for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
-        for k in draw.permutation(len(rows)):
-            own = rows[k]
-            if len(own) == 0:
-                continue
-            near = table[own]
-            parts = [[near @ f[j] for j in range(len(f))] for f in filters]
-            pooled, where = _pooled(parts, np.arange(len(own)))
-            error = 1 / (1 + np.exp(-np.clip(pooled @ output + bias, -30, 30))) - labels[k]
-            back = error * output
-            output -= step * (error * pooled + 1e-4 * output)
-            bias -= step * error
-            for i, (f, at) in enumerate(zip(filters, where)):
-                used = np.flatnonzero(at >= 0)
-                pull = back[i * FILTERS + used]
-                for j in range(len(f)):
-                    word = own[at[used] + j]
-                    to_table = pull[:, None] * f[j][:, used].T
-                    f[j][:, used] -= step * pull * table[word].T
-                    np.subtract.at(table, word, step * to_table)
-                    table[-1] = 0
-    return ToxicityModel(words, table, filters, output, bias)
-
-
-def _threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the fewest errors, in the middle of its gap; of several such gaps the widest."""
-    order = np.argsort(logits)
-    logits, labels = logits[order], labels[order]
-    errors = np.concatenate(([0], np.cumsum(labels == 1))) + np.concatenate((np.cumsum((labels == 0)[::-1])[::-1], [0]))
+def _pooled(near: np.ndarray, places: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The highest response of each filter, at least 0, and with ``places`` where its window starts.
+
+    ``near`` has a column for each word and a row for each width, place in the window and filter."""
+    best, where = np.zeros(FILTERS * len(WIDTHS)), np.full(FILTERS * len(WIDTHS), -1)
+    row = 0
+    for i, width in enumerate(WIDTHS):
+        n = near.shape[1] - width + 1
+        if n < 1:
+            break
+        response = near[row : row + FILTERS, :n]
+        for k in range(1, width):
+            response = response + near[row + k * FILTERS : row + (k + 1) * FILTERS, k : k + n]
+        own = slice(i * FILTERS, (i + 1) * FILTERS)
+        if places:
+            top = response.argmax(axis=1)
+            high = response[np.arange(FILTERS), top]
+            where[own] = np.where(high > 0, top, -1)
+        else:
+            high = response.max(axis=1)
+        best[own] = np.maximum(high, 0)
+        row += width * FILTERS
+    return best, where
+
+
+def _bounded(words: np.ndarray) -> list[np.ndarray]:
+    """A text in pieces of at most ``PIECE_WORDS`` words, which overlap so that every window is whole in one."""
+    step = PIECE_WORDS - WIDTHS[-1] + 1
+    return [words[k : k + PIECE_WORDS] for k in range(0, max(1, len(words) - WIDTHS[-1] + 1), step)]
+
+
+def _highest(near: Callable[[np.ndarray], np.ndarray], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_pooled`` over a whole text, however long; ``near`` gives its argument for some words."""
+    pieces = _bounded(words)
+    best, where = _pooled(near(pieces[0]))
+    for k, piece in enumerate(pieces[1:], 1):
+        high, at = _pooled(near(piece))
+        more = high > best
+        best, where = np.where(more, high, best), np.where(more, at + k * (PIECE_WORDS - WIDTHS[-1] + 1), where)
+    return best, where
+
+
+class _Weights:
+    """All that is learned, as views of one array, so that the changes of several tasks can be added up."""
+
+    def __init__(self, rows: np.ndarray, size: int):
+        self.rows, self.table = rows, rows[: size + 1]
+        count = len(_WIDTH) * FILTERS
+        # for each width, place in the window and filter what it makes of a word's embedding
+        self.filters = rows[size + 1 : size + 1 + count].reshape(len(_WIDTH), FILTERS, DIMENSIONS)
+        rest = rows[size + 1 + count :].reshape(-1)
+        self.output, self.bias = rest[: FILTERS * len(WIDTHS)], rest[FILTERS * len(WIDTHS) :][:1]
+
+    @staticmethod
+    def start(log_odds: np.ndarray, seed: int) -> _Weights:
+        """The first dimension starts as the word's log odds of the positive class; the filters that read it
+        start in use, the others join as far as they help."""
+        draw, size = np.random.default_rng(seed), len(log_odds)
+        others = len(_WIDTH) * FILTERS - -(FILTERS * len(WIDTHS) + 1) // DIMENSIONS
+        weights = _Weights(draw.normal(0, 0.01, (size + 1 + others, DIMENSIONS)), size)
+        weights.table[:-1, 0], weights.table[-1] = log_odds, 0
+        weights.output[:], weights.bias[:] = 0, -2.0
+        for k in range(len(WIDTHS)):
+            weights.filters[_WIDTH.index(k), 0, 0] = 1
+            weights.output[k * FILTERS] = 1 / len(WIDTHS)
+        return weights
+
+    def learn(self, own: np.ndarray, label: int, step: float) -> None:
+        """One step of gradient descent on the text with the word numbers ``own``."""
+        if len(own) == 0:
+            return
+        filters = self.filters.reshape(-1, DIMENSIONS)
+        pooled, where = _highest(lambda piece: filters @ self.table[piece].T, own)
+        error = 1 / (1 + np.exp(-np.clip(pooled @ self.output + self.bias[0], -30, 30))) - label
+        pull = np.where(where >= 0, step * error * self.output, 0).reshape(len(WIDTHS), FILTERS)[_WIDTH, :, None]
+        self.output -= step * (error * pooled + 1e-4 * self.output)
+        self.bias -= step * error
+        word = own[np.minimum(np.maximum(where, 0).reshape(len(WIDTHS), FILTERS)[_WIDTH] + _PLACE, len(own) - 1)]
+        to_table = pull * self.filters
+        self.filters -= pull * self.table[word]
+        np.subtract.at(self.table, word.ravel(), to_table.reshape(-1, DIMENSIONS))
+        self.table[-1] = 0
+
+    def model(self, words: np.ndarray) -> ToxicityModel:
+        return ToxicityModel(words, self.table @ self.filters.reshape(-1, DIMENSIONS).T, self.output, float(self.bias[0]))
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``word``, ``clean`` and ``toxic``: in how many texts of each class a word stands."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column("label").to_numpy()
+            own = [np.unique(np.frombuffer(w.as_buffer(), np.uint64)) for w in batch.column("words")]
+            words, row = np.unique(np.concatenate(own), return_inverse=True) if own else (np.zeros(0, np.uint64), np.zeros(0, int))
+            toxic = np.bincount(row, np.repeat(labels, [len(w) for w in own]), len(words)).astype(np.int64)
+            found = np.bincount(row, minlength=len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(found - toxic), pa.array(toxic)], ["word", "clean", "toxic"])
+
+    found = texts.select("label", "words").mapInArrow(count, "word long, clean long, toxic long")
+    return found.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+
+def _numbered(texts: DataFrame, words: np.ndarray) -> DataFrame:
+    """``label`` and ``numbers``: the rows of each text's words in the table of embeddings, found once for all epochs."""
+    known = ToxicityModel(words, np.zeros(0), np.zeros(0), 0.0)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [known.numbers(np.frombuffer(w.as_buffer(), np.uint64)).astype(np.int32).tobytes() for w in batch.column("words")]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(own, pa.binary())], ["label", "numbers"])
+
+    return texts.select("label", "words").mapInArrow(number, "label int, numbers binary").checkpoint()
+
+
+def _epoch(texts: DataFrame, size: int, weights: _Weights, step: float) -> None:
+    """Let every partition learn from its texts and add the mean of their changes to ``weights``."""
+    shared = texts.sparkSession.sparkContext.broadcast(weights.rows)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = shared.value
+        own, seen = _Weights(before.copy(), size), False
+        for batch in batches:
+            for text, label in zip(batch.column("numbers"), batch.column("label").to_pylist()):
+                own.learn(np.frombuffer(text.as_buffer(), np.int32), label, step)
+                seen = True
+        if seen:
+            change = own.rows - before
+            rows = np.flatnonzero(change.any(axis=1))
+            columns = [pa.array(np.append(rows, -1)), *(pa.array(np.append(c, 1.0)) for c in change[rows].T)]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["row", *(f"d{k}" for k in range(DIMENSIONS))]
+    changes = texts.mapInArrow(learn, "row long, " + ", ".join(f"{n} double" for n in names[1:]))
+    table = changes.groupBy("row").agg(*(F.sum(n).alias(n) for n in names[1:])).toArrow()
+    rows, sums = table.column("row").to_numpy(), np.column_stack([table.column(n).to_numpy() for n in names[1:]])
+    partitions = sums[rows == -1].max(initial=1.0)  # each has sent a row of ones
+    weights.rows[rows[rows >= 0]] += sums[rows >= 0] / partitions
+    shared.destroy()
+
+
+def _threshold(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The cut with the fewest errors, in the middle of its gap; of several such gaps the widest.
+
+    ``clean`` and ``toxic`` are the numbers of texts at each of the ascending ``logits``."""
+    errors = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
     edges = np.concatenate(([logits[0] - 1], logits, [logits[-1] + 1]))
     gaps = np.where(errors == errors.min(), np.diff(edges), -1)
     k = int(np.argmax(gaps))
     return float((edges[k] + edges[k + 1]) / 2)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, languages: Profiles, label: str = "toxic", rows: int = SAMPLE_ROWS, epochs: int = 6, rate: float = 0.01, seed: int = 1) -> ToxicityModel:
-    """Fit the network on at most ``rows`` labelled texts and calibrate it for each language of ``languages``.
+def _calibrate(model: ToxicityModel, texts: DataFrame, languages: Profiles) -> None:
+    """Set the thresholds of ``model`` from the number of texts at each rounded logit."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logits = np.array([model.logit(model.numbers(np.frombuffer(w.as_buffer(), np.uint64))) for w in batch.column("words")], float)
+            places = np.rint(np.clip(logits, -30, 30) * LOGIT_STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("language"), pa.array(places), batch.column("label")], ["language", "place", "label"])
+
+    placed = texts.select("language", "words", "label").mapInArrow(place, "language string, place long, label int")
+    found = placed.groupBy("language", "place").agg(F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic")).toArrow()
+    language = np.array(found.column("language").to_pylist())
+    places, clean, toxic = (found.column(c).to_numpy() for c in ("place", "clean", "toxic"))
+
+    def cut(some: np.ndarray, least: int, otherwise: float) -> float:
+        if not clean[some].sum() or not toxic[some].sum() or clean[some].sum() + toxic[some].sum() < least:
+            return otherwise
+        own, row = np.unique(places[some], return_inverse=True)
+        return _threshold(own / LOGIT_STEPS, np.bincount(row, clean[some]), np.bincount(row, toxic[some]))
 
-    The tasks send the driver at most ``SAMPLE_WORDS`` word hashes of each text, however long it is.
+    common = cut(np.ones(len(places), bool), 0, 0.0)
+    model.languages = languages
+    model.thresholds = {name: cut(language == name, 20, common) for name in [*languages.languages, "und"]}
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, languages: Profiles, label: str = "toxic", epochs: int = 6, rate: float = 0.01, seed: int = 1) -> ToxicityModel:
+    """Fit the network on all labelled texts and calibrate it for each language of ``languages``.
 
-    A fifth of the sample sets the thresholds; a language with fewer than 20 texts or one class there
+    Labels other than 0 and 1, null texts and ids without a document are left out; of several labels of one
+    document the highest counts.  The driver sees word counts and weights of the vocabulary, never a text.
+
+    A fifth of the documents sets the thresholds; a language with fewer than 20 texts or one class there
     keeps the threshold of all texts.  Languages are read from the texts, never from a column.  Without
     texts of both classes every score is 0.5."""
     ship_package(docs.sparkSession)
+    state_root(docs.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, first = word_hashes(*text_bytes(batch.column("text")))
-            own = [_bounded(words[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
+            own = [words[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
             names, _ = languages.predict(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(own, pa.binary()), pa.array(names, pa.string())], ["label", "words", "language"])
-
-    sample = labelled_sample(docs, labels, label, rows).mapInArrow(read, "label int, words binary, language string").toArrow()
-    known = sorted(zip(*(sample.column(c).to_pylist() for c in ("words", "language", "label"))))
-    texts = [np.frombuffer(w, np.uint64) for w, _, _ in known]
-    target = np.array([y for _, _, y in known], int)
-    if len(set(target.tolist())) < 2:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros((1, DIMENSIONS)), [np.zeros((w, DIMENSIONS, FILTERS)) for w in WIDTHS], np.zeros(FILTERS * len(WIDTHS)), 0.0)
-    held = np.random.default_rng(seed).permutation(len(texts)) % 5 == 0
-    model = _train([t for t, h in zip(texts, held) if not h], target[~held], epochs, rate, seed)
-    logits = np.array([_pooled(model.parts, model.numbers(t))[0] @ model.output + model.bias for t, h in zip(texts, held) if h])
-    language, target = np.array([n for (_, n, _), h in zip(known, held) if h]), target[held]
-    both = lambda y: 0 < y.sum() < len(y)
-    common = _threshold(logits, target) if both(target) else 0.0
-    model.languages = languages
-    for name in [*languages.languages, "und"]:
-        own = language == name
-        model.thresholds[name] = _threshold(logits[own], target[own]) if own.sum() >= 20 and both(target[own]) else common
+            columns = [batch.column("label"), batch.column("held"), pa.array(own, pa.binary()), pa.array(names, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "held", "words", "language"])
+
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    texts = docs.select("doc_id", "text").where("text is not null").join(known, "doc_id")
+    texts = texts.select("text", "label", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held"))
+    texts = texts.mapInArrow(read, "label int, held boolean, words binary, language string").checkpoint()
+    training = texts.where("not held")
+    sizes = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros((1, len(_WIDTH) * FILTERS)), np.zeros(FILTERS * len(WIDTHS)), 0.0)
+    total = F.col("clean") + F.col("toxic")
+    counts = _word_counts(training).where(total >= MIN_TEXTS).orderBy(total.desc(), "word").limit(VOCABULARY).toArrow()
+    words = counts.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    # drawn towards 0 for words of few texts
+    share = [sizes[y] / sum(sizes.values()) for y in (0, 1)]
+    clean, toxic = (counts.column(c).to_numpy()[order] / share[y] + PRIOR_TEXTS for y, c in enumerate(("clean", "toxic")))
+    words, weights = words[order], _Weights.start(np.log(toxic / clean), seed)
+    numbered = _numbered(training, words)
+    for epoch in range(epochs):
+        _epoch(numbered, len(words), weights, rate * (1 - epoch / epochs))
+    model = weights.model(words)
+    _calibrate(model, texts.where("held"), languages)
     return model
 
 

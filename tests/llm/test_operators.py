@@ -300,8 +300,16 @@ def test_insults_decide_toxicity(labelled, odd_docs):
 
 def test_a_long_text_gives_training_a_bounded_number_of_its_windows():
     words = np.random.default_rng(1).integers(1, 1 << 60, 100_000).astype(np.uint64)
-    windows = set(zip(words.tolist(), words[1:].tolist(), words[2:].tolist()))
-    got = toxicity._bounded(words).reshape(-1, 5)
-    assert 0.99 * toxicity.SAMPLE_WORDS < got.size <= toxicity.SAMPLE_WORDS
-    assert not got[:, 3:].any() and len(set(map(tuple, got[:, :3].tolist())) & windows) == len(got)
-    assert np.array_equal(toxicity._bounded(words[:8000]), words[:8000])
+    windows = list(zip(words.tolist(), words[1:].tolist(), words[2:].tolist()))
+    pieces = toxicity._bounded(words)
+    assert 0.99 * toxicity.PIECE_WORDS < max(map(len, pieces)) <= toxicity.PIECE_WORDS
+    assert [w for p in pieces for w in zip(p.tolist(), p[1:].tolist(), p[2:].tolist())] == windows
+    assert len(toxicity._bounded(words[:8000])) == 1 and np.array_equal(toxicity._bounded(words[:8000])[0], words[:8000])
+
+
+def test_every_labelled_text_trains_toxicity(spark):
+    rows = [(i, f"plain words {'mild' if i % 2 else 'harsh'}{i // 2 % 600}") for i in range(12_000)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 as int) as toxic")
+    model = toxicity.train_toxicity(docs, labels, language.learn_profiles(docs.selectExpr("text", "'en' as lang")))
+    assert len(model.words) > 1000  # each of 1,200 words stands in ten texts, so in a third of all texts most would be too rare
