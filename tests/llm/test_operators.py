@@ -91,6 +91,20 @@ def test_cached_encoding_equals_the_library(name):
         assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == want
 
 
+def test_a_batch_looks_up_each_different_word_once():
+    seen = []
+
+    class Counted(token_cache._Numbers):
+        def __getitem__(self, word):
+            seen.append(word)
+            return super().__getitem__(word)
+
+    encoder = token_cache.WordwiseEncoder(lambda pieces: (np.arange(len(pieces), dtype=np.int32), np.ones(len(pieces), np.int64)))
+    encoder._numbers = Counted()
+    assert encoder.encode(["a b b c", "a b c c"])[1].tolist() == [4, 4]
+    assert seen.count("b") == seen.count("c") == 1
+
+
 def test_ids_decode_to_the_text(odd_docs):
     rows = {r.doc_id: r for r in bpe.encode_and_decode(odd_docs, token_cache.read_tokenizer(BYTE)).collect()}
     assert {i: r.decoded for i, r in rows.items()} == {i: t or "" for i, t in enumerate(ODD_TEXTS)}
