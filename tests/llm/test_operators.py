@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docketeer.llm import bpe, embedding_dedup, exact_dedup, language, line_dedup, packing, quality, shingle_join, token_cache, token_files, toxicity
+from docketeer.llm import bpe, embedding_dedup, exact_dedup, inverted_lists, language, line_dedup, packing, quality, shingle_join, token_cache, token_files, toxicity
 
 WORDS = [a + b for a in "ba ke li mo nu ra se ti vo".split() for b in "d k l m n r s t".split()]
 BYTE, FOLDED = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -269,6 +269,33 @@ def test_lines_go_only_for_a_near_one_that_stays(spark, monkeypatch, group_lines
     assert all(j in stay and near(lines[i].strip(), stay[j]) for i, j in found.items())
 
 
+def test_lines_that_only_share_a_segment_form_no_group(spark):
+    thirds = ["".join(chr(200 + 5 * (6 * i + j)) for j in range(6)) for i in range(24)]
+    lines = [thirds[i] + thirds[8 + j] + thirds[16 + (i + j) % 8] for i in range(5) for j in range(8)]
+    near = lines[0][:4] + "x" + lines[0][5:]
+    links = line_dedup._meetings(spark.createDataFrame([(1, "\n".join([*lines, near]))], "doc_id long, text string"), 2, 3, 4)
+    assert {frozenset(r) for r in links.collect()} == {frozenset(map(line_dedup._line_key, (lines[0], near)))}
+
+
+def test_marks_never_keep_near_lines_apart():
+    draw, keys = random.Random(5), line_dedup._Keys(2)
+    for _ in range(2000):
+        line = "".join(draw.choices("abcdefgXYZ .", k=draw.randint(5, 40)))
+        near = list(line)
+        for _ in range(2):
+            place = draw.randrange(len(near))
+            near[place : place + draw.randint(0, 1)] = draw.choice(["", "x", "Y"])
+        marks = keys.of([line, "".join(near)])[2]
+        assert line_dedup._alike(marks[:1] ^ marks[1:], 2).all()
+
+
+def test_owners_of_a_long_list_are_all_connected(monkeypatch):
+    monkeypatch.setattr(inverted_lists, "COMPARED", 3)
+    keys, owners = np.array([5, 5, 5, 5, 5, 7, 7, 9], np.uint64), np.array([1, 2, 3, 4, 1, 8, 9, 4])
+    links = inverted_lists.list_forest(keys, owners, np.arange(8, dtype=np.uint64), lambda differing: differing > 100)
+    assert sorted(zip(*(links.column(c).to_pylist() for c in "ab"))) == [(2, 1), (3, 1), (4, 1)]
+
+
 def test_dropping_repeats_keeps_other_columns(spark):
     text = prose(21, 12)
     docs = spark.createDataFrame([(1, 1, text, 2), (1, 2, text, 3)], "`a.b` int, doc_id long, text string, number int")
