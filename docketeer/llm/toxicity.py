@@ -13,6 +13,7 @@ it never saw cannot look like one that it knows.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import broadcast_if_small
 from ..session import ship_package, state_root
 from .language import Profiles
 from .scoring import add_text_columns, filter_by_text
@@ -30,6 +32,7 @@ VOCABULARY = 1 << 16
 PIECE_WORDS = 8192  # of a text looked at in one go
 LOGIT_STEPS = 64  # thresholds are found to this part of a logit
 MIN_TEXTS = 5
+BROADCAST_LABELS = 2_000_000  # of 12 bytes each; more labels are joined by a shuffle of the texts
 PRIOR_TEXTS = 10.0
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
@@ -167,19 +170,25 @@ class _Weights:
         return ToxicityModel(words, self.table @ self.filters.reshape(-1, DIMENSIONS).T, self.output, float(self.bias[0]))
 
 
+def _words(text: pa.Scalar) -> np.ndarray:
+    """The word hashes of a text stored compressed, which takes a fraction of their own size."""
+    data = np.frombuffer(zlib.decompress(text.as_buffer()), np.uint8)
+    return word_hashes(data, np.array([0, len(data)]))[0]
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     """``word``, ``clean`` and ``toxic``: in how many texts of each class a word stands."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             labels = batch.column("label").to_numpy()
-            own = [np.unique(np.frombuffer(w.as_buffer(), np.uint64)) for w in batch.column("words")]
+            own = [np.unique(_words(text)) for text in batch.column("text")]
             words, row = np.unique(np.concatenate(own), return_inverse=True) if own else (np.zeros(0, np.uint64), np.zeros(0, int))
             toxic = np.bincount(row, np.repeat(labels, [len(w) for w in own]), len(words)).astype(np.int64)
             found = np.bincount(row, minlength=len(words))
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(found - toxic), pa.array(toxic)], ["word", "clean", "toxic"])
 
-    found = texts.select("label", "words").mapInArrow(count, "word long, clean long, toxic long")
+    found = texts.select("label", "text").mapInArrow(count, "word long, clean long, toxic long")
     return found.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
@@ -189,10 +198,10 @@ def _numbered(texts: DataFrame, words: np.ndarray) -> DataFrame:
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [known.numbers(np.frombuffer(w.as_buffer(), np.uint64)).astype(np.int32).tobytes() for w in batch.column("words")]
+            own = [zlib.compress(known.numbers(_words(text)).astype(np.int32), 1) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(own, pa.binary())], ["label", "numbers"])
 
-    return texts.select("label", "words").mapInArrow(number, "label int, numbers binary").checkpoint()
+    return texts.select("label", "text").mapInArrow(number, "label int, numbers binary").checkpoint()
 
 
 def _epoch(texts: DataFrame, size: int, weights: _Weights, step: float) -> None:
@@ -204,7 +213,7 @@ def _epoch(texts: DataFrame, size: int, weights: _Weights, step: float) -> None:
         own, seen = _Weights(before.copy(), size), False
         for batch in batches:
             for text, label in zip(batch.column("numbers"), batch.column("label").to_pylist()):
-                own.learn(np.frombuffer(text.as_buffer(), np.int32), label, step)
+                own.learn(np.frombuffer(zlib.decompress(text.as_buffer()), np.int32), label, step)
                 seen = True
         if seen:
             change = own.rows - before
@@ -237,11 +246,11 @@ def _calibrate(model: ToxicityModel, texts: DataFrame, languages: Profiles) -> N
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logits = np.array([model.logit(model.numbers(np.frombuffer(w.as_buffer(), np.uint64))) for w in batch.column("words")], float)
+            logits = np.array([model.logit(model.numbers(_words(text))) for text in batch.column("text")], float)
             places = np.rint(np.clip(logits, -30, 30) * LOGIT_STEPS).astype(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("language"), pa.array(places), batch.column("label")], ["language", "place", "label"])
 
-    placed = texts.select("language", "words", "label").mapInArrow(place, "language string, place long, label int")
+    placed = texts.select("language", "text", "label").mapInArrow(place, "language string, place long, label int")
     found = placed.groupBy("language", "place").agg(F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic")).toArrow()
     language = np.array(found.column("language").to_pylist())
     places, clean, toxic = (found.column(c).to_numpy() for c in ("place", "clean", "toxic"))
@@ -271,17 +280,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, languages: Profiles, labe
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, first = word_hashes(*text_bytes(batch.column("text")))
-            own = [words[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            own = [zlib.compress(text.as_buffer(), 1) for text in batch.column("text")]
             names, _ = languages.predict(batch.column("text"))
             columns = [batch.column("label"), batch.column("held"), pa.array(own, pa.binary()), pa.array(names, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "held", "words", "language"])
+            yield pa.RecordBatch.from_arrays(columns, ["label", "held", "text", "language"])
 
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    # texts need no shuffle as long as the labels are few enough to go to them
+    known = broadcast_if_small(known.groupBy("doc_id").agg(F.max("label").alias("label")), BROADCAST_LABELS)
     texts = docs.select("doc_id", "text").where("text is not null").join(known, "doc_id")
     texts = texts.select("text", "label", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("held"))
-    texts = texts.mapInArrow(read, "label int, held boolean, words binary, language string").checkpoint()
+    texts = texts.mapInArrow(read, "label int, held boolean, text binary, language string").checkpoint()
     training = texts.where("not held")
     sizes = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
     if len(sizes) < 2:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docketeer.llm import bpe, embedding_dedup, exact_dedup, inverted_lists, language, line_dedup, packing, quality, shingle_join, token_cache, token_files, toxicity
+from docketeer.session import state_root
 
 WORDS = [a + b for a in "ba ke li mo nu ra se ti vo".split() for b in "d k l m n r s t".split()]
 BYTE, FOLDED = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -348,6 +349,16 @@ def test_a_long_text_gives_training_a_bounded_number_of_its_windows():
     assert len(toxicity._bounded(words[:8000])) == 1 and np.array_equal(toxicity._bounded(words[:8000])[0], words[:8000])
 
 
+def test_training_stores_less_than_the_labelled_texts(spark):
+    docs = spark.createDataFrame([(i, prose(i, 2000)) for i in range(100)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 as int) as toxic")
+    folder = state_root(spark).removeprefix("file:")
+    stored = lambda: sum(os.path.getsize(os.path.join(path, name)) for path, _, names in os.walk(folder) for name in names)
+    languages, before = language.learn_profiles(docs.selectExpr("text", "'en' as lang")), stored()
+    toxicity.train_toxicity(docs, labels, languages, epochs=1)
+    assert 0 < stored() - before < docs.selectExpr("sum(length(text))").first()[0]
+
+
 def test_every_labelled_text_trains_toxicity(spark):
     rows = [(i, f"plain words {'mild' if i % 2 else 'harsh'}{i // 2 % 600}") for i in range(12_000)]  # made up for the test
     docs = spark.createDataFrame(rows, "doc_id long, text string")
