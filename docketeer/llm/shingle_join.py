@@ -39,6 +39,7 @@ SPARE = 0.1  # share of a text's shingles posted beyond those that may differ
 FLUSH = 500_000  # postings that a task gathers before it sends them on
 SALTS = 4  # tasks that share the postings of one shingle
 GROUP_SHINGLES = 4_000_000  # shingles searched in one piece
+BIT_ROWS = 1 << 20  # rows of 64 bits that mark the documents of all groups at most
 
 
 def _required(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -233,6 +234,16 @@ def linked_sets(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tupl
                 index()
 
 
+def _likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every row of ``docs`` whose ``doc_id`` is in ``ids``, and few others, without a shuffle of ``docs``.
+
+    Each id sets one bit of a table of bounded size that all tasks get; the more ids, the more other rows stay."""
+    row = F.pmod(F.xxhash64("doc_id"), F.lit(BIT_ROWS)).alias("row")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc_id), 58) as int))").alias("bit")
+    marks = ids.select(row, bit).groupBy("row").agg(F.bit_or("bit").alias("bits"))
+    return docs.select("*", row, bit).join(F.broadcast(marks), "row").where("bits & bit != 0").select(docs.columns)
+
+
 def _search(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among the documents of each group (``node``, ``component``, ``n``)."""
     sizes = groups.groupBy("component").agg(F.sum("n").alias("total"))
@@ -258,7 +269,9 @@ def _search(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> Dat
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
-    sets = docs.join(placed, "doc_id").select("tasks", "doc_id", "text").mapInArrow(read, "tasks array<long>, doc_id long, shingles binary")
+    # most texts are in no group and stay where they are
+    grouped = _likely_rows(docs, groups.select(F.col("node").alias("doc_id")))
+    sets = grouped.join(placed, "doc_id").select("tasks", "doc_id", "text").mapInArrow(read, "tasks array<long>, doc_id long, shingles binary")
     return sets.select(F.explode("tasks").alias("task"), "doc_id", "shingles").groupBy("task").applyInArrow(search, "a long, b long")
 
 
@@ -283,8 +296,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     repeated = _repeated(_postings(docs, words, percent, parts), parts)
     needed = F.greatest(F.lit(1), F.floor(F.lit(SPARE) * F.ceil(F.col("n") * percent / 100))).cast("int")
+    # documents with postings have an id; saying so gives both uses of the lists one plan, so that they are gathered once
     keys = (
-        repeated.join(members, "doc_id")
+        repeated.join(members.where("first is not null"), "doc_id")
         .groupBy("first", "n")
         .agg(F.sort_array(F.collect_set(F.struct("length", "shingle"))).alias("lists"))
         .withColumn("kept", F.size("lists") - needed + 1)

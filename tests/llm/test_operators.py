@@ -198,6 +198,32 @@ def test_long_lists_stay_spread_over_tasks(spark):
     assert len(longest) >= 50 and len({r.task for r in longest}) > 1
 
 
+def test_texts_outside_all_groups_are_not_shuffled(spark):
+    docs = spark.range(-1000, 1000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    ids = docs.where("doc_id % 100 = 0").select("doc_id")
+    kept = shingle_join._likely_rows(docs.union(docs), ids)
+    assert kept.columns == docs.columns
+    found = [r.doc_id for r in kept.collect()]
+    assert all(found.count(r.doc_id) == 2 for r in ids.collect()) and len(found) < 50
+    assert shingle_join._likely_rows(docs, ids.limit(0)).count() == 0
+
+
+def test_lists_are_gathered_once(spark, monkeypatch, capsys):
+    def explain(links):
+        links.explain()
+        raise StopIteration
+
+    monkeypatch.setattr(shingle_join, "connected_components", explain)
+    docs = spark.createDataFrame([(i, prose(99, 40) + " " + prose(i, 5)) for i in range(6)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with pytest.raises(StopIteration):
+            shingle_join.similar_documents(docs)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert capsys.readouterr().out.count("partial_collect_set(") == 1
+
+
 def test_embedding_links_equal_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(6, 16))
