@@ -5,6 +5,10 @@ from __future__ import annotations
 import glob
 import json
 import os
+import subprocess
+import sys
+
+from pyspark.sql import functions as F
 
 from docketeer.plans import queries as q
 from docketeer.plans.run import latest_run_dir, run_harvest
@@ -87,6 +91,41 @@ def test_export_items_document_writes_one_file(spark, sf001, scratch_dir):
     assert [i["id"] for i in written["items"]] == [i["id"] for i in json.loads(row["document"])["items"]]
 
 
+def test_items_document_needs_few_copies_of_its_text(spark, scratch_dir):
+    """In a process of its own, whose memory is about nine times the document.  All rows are made up."""
+    config = spark.range(1).selectExpr(
+        "1L AS config_id", "'run' AS run_name", "timestamp'2026-01-01' AS submitted_at", "false AS mine_projects",
+        """'[{"organization-name": "o", "repository-name": "r"}]' AS repositories_json""",
+    )
+    config.write.parquet(f"{scratch_dir}/tables/scope_configs.parquet")
+    day, user = "timestamp'2026-01-01'", "named_struct('login', 'u')"
+    listings = spark.range(1, 1101).selectExpr(
+        "id AS listing_id", "'o' AS org", "'r' AS repo", "'DocumentedFeature' AS query_label", "1 AS page_no",
+        f"{day} AS fetched_at", "id AS number", "'t' AS title", "'open' AS state", "'u' AS html_url",
+        "concat('## Description\\n', repeat('made-up text ', 6500)) AS body",
+        "array(named_struct('name', 'DocumentedFeature')) AS labels",
+        f"{day} AS created_at", f"{day} AS updated_at", f"{day} AS closed_at", f"{user} AS user", f"{user} AS closed_by", "0 AS comments",
+    )
+    listings.write.parquet(f"{scratch_dir}/tables/issue_listings.parquet")
+    for name in ("catalog_pages", "item_pages"):
+        config.limit(0).write.parquet(f"{scratch_dir}/tables/{name}.parquet")
+    repository = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", WRITE_LARGE, scratch_dir], check=True, cwd=repository, timeout=600)
+    row = spark.read.parquet(f"{scratch_dir}/large").select(F.octet_length("document"), "item_count").first()
+    assert row["item_count"] == 1100 and row[0] > 1100 * 84_499
+
+
+WRITE_LARGE = """
+import sys
+from pyspark.sql import SparkSession
+from docketeer.plans import queries
+
+folder = sys.argv[1]
+spark = SparkSession.builder.master("local[1]").config("spark.driver.memory", "850m").config("spark.ui.enabled", "false").getOrCreate()
+queries.export_items_document(spark, f"{folder}/tables").write.parquet(f"{folder}/large")
+"""
+
+
 def test_rejected_configuration_entries_are_written_apart(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "rejects")
     parsed = q.parse_scope_config(spark, sf001, out_dir=out)
